@@ -1,52 +1,53 @@
-"""Comparing a job's result with that of its SQL statement."""
+"""Comparing a job's result with what is expected of it."""
 
-import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {
-    "VARCHAR": "string",
-    "BIGINT": "bigint",
-    "INTEGER": "int",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "DATE": "date",
-}
 
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, in the order in which they come."""
+    return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each Parquet table in the folder."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-    return connection
 
+def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
+    """Exactly these rows, in any order."""
+    assert Counter(rows_of(df)) == Counter(expected)
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any row order."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result.collect(), expected.fetchall())
-
-
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """The same rows in any order, with doubles allowed to differ by rounding error."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run a statement in an in-memory DuckDB that has a view of each Parquet table in the folder."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return connection.sql(sql).to_arrow_table()
 
-def _sort_key(row: tuple) -> tuple:
-    exact = ["" if isinstance(value, float) else repr(value) for value in row]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
-
-def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The statement's columns, types and rows, in any row order; doubles may differ by rounding error."""
+    actual, expected = _in_order(result.toArrow()), _in_order(run_sql(sql, data_dir))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for name in actual.schema.names:
+        wrong = np.flatnonzero(~_agree(actual[name], expected[name]))[:1]
+        assert not wrong.size, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    doubles = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    others = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    keys = pa.table({str(number): column for number, column in enumerate(others + doubles)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names]))
+
+
+def _agree(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(actual.type):
+        equal = np.isclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-9)
+    else:
+        equal = pc.equal(actual, expected).fill_null(False).to_numpy()
+    return equal | (actual.is_null().to_numpy() & expected.is_null().to_numpy())

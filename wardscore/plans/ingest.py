@@ -8,16 +8,14 @@ from wardscore.sources.tables import read_csv_lines, read_raw
 from wardscore.warehouse.cleaning import clean_rows
 
 
-def load_survey_csv(
-    spark: SparkSession, delivery_dir: str, output_dir: str | None = None, in_parts: bool = False
-) -> DataFrame:
+def load_survey_csv(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the raw table with the records of a folder of CSV files, and quarantine their bad lines."""
-    return deliveries.load_delivery(delivery_dir, Store(spark, output_dir), in_parts)
+    return deliveries.load_delivery(delivery_dir, Store(spark, output_dir))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List and quarantine the lines of an archived delivery that cannot be loaded, each with its reason."""
-    rejected = deliveries.rejected_lines(deliveries.check_lines(read_csv_lines(spark, data_dir)))
+    rejected = deliveries.rejected_lines(deliveries.check_archive(read_csv_lines(spark, data_dir)))
     return Store(spark, output_dir).replace(deliveries.QUARANTINE_TABLE, rejected)
 
 

@@ -15,9 +15,7 @@ from wardscore.warehouse.build import StarBuild
 from wardscore.warehouse.star import Star, star_join
 
 
-def run_csv_to_performance(
-    spark: SparkSession, delivery_dir: str, output_dir: str | None = None, in_parts: bool = False
-) -> DataFrame:
+def run_csv_to_performance(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from a folder of delivered CSV files all the way to labelled hospitals.
 
     The output folder gets the raw table, the quarantine, the star and the score table, so every other job can
@@ -25,7 +23,7 @@ def run_csv_to_performance(
     labels. A second run replaces all of them.
     """
     store = Store(spark, output_dir)
-    star = StarBuild(store, load_delivery(delivery_dir, store, in_parts)).run()
+    star = StarBuild(store, load_delivery(delivery_dir, store)).run()
     labelled, _ = run_together(
         spark,
         lambda: _export_statistics(star, store),

@@ -1,10 +1,10 @@
 """Loading a delivery of survey CSV files line by line, so that one broken line never takes the next with it.
 
-A delivery is a folder of files. A sender that writes in parallel may instead deliver each file in consecutive
-parts, as a subfolder ``file_name=<name>`` whose parts sort in file order.
+A delivery is a folder of files. A sender that writes in parallel may deliver a file in consecutive parts instead,
+as a subfolder ``file_name=<name>`` whose parts sort in file order.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,67 +25,92 @@ _ANY_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ALL_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.RAW_COLUMNS) - 1}}}\z"
 
 
-def read_delivery(reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False) -> DataFrame:
-    """The delivery's lines, as a batch or a stream, with the file and the split of it that each came from."""
-    schema = "value string, file_name string" if in_parts else "value string"
-    text = reader.schema(schema).option("lineSep", "\n").text(folder)
+def read_delivery(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The delivery's lines, as a batch or a stream, with the path and the split of it that each came from."""
     line = F.col("value")
-    return text.select(
-        (F.ifnull(F.col("file_name"), F.lit("")) if in_parts else F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_path").alias("part"),
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 
-def number_lines(delivered: DataFrame) -> DataFrame:
-    """Give the lines from ``read_delivery`` their ``line_no``, while large files stay split between tasks."""
-    lines = materialize(delivered.withColumn("position", F.monotonically_increasing_id()))
-    split = ["file_name", "part", "split_start"]
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part", "split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
+def check_delivery(delivered: DataFrame) -> DataFrame:
+    """Judge the lines from ``read_delivery``, giving the same columns as ``check_archive``.
+
+    Large files stay split between tasks. Only a summary of each split, its length and whether it starts with the
+    header, is brought together per file, and from those every line learns its number and its file's verdict.
+    """
+    lines = materialize(delivered.withColumns({"position": F.monotonically_increasing_id(), "flaw": _flaw()}))
+    splits = lines.groupBy("path", "split_start").agg(
+        F.count("*").alias("lines"),
+        F.max("position").alias("last_position"),
+        F.min_by(F.col("flaw").eqNullSafe("repeated_header"), "position").alias("starts_with_header"),
+    )
+    file_path = F.regexp_replace("path", r"/file_name=([^/]*)/[^/]*\z", "/file_name=$1")
+    in_file_order = Window.partitionBy(file_path).orderBy("path", "split_start")
+    placed_splits = splits.select(
+        "path",
+        "split_start",
+        _file_name(F.col("path")).alias("file_name"),
+        (F.sum("lines").over(in_file_order) - F.col("last_position")).alias("shift"),
+        F.first("starts_with_header").over(in_file_order).alias("accepted"),
     )
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, split).select("file_name", line_no, "line_text")
+    placed = lookup(lines, materialize(placed_splits), ["path", "split_start"])
+    return _with_reason(placed.withColumn("line_no", F.col("position") + F.col("shift")))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``accepted``, whether the line's file starts with the header, and ``reason``, why the line is rejected."""
-    text = F.col("line_text")
-    is_first = F.col("line_no") == 1
-    reason = (
-        F.when(~F.col("accepted"), "bad_header")
-        .when((text == HEADER) & ~is_first, "repeated_header")
-        .when(text.rlike(_ALL_FIELDS), None)
-        .when(F.trim(text) == "", "blank")
-        .when(~text.rlike(_ANY_FIELDS), "bad_quoting")
-        .otherwise("field_count")
-    )
-    good_headers = lines.where(is_first & (text == HEADER))
-    return flag_match(lines, good_headers, ["file_name"], "accepted").withColumn("reason", reason)
+def check_archive(lines: DataFrame) -> DataFrame:
+    """Judge numbered lines: whether their file is ``accepted`` and the ``reason``, if any, to reject each."""
+    good_headers = lines.where((F.col("line_no") == 1) & (F.col("line_text") == HEADER))
+    return _with_reason(flag_match(lines, good_headers, ["file_name"], "accepted").withColumn("flaw", _flaw()))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, with their place and reason."""
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
+    return checked.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line_text")
 
 
 def loadable_rows(checked: DataFrame) -> DataFrame:
     """The records of the good lines: ``file_name`` and the 23 raw text columns."""
-    records = checked.where(F.col("reason").isNull() & (F.col("line_no") != 1))
+    records = checked.where(F.isnull("reason") & (F.col("line_no") != 1))
     fields = F.from_csv("line_text", schemas.RAW.toDDL(), {**DIALECT, "lineSep": "\n"})
     return null_empty_fields(records.select("file_name", fields.alias("fields")).select("file_name", "fields.*"))
 
 
-def load_delivery(folder: str, store: Store, in_parts: bool = False) -> DataFrame:
+def load_delivery(folder: str, store: Store) -> DataFrame:
     """Replace the raw table with the delivery's records, quarantine its other lines, and return the raw table."""
-    checked = check_lines(number_lines(read_delivery(store.spark.read, folder, in_parts)))
+    checked = check_delivery(read_delivery(store.spark.read, folder))
     raw, _ = run_together(
         store.spark,
         lambda: store.replace(RAW_TABLE, loadable_rows(checked).drop("file_name")),
         lambda: store.replace(QUARANTINE_TABLE, rejected_lines(checked)),
     )
     return raw
+
+
+def _flaw() -> Column:
+    """Why the line, taken by itself, is not a record."""
+    text = F.col("line_text")
+    return (
+        F.when(text == HEADER, "repeated_header")
+        .when(text.rlike(_ALL_FIELDS), None)
+        .when(F.trim(text) == "", "blank")
+        .when(~text.rlike(_ANY_FIELDS), "bad_quoting")
+        .otherwise("field_count")
+    )
+
+
+def _with_reason(lines: DataFrame) -> DataFrame:
+    reason = F.when(~F.col("accepted"), "bad_header").when(F.col("line_no") != 1, F.col("flaw"))
+    return lines.select("file_name", "line_no", "line_text", "accepted", reason.alias("reason"))
+
+
+def _file_name(path: Column) -> Column:
+    """Paths are URI-encoded, and the name in a folder of parts is escaped once more, as partition values are."""
+    folder_of_parts = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]*\z", 1)
+    return _unescaped(F.when(folder_of_parts != "", _unescaped(folder_of_parts)).otherwise(F.substring_index(path, "/", -1)))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardscore.concurrency import run_together
 from wardscore.operators.joins import lookup
 from wardscore.schemas import BOOLEAN, LONG, RAW_COLUMNS, TEXT, schema_of
-from wardscore.sources.deliveries import QUARANTINE_TABLE, check_lines, loadable_rows, number_lines, rejected_lines
+from wardscore.sources.deliveries import QUARANTINE_TABLE, check_delivery, loadable_rows, rejected_lines
 from wardscore.sources.store import Store
 from wardscore.streaming.job import StreamJob
 from wardscore.streaming.sinks import BatchTable
@@ -42,7 +42,7 @@ class DeliveryLoader(StreamJob):
         return files.select("file_name", "accepted", *counts)
 
     def _load(self, delivered: DataFrame, batch_id: int) -> None:
-        checked = check_lines(number_lines(delivered))
+        checked = check_delivery(delivered)
         run_together(
             delivered.sparkSession,
             lambda: self.raw.write(loadable_rows(checked), batch_id),
