@@ -40,7 +40,9 @@ def to_number(text: Column, data_type: DataType = DOUBLE, on_invalid: OnInvalid
     """
     fraction = "" if isinstance(data_type, IntegralType) else _FRACTION
     if on_invalid == "null":
-        return F.when(text.rlike(rf"\A *{_WHOLE}{fraction} *\z"), text.try_cast(data_type))
+        # Most cells hold a sentinel, which a comparison rules out far faster than the pattern does.
+        is_number = (text != NOT_APPLICABLE) & text.rlike(rf"\A *{_WHOLE}{fraction} *\z")
+        return F.when(is_number, text.try_cast(data_type))
     if on_invalid == "zero":
         leading = F.regexp_extract(text, rf"\A *(-?[0-9]+{fraction})", 1)
         return F.when(leading == "", "0").otherwise(leading).try_cast(data_type)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,40 +10,46 @@ from wardscore.operators.joins import lookup
 from wardscore.sources.scratch import materialize
 
 
-def running_total(
-    df: DataFrame, amount: Column, order_by: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
+def surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
+    """Number distinct rows ``after + 1``, ``after + 2``, ... in ascending order with nulls first.
+
+    The rows are sorted into ranges and counted off within each. One row per range then tells where its numbers
+    start, so the numbering depends on neither the partitioning of the input nor the bounds of the ranges.
+    """
+    ranged = _in_ranges(df, order_by).sortWithinPartitions(*order_by)
+    counted = materialize(ranged.withColumn("_position", F.monotonically_increasing_id()))
+    ranges = sorted(counted.groupBy("_range").agg(F.count("*"), F.max("_position")).collect())
+
+    shifts, last_number = np.zeros(ranges[-1][0] + 1 if ranges else 1, np.int64), after
+    for index, rows, last_position in ranges:
+        last_number += rows
+        shifts[index] = last_number - last_position
+    return counted.select((F.col("_position") + F.lit(shifts)[F.col("_range")]).alias(name), *df.columns)
+
+
+def running_total(df: DataFrame, amount: Column, order_by: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Add ``running_total``, the sum of ``amount`` up to and including each row, and its group's ``group_total``.
 
     Rows must be distinct in ``within`` and ``order_by``; the order is ascending with nulls first. A plain window
-    would give a whole group to one task. Here the rows are cut into ranges, each range is summed by itself,
-    and only the ranges' totals meet.
+    would give a whole group to one task. Here each range of a group is summed by itself, and only the ranges'
+    totals meet.
     """
-    # Range bounds come from a sample, so the ranges are stored for both of their readers to agree.
-    ranged = materialize(df.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(_in_ranges(df, [*within, *order_by]))
     piece = [*within, "_range"]
 
-    group = Window.partitionBy(*within).orderBy("_range")
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(amount).alias("_total"))
-        .select(
-            *piece,
-            (F.sum("_total").over(group) - F.col("_total")).alias("_offset"),
-            F.sum("_total").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_total"),
-        )
+    up_to_range = Window.partitionBy(*within).orderBy("_range")
+    whole_group = up_to_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = ranged.groupBy(*piece).agg(F.sum(amount).alias("_total"))
+    offsets = totals.select(
+        *piece,
+        (F.sum("_total").over(up_to_range) - F.col("_total")).alias("_offset"),
+        F.sum("_total").over(whole_group).alias("group_total"),
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = lookup(ranged.withColumn("running_total", F.sum(amount).over(so_far)), offsets, piece, null_safe=within)
+    local = ranged.withColumn("running_total", F.sum(amount).over(Window.partitionBy(*piece).orderBy(*order_by)))
+    summed = lookup(local, offsets, piece, null_safe=within)
     return summed.withColumn("running_total", F.col("running_total") + F.col("_offset")).drop("_range", "_offset")
 
 
-def surrogate_key(df: DataFrame, name: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
-    """Number distinct rows ``after + 1``, ``after + 2``, ... in ascending order, whatever their partitioning."""
-    numbered = running_total(df, F.lit(1), order_by)
-    return numbered.select((F.col("running_total") + after).alias(name), *df.columns)
-
-
 def top_rows(df: DataFrame, k: int, *order_by: Column) -> DataFrame:
     """The first ``k`` rows with their place as ``row_no``. Each task keeps its own best ``k`` before they meet."""
     place = F.row_number().over(Window.orderBy(*order_by))
@@ -53,3 +60,8 @@ def first_per_key(df: DataFrame, key: Sequence[str], *order_by: Column) -> DataF
     """Each key's first row. Spark drops the losers within each task before the shuffle, so a hot key stays cheap."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def _in_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The bounds come from a sample and change from run to run, so the result must be stored before it is reused."""
+    return df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())

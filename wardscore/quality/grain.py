@@ -18,10 +18,12 @@ _ANSWER_SUFFIX = r"_P[0-9]\z"
 
 def submission_consistency(raw: DataFrame, expected_measures: int = MEASURES_PER_SUBMISSION) -> DataFrame:
     """Per provider and period end, whether each measure came once, with one survey count and one response rate."""
-    distinct_rows = value_counts(raw, *RAW_COLUMNS)
-    submissions = distinct_rows.groupBy("provider_id", raw_date("measure_end_date")).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum(F.col("row_count") - 1).alias("exact_repeats"),
+    # Whole rows are compared by their SHA-256 digest, so their text is never shuffled.
+    digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256))
+    rows = raw.withColumns({"digest": digest, "measure_end_date": raw_date("measure_end_date")})
+    submissions = rows.groupBy("provider_id", "measure_end_date").agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct("digest")).alias("exact_repeats"),
         F.count_distinct("source_measure_id").alias("measures"),
         F.count_distinct(SURVEYS).alias("count_texts"),
         F.count_distinct(RATE).alias("rate_texts"),

@@ -16,13 +16,9 @@ FOREIGN_KEYS = {"fact": tuple(DIMENSIONS), "hospital": ("geography",)}
 
 def key_problems(star: Star) -> DataFrame:
     """One row per table, key column and kind of problem, with the number of ``bad_rows``, which may be 0."""
-    checks = [_duplicates(star, role) for role in DIMENSIONS] + [foreign_key_problems(star, role) for role in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, checks)
-
-
-def foreign_key_problems(star: Star, role: str) -> DataFrame:
-    """For each id that the table holds, how many rows have none (``null_id``) or an unknown one (``orphan``)."""
-    return reduce(DataFrame.unionByName, (_unresolved(star, role, dimension) for dimension in FOREIGN_KEYS[role]))
+    duplicates = [_duplicates(star, role) for role in DIMENSIONS]
+    unresolved = [_unresolved(star, role, target) for role, targets in FOREIGN_KEYS.items() for target in targets]
+    return reduce(DataFrame.unionByName, duplicates + unresolved)
 
 
 def _duplicates(star: Star, role: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading a delivery of survey CSV files line by line, so that one broken line never takes the next with it.
 
 A delivery is a folder of files. A sender that writes in parallel may deliver a file in consecutive parts instead,
-as a subfolder ``file_name=<name>`` whose parts sort in file order.
+as a subfolder ``file_name=<name>`` in which the paths of the parts sort in file order.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
@@ -19,6 +19,8 @@ from wardscore.sources.tables import RAW_TABLE
 HEADER = ",".join(schemas.CSV_HEADINGS)
 QUARANTINE_TABLE = "quarantine/rejected_lines"
 
+_PART_PATH = r"/file_name=([^/]+)/.*"
+
 # Possessive quantifiers keep the match linear and off the stack, however long the line is.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _ANY_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -47,7 +49,7 @@ def check_delivery(delivered: DataFrame) -> DataFrame:
         F.max("position").alias("last_position"),
         F.min_by(F.col("flaw").eqNullSafe("repeated_header"), "position").alias("starts_with_header"),
     )
-    file_path = F.regexp_replace("path", r"/file_name=([^/]*)/[^/]*\z", "/file_name=$1")
+    file_path = F.regexp_replace("path", _PART_PATH, "/file_name=$1")
     in_file_order = Window.partitionBy(file_path).orderBy("path", "split_start")
     placed_splits = splits.select(
         "path",
@@ -63,7 +65,8 @@ def check_delivery(delivered: DataFrame) -> DataFrame:
 def check_archive(lines: DataFrame) -> DataFrame:
     """Judge numbered lines: whether their file is ``accepted`` and the ``reason``, if any, to reject each."""
     good_headers = lines.where((F.col("line_no") == 1) & (F.col("line_text") == HEADER))
-    return _with_reason(flag_match(lines, good_headers, ["file_name"], "accepted").withColumn("flaw", _flaw()))
+    accepted_files = materialize(good_headers.select("file_name"))
+    return _with_reason(flag_match(lines, accepted_files, ["file_name"], "accepted").withColumn("flaw", _flaw()))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -108,8 +111,9 @@ def _with_reason(lines: DataFrame) -> DataFrame:
 
 def _file_name(path: Column) -> Column:
     """Paths are URI-encoded, and the name in a folder of parts is escaped once more, as partition values are."""
-    folder_of_parts = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]*\z", 1)
-    return _unescaped(F.when(folder_of_parts != "", _unescaped(folder_of_parts)).otherwise(F.substring_index(path, "/", -1)))
+    folder_of_parts = F.regexp_extract(path, _PART_PATH, 1)
+    name = F.when(folder_of_parts != "", _unescaped(folder_of_parts)).otherwise(F.substring_index(path, "/", -1))
+    return _unescaped(name)
 
 
 def _unescaped(text: Column) -> Column:

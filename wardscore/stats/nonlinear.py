@@ -32,7 +32,7 @@ def polynomial_predictions(
 
     The polynomial is fitted to the linear model's residuals and shrunk towards zero as if ``prior_rows`` rows
     had shown no curvature, so with little data it falls back to the linear model. Its inputs are bounded, so an
-    extreme hospital cannot get a wild prediction. Training takes two passes over the data.
+    extreme hospital cannot get a wild prediction. Both models are solved directly, without iterating.
     """
     rows = scores.dropna(subset=[*features, target]).withColumn("is_test", is_test)
     moments = Moments.of(rows.where(~F.col("is_test")), [*features, target])

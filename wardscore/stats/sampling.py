@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscore.functions.exact import exact
 from wardscore.operators.joins import lookup
-from wardscore.operators.ordering import running_total
+from wardscore.operators.ordering import surrogate_key
 from wardscore.schemas import TARGET
 from wardscore.sources.scratch import materialize
 
@@ -20,9 +20,11 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, one_in: int = 10, s
 
     A row's lot is a hash of its unique ``key``, so a retried task draws the same rows again.
     """
-    ordered = running_total(df.withColumn("lot", F.xxhash64(F.lit(seed), key)), F.lit(1), ["lot", key], within=[stratum])
-    quota = F.expr(f"(group_total + {one_in - 1}) div {one_in}")
-    return ordered.where(F.col("running_total") <= quota).select(*df.columns, (F.col("group_total") / quota).alias("weight"))
+    ordered = surrogate_key(df.withColumn("lot", F.xxhash64(F.lit(seed), key)), "place", [stratum, "lot", key])
+    quota = F.expr(f"(count(*) + {one_in - 1}) div {one_in}")
+    strata = ordered.groupBy(stratum).agg((F.min("place") + quota).alias("cut"), (F.count("*") / quota).alias("weight"))
+    placed = lookup(ordered, materialize(strata), [stratum], null_safe=[stratum])
+    return placed.where(F.col("place") < F.col("cut")).select(*df.columns, "weight")
 
 
 def bootstrap_means(

@@ -1,7 +1,8 @@
 """Peer groups of hospitals with similar score profiles, by k-means.
 
-The search starts from equal-sized bands of the overall score instead of random points, which MLlib's k-means
-cannot do. The groups are therefore repeatable, and never fit worse than those bands.
+The search starts from equal-sized bands of the overall score instead of random points, which the k-means of
+``pyspark.ml`` cannot do. The groups are therefore repeatable, and never fit worse than those bands. Each pass is
+one aggregate that returns a row per group.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.operators.ordering import running_total
+from wardscore.operators.ordering import surrogate_key
 from wardscore.schemas import DOUBLE, INT, LONG, SCORES, TARGET, schema_of
 from wardscore.sources.tables import small_table
+from wardscore.stats.moments import linear_combination
 
-Centres = dict[int, Sequence[float]]
-
-# A hospital this close to a centre, in squared score points, is the centre.
-_SAME_PROFILE = 1e-16
+# A hospital within this many score points of a centre has that centre's profile.
+_SAME_PROFILE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -29,72 +29,73 @@ class Segmentation:
     segments: DataFrame
 
 
+@dataclass(frozen=True, eq=False)
+class _Groups:
+    """The centres that won hospitals in a pass, their groups' sizes and means, and how many hospitals moved."""
+
+    centres: np.ndarray
+    sizes: list[int]
+    means: np.ndarray
+    moved: int
+
+
 def segment_hospitals(
     scores: DataFrame, k: int = 4, columns: Sequence[str] = SCORES, unsettled_share: float = 0.01, max_passes: int = 100
 ) -> Segmentation:
     """Refine the groups until at most ``unsettled_share`` of the hospitals is nearer to another group's mean."""
-    rows = scores.dropna(subset=list(columns))
+    spark, rows = scores.sparkSession, scores.dropna(subset=list(columns))
     schema = schema_of(segment=INT, hospitals=LONG, **dict.fromkeys(columns, DOUBLE))
-    centres = _band_means(rows, k, columns)
-    if not centres:
+    count = rows.count()
+    if count == 0:
         unassigned = {"segment": F.lit(None).cast(INT), "distance": F.lit(None).cast(DOUBLE)}
-        return Segmentation(rows.withColumns(unassigned), small_table(scores.sparkSession, [], schema))
+        return Segmentation(rows.withColumns(unassigned), small_table(spark, [], schema))
 
-    current = _Assignment(rows, columns, centres, previous=centres)
+    bands = _band_means(rows, columns, count, k)
+    groups = _assign(rows, columns, bands, previous=bands)
     for _ in range(max_passes):
-        following = _Assignment(rows, columns, current.next_centres(k), previous=current.centres)
-        if following.moved <= unsettled_share * sum(current.sizes.values()) and len(following.centres) == len(current.sizes):
+        centres = groups.means if len(groups.sizes) == k else _with_furthest_hospital(rows, columns, groups.means)
+        following = _assign(rows, columns, centres, previous=groups.centres)
+        if following.moved <= unsettled_share * count and len(centres) == len(groups.sizes):
             break
-        current = following
+        groups = following
 
-    own_distance = F.coalesce(
-        *(F.when(F.col("segment") == segment, F.expr(_squared_distance(columns, mean))) for segment, mean in current.means.items())
-    )
-    hospitals = rows.withColumn("segment", _nearest(columns, current.centres)["segment"])
-    summary = [(segment, size, *current.means[segment]) for segment, size in sorted(current.sizes.items())]
-    return Segmentation(hospitals.withColumn("distance", F.sqrt(own_distance)), small_table(scores.sparkSession, summary, schema))
-
-
-class _Assignment:
-    """What one pass learns from giving each hospital to its nearest centre: at most one row per centre."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str], centres: Centres, previous: Centres):
-        self.centres = centres
-        self._columns = columns
-        self._rows = rows.withColumn("nearest", _nearest(columns, centres))
-        groups = self._rows.groupBy("nearest.segment").agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, columns)).alias("mean"),
-            F.count_if(F.col("nearest.segment") != _nearest(columns, previous)["segment"]).alias("moved"),
-        ).collect()
-        self.sizes = {group.segment: group.size for group in groups}
-        self.means = {group.segment: group.mean for group in groups}
-        self.moved = sum(group.moved for group in groups)
-
-    def next_centres(self, k: int) -> Centres:
-        """The groups' means. A group that is empty starts again at the hospital furthest from all of them."""
-        if len(self.means) == k:
-            return self.means
-        distance = _nearest(self._columns, self.means)["distance"]
-        furthest, *profile = self._rows.agg(F.max(F.array(distance, *self._columns))).first()[0]
-        empty = min(set(range(k)) - set(self.means))
-        return {**self.means, empty: profile} if furthest > _SAME_PROFILE else self.means
-
-
-def _band_means(rows: DataFrame, k: int, columns: Sequence[str]) -> Centres:
+    hospitals = _with_distance(_with_nearest(rows, columns, groups.centres, "segment"), columns, groups.means)
+    summary = [(segment, size, *groups.means[segment]) for segment, size in enumerate(groups.sizes)]
+    return Segmentation(hospitals, small_table(spark, summary, schema))
+
+
+def _band_means(rows: DataFrame, columns: Sequence[str], count: int, k: int) -> np.ndarray:
     """The mean profiles of ``k`` bands by ascending overall score, the first ones larger by one if need be."""
     profiles = rows.select("hospital_id", *dict.fromkeys([TARGET, *columns]))
-    ranked = running_total(profiles, F.lit(1), [TARGET, "hospital_id"])
-    ends = (f"{band} * (group_total div {k}) + least({band}, group_total % {k})" for band in range(1, k))
-    band = sum((F.expr(f"int(running_total > {end})") for end in ends), F.lit(0))
-    return dict(ranked.groupBy(band.alias("band")).agg(F.array(*map(F.avg, columns))).collect())
+    ends = (band * (count // k) + min(band, count % k) for band in range(k))
+    band = sum((F.col("place") > end).cast(INT) for end in ends).alias("band")
+    means = surrogate_key(profiles, "place", [TARGET, "hospital_id"]).groupBy(band).avg(*columns)
+    return np.array(sorted(means.collect()))[:, 1:]
+
+
+def _assign(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, previous: np.ndarray) -> _Groups:
+    assigned = _with_nearest(_with_nearest(rows, columns, centres, "segment"), columns, previous, "previous")
+    figures = assigned.groupBy("segment").agg(
+        F.count("*"), F.array(*map(F.avg, columns)), F.count_if(F.col("segment") != F.col("previous"))
+    )
+    winners, sizes, means, moved = map(list, zip(*sorted(figures.collect()), strict=True))
+    return _Groups(centres[winners], sizes, np.array(means), sum(moved))
+
+
+def _with_furthest_hospital(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    """Start one more group at the hospital that the centres fit worst, unless they fit all."""
+    distances = _with_distance(_with_nearest(rows, columns, centres, "segment"), columns, centres)
+    distance, *profile = distances.select("distance", *columns).orderBy(F.desc("distance"), *columns).first()
+    return np.vstack([centres, profile]) if distance > _SAME_PROFILE else centres
 
 
-def _nearest(columns: Sequence[str], centres: Centres) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and that centre's ``segment``."""
-    options = (f"struct({_squared_distance(columns, centre)} AS distance, {segment} AS segment)" for segment, centre in centres.items())
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _with_nearest(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
+    # The squared distance from a centre c is |c|² - 2 c·x plus a term that is the same for all centres.
+    costs = F.array(*(linear_combination(columns, -2 * centre, centre @ centre) for centre in centres))
+    nearest = F.array_position("costs", F.array_min("costs")) - 1
+    return rows.withColumn("costs", costs).select(*rows.columns, nearest.cast(INT).alias(name))
 
 
-def _squared_distance(columns: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(columns, np.asarray(centre).tolist(), strict=True))
+def _with_distance(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
+    gaps = (F.col(name) - F.lit(centres[:, i].tolist())[F.col("segment")] for i, name in enumerate(columns))
+    return rows.withColumn("distance", F.sqrt(sum(gap**2 for gap in gaps)))

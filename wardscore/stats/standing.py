@@ -2,13 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.concurrency import run_together
 from wardscore.operators.joins import lookup
 from wardscore.operators.ordering import running_total
-from wardscore.operators.profiles import value_counts
 from wardscore.schemas import SCORES, TARGET
 from wardscore.sources.scratch import materialize
 
@@ -27,18 +25,17 @@ def ranks(scores: DataFrame, score: str = TARGET) -> DataFrame:
     Distinct scores are ranked and joined back, so the hospitals themselves are never sorted.
     """
     scored = scores.dropna(subset=[score]).select("hospital_id", "state", score)
+    frequencies = scored.groupingSets([["state", score], [score]], "state", score).agg(
+        (F.grouping("state") == 1).alias("is_national"), F.count("*").alias("hospitals")
+    )
     at_most, everyone = F.col("running_total"), F.col("group_total")
-    rank = everyone - at_most + 1
-
-    def standings(within: list[str], *figures: Column) -> DataFrame:
-        totals = running_total(value_counts(scored, *within, score), F.col("row_count"), [score], within)
-        return materialize(totals.select(*within, score, *figures))
-
-    national, by_state = run_together(
-        scores.sparkSession,
-        lambda: standings([], rank.alias("national_rank"), (100.0 * at_most / everyone).alias("national_percentile")),
-        lambda: standings(["state"], rank.alias("state_rank")),
+    standings = materialize(
+        running_total(frequencies, F.col("hospitals"), [score], within=["is_national", "state"]).withColumns(
+            {"rank": everyone - at_most + 1, "percentile": 100.0 * at_most / everyone}
+        )
     )
+    national = standings.where("is_national").selectExpr(score, "rank national_rank", "percentile national_percentile")
+    by_state = standings.where("NOT is_national").selectExpr("state", score, "rank state_rank")
     ranked = lookup(lookup(scored, national, [score]), by_state, ["state", score], null_safe=["state"])
     return ranked.select(*scored.columns, "national_rank", "state_rank", "national_percentile")
 

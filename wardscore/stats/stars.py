@@ -21,32 +21,29 @@ def estimate_stars(raw: DataFrame, is_test: Column, summary_measure: str = SUMMA
     """Each submission that has answer percents, with its ``actual_stars``, if any, and ``estimated_stars``.
 
     The estimate is the rounded regression of the rating on whichever answers the submission has. Submissions
-    that meet ``is_test``, a condition on provider id and end date, take no part in the training.
+    that meet ``is_test``, a condition on the provider id, take no part in the training.
     """
     stars, percent, code = raw_number(STARS), F.col(ANSWER_PERCENT), F.col("source_measure_id")
-    answers = materialize(
-        raw.select(
-            "provider_id",
-            raw_date("measure_end_date"),
-            code,
-            raw_number(ANSWER_PERCENT),
-            F.when((code == summary_measure) & stars.between(1, 5), stars).alias("actual_stars"),
-        )
-        .dropna(subset=list(_SUBMISSION))
-        .withColumn("is_test", is_test)
+    rows = raw.where(F.isnotnull("provider_id")).select(
+        "provider_id",
+        raw_date("measure_end_date"),
+        is_test.alias("is_test"),
+        code,
+        raw_number(ANSWER_PERCENT),
+        F.when((code == summary_measure) & stars.between(1, 5), stars).alias("actual_stars"),
     )
     features = {
         f"answer_{number}": F.max(F.when((code == measure) & percent.between(0, 100), percent))
-        for number, measure in enumerate(_common_measures(answers.where(percent.isNotNull() & ~F.col("is_test"))))
+        for number, measure in enumerate(_common_measures(rows.where(percent.isNotNull() & ~F.col("is_test"))))
     }
     submissions = materialize(
-        answers.groupBy(*_SUBMISSION, "is_test")
+        rows.groupBy(*_SUBMISSION, "is_test")
         .agg(
-            F.count(percent).alias("answers"),
+            F.max(percent).alias("largest_answer"),
             F.max("actual_stars").alias("actual_stars"),
             *(feature.alias(name) for name, feature in features.items()),
         )
-        .where(F.col("answers") > 0)
+        .dropna(subset=["measure_end_date", "largest_answer"])
     )
     training = submissions.where(F.isnotnull("actual_stars") & ~F.col("is_test"))
     model = JointNormal.fit(training, [*features, "actual_stars"], default=3.0)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.concurrency import run_together
-from wardscore.quality.keys import foreign_key_problems
 from wardscore.sources.store import Store
 from wardscore.warehouse import dimensions
 from wardscore.warehouse.facts import fact_survey
-from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star
+from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, star_join
 
 
 class InvalidStarError(RuntimeError):
@@ -57,16 +56,13 @@ class StarBuild:
 
     def validate(self) -> None:
         """Raise ``InvalidStarError`` unless the stored fact has one row per raw row and all its ids resolve."""
-        raw_rows, fact_rows, problems = run_together(
-            self.tables.spark,
-            self._raw.count,
-            self.star.fact.count,
-            foreign_key_problems(self.star, "fact").where(F.col("bad_rows") > 0).collect,
+        ids = star_join(self.star, self.star.fact, measure=[], survey=[]).groupBy("hospital_id", "country_id").count()
+        resolved = star_join(self.star, ids, hospital=[], geography=[]).agg(F.zeroifnull(F.sum("count")))
+        raw_rows, fact_rows, (resolved_rows,) = run_together(
+            self.tables.spark, self._raw.count, self.star.fact.count, resolved.first
         )
-        if fact_rows != raw_rows:
-            raise InvalidStarError(f"The fact has {fact_rows} rows for {raw_rows} raw rows")
-        if problems:
-            raise InvalidStarError(", ".join(f"{row.bad_rows} {row.problem} in {row.column_name}" for row in problems))
+        if not raw_rows == fact_rows == resolved_rows:
+            raise InvalidStarError(f"The fact has {fact_rows} rows for {raw_rows} raw rows, and {resolved_rows} resolve")
 
     def publish(self) -> None:
         """Make this build the one that readers see."""

@@ -14,8 +14,9 @@ MIN_SURVEYS = 100
 
 
 def standardize_keys(raw: DataFrame) -> DataFrame:
-    """Give the natural-key columns one spelling: ZIP codes padded and period dates read as dates."""
-    return raw.withColumns({"zip_code": pad_zip(F.col("zip_code")), **{name: raw_date(name) for name in PERIOD}})
+    """Give the natural-key columns that are present one spelling: ZIP codes padded and periods read as dates."""
+    standard = {"zip_code": pad_zip(F.col("zip_code")), **{name: raw_date(name) for name in PERIOD}}
+    return raw.withColumns({name: column for name, column in standard.items() if name in raw.columns})
 
 
 def clean_rows(raw: DataFrame, min_surveys: int = MIN_SURVEYS) -> DataFrame:

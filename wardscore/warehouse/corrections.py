@@ -7,6 +7,7 @@ from wardscore.functions.parsing import to_date
 from wardscore.operators.ordering import first_per_key
 from wardscore.operators.updates import upsert
 from wardscore.schemas import LONG, PERIOD, RAW_COLUMNS
+from wardscore.sources.scratch import materialize
 
 IGNORED_UPDATES_TABLE = "quarantine/ignored_updates"
 
@@ -36,7 +37,7 @@ def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The raw table with each corrected result replaced by its winning update, named in ``update_id``."""
     days = {f"_{name}": to_date(F.col(name)) for name in PERIOD}
     key = ["provider_id", "source_measure_id", *days]
-    usable = updates.where(is_usable_update()).withColumns(days)
-    winners = first_per_key(usable, key, *map(F.desc, VERSION_ORDER))
     current = raw.withColumns({**days, "update_id": F.lit(None).cast(LONG)})
-    return upsert(current, winners.select(*current.columns), key).select(*RAW_COLUMNS, "update_id")
+    usable = updates.where(is_usable_update()).withColumns(days)
+    winners = materialize(first_per_key(usable, key, *map(F.desc, VERSION_ORDER)).select(*current.columns))
+    return upsert(current, winners, key).select(*RAW_COLUMNS, "update_id")

@@ -43,7 +43,8 @@ def place_hospitals(hospitals: DataFrame, geography: DataFrame) -> DataFrame:
 
 def dim_measure(raw: DataFrame) -> DataFrame:
     """One row per measure code and reporting period, however its dates were spelled."""
-    return conform(_numbered_members(raw, "measure_id", MEASURE_KEY), schemas.MEASURE)
+    spellings = raw.select(*MEASURE_KEY).distinct()
+    return conform(_numbered_members(spellings, "measure_id", MEASURE_KEY), schemas.MEASURE)
 
 
 def dim_survey(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:

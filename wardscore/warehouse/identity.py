@@ -20,9 +20,9 @@ def name_and_address_history(raw: DataFrame) -> DataFrame:
     A period's name and address are the pair on most of its rows, which outvotes typos. The windows see only
     one row per provider and period.
     """
-    spellings = value_counts(
-        raw, "provider_id", to_date(F.col("measure_start_date")).alias("valid_from"), "hospital_name", "address"
-    ).dropna(subset=["provider_id", "valid_from"])
+    valid_from = to_date(F.col("measure_start_date")).alias("valid_from")
+    counts = value_counts(raw, "provider_id", valid_from, "hospital_name", "address")
+    spellings = counts.dropna(subset=["provider_id", "valid_from"])
     periods = first_per_key(
         spellings, ["provider_id", "valid_from"], F.desc("row_count"), F.asc("hospital_name"), F.asc("address")
     )

@@ -49,24 +49,19 @@ def match_unknown_hospitals(star: Star, raw: DataFrame) -> DataFrame:
     given). ``match_score`` is the share of all evidence points earned, and ``evidence`` names what agreed.
     """
     unknown = materialize(unknown_hospitals(star, raw).select(F.struct(*HOSPITAL_KEY).alias("hospital"), _traits()))
-    stored = materialize(
-        star_join(star, star.hospital, "left", geography=["zip_code"]).select(
-            "hospital_id",
-            F.col("provider_id").alias("stored_provider_id"),
-            F.col("hospital_name").alias("stored_hospital_name"),
-            F.col("location").alias("stored_location"),
-            _traits(),
-        )
-    )
+    shown = {f"stored_{name}": F.col(name) for name in ("provider_id", "hospital_name", "location")}
+    placed = star_join(star, star.hospital, "left", geography=["zip_code"])
+    stored = materialize(placed.withColumns(shown).select("hospital_id", *shown, _traits()))
+
     proposed = lookup_first(_with_blocks(unknown), _with_blocks(stored), ["block"], "hospital_id").drop("block")
     candidates = lookup(proposed.distinct(), stored.withColumnRenamed("traits", "stored"), ["hospital_id"], "left")
     best = first_per_key(_scored(candidates), ["hospital"], F.desc("points"), F.asc("edits"), F.asc("hospital_id"))
 
     is_plausible = F.col("points") >= REVIEW_POINTS
     decision = F.when(F.col("points") >= MATCH_POINTS, "match").when(is_plausible, "review").otherwise("new")
-    reported = ["hospital_id", "stored_provider_id", "stored_hospital_name", "stored_location", "match_score", "evidence"]
+    proposal = ["hospital_id", *shown, "match_score", "evidence"]
     return best.withColumn("match_score", F.col("points") / sum(EVIDENCE_POINTS.values())).select(
-        "hospital.*", decision.alias("decision"), *(F.when(is_plausible, F.col(name)).alias(name) for name in reported)
+        "hospital.*", decision.alias("decision"), *(F.when(is_plausible, F.col(name)).alias(name) for name in proposal)
     )
 
 
@@ -90,10 +85,12 @@ def _simplified(text: Column) -> Column:
 
 
 def _with_blocks(hospitals: DataFrame) -> DataFrame:
-    """One row per blocking key that the hospital has all traits of, or one row without a block if there is none."""
-    keys = F.array(*(F.array(F.lit("+".join(key)), *(f"traits.{name}" for name in key)) for key in BLOCKING_KEYS))
-    complete = F.filter(keys, lambda key: F.forall(key, lambda trait: trait.isNotNull()))
-    return hospitals.withColumn("block", F.explode_outer(F.transform(complete, lambda key: F.xxhash64(key))))
+    """One row per blocking key, with a hash of the hospital's traits in it; null if it lacks one of them."""
+    blocks = []
+    for key in BLOCKING_KEYS:
+        traits = [_ours(name) for name in key]
+        blocks.append(F.when(F.concat(*traits).isNotNull(), F.xxhash64(F.lit("+".join(key)), *traits)))
+    return hospitals.withColumn("block", F.explode(F.array(*blocks)))
 
 
 def _scored(candidates: DataFrame) -> DataFrame:
