@@ -87,13 +87,11 @@ def _survey_rows(random: Random, dirt: float) -> list[dict]:
             }
             for score in schemas.SCORES:
                 value = str(random.randrange(7000, 9500) / 100)
-                rows.append(
-                    raw_row(**submission, source_measure_id=score, survey_question=question(score), linear_mean_value=value)
-                )
+                measure = {"source_measure_id": score, "survey_question": question(score)}
+                rows.append(raw_row(**submission, **measure, linear_mean_value=value))
             for answer, percent in enumerate(["33.1", "33.3", random.choice(["32.5", "32.6", "34.6", "34.7"])], 1):
-                rows.append(
-                    raw_row(**submission, source_measure_id=f"PX_A_P{answer}", survey_question="A?", answer_percent=percent)
-                )
+                measure = {"source_measure_id": f"PX_A_P{answer}", "survey_question": "A?"}
+                rows.append(raw_row(**submission, **measure, answer_percent=percent))
     for row in rows:
         for name in row:
             if random.random() < dirt:
@@ -118,7 +116,18 @@ def _updates(random: Random) -> list[dict]:
 def _csv_lines(random: Random) -> list[tuple]:
     records = [csv_line(row, random.random() < 0.3).replace("\n", " ") for row in _survey_rows(random, 0.03)]
     good = csv_line(raw_row())
-    broken = ["", "   ", "\t", HEADER, good[:50], good[:-3], good + ",", good.replace(",", ";"), 'a"b' + good, '"' + good]
+    broken = [
+        "",
+        "   ",
+        "\t",
+        HEADER,
+        good[:50],
+        good[:-3],
+        good + ",",
+        good.replace(",", ";"),
+        'a"b' + good,
+        '"' + good,
+    ]
     files = {
         "a.csv": [HEADER, *_with_repeats(random, records[:600] + broken)],
         "b é+%20=.csv": [HEADER, *records[600:], "," * 22],
@@ -184,8 +193,11 @@ def _star(random: Random) -> dict[str, list]:
             for number, h in enumerate(hospitals)
         ],
         "stored_measure": [
-            (number, dirty(code), dirty(start), dirty(end), dirty(11.0)) for number, (code, start, end) in enumerate(measures)
+            (number, dirty(code), dirty(start), dirty(end), dirty(11.0))
+            for number, (code, start, end) in enumerate(measures)
+        ],
+        "stored_survey": [
+            (number, text, dirty("Mean"), dirty(None, "5 - none")) for number, text in enumerate(QUESTIONS * 2)
         ],
-        "stored_survey": [(number, text, dirty("Mean"), dirty(None, "5 - none")) for number, text in enumerate(QUESTIONS * 2)],
         "stored_fact": _with_repeats(random, facts),
     }

@@ -111,7 +111,13 @@ def score_matrix(hospitals: int, seed: int = 0, missing_share: float = 0.0) -> n
 def score_rows(matrix: np.ndarray, states: Sequence[str | None] = ("QA",)) -> list[tuple]:
     """Rows of the score table, numbered from 0 and dealt to the states in turn."""
     return [
-        (number, f"HOSPITAL {number}", "01234", states[number % len(states)], *(None if np.isnan(v) else v for v in row))
+        (
+            number,
+            f"HOSPITAL {number}",
+            "01234",
+            states[number % len(states)],
+            *(None if np.isnan(v) else v for v in row),
+        )
         for number, row in enumerate(matrix.tolist())
     ]
 

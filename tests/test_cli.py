@@ -2,7 +2,10 @@
 
 import pytest
 
+from tests.building import fact_row, write_tables
+from tests.comparing import rows_of
 from wardscore import cli
+from wardscore.plans import exploration
 
 
 def test_a_job_runs_with_its_options_and_can_save_its_result(spark, sample_dir, tmp_path, capsys):
@@ -18,8 +21,28 @@ def test_the_help_describes_every_job():
 
 @pytest.mark.parametrize(
     "arguments",
-    [["no_such_job"], ["top_states"], ["state_scorecard", "data", "--threshold-basis", "days"], ["--conf", "x", "top_states", "data"]],
+    [
+        ["no_such_job"],
+        ["top_states"],
+        ["state_scorecard", "data", "--threshold-basis", "days"],
+        ["--conf", "x", "top_states", "data"],
+    ],
 )
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(arguments)
+
+
+def test_tables_can_be_explored_by_options_or_by_sql(spark, tmp_path):
+    facts = [
+        fact_row(measure_id=measure, survey_response_rate_float=rate)
+        for measure, rate in [(1, 9.0), (2, 8.0), (2, 7.0)]
+    ]
+    folder = write_tables(tmp_path, stored_fact=facts * 2, stored_measure=[(2, "B")])
+    rates = exploration.distinct_values(
+        spark, folder, "stored_fact", "measure_id, survey_response_rate_float", "measure_id = 2"
+    )
+    assert rows_of(rates) == [(2, 7.0), (2, 8.0)]
+
+    query = "SELECT source_measure_id, count(*) FROM stored_fact JOIN stored_measure USING (measure_id) GROUP BY 1"
+    assert rows_of(exploration.run_sql(spark, folder, query)) == [("B", 4)]

@@ -13,6 +13,7 @@ from wardscore import schemas
 from wardscore.plans.ingest import load_survey_csv
 from wardscore.sources import csv_files, deliveries
 from wardscore.sources.deliveries import HEADER, QUARANTINE_TABLE
+from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
 
 GOOD_LINE = csv_line(raw_row())
@@ -79,8 +80,10 @@ def test_lines_keep_their_numbers_when_files_are_split_or_come_in_parts(spark, t
     }
     delivered = deliveries.read_delivery(spark.read, write_files(tmp_path / "in", files))
     assert delivered.select("path", "split_start").distinct().count() > 6
-    expected = [(name, number, text, True) for name in ("whole.csv", "parts.csv") for number, text in enumerate(texts, 1)]
-    assert_rows(deliveries.check_delivery(delivered).drop("reason"), expected)
+    expected = [
+        (name, number, text, True) for name in ("whole.csv", "parts.csv") for number, text in enumerate(texts, 1)
+    ]
+    assert_rows(deliveries.check_delivery(delivered, Scratch(spark)).drop("reason"), expected)
 
 
 def test_loading_twice_equals_loading_once(spark, tmp_path):
@@ -93,7 +96,9 @@ def test_loading_twice_equals_loading_once(spark, tmp_path):
 def test_trusted_files_may_hold_line_breaks(spark, tmp_path):
     row = raw_row(hospital_name='say "hi",\nok', address="C:\\", county_name="NULL")
     folder = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n{csv_line(row, quote_all=True)}\n"})
-    assert rows_of(csv_files.read_survey_csv(spark, folder, multi_line=True)) == [tuple({**row, "county_name": None}.values())]
+    assert rows_of(csv_files.read_survey_csv(spark, folder, multi_line=True)) == [
+        tuple({**row, "county_name": None}.values())
+    ]
 
 
 @pytest.mark.parametrize("text", [f"{HEADER.replace('City,State', 'State,City')}\n{GOOD_LINE}", f"{HEADER}\n1,2,3"])
@@ -109,7 +114,11 @@ def scores_file(tmp_path, rows):
 
 
 def test_numeric_looking_names_and_zip_codes_stay_text(spark, tmp_path):
-    rows = [schemas.HOSPITAL_SCORES.names, [1, "007", "501", "1", 80, "NaN", *[""] * 8], [2, "8", "012345", "2", 81, 1.5, *[""] * 8]]
+    rows = [
+        schemas.HOSPITAL_SCORES.names,
+        [1, "007", "501", "1", 80, "NaN", *[""] * 8],
+        [2, "8", "012345", "2", 81, 1.5, *[""] * 8],
+    ]
     scores = csv_files.read_scores_csv(spark, scores_file(tmp_path, rows))
     assert scores.schema == schemas.HOSPITAL_SCORES
     assert_rows(scores, [(1, "007", "00501", "1", 80.0, *[None] * 9), (2, "8", "012345", "2", 81.0, 1.5, *[None] * 8)])
@@ -120,7 +129,9 @@ def test_a_labelled_matrix_can_be_read(spark, tmp_path):
     assert rows_of(matrix) == [("a", 1.0)]
 
 
-@pytest.mark.parametrize(("scores", "message"), [(["a", "b"], "must be numeric: b"), (["a", "c"], "Missing columns: c")])
+@pytest.mark.parametrize(
+    ("scores", "message"), [(["a", "b"], "must be numeric: b"), (["a", "c"], "Missing columns: c")]
+)
 def test_scores_must_be_present_and_numeric(spark, tmp_path, scores, message):
     with pytest.raises(ValueError, match=message):
         csv_files.read_scores_csv(spark, scores_file(tmp_path, [["a", "b"], [1, "Not Available"]]), scores)

@@ -27,7 +27,9 @@ def test_distinct_estimates_are_within_five_percent(spark, request, tables):
     for grain, state, row_count, *figures in estimates:
         rows = groups[grain, state]
         assert row_count == len(rows)
-        assert figures == pytest.approx([len(rows[columns].dropna().drop_duplicates()) for columns in counted], rel=0.05, abs=2)
+        assert figures == pytest.approx(
+            [len(rows[columns].dropna().drop_duplicates()) for columns in counted], rel=0.05, abs=2
+        )
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark):
@@ -46,11 +48,15 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
 
 def test_the_sample_has_its_exact_size_and_ignores_row_order(spark):
     sizes = {"QA": 3000, "QB": 11, "QC": 10, None: 1}
-    table = frame(spark, "id long, state string", enumerate(state for state, size in sizes.items() for _ in range(size)))
+    table = frame(
+        spark, "id long, state string", enumerate(state for state, size in sizes.items() for _ in range(size))
+    )
     sample = sampling.stratified_sample(table, "state", "id")
 
     quotas = {state: math.ceil(size / 10) for state, size in sizes.items()}
-    assert_rows(sample.groupBy("state", "weight").count(), [(state, sizes[state] / k, k) for state, k in quotas.items()])
+    assert_rows(
+        sample.groupBy("state", "weight").count(), [(state, sizes[state] / k, k) for state, k in quotas.items()]
+    )
     assert_rows(sampling.stratified_sample(table.orderBy(F.desc("id")).repartition(5), "state", "id"), rows_of(sample))
     assert set(rows_of(sampling.stratified_sample(table, "state", "id", seed=1))) != set(rows_of(sample))
     assert np.histogram([row.id for row in sample.collect()], 5, (0, 3000))[0] == pytest.approx([60] * 5, abs=25)

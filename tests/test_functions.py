@@ -18,7 +18,8 @@ def assert_reads(spark, expression, cases):
 
 
 def test_only_plain_decimals_are_numbers(spark):
-    unreadable = [None, "", "Not Available", "27%", "1,204", "NaN", "1e2", "+5", ".5", "5.", "5\n", "\t5", "١٢", "1234567890"]
+    malformed = ["27%", "1,204", "NaN", "1e2", "+5", ".5", "5.", "5\n", "\t5", "١٢", "1234567890"]
+    unreadable = [None, "", "Not Available", *malformed]
     readable = {"80": 80.0, " 24.5 ": 24.5, "-1": -1.0, "007": 7.0, "999999999.25": 999999999.25}
     assert_reads(spark, parsing.to_number, readable | dict.fromkeys(unreadable))
 
@@ -86,7 +87,10 @@ def half_away_from_zero(value: Fraction) -> float:
 def test_rounded_means_equal_rational_arithmetic(spark):
     random = Random(1)
     groups = [
-        [(Fraction(random.randrange(-2000, 10000), 100), random.choice([1, 1, 3, 10**9])) for _ in range(random.choice([2, 4]))]
+        [
+            (Fraction(random.randrange(-2000, 10000), 100), random.choice([1, 1, 3, 10**9]))
+            for _ in range(random.choice([2, 4]))
+        ]
         for _ in range(2000)
     ]
     rows = [(number, float(value), weight) for number, group in enumerate(groups) for value, weight in group]
@@ -105,4 +109,5 @@ def test_rounded_means_equal_rational_arithmetic(spark):
 def test_weighted_mean_skips_incomplete_rows_and_is_null_without_weight(spark):
     rows = [("a", 80.0, 100), ("a", 91.0, 300), ("a", None, 900), ("a", 5.0, None), ("b", 70.0, 0)]
     groups = frame(spark, "name string, value double, weight long", rows).groupBy("name")
-    assert dict(groups.agg(exact.rounded_weighted_mean(F.col("value"), F.col("weight"))).collect()) == {"a": 88.25, "b": None}
+    means = groups.agg(exact.rounded_weighted_mean(F.col("value"), F.col("weight")))
+    assert dict(means.collect()) == {"a": 88.25, "b": None}

@@ -61,7 +61,9 @@ def test_a_backfill_stores_all_other_columns_unchanged(spark, awkward_dir, tmp_p
 def test_ways_of_matching_provider_ids(spark, provider_key, expected):
     star = star_of(spark, hospital=[(1, "7"), (2, "7R"), (3, None)], fact=[fact_row(hospital_id=n) for n in (1, 2, 3)])
     rates = {"7": "30", " 007": "20", "7R": "40", None: "1"}
-    raw = frame(spark, schemas.RAW, [raw_row(provider_id=key, survey_response_rate_percent=rate) for key, rate in rates.items()])
+    raw = frame(
+        spark, schemas.RAW, [raw_row(provider_id=key, survey_response_rate_percent=rate) for key, rate in rates.items()]
+    )
     filled = backfills.fill_missing_rates(star, raw, provider_key)
     assert_rows(filled.select("hospital_id", BACKFILLED_RATE), list(enumerate(expected, 1)))
 
@@ -71,7 +73,11 @@ def test_a_repair_records_its_outcome(spark, tmp_path):
         tmp_path,
         survey_raw=[raw_row()],
         stored_hospital=[(1, "100")],
-        stored_fact=[fact_row(), fact_row(survey_response_rate_float=25.0), fact_row(hospital_id=9, survey_response_rate_float=3.0)],
+        stored_fact=[
+            fact_row(),
+            fact_row(survey_response_rate_float=25.0),
+            fact_row(hospital_id=9, survey_response_rate_float=3.0),
+        ],
     )
     assert_rows(maintenance.repair_response_rates(spark, folder, folder), [(1, 2, 25.0, 1), (9, 1, None, 1)])
     assert_rows(Store(spark, folder).scan("reports/response_rate_repair"), [(3, 2, 25.0, 25.0)])
@@ -93,7 +99,9 @@ def test_the_latest_submission_wins_and_keyless_updates_are_quarantined(spark, t
         update_row(4, hour=None),
         update_row(5, hour=9, measure_end_date="06/31/2023"),
     ]
-    folder = write_tables(tmp_path, survey_raw=[raw_row(), raw_row(), raw_row(provider_id=None)], survey_updates=updates)
+    folder = write_tables(
+        tmp_path, survey_raw=[raw_row(), raw_row(), raw_row(provider_id=None)], survey_updates=updates
+    )
     merged = maintenance.merge_survey_updates(spark, folder, folder)
     assert_rows(merged.select("provider_id", "linear_mean_value", "update_id"), [("100", "82", 2), (None, "90", None)])
     assert_rows(Store(spark, folder).scan("quarantine/ignored_updates").select("update_id"), [(4,), (5,)])
@@ -145,6 +153,10 @@ def test_changed_hospitals_are_matched_and_strangers_are_not(spark):
 def test_each_of_many_namesakes_in_one_city_finds_its_own_row(spark):
     sites = {number: f"{number} ELM ROAD ELMTON, QA 01234" for number in range(1, 301)}
     stored = [(number, str(number), 1, "ELM HOSPITAL", "ELMTON", site) for number, site in sites.items()]
-    renumbered = [raw_row(provider_id=str(5000 + number), location=site.replace("ROAD", "RD")) for number, site in sites.items()]
-    matches = matching.match_unknown_hospitals(star_of(spark, geography=[], hospital=stored), frame(spark, schemas.RAW, renumbered))
+    renumbered = [
+        raw_row(provider_id=str(5000 + number), location=site.replace("ROAD", "RD")) for number, site in sites.items()
+    ]
+    matches = matching.match_unknown_hospitals(
+        star_of(spark, geography=[], hospital=stored), frame(spark, schemas.RAW, renumbered)
+    )
     assert_rows(matches.select("provider_id", "decision", "hospital_id"), [(str(5000 + n), "match", n) for n in sites])

@@ -22,7 +22,9 @@ def by_hospital(df):
 
 def test_correlations_skip_incomplete_pairs_and_are_null_for_constants(spark):
     rows = [(1.0, 1.0, 0.1), (2.0, 3.0, 0.1), (3.0, 4.0, 0.1), (9.0, None, 0.1), (np.nan, 7.0, 0.1)]
-    matrix = correlation.correlation_matrix(frame(spark, "b double, a double, c double", rows).repartition(3), ["b", "a", "c"])
+    matrix = correlation.correlation_matrix(
+        frame(spark, "b double, a double, c double", rows).repartition(3), ["b", "a", "c"]
+    )
     r = pytest.approx(0.981981, abs=1e-6)
     assert matrix.collect() == [("b", 1.0, r, None), ("a", r, 1.0, None), ("c", None, None, None)]
 
@@ -101,12 +103,15 @@ def test_the_polynomial_learns_a_curve_without_seeing_test_targets(spark):
     assert errors.nonlinear_rmse < 0.7 * errors.linear_rmse
 
     scores[::5, OVERALL] = 0
-    np.testing.assert_allclose(by_hospital(predictions(scores)).expected_overall_score, by_hospital(honest).expected_overall_score)
+    np.testing.assert_allclose(
+        by_hospital(predictions(scores)).expected_overall_score, by_hospital(honest).expected_overall_score
+    )
 
 
 def test_the_polynomial_is_no_worse_than_the_line_on_realistic_scores(spark, large_dir, tmp_path):
     predicted = by_hospital(statistics.nonlinear_expected_scores(spark, large_dir, str(tmp_path)))
-    table = pd.read_parquet(f"{large_dir}/hospital_scores.parquet").dropna(subset=[*FEATURES, TARGET]).sort_values("hospital_id")
+    table = pd.read_parquet(f"{large_dir}/hospital_scores.parquet").sort_values("hospital_id")
+    table = table.dropna(subset=[*FEATURES, TARGET])
     design, target = np.c_[np.ones(len(table)), table[list(FEATURES)]], table[TARGET].to_numpy()
     is_test = (table.hospital_id % 5 == 0).to_numpy()
     line = design @ np.linalg.lstsq(design[~is_test], target[~is_test])[0]
@@ -130,7 +135,9 @@ def test_estimates_of_missing_scores_beat_the_mean(spark):
 
 def test_a_score_that_nobody_has_is_still_estimated(spark):
     scores = np.c_[np.full(5, np.nan), np.full(5, 70.0), score_matrix(5)[:, 2:]]
-    assert_rows(imputation.estimate_missing_scores(scores_frame(spark, scores)), [(n, SCORES[0], 50.0) for n in range(5)])
+    assert_rows(
+        imputation.estimate_missing_scores(scores_frame(spark, scores)), [(n, SCORES[0], 50.0) for n in range(5)]
+    )
 
 
 def test_star_estimates_beat_the_commonest_rating(spark, large_dir, tmp_path):

@@ -123,7 +123,9 @@ def test_profile_counts_large_integers_exactly_and_survives_an_empty_column(spar
 
 
 def test_naming_a_column_in_drop_and_add_resets_it(spark):
-    altered = columns.alter_columns(frame(spark, KEYED, [(1, 2.0)]), drop=["value"], add={"value": DOUBLE, "note": TEXT})
+    altered = columns.alter_columns(
+        frame(spark, KEYED, [(1, 2.0)]), drop=["value"], add={"value": DOUBLE, "note": TEXT}
+    )
     assert altered.dtypes == [("key", "bigint"), ("value", "double"), ("note", "string")]
     assert_rows(altered, [(1, None, None)])
 

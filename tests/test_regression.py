@@ -43,7 +43,9 @@ def test_a_saved_model_loads_unchanged(spark, scores):
     assert regression.LinearModel.load(store, "model") == model
 
 
-@pytest.mark.parametrize("flaw", ["repeated feature", "summed feature", "constant feature", "constant target", "three rows"])
+@pytest.mark.parametrize(
+    "flaw", ["repeated feature", "summed feature", "constant feature", "constant target", "three rows"]
+)
 def test_predictions_are_right_even_if_the_coefficients_are_not_unique(spark, flaw):
     scores = score_matrix(3 if flaw == "three rows" else 60)
     if flaw == "repeated feature":
@@ -53,8 +55,9 @@ def test_predictions_are_right_even_if_the_coefficients_are_not_unique(spark, fl
     elif flaw != "three rows":
         scores[:, Y if flaw == "constant target" else 0] = 84.33
     design, target = design_of(scores)
-    labelled = performance.label_performance(scores_frame(spark, scores).repartition(5)).toPandas().sort_values("hospital_id")
-    np.testing.assert_allclose(labelled.expected_overall_score, design @ np.linalg.pinv(design, 1e-12) @ target, atol=1e-8)
+    labelled = performance.label_performance(scores_frame(spark, scores).repartition(5))
+    predicted = labelled.toPandas().sort_values("hospital_id").expected_overall_score
+    np.testing.assert_allclose(predicted, design @ np.linalg.pinv(design, 1e-12) @ target, atol=1e-8)
 
 
 def test_a_difference_of_exactly_two_is_as_expected(spark):
@@ -71,7 +74,9 @@ def test_coefficients_and_standard_errors(spark, scores):
     assert table.term.tolist() == ["intercept", *FEATURES]
     assert set(table.hospitals) == {len(target)}
     np.testing.assert_allclose(table.coefficient, coefficients, rtol=1e-9)
-    np.testing.assert_allclose(table.std_error, np.sqrt(variance * np.diag(np.linalg.inv(design.T @ design))), rtol=1e-9)
+    np.testing.assert_allclose(
+        table.std_error, np.sqrt(variance * np.diag(np.linalg.inv(design.T @ design))), rtol=1e-9
+    )
     np.testing.assert_allclose(table.r_squared, r_squared, rtol=1e-9)
 
 
@@ -79,7 +84,9 @@ def test_each_state_gets_its_own_fit(spark, scores):
     states = ["QA"] * 200 + [None] * 60 + ["few"] * 11 + ["dependent"] * 29
     scores = scores.copy()
     scores[-29:, 1] = scores[-29:, 0]
-    fits = {row.state: row for row in regression.ols_by_group(scores_frame(spark, scores, states), "state", 12).collect()}
+    fits = {
+        row.state: row for row in regression.ols_by_group(scores_frame(spark, scores, states), "state", 12).collect()
+    }
 
     assert fits.keys() == {"QA", None, "dependent"}
     assert fits["dependent"].intercept is None
@@ -88,7 +95,9 @@ def test_each_state_gets_its_own_fit(spark, scores):
         coefficients, r_squared = solve(design, target)
         fit = fits[state]
         assert fit.rows == len(target)
-        np.testing.assert_allclose([fit.intercept, *fit.coefficients, fit.r_squared], [*coefficients, r_squared], atol=1e-9)
+        np.testing.assert_allclose(
+            [fit.intercept, *fit.coefficients, fit.r_squared], [*coefficients, r_squared], atol=1e-9
+        )
 
 
 def test_each_fold_is_tested_on_a_model_of_the_others(spark, scores):
@@ -99,7 +108,9 @@ def test_each_fold_is_tested_on_a_model_of_the_others(spark, scores):
         inside = np.arange(len(scores)) % 5 == fold
         training, (design, target) = design_of(scores[~inside]), design_of(scores[inside])
         errors = target - design @ solve(*training)[0]
-        assert figures == pytest.approx([len(training[1]), len(target), np.sqrt(np.mean(errors**2)), np.mean(abs(errors))])
+        assert figures == pytest.approx(
+            [len(training[1]), len(target), np.sqrt(np.mean(errors**2)), np.mean(abs(errors))]
+        )
 
 
 def test_a_lone_fold_has_no_model(spark):

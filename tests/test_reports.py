@@ -27,7 +27,10 @@ def test_the_summary_is_the_mean_of_all_states_and_comes_last(spark, tmp_path):
     report = reporting.top_states_with_overall(spark, folder, folder)
     assert rows_of(report) == [(1, "QA", 40.0), (2, "QB", 30.0), (3, "QC", 20.0), (4, "All States Average", 27.5)]
     (export,) = Path(Store(spark, folder).location("exports/top_states")).glob("*.csv")
-    assert export.read_text().splitlines()[::4] == ["row_no,state,avg_survey_response_rate", "4,All States Average,27.5"]
+    assert export.read_text().splitlines()[::4] == [
+        "row_no,state,avg_survey_response_rate",
+        "4,All States Average,27.5",
+    ]
 
 
 @pytest.fixture
@@ -83,5 +86,8 @@ def test_counts_come_largest_first(spark, awkward_dir, job):
 
 
 def test_star_counts_come_by_rating_and_footnote_with_nulls_first(spark, awkward_dir):
-    keys = [[(text is not None, text) for text in row[:2]] for row in audits.star_footnote_counts(spark, awkward_dir).collect()]
+    keys = [
+        [(text is not None, text) for text in row[:2]]
+        for row in audits.star_footnote_counts(spark, awkward_dir).collect()
+    ]
     assert keys == sorted(keys)

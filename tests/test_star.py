@@ -32,12 +32,16 @@ def test_footnote_matching_decides_whether_rows_are_lost_or_multiplied(spark):
 def test_namesakes_stay_apart_and_zip_spellings_do_not(spark):
     raw = raw_frame(spark, raw_row(), raw_row(zip_code="1234"), raw_row(state="QB"), raw_row(provider_id="200"))
     hospitals = dimensions.dim_hospital(raw, dimensions.dim_geography(raw))
-    assert_rows(hospitals.select("hospital_id", "provider_id", "country_id"), [(1, "100", 1), (2, "100", 2), (3, "200", 1)])
+    assert_rows(
+        hospitals.select("hospital_id", "provider_id", "country_id"), [(1, "100", 1), (2, "100", 2), (3, "200", 1)]
+    )
 
 
 def test_inserting_questions_again_keeps_their_ids(spark, tmp_path):
     for load, questions in enumerate([["b"], ["a", "b"]]):
-        data_dir = write_tables(tmp_path / f"load{load}", survey_raw=[raw_row(survey_question=text) for text in questions])
+        data_dir = write_tables(
+            tmp_path / f"load{load}", survey_raw=[raw_row(survey_question=text) for text in questions]
+        )
         survey = modeling.dim_survey(spark, data_dir, str(tmp_path / "out"))
     assert_rows(survey.select("survey_id", "survey_question"), [(1, "b"), (2, "a")])
 
@@ -53,7 +57,11 @@ def test_readers_keep_the_old_star_until_the_new_one_is_published(spark, tmp_pat
 
 
 def test_a_resumed_run_keeps_its_dimensions_and_ignores_a_torn_fact(spark, tmp_path):
-    rows = [raw_row(), raw_row(survey_response_rate_percent="30", number_of_completed_surveys="100"), raw_row(state=None)]
+    rows = [
+        raw_row(),
+        raw_row(survey_response_rate_percent="30", number_of_completed_surveys="100"),
+        raw_row(state=None),
+    ]
     data_dir, output_dir = write_tables(tmp_path / "in", survey_raw=rows), str(tmp_path / "out")
     stopped = StarBuild(Store(spark, output_dir), raw_frame(spark, *rows))
     stopped.store_dimensions()

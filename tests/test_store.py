@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import assert_rows
 from wardscore.schemas import LONG, TEXT, schema_of
-from wardscore.sources.folders import Folder
-from wardscore.sources.scratch import materialize, shared_root
+from wardscore.sources.scratch import Scratch, materialize, shared_root
 from wardscore.sources.store import Store
 
 
@@ -28,7 +27,9 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, store):
 
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, store):
     store.replace("numbers", spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
     with pytest.raises(Exception, match="lost"):
         store.replace("numbers", failing)
     assert_rows(store.scan("numbers"), [(0,), (1,)])
@@ -72,6 +73,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(cluster)
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary()
+def test_a_scratch_block_removes_its_own_folder_and_nothing_else(spark):
+    kept, shared = materialize(spark.range(3)), Path(shared_root(spark))
+    before = set(shared.iterdir())
+    with Scratch(spark) as scratch:
+        assert scratch.materialize(spark.range(2)).count() == 2
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+    assert kept.count() == 3

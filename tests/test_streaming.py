@@ -7,7 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import arrow_table, csv_line, fact_row, frame, question, raw_row, score_matrix, score_rows, update_row, write_tables
+from tests.building import (
+    arrow_table,
+    csv_line,
+    fact_row,
+    frame,
+    question,
+    raw_row,
+    score_matrix,
+    score_rows,
+    update_row,
+    write_tables,
+)
 from tests.comparing import assert_rows
 from wardscore import schemas
 from wardscore.plans import streams
@@ -27,7 +38,11 @@ def landing(tmp_path):
 @pytest.fixture
 def land(landing):
     numbers = count()
-    return lambda *rows, schema=schemas.UPDATES: pq.write_table(arrow_table(schema, rows), landing / f"{next(numbers)}.parquet")
+
+    def write_file(*rows, schema=schemas.UPDATES):
+        pq.write_table(arrow_table(schema, rows), landing / f"{next(numbers)}.parquet")
+
+    return write_file
 
 
 @pytest.fixture
@@ -53,7 +68,14 @@ def test_upserts_read_the_same_across_snapshots_and_repeated_batches(spark):
     schema = schema_of(key=TEXT, value=LONG)
     table, expected = UpsertTable(Store(spark), "values", schema, ["key"], snapshot_every=2), {}
     assert table.read().isEmpty()
-    for batch_id, changes in [(0, {"a": 1, None: 2}), (1, {"a": 3}), (1, {"a": 3}), (2, {None: 4, "b": 5}), (3, {}), (4, {"a": None})]:
+    for batch_id, changes in [
+        (0, {"a": 1, None: 2}),
+        (1, {"a": 3}),
+        (1, {"a": 3}),
+        (2, {None: 4, "b": 5}),
+        (3, {}),
+        (4, {"a": None}),
+    ]:
         table.upsert(frame(spark, schema, changes.items()), batch_id)
         expected |= changes
         assert_rows(table.read(), list(expected.items()))
@@ -75,7 +97,9 @@ def test_late_and_redelivered_updates_never_displace_the_latest(spark, tmp_path,
     land(update_row(1, hour=500, linear_mean_value="81"), update_row(2, hour=None))
     assert_rows(follow(streams.follow_results).select(*shown), [(1, 1, 81.0)])
 
-    land(update_row(1, hour=500, linear_mean_value="81"), update_row(3, hour=0, delay_hours=900, linear_mean_value="70"))
+    land(
+        update_row(1, hour=500, linear_mean_value="81"), update_row(3, hour=0, delay_hours=900, linear_mean_value="70")
+    )
     assert_rows(follow(streams.follow_results, crash=True).select(*shown), [(1, 2, 81.0)])
 
     land(update_row(4, hour=500, linear_mean_value="Not Available"))
@@ -87,7 +111,10 @@ def test_a_revised_submission_leaves_its_old_state(land, follow):
     land(update_row(1, hour=1), update_row(2, hour=1, provider_id="200", state="QB", survey_response_rate_percent="30"))
     assert_rows(follow(streams.follow_response_rates), [("QA", 1, 300, 25.0), ("QB", 1, 300, 30.0)])
 
-    land(update_row(3, hour=2, state="QB", number_of_completed_surveys="100"), update_row(4, hour=3, survey_response_rate_percent="9%"))
+    land(
+        update_row(3, hour=2, state="QB", number_of_completed_surveys="100"),
+        update_row(4, hour=3, survey_response_rate_percent="9%"),
+    )
     assert_rows(follow(streams.follow_response_rates, crash=True), [("QB", 2, 400, 28.75)])
 
 
@@ -119,8 +146,14 @@ def test_a_label_appears_with_the_last_score_and_follows_corrections(tmp_path, l
 
 
 def test_state_scores_add_each_batch_once(tmp_path, land, follow):
-    data_dir = write_tables(tmp_path / "data", stored_geography=[(1, "USA", "QA")], stored_survey=[(1, question(TARGET))])
-    land(fact_row(linear_mean_value=84.16, number_of_completed_surveys=300), fact_row(linear_mean_value=0.0), schema=schemas.FACT)
+    data_dir = write_tables(
+        tmp_path / "data", stored_geography=[(1, "USA", "QA")], stored_survey=[(1, question(TARGET))]
+    )
+    land(
+        fact_row(linear_mean_value=84.16, number_of_completed_surveys=300),
+        fact_row(linear_mean_value=0.0),
+        schema=schemas.FACT,
+    )
     assert_rows(follow(streams.follow_state_scores, data_dir), [("QA", TARGET, 1, 84.16, 84.16)])
 
     land(fact_row(linear_mean_value=84.17), fact_row(linear_mean_value=50.0, country_id=9), schema=schemas.FACT)

@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardscore.plans import audits, ingest, maintenance, modeling, reporting, runs, statistics, streams
+from wardscore.plans import audits, exploration, ingest, maintenance, modeling, reporting, runs, statistics, streams
 from wardscore.session import build_session
 
-JOB_MODULES = (ingest, modeling, maintenance, audits, reporting, statistics, runs, streams)
+JOB_MODULES = (ingest, modeling, maintenance, audits, reporting, statistics, runs, streams, exploration)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -33,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job)[1:]:
             _add_argument(command, parameter)
     return parser

@@ -26,11 +26,13 @@ def lookup(
 def per_key(source: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:
     """Reduce a table to one row per key, ready to be the lookup side of a join on that key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. Without the rebalance, the join
-    would reuse the aggregate's partitioning and leave all rows of a hot key to a single task.
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by the key alone would
+    let the join reuse the aggregate's partitioning, and leave all rows of a hot key to a single task. Adding a
+    hash of the key to the grouping changes no group, but rules that out.
     """
-    reduced = source.groupBy(*on).agg(*aggregates) if aggregates else source.select(*on).distinct()
-    return reduced.hint("rebalance")
+    key = [*on, F.hash(on[0]).alias("_hash")]
+    reduced = source.groupBy(*key).agg(*aggregates) if aggregates else source.select(*key).distinct()
+    return reduced.drop("_hash")
 
 
 def lookup_first(

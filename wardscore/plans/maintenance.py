@@ -4,7 +4,7 @@ Each stores the next version of the table that it changes, under that table's ow
 to ``data_dir``, later jobs therefore read the changed table.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardscore import schemas
@@ -14,18 +14,18 @@ from wardscore.schemas import BACKFILLED_RATE
 from wardscore.sources.store import Store
 from wardscore.sources.tables import RAW_TABLE, read_raw, read_updates, record_figures
 from wardscore.warehouse import backfills, corrections, dimensions, identity, matching, merges
-from wardscore.warehouse.star import TABLES, read_star, replace_star_table, star_home
+from wardscore.warehouse.star import TABLES, Star, read_star, replace_star_table, star_home
 
 
 def append_new_hospitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the raw table's unknown hospitals to the dimension. ``stored_id`` is null on the new rows."""
+    """Append the raw table's unknown hospitals to the dimension, keeping every stored id.
+
+    An output folder without the dimension first gets a copy of it. ``stored_id`` is null on the new rows.
+    """
     star, home, table = read_star(spark, data_dir), star_home(Store(spark, output_dir)), TABLES["hospital"]
-    last_id = dimensions.last_id(star.hospital, table.key)
-    new, _ = run_together(
-        spark,
-        lambda: merges.new_hospitals(star, read_raw(spark, data_dir), after=last_id),
-        lambda: home.replace(table.name, star.hospital),
-    )
+    stored = home.scan(table.name, table.schema) if home.exists(table.name) else home.create(table.name, star.hospital)
+    last_id = dimensions.last_id(stored, table.key)
+    new = merges.new_hospitals(Star.of(hospital=stored, geography=star.geography), read_raw(spark, data_dir), last_id)
     stored_id = F.when(F.col("hospital_id") <= last_id, F.col("hospital_id")).alias("stored_id")
     return home.insert(table.name, new, table.schema).select("hospital_id", stored_id, *table.schema.names[1:])
 
@@ -54,16 +54,16 @@ def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def repair_response_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the fact's backfilled rate from nothing, and show for each hospital how many of its rows changed."""
-    store, rate, outcome = Store(spark, output_dir), F.col(BACKFILLED_RATE), Observation()
-    refilled = backfills.refill_rates(read_star(spark, data_dir), read_raw(spark, data_dir)).observe(
-        outcome,
+    store, rate = Store(spark, output_dir), F.col(BACKFILLED_RATE)
+    refilled = backfills.refill_rates(read_star(spark, data_dir), read_raw(spark, data_dir))
+    repaired = replace_star_table(store, "fact", refilled)
+    outcome = repaired.agg(
         F.count("*").alias("total_rows"),
         F.count(rate).alias("filled_rows"),
         F.min(rate).alias("min_value"),
         F.max(rate).alias("max_value"),
     )
-    repaired = replace_star_table(store, "fact", refilled)
-    record_figures(store, "response_rate_repair", outcome.get)
+    record_figures(store, "response_rate_repair", outcome.first().asDict())
     return repaired.groupBy("hospital_id").agg(
         F.count("*").alias("fact_rows"),
         F.min(rate).alias(BACKFILLED_RATE),

@@ -1,15 +1,17 @@
 """Jobs that build dimensions and facts from the raw table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore import schemas
 from wardscore.concurrency import run_together
-from wardscore.functions.parsing import OnInvalid
 from wardscore.sources.store import Store
 from wardscore.sources.tables import read_raw
 from wardscore.warehouse import dimensions, facts
 from wardscore.warehouse.build import StarBuild
-from wardscore.warehouse.star import Star, star_join
+from wardscore.warehouse.star import TABLES, Star, star_join
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,7 +28,9 @@ def dim_geography(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def dim_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the distinct hospitals, numbered, each with the id that ``dim_geography`` gives its place."""
     raw = read_raw(spark, data_dir)
-    hospitals, places = run_together(spark, lambda: dimensions.number_hospitals(raw), lambda: dimensions.dim_geography(raw))
+    hospitals, places = run_together(
+        spark, lambda: dimensions.number_hospitals(raw), lambda: dimensions.dim_geography(raw)
+    )
     return Store(spark, output_dir).replace("dim_hospital", dimensions.place_hospitals(hospitals, places))
 
 
@@ -44,41 +48,34 @@ def dim_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def fact_survey_uncast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a fact that keeps the source's text, so that sentinels and bad entries can be audited by dimension."""
-    raw = read_raw(spark, data_dir)
-    build = StarBuild(Store(spark, output_dir), raw, name="star_uncast")
-    star = build.store_dimensions()
-    fact = build.tables.insert("fact_survey_uncast", facts.fact_survey_uncast(raw, star), schemas.TEXT_FACT)
-    build.publish()
-    return _described(fact, star)
+    return _build_variant("uncast", read_raw(spark, data_dir), Store(spark, output_dir), facts.fact_survey_uncast)
 
 
 def fact_survey_reported(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a typed fact of only the rows that report a response rate. All rows still give dimension members."""
-    raw = read_raw(spark, data_dir)
-    build = StarBuild(Store(spark, output_dir), raw, name="star_reported")
-    star = build.store_dimensions()
-    fact = build.tables.replace("fact_survey_reported", facts.fact_survey_reported(raw, star))
-    build.publish()
-    return _described(fact, star)
+    return _build_variant("reported", read_raw(spark, data_dir), Store(spark, output_dir), facts.fact_survey_reported)
 
 
 def fact_survey_coerced(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    footnote_match: facts.FootnoteMatch = "null_safe",
-    on_invalid: OnInvalid = "zero",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, footnote_match: facts.FootnoteMatch = "null_safe"
 ) -> DataFrame:
     """Store the fact as a loosely typed database would, with zeros for sentinels, to reconcile figures made there."""
-    raw = read_raw(spark, data_dir)
-    build = StarBuild(Store(spark, output_dir), raw, name="star_coerced")
+    coerced = partial(facts.fact_survey, footnote_match=footnote_match, on_invalid="zero")
+    return _build_variant("coerced", read_raw(spark, data_dir), Store(spark, output_dir), coerced)
+
+
+def _build_variant(
+    name: str, raw: DataFrame, store: Store, make_fact: Callable[[DataFrame, Star], DataFrame]
+) -> DataFrame:
+    """Replace ``star_variants/<name>``, a fact with dimensions of its own, which leaves the main star alone."""
+    build = StarBuild(store, raw, name=f"star_variants/{name}")
     star = build.store_dimensions()
-    fact = build.tables.replace("fact_survey_coerced", facts.fact_survey(raw, star, footnote_match, on_invalid))
+    rows = make_fact(raw, star)
+    fact = build.tables.insert(TABLES["fact"].name, rows, rows.schema)
     build.publish()
     return _described(fact, star)
 
 
 def _described(fact: DataFrame, star: Star) -> DataFrame:
-    return star_join(
-        star, fact, geography=["state"], hospital=["provider_id"], measure=["source_measure_id"], survey=["survey_question"]
-    )
+    placed = star_join(star, fact, geography=["state"], hospital=["provider_id"])
+    return star_join(star, placed, measure=["source_measure_id"], survey=["survey_question"])

@@ -29,9 +29,9 @@ def run_csv_to_performance(spark: SparkSession, delivery_dir: str, output_dir: s
         lambda: _export_statistics(star, store),
         lambda: store.export_csv("fact_survey", star.fact.select(*schemas.FACT.names)),
     )
-    return star_join(star, labelled, hospital=["provider_id", "city", "location"]).select(
-        "provider_id", "hospital_name", "state", "city", "zip_code", "location", schemas.TARGET, EXPECTED, DIFFERENCE, LABEL
-    )
+    described = star_join(star, labelled, hospital=["provider_id", "city", "location"])
+    hospital = ["provider_id", "hospital_name", "state", "city", "zip_code", "location"]
+    return described.select(*hospital, schemas.TARGET, EXPECTED, DIFFERENCE, LABEL)
 
 
 def run_state_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,5 +12,6 @@ def statement(name: str, *other_folders: Path) -> str:
     for folder in (Path(__file__).parent, *other_folders):
         if (path := folder / f"{name}.sql").exists():
             template = Template(path.read_text(encoding="utf-8"))
-            return template.substitute({part: f"(\n{statement(part, *other_folders)})" for part in template.get_identifiers()})
+            parts = {part: f"(\n{statement(part, *other_folders)})" for part in template.get_identifiers()}
+            return template.substitute(parts)
     raise FileNotFoundError(f"There is no statement named {name}")

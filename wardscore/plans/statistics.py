@@ -36,7 +36,8 @@ _TARGET_PAIRS = tuple((score, TARGET) for score in _OTHER_SCORES)
 
 def export_score_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the Pearson correlation matrix of the ten scores, with its rows labelled."""
-    return Store(spark, output_dir).publish("score_correlations", correlation.correlation_matrix(read_scores(spark, data_dir)))
+    matrix = correlation.correlation_matrix(read_scores(spark, data_dir))
+    return Store(spark, output_dir).publish("score_correlations", matrix)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def export_hospital_performance(
 def top_performers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the hospitals furthest above and furthest below their expected overall score."""
     labelled = label_performance(read_scores(spark, data_dir))
-    return performance.extreme_performers(labelled.select("hospital_id", "hospital_name", "state", TARGET, EXPECTED, DIFFERENCE), k)
+    shown = labelled.select("hospital_id", "hospital_name", "state", TARGET, EXPECTED, DIFFERENCE)
+    return performance.extreme_performers(shown, k)
 
 
 def top_residuals(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20) -> DataFrame:
@@ -112,7 +114,8 @@ def label_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Save the model of the score table, then label the star's own hospitals with the saved model."""
     store = Store(spark, output_dir)
     regression.ols_fit(read_scores(spark, data_dir)).save(store, MODEL_TABLE)
-    labelled = label_performance(hospital_scorecard(read_star(spark, data_dir)), regression.LinearModel.load(store, MODEL_TABLE))
+    model = regression.LinearModel.load(store, MODEL_TABLE)
+    labelled = label_performance(hospital_scorecard(read_star(spark, data_dir)), model)
     return labelled.select("hospital_id", "zip_code", "state", TARGET, EXPECTED, DIFFERENCE, LABEL)
 
 
@@ -120,7 +123,8 @@ def robust_expected_scores(spark: SparkSession, data_dir: str, output_dir: str |
     """Give expected overall scores from a Huber regression, which extreme hospitals cannot drag along."""
     scores = read_scores(spark, data_dir)
     fit = robust.huber_fit(scores)
-    record_figures(Store(spark, output_dir), "robust_fit", {"converged": fit.converged, "passes": fit.passes, "loss": fit.loss})
+    figures = {"converged": fit.converged, "passes": fit.passes, "loss": fit.loss}
+    record_figures(Store(spark, output_dir), "robust_fit", figures)
     return fit.model.complete_rows(scores).select("hospital_id", TARGET, fit.model.prediction().alias(EXPECTED))
 
 

@@ -21,23 +21,31 @@ from wardscore.warehouse.star import read_star
 FILES_PER_BATCH = 1000
 
 
-def follow_deliveries(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def follow_deliveries(
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Load each newly landed CSV file once, and account for every line of every file so far."""
     lines = read_delivery(_reader(spark, files_per_batch), landing_dir)
     return DeliveryLoader(Store(spark, output_dir)).catch_up(lines)
 
 
-def follow_results(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def follow_results(
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Bring the current value of every survey result up to date with the feed."""
     return LatestResults(Store(spark, output_dir)).catch_up(_feed(spark, landing_dir, files_per_batch))
 
 
-def follow_response_rates(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def follow_response_rates(
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Bring each state's weighted response rate up to date with the feed."""
     return StateResponseRates(Store(spark, output_dir)).catch_up(_feed(spark, landing_dir, files_per_batch))
 
 
-def follow_submissions(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def follow_submissions(
+    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Bring the daily counts of submitted, redelivered and late updates up to date with the feed."""
     return DailySubmissions(Store(spark, output_dir)).catch_up(_feed(spark, landing_dir, files_per_batch))
 

@@ -21,6 +21,7 @@ def estimate_distinct_members(raw: DataFrame) -> DataFrame:
         combination = F.when(F.concat(*columns).isNotNull(), F.xxhash64(*columns))
         sketches.append(F.hll_sketch_agg(combination, _SKETCH_BITS).alias(name))
     states = raw.groupBy("state").agg(F.count("*").alias("row_count"), *sketches)
-    whole = states.agg(F.zeroifnull(F.sum("row_count")).alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in _COUNTED))
-    both = states.withColumn("grain", F.lit("state")).unionByName(whole.withColumn("grain", F.lit("all")), allowMissingColumns=True)
+    merged = (F.hll_union_agg(name).alias(name) for name in _COUNTED)
+    whole = states.agg(F.lit("all").alias("grain"), F.zeroifnull(F.sum("row_count")).alias("row_count"), *merged)
+    both = states.withColumn("grain", F.lit("state")).unionByName(whole, allowMissingColumns=True)
     return both.select("grain", "state", "row_count", *(F.hll_sketch_estimate(name).alias(name) for name in _COUNTED))

@@ -82,4 +82,5 @@ def map_points(star: Star) -> DataFrame:
     rated = star.fact.where(F.col(STARS).between(1, 5))
     ratings = rated.groupBy("hospital_id").agg(F.avg(STARS).alias("avg_star_rating"))
     points = star.hospital.select("hospital_id", "hospital_name", coordinates(F.col("location")).alias("point"))
-    return lookup(points, ratings, ["hospital_id"], "left").select("hospital_id", "hospital_name", "point.*", "avg_star_rating")
+    rated_points = lookup(points, ratings, ["hospital_id"], "left")
+    return rated_points.select("hospital_id", "hospital_name", "point.*", "avg_star_rating")

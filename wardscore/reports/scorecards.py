@@ -14,12 +14,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.functions.exact import exact, rounded_mean, rounded_ratio, weighted
+from wardscore.functions.exact import exact, rounded_ratio, weighted
 from wardscore.functions.topics import LINEAR_SCORE_PHRASE, contains_any, is_topic
 from wardscore.operators.joins import lookup
 from wardscore.schemas import LINEAR_MEAN, PERIOD, SCORES, SURVEYS
 from wardscore.warehouse.cleaning import MIN_SURVEYS
-from wardscore.warehouse.star import Star, star_join
+from wardscore.warehouse.star import DIMENSIONS, Star, star_join
 
 ThresholdBasis = Literal["rows", "hospital"]
 
@@ -30,20 +30,20 @@ def state_scorecard(
     star: Star, by_surveys: bool = False, min_surveys: int = MIN_SURVEYS, threshold_basis: ThresholdBasis = "rows"
 ) -> DataFrame:
     """Six topic scores per state, with ``by_surveys`` weighted by completed surveys. Zero scores count."""
-    rows = star.fact.where(F.isnotnull(LINEAR_MEAN))
+    rows = _topic_terms(star, star.fact.where(F.isnotnull(LINEAR_MEAN)), STATE_SCORES, by_surveys)
     attributes = {"hospital": [], "geography": ["state"]}
-    groups = _topic_means(star, rows, attributes, ["state"], STATE_SCORES, by_surveys)
-    return _with_enough_surveys(groups, star, rows, attributes, min_surveys, threshold_basis)
+    return _group_means(star, rows, attributes, ["state"], STATE_SCORES, min_surveys, threshold_basis)
 
 
 def hospital_scorecard(
     star: Star, min_surveys: int = MIN_SURVEYS, threshold_basis: ThresholdBasis = "rows"
 ) -> DataFrame:
     """Ten topic scores per hospital, ZIP code and state. Zeros stand for unreported scores and are left out."""
-    rows = star.fact.where(F.col(LINEAR_MEAN) > 0)
-    attributes = {"geography": ["zip_code", "state"], "hospital": ["hospital_name"]}
-    groups = _topic_means(star, rows, attributes, ["hospital_id", "hospital_name", "zip_code", "state"], SCORES)
-    return _with_enough_surveys(groups, star, rows, attributes, min_surveys, threshold_basis)
+    rows = _topic_terms(star, star.fact.where(F.col(LINEAR_MEAN) > 0), SCORES)
+    place = ["zip_code", "state"]
+    key = ["hospital_id", *place]
+    means = _group_means(star, rows, {"geography": place}, key, SCORES, min_surveys, threshold_basis)
+    return star_join(star, means, hospital=["hospital_name"]).select("hospital_id", "hospital_name", *place, *SCORES)
 
 
 def hospital_question_scores(
@@ -52,56 +52,54 @@ def hospital_question_scores(
     """One row per hospital, ZIP code and linear question, with the mean in the column of the question's topic."""
     question = F.col("survey_question")
     linear_questions = star.survey.where(contains_any(question, LINEAR_SCORE_PHRASE)).select("survey_id")
-    rows = lookup(star.fact.where(F.isnotnull(LINEAR_MEAN)), linear_questions, ["survey_id"])
-    attributes = {"hospital": ["hospital_name"], "geography": ["zip_code"], "survey": ["survey_question"]}
-    key = ["hospital_id", "hospital_name", "zip_code", "survey_question"]
-    means = star_join(star, rows, **attributes).groupBy(*key).agg(
-        rounded_mean(F.col(LINEAR_MEAN)).alias("mean"), F.sum(SURVEYS).alias("surveys")
-    )
+    scored = lookup(star.fact.where(F.isnotnull(LINEAR_MEAN)), linear_questions, ["survey_id"])
+    rows = scored.withColumns({"mean_total": exact(F.col(LINEAR_MEAN)), "mean_weight": F.lit(1)})
+
+    attributes = {"geography": ["zip_code"], "survey": ["survey_question"]}
+    key = ["hospital_id", "zip_code", "survey_question"]
+    means = _group_means(star, rows, attributes, key, ["mean"], min_surveys, threshold_basis)
     scores = (F.when(is_topic(question, score), F.col("mean")).alias(score) for score in SCORES)
-    groups = means.select(*key, *scores, "surveys")
-    return _with_enough_surveys(groups, star, rows, attributes, min_surveys, threshold_basis)
+    named = star_join(star, means, hospital=["hospital_name"])
+    return named.select("hospital_id", "hospital_name", "zip_code", question, *scores)
 
 
-def _topic_means(
-    star: Star,
-    rows: DataFrame,
-    attributes: Mapping[str, Sequence[str]],
-    key: Sequence[str],
-    scores: Sequence[str],
-    by_surveys: bool = False,
-) -> DataFrame:
-    """The key's groups with their scores and their ``surveys`` summed over rows."""
+def _topic_terms(star: Star, rows: DataFrame, scores: Sequence[str], by_surveys: bool = False) -> DataFrame:
+    """Add what each row gives to the ``<score>_total`` and ``<score>_weight`` of its question's topics."""
     value, surveys = F.col(LINEAR_MEAN), F.col(SURVEYS)
-    terms = {"total": weighted(value, surveys), "weight": surveys} if by_surveys else {"total": exact(value), "weight": F.lit(1)}
-    flags = [is_topic(F.col("survey_question"), score).alias(f"is_{score}") for score in scores]
-    sums = (
-        star_join(star, rows.withColumns(terms), survey=flags)
-        .groupBy("hospital_id", "country_id")
-        .agg(F.sum(surveys).alias("surveys"), *(_topic_sum(score, term) for score in scores for term in terms))
-    )
-    means = (rounded_ratio(F.sum(f"{score}_total"), F.sum(f"{score}_weight")).alias(score) for score in scores)
-    return star_join(star, sums, **attributes).groupBy(*key).agg(*means, F.sum("surveys").alias("surveys"))
-
+    total, weight = (weighted(value, surveys), surveys) if by_surveys else (exact(value), F.lit(1))
+    terms = {}
+    for score in scores:
+        terms[f"{score}_total"] = F.when(F.col(score), total)
+        terms[f"{score}_weight"] = F.when(F.col(score), weight)
+    topics = [is_topic(F.col("survey_question"), score).alias(score) for score in scores]
+    return star_join(star, rows, survey=topics).withColumns(terms)
 
-def _topic_sum(score: str, term: str) -> Column:
-    return F.sum(F.when(F.col(f"is_{score}"), F.col(term))).alias(f"{score}_{term}")
 
-
-def _with_enough_surveys(
-    groups: DataFrame,
+def _group_means(
     star: Star,
     rows: DataFrame,
     attributes: Mapping[str, Sequence[str]],
+    key: Sequence[str],
+    means: Sequence[str],
     min_surveys: int,
-    basis: ThresholdBasis,
+    threshold_basis: ThresholdBasis,
 ) -> DataFrame:
-    if basis == "rows":
-        return groups.where(F.col("surveys") >= min_surveys).drop("surveys")
-    if basis != "hospital":
-        raise ValueError(f"threshold_basis must be 'rows' or 'hospital', not {basis!r}")
-    key = [name for name in groups.columns if name not in (*SCORES, "surveys")]
-    described = star_join(star, rows, **{"survey": [], "measure": PERIOD, **attributes})
-    submissions = described.groupBy(*dict.fromkeys([*key, "hospital_id", *PERIOD])).agg(F.max(SURVEYS).alias("surveys"))
-    large = submissions.groupBy(*key).agg(F.sum("surveys").alias("surveys")).where(F.col("surveys") >= min_surveys)
-    return lookup(groups.drop("surveys"), large, key, "left_semi", null_safe=key)
+    """Total over weight for each of the means, in the key's large enough groups. The key may use the attributes."""
+    sums = [F.sum(term).alias(term) for mean in means for term in (f"{mean}_total", f"{mean}_weight")]
+
+    def add_up(df: DataFrame, by: Sequence[str], surveys: Column) -> DataFrame:
+        return df.groupBy(*dict.fromkeys(by)).agg(surveys.alias(SURVEYS), *sums)
+
+    ids = ["hospital_id", *(DIMENSIONS[role].key for role in attributes)]
+    if threshold_basis == "rows":
+        parts = star_join(star, add_up(rows, ids, F.sum(SURVEYS)), **attributes)
+    elif threshold_basis == "hospital":
+        dated = star_join(star, rows, "left", measure=[F.struct(*PERIOD).alias("period")])
+        once = F.max(F.when(F.isnotnull("period"), F.col(SURVEYS)))
+        described = star_join(star, add_up(dated, [*ids, "period"], once), **attributes)
+        parts = add_up(described, [*key, "hospital_id", "period"], once)
+    else:
+        raise ValueError(f"threshold_basis must be 'rows' or 'hospital', not {threshold_basis!r}")
+
+    ratios = (rounded_ratio(F.col(f"{mean}_total"), F.col(f"{mean}_weight")).alias(mean) for mean in means)
+    return add_up(parts, key, F.sum(SURVEYS)).where(F.col(SURVEYS) >= min_surveys).select(*key, *ratios)

@@ -7,6 +7,7 @@ SETTINGS = {
     # Lookups rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Survey rows repeat most of their text, so a small Parquet split already holds many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -37,7 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def null_empty_fields(fields: DataFrame) -> DataFrame:
     """Turn a delivery's spellings of null into real nulls in the raw columns."""
-    return fields.withColumns({name: F.when(~F.col(name).isin(*NULL_FIELDS), F.col(name)) for name in schemas.RAW_COLUMNS})
+    return fields.withColumns(
+        {name: F.when(~F.col(name).isin(*NULL_FIELDS), F.col(name)) for name in schemas.RAW_COLUMNS}
+    )
 
 
 def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -48,7 +50,8 @@ def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     """
     headings = schemas.schema_of(**dict.fromkeys(schemas.CSV_HEADINGS, schemas.TEXT))
     reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line)
-    return null_empty_fields(reader.csv(path, headings, enforceSchema=False, mode="FAILFAST").toDF(*schemas.RAW_COLUMNS))
+    records = reader.csv(path, headings, enforceSchema=False, mode="FAILFAST")
+    return null_empty_fields(records.toDF(*schemas.RAW_COLUMNS))
 
 
 def read_scores_csv(spark: SparkSession, path: str, scores: Sequence[str] = schemas.SCORES) -> DataFrame:

@@ -12,7 +12,7 @@ from wardscore import schemas
 from wardscore.concurrency import run_together
 from wardscore.operators.joins import flag_match, lookup
 from wardscore.sources.csv_files import DIALECT, null_empty_fields
-from wardscore.sources.scratch import materialize
+from wardscore.sources.scratch import Scratch, materialize
 from wardscore.sources.store import Store
 from wardscore.sources.tables import RAW_TABLE
 
@@ -37,13 +37,13 @@ def read_delivery(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     )
 
 
-def check_delivery(delivered: DataFrame) -> DataFrame:
+def check_delivery(delivered: DataFrame, scratch: Scratch) -> DataFrame:
     """Judge the lines from ``read_delivery``, giving the same columns as ``check_archive``.
 
     Large files stay split between tasks. Only a summary of each split, its length and whether it starts with the
     header, is brought together per file, and from those every line learns its number and its file's verdict.
     """
-    lines = materialize(delivered.withColumns({"position": F.monotonically_increasing_id(), "flaw": _flaw()}))
+    lines = scratch.materialize(delivered.withColumns({"position": F.monotonically_increasing_id(), "flaw": _flaw()}))
     splits = lines.groupBy("path", "split_start").agg(
         F.count("*").alias("lines"),
         F.max("position").alias("last_position"),
@@ -58,7 +58,7 @@ def check_delivery(delivered: DataFrame) -> DataFrame:
         (F.sum("lines").over(in_file_order) - F.col("last_position")).alias("shift"),
         F.first("starts_with_header").over(in_file_order).alias("accepted"),
     )
-    placed = lookup(lines, materialize(placed_splits), ["path", "split_start"])
+    placed = lookup(lines, scratch.materialize(placed_splits), ["path", "split_start"])
     return _with_reason(placed.withColumn("line_no", F.col("position") + F.col("shift")))
 
 
@@ -83,12 +83,13 @@ def loadable_rows(checked: DataFrame) -> DataFrame:
 
 def load_delivery(folder: str, store: Store) -> DataFrame:
     """Replace the raw table with the delivery's records, quarantine its other lines, and return the raw table."""
-    checked = check_delivery(read_delivery(store.spark.read, folder))
-    raw, _ = run_together(
-        store.spark,
-        lambda: store.replace(RAW_TABLE, loadable_rows(checked).drop("file_name")),
-        lambda: store.replace(QUARANTINE_TABLE, rejected_lines(checked)),
-    )
+    with Scratch(store.spark) as scratch:
+        checked = check_delivery(read_delivery(store.spark.read, folder), scratch)
+        raw, _ = run_together(
+            store.spark,
+            lambda: store.replace(RAW_TABLE, loadable_rows(checked).drop("file_name")),
+            lambda: store.replace(QUARANTINE_TABLE, rejected_lines(checked)),
+        )
     return raw
 
 

@@ -31,16 +31,10 @@ class Folder:
         return (self / _FINISHED_MARKER).exists()
 
     def mark_finished(self) -> None:
+        """Leave the marker that Spark's own writes leave, unless they are configured not to."""
         files, path = (self / _FINISHED_MARKER).on_file_system()
-        files.create(path).close()
-
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        files, path = self.on_file_system()
-        if files.exists(path):
-            raise FileExistsError(self.path)
-        files.mkdirs(path)
-        files.deleteOnExit(path)
+        if not files.exists(path):
+            files.create(path).close()
 
     def on_file_system(self):
         """Hadoop's ``FileSystem`` and ``Path`` objects for this path."""

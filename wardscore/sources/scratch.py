@@ -27,15 +27,36 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new folder of intermediate data, removed at the end of its ``with`` block or else of the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_folder(spark, "scratch")
+        self._files, self._path = self._folder.on_file_system()
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def subfolder(self) -> Folder:
+        """A path inside that does not exist yet."""
+        return self._folder / uuid.uuid4().hex
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        path = self.subfolder().path
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the application.
 
     The result survives lost executors and has no lineage. Spark also knows its size, and so broadcasts it
     only if it really is small.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    folder.create_temporary()
-    path = (folder / "rows").path
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).materialize(df)

@@ -29,6 +29,10 @@ class Store:
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 
+    def tables(self) -> list[str]:
+        """The names of the tables directly in the store."""
+        return [name for name in sorted({n.removesuffix(".parquet") for n in self.root.names()}) if self.exists(name)]
+
     def location(self, name: str) -> str:
         """The path of the table's current content."""
         current = self._current(name)
@@ -43,9 +47,10 @@ class Store:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them read back."""
-        path = self.next_version(name).path
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        version = self.next_version(name)
+        df.write.parquet(version.path)
+        version.mark_finished()
+        return self.spark.read.schema(df.schema).parquet(version.path)
 
     def create(self, name: str, df: DataFrame) -> DataFrame:
         """Store the rows as a table that must not exist yet, and return them read back."""
@@ -65,9 +70,10 @@ class Store:
 
     def export_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Make the rows the whole content of the CSV folder ``exports/<name>``, and return them read back."""
-        path = self.next_version(f"exports/{name}").path
-        write_csv(df, path)
-        return read_csv(self.spark, path, df.schema)
+        version = self.next_version(f"exports/{name}")
+        write_csv(df, version.path)
+        version.mark_finished()
+        return read_csv(self.spark, version.path, df.schema)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Compute a report once, store it both as a table and as a CSV export, and return the table."""

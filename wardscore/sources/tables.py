@@ -44,9 +44,7 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = Store(spark, data_dir).scan(SCORES_TABLE)
     require_columns(scores, schemas.HOSPITAL_SCORES.names)
-    return scores.select(
-        *(nan_to_null(F.col(name)).alias(name) if name in schemas.SCORES else name for name in schemas.HOSPITAL_SCORES.names)
-    )
+    return scores.to(schemas.HOSPITAL_SCORES).withColumns({name: nan_to_null(F.col(name)) for name in schemas.SCORES})
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -58,5 +56,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def record_figures(store: Store, name: str, figures: Mapping[str, bool | int | float | None]) -> None:
     """Log the figures by which a run is judged, and keep them as the one-row table ``reports/<name>``."""
     log.info("%s: %s", name, ", ".join(f"{figure}={value}" for figure, value in figures.items()))
-    columns = ((F.lit(None).cast("double") if value is None else F.lit(value)).alias(figure) for figure, value in figures.items())
-    store.replace(f"reports/{name}", store.spark.range(0, 1, 1, 1).select(*columns))
+    types = {bool: schemas.BOOLEAN, int: schemas.LONG}
+    schema = schemas.schema_of(**{figure: types.get(type(value), schemas.DOUBLE) for figure, value in figures.items()})
+    store.replace(f"reports/{name}", small_table(store.spark, [figures.values()], schema))

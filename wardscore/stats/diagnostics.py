@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardscore.schemas import DOUBLE, FEATURES, INT, LONG, TARGET, TEXT, schema_of
 from wardscore.sources.tables import small_table
 from wardscore.stats.moments import Moments, linear_combination, moment_aggregates
-from wardscore.stats.regression import INTERCEPT, LeastSquares
+from wardscore.stats.regression import LeastSquares
 
 # Fits whose shares of explained variance differ by less than this are tied.
 _TIE = 1e-12
@@ -19,10 +19,10 @@ _TIE = 1e-12
 def coefficient_table(scores: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET) -> DataFrame:
     """Each term's coefficient and standard error, with the size and R² of the fit."""
     fit = LeastSquares.of(scores, features, target)
-    terms = zip((INTERCEPT, *features), (fit.model.intercept, *fit.model.coefficients), fit.standard_errors, strict=True)
+    terms = zip(fit.model.terms.items(), fit.standard_errors, strict=True)
     return small_table(
         scores.sparkSession,
-        [(term, value if fit.count else None, error, fit.count, fit.r_squared) for term, value, error in terms],
+        [(term, value if fit.count else None, error, fit.count, fit.r_squared) for (term, value), error in terms],
         schema_of(term=TEXT, coefficient=DOUBLE, std_error=DOUBLE, hospitals=LONG, r_squared=DOUBLE),
     )
 

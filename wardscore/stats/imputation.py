@@ -2,10 +2,9 @@
 
 The columns are modelled as jointly normal. For each pattern of missing values this amounts to a ridge regression
 of the missing columns on the present ones, and all those regressions follow from one covariance matrix.
-The functions that run in tasks are closures over NumPy alone, so executors need not have this package.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.schemas import DOUBLE, SCORES, schema_of
+from wardscore.stats.batches import sum_over_batches
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,8 +28,12 @@ class JointNormal:
 
         A column without any value gets the mean ``default``.
         """
-        size = len(columns)
-        counts, sums, products = _pairwise_sums(df.select(*columns), default).reshape(3, size, size)
+
+        def pairwise_sums(values: np.ndarray) -> np.ndarray:
+            present, offsets = 1.0 - np.isnan(values), np.nan_to_num(values - default)
+            return np.stack([present.T @ present, offsets.T @ present, offsets.T @ offsets])
+
+        counts, sums, products = sum_over_batches(df.select(*columns), pairwise_sums)
         counts = counts.clip(1)
         pair_means = sums / counts
         # Covariances from different sets of rows can contradict each other, which shows as negative variances.
@@ -56,22 +60,6 @@ class JointNormal:
         return fill(F.struct(*((unknown if name in hidden else F.col(name)).alias(name) for name in self.columns)))
 
 
-def _pairwise_sums(values: DataFrame, origin: float) -> np.ndarray:
-    """Counts, sums and sums of products for every pair of columns over the rows that have both, flattened."""
-    cells = 3 * len(values.columns) ** 2
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(cells)
-        for batch in batches:
-            present = batch.notna().to_numpy(float)
-            offsets = np.nan_to_num(batch.to_numpy(float) - origin)
-            totals += np.ravel([present.T @ present, offsets.T @ present, offsets.T @ offsets])
-        yield pd.DataFrame({"cell": np.arange(cells), "total": totals})
-
-    totals = dict(values.mapInPandas(summarize, "cell long, total double").groupBy("cell").sum("total").collect())
-    return np.array([totals.get(cell, 0.0) for cell in range(cells)])
-
-
 def estimate_missing_scores(
     scores: DataFrame, keep: Sequence[str] = ("hospital_id",), columns: Sequence[str] = SCORES
 ) -> DataFrame:

@@ -33,6 +33,11 @@ class LinearModel:
     intercept: float
     coefficients: tuple[float, ...]
 
+    @property
+    def terms(self) -> dict[str, float]:
+        """The intercept and each feature's coefficient, by name."""
+        return {INTERCEPT: self.intercept, **dict(zip(self.features, self.coefficients, strict=True))}
+
     def prediction(self) -> Column:
         return linear_combination(self.features, self.coefficients, self.intercept)
 
@@ -45,14 +50,13 @@ class LinearModel:
 
     def save(self, store: Store, name: str) -> None:
         """Store the model as a table with one row per term."""
-        terms = zip((INTERCEPT, *self.features), (self.intercept, *self.coefficients), strict=True)
-        rows = [(position, term, value, self.target) for position, (term, value) in enumerate(terms)]
+        rows = [(position, *term, self.target) for position, term in enumerate(self.terms.items())]
         store.replace(name, small_table(store.spark, rows, _SAVED_MODEL))
 
     @classmethod
     def load(cls, store: Store, name: str) -> "LinearModel":
-        first, *others = sorted(store.scan(name, _SAVED_MODEL).collect())
-        return cls(first.target, tuple(row.term for row in others), first.coefficient, tuple(row.coefficient for row in others))
+        _, terms, values, targets = zip(*sorted(store.scan(name, _SAVED_MODEL).collect()), strict=True)
+        return cls(targets[0], terms[1:], values[0], values[1:])
 
 
 class LeastSquares:
@@ -153,6 +157,8 @@ def _eliminate(matrix: Column, k: Column) -> Column:
     pivot = pivot_row[k]
 
     def reduce_row(row: Column, i: Column) -> Column:
-        return F.zip_with(row, pivot_row, lambda own, other: F.when(i == k, own / pivot).otherwise(own - row[k] * other / pivot))
+        scaled = F.transform(row, lambda own: own / pivot)
+        cleared = F.zip_with(row, pivot_row, lambda own, other: own - row[k] * other / pivot)
+        return F.when(i == k, scaled).otherwise(cleared)
 
     return F.when(pivot > F.abs(F.col("scatter")[k][k]) * DEPENDENCE_TOLERANCE, F.transform(matrix, reduce_row))

@@ -71,7 +71,6 @@ def bootstrap_means(
 
     schema = f"`{by}` {scores.schema[by].dataType.simpleString()}, below double, above double"
     margins = histograms.groupBy(by).applyInPandas(resample, schema)
-    mean = F.col("mean_score")
-    return lookup(margins, groups, [by], null_safe=[by]).select(
-        by, "hospitals", mean, (mean + F.col("below")).alias("lower_bound"), (mean + F.col("above")).alias("upper_bound")
+    return lookup(margins, groups, [by], null_safe=[by]).selectExpr(
+        by, "hospitals", "mean_score", "mean_score + below AS lower_bound", "mean_score + above AS upper_bound"
     )

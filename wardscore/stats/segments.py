@@ -2,23 +2,24 @@
 
 The search starts from equal-sized bands of the overall score instead of random points, which the k-means of
 ``pyspark.ml`` cannot do. The groups are therefore repeatable, and never fit worse than those bands. Each pass is
-one aggregate that returns a row per group.
+one scan that yields a few sums per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators.ordering import surrogate_key
 from wardscore.schemas import DOUBLE, INT, LONG, SCORES, TARGET, schema_of
 from wardscore.sources.tables import small_table
-from wardscore.stats.moments import linear_combination
+from wardscore.stats.batches import sum_over_batches
 
 # A hospital within this many score points of a centre has that centre's profile.
-_SAME_PROFILE = 1e-4
+_SAME_PROFILE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def segment_hospitals(
             break
         groups = following
 
-    hospitals = _with_distance(_with_nearest(rows, columns, groups.centres, "segment"), columns, groups.means)
+    hospitals = _with_segment(rows, columns, groups.centres, groups.means)
     summary = [(segment, size, *groups.means[segment]) for segment, size in enumerate(groups.sizes)]
     return Segmentation(hospitals, small_table(spark, summary, schema))
 
@@ -74,28 +75,38 @@ def _band_means(rows: DataFrame, columns: Sequence[str], count: int, k: int) ->
 
 
 def _assign(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, previous: np.ndarray) -> _Groups:
-    assigned = _with_nearest(_with_nearest(rows, columns, centres, "segment"), columns, previous, "previous")
-    figures = assigned.groupBy("segment").agg(
-        F.count("*"), F.array(*map(F.avg, columns)), F.count_if(F.col("segment") != F.col("previous"))
-    )
-    winners, sizes, means, moved = map(list, zip(*sorted(figures.collect()), strict=True))
-    return _Groups(centres[winners], sizes, np.array(means), sum(moved))
+    nearest, nearest_before = _nearest_of(centres), _nearest_of(previous)
+
+    def summarize(profiles: np.ndarray) -> np.ndarray:
+        segments = nearest(profiles)
+        figures = np.column_stack([np.ones(len(profiles)), segments != nearest_before(profiles), profiles])
+        return np.eye(len(centres))[segments].T @ figures
+
+    totals = sum_over_batches(rows.select(*columns), summarize)
+    won = totals[:, 0] > 0
+    sizes, moved, sums = totals[won, 0], totals[won, 1], totals[won, 2:]
+    return _Groups(centres[won], sizes.astype(int).tolist(), sums / sizes[:, None], int(moved.sum()))
 
 
 def _with_furthest_hospital(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
     """Start one more group at the hospital that the centres fit worst, unless they fit all."""
-    distances = _with_distance(_with_nearest(rows, columns, centres, "segment"), columns, centres)
-    distance, *profile = distances.select("distance", *columns).orderBy(F.desc("distance"), *columns).first()
+    distances = _with_segment(rows, columns, centres, centres).select("distance", *columns)
+    distance, *profile = distances.orderBy(F.desc("distance"), *columns).first()
     return np.vstack([centres, profile]) if distance > _SAME_PROFILE else centres
 
 
-def _with_nearest(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
-    # The squared distance from a centre c is |c|² - 2 c·x plus a term that is the same for all centres.
-    costs = F.array(*(linear_combination(columns, -2 * centre, centre @ centre) for centre in centres))
-    nearest = F.array_position("costs", F.array_min("costs")) - 1
-    return rows.withColumn("costs", costs).select(*rows.columns, nearest.cast(INT).alias(name))
+def _with_segment(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the number of the nearest centre as ``segment``, and the ``distance`` from that segment's mean."""
+    nearest = _nearest_of(centres)
+
+    @F.pandas_udf("segment int, distance double")
+    def place(batch: pd.DataFrame) -> pd.DataFrame:
+        profiles = batch.to_numpy(float)
+        segments = nearest(profiles)
+        return pd.DataFrame({"segment": segments, "distance": np.linalg.norm(profiles - means[segments], axis=1)})
+
+    return rows.withColumn("placed", place(F.struct(*columns))).select(*rows.columns, "placed.*")
 
 
-def _with_distance(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
-    gaps = (F.col(name) - F.lit(centres[:, i].tolist())[F.col("segment")] for i, name in enumerate(columns))
-    return rows.withColumn("distance", F.sqrt(sum(gap**2 for gap in gaps)))
+def _nearest_of(centres: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    return lambda profiles: np.argmin([np.square(profiles - centre).sum(axis=1) for centre in centres], axis=0)

@@ -44,11 +44,13 @@ def z_scores(scores: DataFrame, columns: Sequence[str] = SCORES, outlier_z: floa
     """Every present score in standard deviations from its national and its state mean; null if those do not vary."""
     values = long_scores(scores, ["hospital_id", "state"], columns)
     value = F.col("score_value")
-    spread = F.struct(F.avg(value).alias("mean"), F.when(F.min(value) < F.max(value), F.stddev(value)).alias("deviation"))
+    deviation = F.when(F.min(value) < F.max(value), F.stddev(value))
+    spread = F.struct(F.avg(value).alias("mean"), deviation.alias("deviation"))
     national = values.groupBy("score").agg(spread.alias("national"))
     spreads = materialize(lookup(values.groupBy("score", "state").agg(spread.alias("local")), national, ["score"]))
 
-    national_z, state_z = ((value - F.col(f"{scope}.mean")) / F.col(f"{scope}.deviation") for scope in ("national", "local"))
+    national_z = (value - F.col("national.mean")) / F.col("national.deviation")
+    state_z = (value - F.col("local.mean")) / F.col("local.deviation")
     return lookup(values, spreads, ["score", "state"], null_safe=["state"]).select(
         "hospital_id",
         "score",
@@ -66,12 +68,10 @@ def quantiles_by_state(
     accuracy: int = 1000,
 ) -> DataFrame:
     """Each state's quantiles of each score, from mergeable sketches whose rank error is about n / ``accuracy``."""
-    levels = list(quantiles.values())
-    summaries = (
-        F.struct(F.count(name).alias("hospitals"), F.percentile_approx(name, levels, accuracy).alias("values")).alias(name)
-        for name in columns
-    )
+    summaries = []
+    for name in columns:
+        values = F.percentile_approx(name, list(quantiles.values()), accuracy)
+        summaries.append(F.struct(F.count(name).alias("hospitals"), values.alias("values")).alias(name))
     by_state = scores.groupBy("state").agg(*summaries).unpivot("state", list(columns), "score", "summary")
-    return by_state.where(F.col("summary.hospitals") > 0).select(
-        "state", "score", "summary.hospitals", *(F.col("summary.values")[i].alias(name) for i, name in enumerate(quantiles))
-    )
+    estimates = (F.col("summary.values")[i].alias(name) for i, name in enumerate(quantiles))
+    return by_state.where(F.col("summary.hospitals") > 0).select("state", "score", "summary.hospitals", *estimates)

@@ -8,10 +8,15 @@ from wardscore.concurrency import run_together
 from wardscore.operators.joins import lookup
 from wardscore.schemas import BOOLEAN, LONG, RAW_COLUMNS, TEXT, schema_of
 from wardscore.sources.deliveries import QUARANTINE_TABLE, check_delivery, loadable_rows, rejected_lines
+from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
 from wardscore.streaming.job import StreamJob
 from wardscore.streaming.sinks import BatchTable
 
+_LOADED = schema_of(file_name=TEXT, **dict.fromkeys(RAW_COLUMNS, TEXT))
+_REJECTED = schema_of(file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT)
+_FILES = schema_of(file_name=TEXT, accepted=BOOLEAN)
+
 
 class DeliveryLoader(StreamJob):
     """Appends each arriving file's records to a raw table and its other lines to the quarantine.
@@ -24,9 +29,9 @@ class DeliveryLoader(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.raw = BatchTable(store, "delivered_rows", schema_of(file_name=TEXT, **dict.fromkeys(RAW_COLUMNS, TEXT)))
-        self.quarantine = BatchTable(store, QUARANTINE_TABLE, schema_of(file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT))
-        self.files = BatchTable(store, "delivered_files", schema_of(file_name=TEXT, accepted=BOOLEAN))
+        self.raw = BatchTable(store, "delivered_rows", _LOADED)
+        self.quarantine = BatchTable(store, QUARANTINE_TABLE, _REJECTED)
+        self.files = BatchTable(store, "delivered_files", _FILES)
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         return [self._consume(stream, self._load, trigger)]
@@ -42,10 +47,12 @@ class DeliveryLoader(StreamJob):
         return files.select("file_name", "accepted", *counts)
 
     def _load(self, delivered: DataFrame, batch_id: int) -> None:
-        checked = check_delivery(delivered)
-        run_together(
-            delivered.sparkSession,
-            lambda: self.raw.write(loadable_rows(checked), batch_id),
-            lambda: self.quarantine.write(rejected_lines(checked), batch_id),
-            lambda: self.files.write(checked.where(F.col("line_no") == 1).select("file_name", "accepted"), batch_id),
-        )
+        with Scratch(delivered.sparkSession) as scratch:
+            checked = check_delivery(delivered, scratch)
+            verdicts = checked.where(F.col("line_no") == 1).select("file_name", "accepted")
+            run_together(
+                delivered.sparkSession,
+                lambda: self.raw.write(loadable_rows(checked), batch_id),
+                lambda: self.quarantine.write(rejected_lines(checked), batch_id),
+                lambda: self.files.write(verdicts, batch_id),
+            )

@@ -41,7 +41,8 @@ class StateScores(StreamJob):
 
     def _refresh(self, facts: DataFrame, batch_id: int) -> None:
         earlier = self.scorecard.read_last(before=batch_id).select("state", "score", *_SUMS)
-        sums = self._sums_of(facts).unionByName(earlier).groupBy("state", "score").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        both = self._sums_of(facts).unionByName(earlier)
+        sums = both.groupBy("state", "score").agg(*(F.sum(name).alias(name) for name in _SUMS))
         means = {
             "mean_score": rounded_ratio(F.col("total"), F.col("row_count")),
             "weighted_score": rounded_ratio(F.col("weighted_total"), F.col("surveys")),
@@ -57,4 +58,5 @@ class StateScores(StreamJob):
         )
         value = F.col(LINEAR_MEAN)
         totals = {"total": weighted(value, F.col("row_count")), "weighted_total": weighted(value, F.col("surveys"))}
-        return star_join(self.dimensions, values, geography=["state"]).withColumns(totals).select("state", "score", *_SUMS)
+        placed = star_join(self.dimensions, values.withColumns(totals), geography=["state"])
+        return placed.select("state", "score", *_SUMS)

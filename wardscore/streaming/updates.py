@@ -13,8 +13,8 @@ from wardscore import schemas
 from wardscore.functions.exact import rounded_weighted_mean
 from wardscore.functions.parsing import raw_date, raw_number
 from wardscore.functions.topics import is_topic
-from wardscore.schemas import DATE, DOUBLE, LINEAR_MEAN, LONG, NUMBER_TYPES, PERIOD, RATE, SURVEYS, TEXT, schema_of
 from wardscore.reports.response_rates import MEAN_RATE
+from wardscore.schemas import DATE, DOUBLE, LINEAR_MEAN, LONG, NUMBER_TYPES, PERIOD, RATE, SURVEYS, TEXT, schema_of
 from wardscore.sources.store import Store
 from wardscore.stats.performance import DIFFERENCE, EXPECTED, LABEL, label_performance
 from wardscore.stats.regression import LinearModel
@@ -25,6 +25,16 @@ from wardscore.warehouse.corrections import IGNORED_UPDATES_TABLE, RESULT_KEY, V
 _SUBMISSION = {"provider_id": TEXT, "measure_end_date": DATE}
 
 
+def first_deliveries(updates: DataFrame, salts: int = 64) -> DataFrame:
+    """Each update once, in the batch in which it first arrives.
+
+    Streaming deduplication does not combine before its shuffle. A first, salted stage therefore shares the copies
+    of an endlessly redelivered update between tasks, and lets at most ``salts`` of them through to the exact one.
+    """
+    salted = updates.withColumn("salt", F.spark_partition_id() % salts)
+    return salted.dropDuplicates(["update_id", "salt"]).drop("salt").dropDuplicates(["update_id"])
+
+
 class LatestResults(StreamJob):
     """The current value of every survey result, and how many versions of it were submitted."""
 
@@ -32,17 +42,17 @@ class LatestResults(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        schema = schema_of(
-            provider_id=TEXT, source_measure_id=TEXT, **dict.fromkeys(PERIOD, DATE), update_id=LONG, versions=LONG, **NUMBER_TYPES
-        )
+        key = {"provider_id": TEXT, "source_measure_id": TEXT, **dict.fromkeys(PERIOD, DATE)}
+        schema = schema_of(**key, update_id=LONG, versions=LONG, **NUMBER_TYPES)
         self.results = UpsertTable(store, self.name, schema, RESULT_KEY)
         self.quarantine = BatchTable(store, IGNORED_UPDATES_TABLE, schemas.UPDATES)
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        typed = stream.where(is_usable_update()).select(
+            "provider_id", "source_measure_id", *VERSION_ORDER, *map(raw_date, PERIOD), *map(raw_number, NUMBER_TYPES)
+        )
         current = (
-            stream.where(is_usable_update())
-            .select("provider_id", "source_measure_id", *VERSION_ORDER, *map(raw_date, PERIOD), *map(raw_number, NUMBER_TYPES))
-            .dropDuplicates(["update_id"])
+            first_deliveries(typed)
             .groupBy(*RESULT_KEY)
             .agg(F.count("*").alias("versions"), latest(F.struct("update_id", *NUMBER_TYPES)).alias("winner"))
             .select(*RESULT_KEY, "versions", "winner.*")
@@ -63,14 +73,17 @@ class StateResponseRates(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        figures = {"state": TEXT, RATE: DOUBLE, SURVEYS: LONG}
-        self.submissions = UpsertTable(store, "current_submissions", schema_of(**_SUBMISSION, **figures), list(_SUBMISSION))
-        self.report = BatchTable(store, self.name, schema_of(state=TEXT, submissions=LONG, completed_surveys=LONG, **{MEAN_RATE: DOUBLE}))
+        submissions = schema_of(**_SUBMISSION, state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG})
+        report = schema_of(state=TEXT, submissions=LONG, completed_surveys=LONG, **{MEAN_RATE: DOUBLE})
+        self.submissions = UpsertTable(store, "current_submissions", submissions, list(_SUBMISSION))
+        self.report = BatchTable(store, self.name, report)
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        typed = stream.select(
+            "provider_id", raw_date("measure_end_date"), *VERSION_ORDER, "state", raw_number(RATE), raw_number(SURVEYS)
+        )
         current = (
-            stream.select("provider_id", raw_date("measure_end_date"), *VERSION_ORDER, "state", raw_number(RATE), raw_number(SURVEYS))
-            .dropna(subset=[*_SUBMISSION, "submitted_at", RATE, SURVEYS])
+            typed.dropna(subset=[*_SUBMISSION, "submitted_at", RATE, SURVEYS])
             .groupBy(*_SUBMISSION)
             .agg(latest(F.struct("state", RATE, SURVEYS)).alias("winner"))
             .select(*_SUBMISSION, "winner.*")
@@ -110,7 +123,7 @@ class DailySubmissions(StreamJob):
             (F.col("received_at") > deadline).alias("is_late"),
         )
         # Streams have no exact distinct count, so each update's first delivery is tallied a second time, marked.
-        firsts = deliveries.dropDuplicates(["update_id"]).withColumn("is_first", F.lit(True))
+        firsts = first_deliveries(deliveries).withColumn("is_first", F.lit(True))
         tallies = deliveries.withColumn("is_first", F.lit(False)).unionByName(firsts)
         is_first = F.col("is_first")
         days = tallies.groupBy("submitted_day", "state").agg(
@@ -137,13 +150,14 @@ class PerformanceLabels(StreamJob):
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         value = F.col(LINEAR_MEAN)
-        topics = {score: is_topic(F.col("survey_question"), score) for score in (*self.model.features, self.model.target)}
+        needed = (*self.model.features, self.model.target)
+        topics = (is_topic(F.col("survey_question"), score).alias(score) for score in needed)
         scores = (
-            stream.withColumns({"measure_end_date": raw_date("measure_end_date"), LINEAR_MEAN: raw_number(LINEAR_MEAN), **topics})
+            stream.select("provider_id", raw_date("measure_end_date"), *VERSION_ORDER, raw_number(LINEAR_MEAN), *topics)
             .dropna(subset=[*_SUBMISSION, "submitted_at"])
             .where(value > 0)
             .groupBy(*_SUBMISSION)
-            .agg(*(latest(value, where=F.col(score)).alias(score) for score in topics))
+            .agg(*(latest(value, where=F.col(score)).alias(score) for score in needed))
         )
         labelled = label_performance(scores, self.model).drop(*self.model.features)
         return [self._consume(labelled, self.labels.upsert, trigger)]

@@ -50,7 +50,8 @@ def hospital_rates(star: Star, raw: DataFrame, provider_key: ProviderKey) -> Dat
 
 def fill_missing_rates(star: Star, raw: DataFrame, provider_key: ProviderKey = same_number) -> DataFrame:
     """Give the fact rows that lack a rate their provider's."""
-    return backfill_nulls(_remember_rate(star), hospital_rates(star, raw, provider_key), ["hospital_id"], BACKFILLED_RATE)
+    rates = hospital_rates(star, raw, provider_key)
+    return backfill_nulls(_remember_rate(star), rates, ["hospital_id"], BACKFILLED_RATE)
 
 
 def overwrite_rates(star: Star, raw: DataFrame, provider_key: ProviderKey = same_text) -> DataFrame:

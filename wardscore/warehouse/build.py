@@ -62,7 +62,7 @@ class StarBuild:
             self.tables.spark, self._raw.count, self.star.fact.count, resolved.first
         )
         if not raw_rows == fact_rows == resolved_rows:
-            raise InvalidStarError(f"The fact has {fact_rows} rows for {raw_rows} raw rows, and {resolved_rows} resolve")
+            raise InvalidStarError(f"The fact has {fact_rows} rows for {raw_rows} raw rows; {resolved_rows} resolve")
 
     def publish(self) -> None:
         """Make this build the one that readers see."""

@@ -50,7 +50,7 @@ def merge_results(star: Star, raw: DataFrame) -> DataFrame:
 
     # The fact is only ever filtered by the incoming keys, so a small load does not shuffle it.
     kept = without_match(star.fact, incoming, _FACT_GRAIN).withColumn("origin", F.lit("kept"))
-    replaced = exists_match(star.fact, incoming, _FACT_GRAIN)
+    replaced = exists_match(star.fact.select(*_FACT_GRAIN).distinct(), incoming, _FACT_GRAIN)
     origin = F.when(F.col("is_stored"), "updated").otherwise("inserted")
     arrived = flag_match(incoming, replaced, _FACT_GRAIN, "is_stored").withColumn("origin", origin).drop("is_stored")
     return kept.unionByName(arrived, allowMissingColumns=True)
