@@ -14,6 +14,11 @@ def test_a_job_runs_with_its_options_and_can_save_its_result(spark, sample_dir,
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="top_states: .* no finished table named stored_fact"):
+        cli.main(["top_states", str(tmp_path)])
+
+
 def test_the_help_describes_every_job():
     overview = cli.build_parser().format_help()
     assert all(name in overview for name in cli.jobs())

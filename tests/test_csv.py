@@ -17,11 +17,11 @@ from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
 
 GOOD_LINE = csv_line(raw_row())
-LINE_TEXTS = st.text(' \t\r",\\#;a0é\U0001f3e5', max_size=5)
+LINE_TEXTS = st.text(' \t\r",\\#;\x00a0é\U0001f3e5', max_size=5)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)
-@given(st.lists(st.text(' \t\r\n",\\#a0é', max_size=6), min_size=300, max_size=300))
+@given(st.lists(st.text(' \t\r\n",\\#\x00a0é', max_size=6), min_size=300, max_size=300))
 def test_any_text_survives_an_export(spark, texts):
     rows = [(first, 2**63 - 1, 0.1 + 0.2, second) for first, second in zip(texts, reversed(texts))] + [(None,) * 4]
     exported = Store(spark).export_csv("texts", frame(spark, "first string, id long, value double, last string", rows))

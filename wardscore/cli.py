@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardscore.plans import audits, exploration, ingest, maintenance, modeling, reporting, runs, statistics, streams
 from wardscore.session import build_session
+from wardscore.stats.regression import NoCompleteRowsError
 
 JOB_MODULES = (ingest, modeling, maintenance, audits, reporting, statistics, runs, streams, exploration)
 
@@ -47,7 +48,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(arguments.master, dict(arguments.conf))
     job = jobs()[arguments.job]
-    result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)[1:]})
+    options = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)[1:]}
+    try:
+        result = job(spark, **options)
+    except (FileNotFoundError, FileExistsError, NoCompleteRowsError) as error:
+        raise SystemExit(f"{arguments.job}: {error}") from error
     if arguments.save:
         result.write.parquet(arguments.save)
         result = spark.read.parquet(arguments.save)

@@ -52,8 +52,8 @@ def running_total(df: DataFrame, amount: Column, order_by: Sequence[str], within
 
 def top_rows(df: DataFrame, k: int, *order_by: Column) -> DataFrame:
     """The first ``k`` rows with their place as ``row_no``. Each task keeps its own best ``k`` before they meet."""
-    place = F.row_number().over(Window.orderBy(*order_by))
-    return df.orderBy(*order_by).limit(k).select(place.alias("row_no"), *df.columns)
+    best = df.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("row_no"), *df.columns)
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], *order_by: Column) -> DataFrame:

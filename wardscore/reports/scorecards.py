@@ -51,15 +51,14 @@ def hospital_question_scores(
 ) -> DataFrame:
     """One row per hospital, ZIP code and linear question, with the mean in the column of the question's topic."""
     question = F.col("survey_question")
-    linear_questions = star.survey.where(contains_any(question, LINEAR_SCORE_PHRASE)).select("survey_id")
-    scored = lookup(star.fact.where(F.isnotnull(LINEAR_MEAN)), linear_questions, ["survey_id"])
+    scored = star.fact.where(F.isnotnull(LINEAR_MEAN))
     rows = scored.withColumns({"mean_total": exact(F.col(LINEAR_MEAN)), "mean_weight": F.lit(1)})
 
     attributes = {"geography": ["zip_code"], "survey": ["survey_question"]}
     key = ["hospital_id", "zip_code", "survey_question"]
     means = _group_means(star, rows, attributes, key, ["mean"], min_surveys, threshold_basis)
     scores = (F.when(is_topic(question, score), F.col("mean")).alias(score) for score in SCORES)
-    named = star_join(star, means, hospital=["hospital_name"])
+    named = star_join(star, means.where(contains_any(question, LINEAR_SCORE_PHRASE)), hospital=["hospital_name"])
     return named.select("hospital_id", "hospital_name", "zip_code", question, *scores)
 
 

@@ -80,7 +80,8 @@ def fill_rates_via_dimensions(star: Star, raw: DataFrame) -> DataFrame:
     }
     described = star_join(star, fact, "left", **natural_keys)
     on = [name for names in natural_keys.values() for name in names]
-    return backfill_nulls(described, offered, on, BACKFILLED_RATE).select(*fact.columns)
+    # The offers are about as many as the fact's rows, however small their compressed files look to the planner.
+    return backfill_nulls(described, offered.hint("merge"), on, BACKFILLED_RATE).select(*fact.columns)
 
 
 def _remember_rate(star: Star) -> DataFrame:

@@ -1,11 +1,11 @@
 """Bringing a new load into a stored star without changing any existing id."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore import schemas
 from wardscore.functions.parsing import pad_zip, raw_date, raw_number
-from wardscore.operators.joins import exists_match, flag_match, lookup_first, without_match
+from wardscore.operators.joins import exists_match, flag_match, lookup_first, unmatched_keys, without_match
 from wardscore.operators.ordering import surrogate_key
 from wardscore.sources.scratch import materialize
 from wardscore.warehouse.cleaning import standardize_keys
@@ -33,8 +33,15 @@ def new_hospitals(star: Star, raw: DataFrame, after: int) -> DataFrame:
 
 def unplaceable_rows(star: Star, raw: DataFrame) -> DataFrame:
     """The raw rows that ``merge_results`` leaves out, unchanged, with the ``reason``."""
-    reason = F.when(F.isnull("hospital_id"), "unknown_hospital").otherwise("unknown_measure")
-    return _with_grain_ids(star, raw).where(~_is_placed()).select(*raw.columns, reason.alias("reason"))
+    # Unknown providers are usually few, and then the wide raw rows need no shuffle to meet them.
+    strangers = materialize(unmatched_keys(raw, star.hospital, ["provider_id"]))
+    rows = flag_match(_with_measure_id(star, raw), strangers, ["provider_id"], "is_stranger")
+    reason = (
+        F.when(F.col("is_stranger") | F.isnull("provider_id"), "unknown_hospital")
+        .when(F.isnull("measure_id"), "unknown_measure")
+        .alias("reason")
+    )
+    return rows.select(*raw.columns, reason).where(F.isnotnull("reason"))
 
 
 def merge_results(star: Star, raw: DataFrame) -> DataFrame:
@@ -44,26 +51,22 @@ def merge_results(star: Star, raw: DataFrame) -> DataFrame:
     ``updated`` or ``inserted``.
     """
     typed = {"zip_code": pad_zip(F.col("zip_code")), **{name: raw_number(name) for name in schemas.NUMBER_TYPES}}
-    rows = _with_grain_ids(star, raw).where(_is_placed()).withColumns(typed)
+    rows = _with_measure_id(star, raw).where(F.isnotnull("measure_id")).withColumns(typed)
     rows = lookup_first(rows, star.survey, SURVEY_KEY, "survey_id", null_safe=[schemas.STAR_FOOTNOTE])
+    rows = lookup_first(rows, star.hospital, ["provider_id"], "hospital_id").where(F.isnotnull("hospital_id"))
     incoming = materialize(lookup_first(rows, star.geography, PLACE_KEY, "country_id").select(*schemas.FACT.names))
 
     # The fact is only ever filtered by the incoming keys, so a small load does not shuffle it.
     kept = without_match(star.fact, incoming, _FACT_GRAIN).withColumn("origin", F.lit("kept"))
-    replaced = exists_match(star.fact.select(*_FACT_GRAIN).distinct(), incoming, _FACT_GRAIN)
+    replaced = materialize(exists_match(star.fact.select(*_FACT_GRAIN).distinct(), incoming, _FACT_GRAIN))
     origin = F.when(F.col("is_stored"), "updated").otherwise("inserted")
     arrived = flag_match(incoming, replaced, _FACT_GRAIN, "is_stored").withColumn("origin", origin).drop("is_stored")
     return kept.unionByName(arrived, allowMissingColumns=True)
 
 
-def _with_grain_ids(star: Star, raw: DataFrame) -> DataFrame:
-    """The raw rows, their text untouched, with the id of their hospital and of their measure, or null."""
+def _with_measure_id(star: Star, raw: DataFrame) -> DataFrame:
+    """The raw rows, their text untouched, with the id of their measure or null."""
     days = {name: f"_{name}" for name in schemas.PERIOD}
     dated = raw.withColumns({day: raw_date(name) for name, day in days.items()})
     measures = star.measure.withColumnsRenamed(days)
-    measured = lookup_first(dated, measures, ["source_measure_id", *days.values()], "measure_id")
-    return lookup_first(measured, star.hospital, ["provider_id"], "hospital_id")
-
-
-def _is_placed() -> Column:
-    return F.isnotnull("hospital_id") & F.isnotnull("measure_id")
+    return lookup_first(dated, measures, ["source_measure_id", *days.values()], "measure_id")
