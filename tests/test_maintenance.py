@@ -20,6 +20,7 @@ from wardscore.warehouse.star import read_star
     [
         (maintenance.append_new_hospitals, lambda spark, folder: read_star(spark, folder).hospital),
         (maintenance.merge_stored_fact, lambda spark, folder: read_star(spark, folder).fact),
+        (maintenance.merge_duplicate_members, lambda spark, folder: read_star(spark, folder).fact),
         (maintenance.backfill_null_rates, lambda spark, folder: read_star(spark, folder).fact),
         (maintenance.measure_mean_rate, lambda spark, folder: read_star(spark, folder).measure),
         (maintenance.merge_survey_updates, read_raw),
@@ -107,6 +108,20 @@ def test_the_latest_submission_wins_and_keyless_updates_are_quarantined(spark, t
     assert_rows(Store(spark, folder).scan("quarantine/ignored_updates").select("update_id"), [(4,), (5,)])
 
 
+def test_hospitals_that_differ_only_in_a_duplicate_place_are_folded_too(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        stored_geography=[(1, "USA", "QA"), (2, "USA", "QA"), (3, "USA", "QB")],
+        stored_hospital=[(1, "100", 2), (2, "100", 1), (3, "100", 3)],
+        stored_fact=[(2, 2), (2, 2), (3, 3), (None, 99)],
+    )
+    retired = maintenance.merge_duplicate_members(spark, folder, folder)
+    assert_rows(retired, [("stored_geography", 2, 1), ("stored_hospital", 2, 1)])
+    star = read_star(spark, folder)
+    assert_rows(star.hospital.select("hospital_id", "country_id"), [(1, 1), (3, 3)])
+    assert_rows(star.fact.select("country_id", "hospital_id"), [(1, 1), (1, 1), (3, 3), (None, 99)])
+
+
 def test_history_outvotes_typos_and_restarts_when_a_name_returns(spark):
     names = {18: ["A", "A", "0 TYPO"], 20: ["A"], 21: ["B", "C"], 22: ["A"]}
     rows = [raw_row(hospital_name=name, measure_start_date=f"07/01/{year}") for year in names for name in names[year]]

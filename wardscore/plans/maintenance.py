@@ -13,7 +13,8 @@ from wardscore.operators.updates import enrich_dim_avg, enrich_dim_first
 from wardscore.schemas import BACKFILLED_RATE
 from wardscore.sources.store import Store
 from wardscore.sources.tables import RAW_TABLE, read_raw, read_updates, record_figures
-from wardscore.warehouse import backfills, corrections, dimensions, identity, matching, merges
+from wardscore.warehouse import backfills, corrections, dimensions, duplicates, identity, matching, merges
+from wardscore.warehouse.build import publish_star
 from wardscore.warehouse.star import TABLES, Star, read_star, replace_star_table, star_home
 
 
@@ -41,6 +42,13 @@ def merge_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | None
     return merged.drop(BACKFILLED_RATE)
 
 
+def merge_duplicate_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a star in which each dimension member has one id, and list the ids that were retired."""
+    folded = duplicates.deduplicate(read_star(spark, data_dir))
+    publish_star(Store(spark, output_dir), folded.star)
+    return folded.retired
+
+
 def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the raw table, the latest submission winning, and quarantine updates without a key."""
     updates, store = read_updates(spark, data_dir), Store(spark, output_dir)

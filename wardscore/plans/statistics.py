@@ -7,6 +7,7 @@ and quietness scores, over the hospitals that have all six.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardscore.reports.dashboards import period_scores
 from wardscore.reports.scorecards import hospital_scorecard
 from wardscore.schemas import FEATURES, SCORES, TARGET
 from wardscore.sources.store import Store
@@ -83,6 +84,11 @@ def performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.label_counts(label_performance(read_scores(spark, data_dir)), "state")
 
 
+def persistent_performers(spark: SparkSession, data_dir: str, min_periods: int = 2) -> DataFrame:
+    """Label every raw submission, and find the providers that beat or miss their expectation period after period."""
+    return performance.track_records(period_scores(read_raw(spark, data_dir)), min_periods)
+
+
 def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the model's coefficients, their standard errors and the quality of the fit."""
     return diagnostics.coefficient_table(read_scores(spark, data_dir))

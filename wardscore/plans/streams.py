@@ -21,10 +21,11 @@ from wardscore.warehouse.star import read_star
 FILES_PER_BATCH = 1000
 
 
-def follow_deliveries(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Load each newly landed CSV file once, and account for every line of every file so far."""
+def follow_deliveries(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 0) -> DataFrame:
+    """Load each newly landed CSV file once, and account for every line of every file so far.
+
+    By default a batch takes all that has landed. A limit could separate the parts of a file that comes in parts.
+    """
     lines = read_delivery(_reader(spark, files_per_batch), landing_dir)
     return DeliveryLoader(Store(spark, output_dir)).catch_up(lines)
 
@@ -74,7 +75,7 @@ def pinned_model(store: Store, data_dir: str) -> LinearModel:
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def _feed(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:

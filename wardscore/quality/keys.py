@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscore.operators.joins import lookup
 from wardscore.operators.profiles import value_counts
-from wardscore.schemas import BACKFILLED_RATE
-from wardscore.warehouse.star import DIMENSIONS, TABLES, Star
-
-# The dimensions that each table points to.
-FOREIGN_KEYS = {"fact": tuple(DIMENSIONS), "hospital": ("geography",)}
+from wardscore.warehouse.star import DIMENSIONS, FOREIGN_KEYS, TABLES, Star
 
 
 def key_problems(star: Star) -> DataFrame:
@@ -23,13 +19,12 @@ def key_problems(star: Star) -> DataFrame:
 
 def _duplicates(star: Star, role: str) -> DataFrame:
     dimension = DIMENSIONS[role]
-    natural_key = F.struct(*(name for name in dimension.schema.names if name not in (dimension.key, BACKFILLED_RATE)))
     return _findings(
         star.table(role),
         role,
         dimension.key,
         duplicate_id=F.count("*") - F.count_distinct(dimension.key),
-        duplicate_member=F.count("*") - F.count_distinct(natural_key),
+        duplicate_member=F.count("*") - F.count_distinct(F.struct(*dimension.natural_key)),
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wardscore.functions.exact import exact, rounded_ratio, weighted
 from wardscore.functions.topics import LINEAR_SCORE_PHRASE, contains_any, is_topic
-from wardscore.operators.joins import lookup
 from wardscore.schemas import LINEAR_MEAN, PERIOD, SCORES, SURVEYS
 from wardscore.warehouse.cleaning import MIN_SURVEYS
 from wardscore.warehouse.star import DIMENSIONS, Star, star_join

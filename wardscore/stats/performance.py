@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators.ordering import top_rows
-from wardscore.schemas import TARGET
+from wardscore.schemas import FEATURES, TARGET
+from wardscore.sources.scratch import materialize
 from wardscore.stats.regression import LeastSquares, LinearModel
 
 EXPECTED = "expected_overall_score"
@@ -69,3 +70,16 @@ def label_counts(labelled: DataFrame, by: str) -> DataFrame:
         F.count_if(F.col(LABEL) == AS_EXPECTED).alias("as_expected"),
         F.avg(DIFFERENCE).alias("mean_diff"),
     )
+
+
+def track_records(period_scores: DataFrame, min_periods: int = 2) -> DataFrame:
+    """Each provider's labels counted over its periods, under one model of all providers and periods.
+
+    One period's label is often chance. ``is_persistent`` marks the providers that were over, or under, their
+    expectation in every one of at least ``min_periods`` periods.
+    """
+    scores = (F.max(F.when(F.col("score") == name, F.col("mean_value"))).alias(name) for name in (*FEATURES, TARGET))
+    submissions = materialize(period_scores.groupBy("provider_id", "measure_start_date").agg(*scores))
+    records = label_counts(label_performance(submissions), "provider_id").withColumnRenamed("hospitals", "periods")
+    never_changed = F.greatest("overperforming", "underperforming") == F.col("periods")
+    return records.withColumn("is_persistent", (F.col("periods") >= min_periods) & never_changed)

@@ -1,6 +1,7 @@
 """Building a whole star from raw rows, in stages that a restarted job need not repeat."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,3 +75,12 @@ class StarBuild:
     def _stage(self, role: str, compute: Callable[[], DataFrame]) -> None:
         if not self._has(role):
             self.tables.create(TABLES[role].name, compute())
+
+
+def publish_star(store: Store, star: Star) -> None:
+    """Store all five tables of an existing star as a new build, which readers see whole or not at all."""
+    folder = store.next_version(STAR_BUILDS)
+    tables = Store(store.spark, folder.path)
+    writes = (partial(tables.create, table.name, star.table(role)) for role, table in TABLES.items())
+    run_together(store.spark, *writes)
+    folder.mark_finished()

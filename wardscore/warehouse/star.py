@@ -27,6 +27,11 @@ class StarTable:
         """A dimension's surrogate key."""
         return self.schema.names[0]
 
+    @property
+    def natural_key(self) -> list[str]:
+        """The columns that say which member a dimension's row is."""
+        return [name for name in self.schema.names[1:] if name != schemas.BACKFILLED_RATE]
+
 
 def _with_backfilled_rate(schema: StructType) -> StructType:
     """The column reads as null until a backfill has written it."""
@@ -41,6 +46,9 @@ DIMENSIONS = {
 }
 TABLES = {**DIMENSIONS, "fact": StarTable("stored_fact", _with_backfilled_rate(schemas.FACT))}
 
+# The dimensions that each table points to.
+FOREIGN_KEYS = {"fact": tuple(DIMENSIONS), "hospital": ("geography",)}
+
 
 class Star:
     """Four dimensions and a fact, each opened when it is first used."""
