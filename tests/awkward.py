@@ -19,7 +19,7 @@ NUMBERS = [
 ]
 DATES = [
     *["07/01/2022", " 07/01/22 ", "06/30/23", "02/29/24", "02/29/23", "13/01/22", "00/10/22", "7/1/22"],
-    *["07/01/022", "2022-07-01", "07/01/22\n", "01/01/0000", "12/31/99", "Not Available"],
+    *["07/01/022", "2022-07-01", "07/01/22\n", "01/01/0000", "12/31/99", "10/10/1582", "Not Available"],
 ]
 TEXTS = ["", " ", "NULL", "é", "é", "￮", "\U0001f3e5", 'say "hi", ok', "back\\slash\\", "two\nlines", "a\rb"]
 QUESTIONS = [

@@ -1,13 +1,17 @@
 """Comparing a job's result with what is expected of it."""
 
 from collections import Counter
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from wardscore.concurrency import run_together
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -38,6 +42,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert not wrong.size, f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Callable, sql: str, data_dirs: list[str]) -> None:
+    """Check a job on several data folders, side by side because each run leaves most cores idle."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"Tables: {data_dir}")
+            raise
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     doubles = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
     others = [column for column in table.columns if not pa.types.is_floating(column.type)]

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_job_matches_sql
 from wardscore.cli import jobs
 from wardscore.plans import sql
 from wardscore.stats.regression import NoCompleteRowsError
@@ -13,16 +13,10 @@ STATED_JOBS = sorted(jobs().keys() & {path.stem for path in Path(sql.__file__).p
 JOBS_THAT_NEED_A_MODEL = {"export_hospital_performance", "label_with_saved_model"}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(jobs()[name](spark, data_dir), sql.statement(name), data_dir)
-
-
-@pytest.mark.parametrize("name", sorted(set(STATED_JOBS) - JOBS_THAT_NEED_A_MODEL))
-def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(jobs()[name](spark, empty_dir), sql.statement(name), empty_dir)
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    folders = [sample_dir, awkward_dir] if name in JOBS_THAT_NEED_A_MODEL else [sample_dir, awkward_dir, empty_dir]
+    assert_job_matches_sql(spark, jobs()[name], sql.statement(name), folders)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS_THAT_NEED_A_MODEL))

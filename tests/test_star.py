@@ -12,6 +12,7 @@ from wardscore.plans import modeling, reporting, runs, statistics
 from wardscore.sources.csv_files import read_scores_csv
 from wardscore.sources.deliveries import HEADER
 from wardscore.sources.store import Store
+from wardscore.sources.tables import RAW_TABLE, read_raw
 from wardscore.warehouse import dimensions, facts
 from wardscore.warehouse.build import InvalidStarError, StarBuild
 from wardscore.warehouse.star import DIMENSIONS, TABLES, read_star
@@ -63,7 +64,7 @@ def test_a_resumed_run_keeps_its_dimensions_and_ignores_a_torn_fact(spark, tmp_p
         raw_row(state=None),
     ]
     data_dir, output_dir = write_tables(tmp_path / "in", survey_raw=rows), str(tmp_path / "out")
-    stopped = StarBuild(Store(spark, output_dir), raw_frame(spark, *rows))
+    stopped = StarBuild(Store(spark, output_dir), read_raw(spark, data_dir))
     stopped.store_dimensions()
     torn = Path(stopped.tables.next_version(TABLES["fact"].name).path)
     torn.mkdir(parents=True)
@@ -74,12 +75,22 @@ def test_a_resumed_run_keeps_its_dimensions_and_ignores_a_torn_fact(spark, tmp_p
     assert [len(stopped.tables.versions(table.name)) for table in DIMENSIONS.values()] == [1, 1, 1, 1]
 
 
-def test_resuming_on_changed_input_fails_validation(spark):
-    store = Store(spark)
+def test_a_build_of_an_older_raw_table_is_not_resumed(spark, tmp_path):
+    folder = write_tables(tmp_path, survey_raw=[raw_row()])
+    stopped = StarBuild(Store(spark, folder), read_raw(spark, folder))
+    stopped.store_dimensions()
+    stopped.store_fact()
+    Store(spark, folder).replace(RAW_TABLE, raw_frame(spark, raw_row(survey_response_rate_percent="40")))
+    assert_rows(runs.run_state_report(spark, folder, folder), [("QA", 1, 1, 40.0)])
+
+
+def test_a_build_that_fails_validation_is_neither_published_nor_resumed(spark):
+    store, changed = Store(spark), raw_frame(spark, raw_row(), raw_row(state="QB"))
     StarBuild(store, raw_frame(spark, raw_row())).store_dimensions()
     with pytest.raises(InvalidStarError, match="1 rows for 2 raw rows"):
-        StarBuild(store, raw_frame(spark, raw_row(), raw_row(state="QB")), resume=True).run()
+        StarBuild(store, changed, resume=True).run()
     assert not store.exists("star")
+    assert StarBuild(store, changed, resume=True).run().fact.count() == 2
 
 
 def test_a_delivery_becomes_labels_and_a_folder_that_other_jobs_can_read(spark, tmp_path):

@@ -26,15 +26,22 @@ class Folder:
         files, path = self.on_file_system()
         return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
+    def is_marked(self, marker: str) -> bool:
+        return (self / marker).exists()
+
+    def mark(self, marker: str) -> None:
+        """Leave an empty file of this name, unless it is there already."""
+        files, path = (self / marker).on_file_system()
+        if not files.exists(path):
+            files.create(path).close()
+
     def is_finished(self) -> bool:
         """Whether the write into this folder ran to its end."""
-        return (self / _FINISHED_MARKER).exists()
+        return self.is_marked(_FINISHED_MARKER)
 
     def mark_finished(self) -> None:
         """Leave the marker that Spark's own writes leave, unless they are configured not to."""
-        files, path = (self / _FINISHED_MARKER).on_file_system()
-        if not files.exists(path):
-            files.create(path).close()
+        self.mark(_FINISHED_MARKER)
 
     def on_file_system(self):
         """Hadoop's ``FileSystem`` and ``Path`` objects for this path."""

@@ -59,7 +59,10 @@ class Store:
         return self.replace(name, df)
 
     def insert(self, name: str, df: DataFrame, schema: StructType) -> DataFrame:
-        """Append the rows by column name, creating the table if it is absent, and return the whole table."""
+        """Append the rows by column name, creating the table if it is absent, and return the whole table.
+
+        The rows join the current version, so unlike ``replace`` this is only as atomic as Spark's job commit.
+        """
         rows = conform(df, schema)
         if not self.exists(name):
             return self.replace(name, rows)

@@ -1,5 +1,6 @@
 """Building a whole star from raw rows, in stages that a restarted job need not repeat."""
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 
@@ -12,6 +13,8 @@ from wardscore.warehouse import dimensions
 from wardscore.warehouse.facts import fact_survey
 from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, star_join
 
+_REJECTED = "_REJECTED"
+
 
 class InvalidStarError(RuntimeError):
     """The built fact does not account for its source."""
@@ -20,14 +23,20 @@ class InvalidStarError(RuntimeError):
 class StarBuild:
     """One build of the star, invisible to readers of the store until it is published.
 
-    Each table is a stage, recorded by the marker of its finished write. With ``resume``, an unpublished build
-    is taken up again: its finished tables and their ids are kept, and half-written ones are written anew.
+    Each table is a stage, recorded by the marker of its finished write. With ``resume``, the last build is taken
+    up again if it read the same files and was neither published nor rejected: its finished tables and their ids
+    are kept, and half-written ones are written anew.
     """
 
     def __init__(self, store: Store, raw: DataFrame, resume: bool = False, name: str = STAR_BUILDS):
-        builds = store.versions(name)
-        can_resume = resume and builds and not builds[-1].is_finished()
-        self._folder = builds[-1] if can_resume else store.next_version(name)
+        source = "_SOURCE_" + hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
+        resumable = [
+            build
+            for build in store.versions(name)[-1:]
+            if resume and build.is_marked(source) and not build.is_finished() and not build.is_marked(_REJECTED)
+        ]
+        self._folder = resumable[0] if resumable else store.next_version(name)
+        self._folder.mark(source)
         self._raw = raw
         self.tables = Store(store.spark, self._folder.path)
         self.star = Star.stored_in(self.tables)
@@ -63,6 +72,7 @@ class StarBuild:
             self.tables.spark, self._raw.count, self.star.fact.count, resolved.first
         )
         if not raw_rows == fact_rows == resolved_rows:
+            self._folder.mark(_REJECTED)
             raise InvalidStarError(f"The fact has {fact_rows} rows for {raw_rows} raw rows; {resolved_rows} resolve")
 
     def publish(self) -> None:
