@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tests.building import csv_line, frame, raw_row
 from tests.comparing import assert_rows, rows_of
 from wardscore import schemas
-from wardscore.plans.ingest import load_survey_csv
+from wardscore.plans.ingest import load_multiline_csv, load_scores_csv, load_survey_csv
+from wardscore.plans.statistics import hospital_ranks
 from wardscore.sources import csv_files, deliveries
 from wardscore.sources.deliveries import HEADER, QUARANTINE_TABLE
 from wardscore.sources.scratch import Scratch
@@ -96,9 +97,7 @@ def test_loading_twice_equals_loading_once(spark, tmp_path):
 def test_trusted_files_may_hold_line_breaks(spark, tmp_path):
     row = raw_row(hospital_name='say "hi",\nok', address="C:\\", county_name="NULL")
     folder = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n{csv_line(row, quote_all=True)}\n"})
-    assert rows_of(csv_files.read_survey_csv(spark, folder, multi_line=True)) == [
-        tuple({**row, "county_name": None}.values())
-    ]
+    assert rows_of(load_multiline_csv(spark, folder)) == [tuple({**row, "county_name": None}.values())]
 
 
 @pytest.mark.parametrize("text", [f"{HEADER.replace('City,State', 'State,City')}\n{GOOD_LINE}", f"{HEADER}\n1,2,3"])
@@ -124,6 +123,14 @@ def test_numeric_looking_names_and_zip_codes_stay_text(spark, tmp_path):
     assert_rows(scores, [(1, "007", "00501", "1", 80.0, *[None] * 9), (2, "8", "012345", "2", 81.0, 1.5, *[None] * 8)])
 
 
+def test_a_scorecard_with_spreadsheet_headings_becomes_the_score_table(spark, tmp_path):
+    headings = ["hospital_id", "ZipCode", "Beds", *(score.replace("_", " ").title() for score in schemas.SCORES)]
+    exported = scores_file(tmp_path, [headings, [1, 501, 40, *[80] * 10], [2, 502, 90, *[90] * 10]])
+    table = load_scores_csv(spark, exported, str(tmp_path / "out"))
+    assert_rows(table, [(1, None, "00501", None, *[80.0] * 10), (2, None, "00502", None, *[90.0] * 10)])
+    assert_rows(hospital_ranks(spark, str(tmp_path / "out")).select("hospital_id", "national_rank"), [(1, 2), (2, 1)])
+
+
 def test_a_labelled_matrix_can_be_read(spark, tmp_path):
     matrix = csv_files.read_scores_csv(spark, scores_file(tmp_path, [["", "a"], ["a", 1]]), scores=["a"])
     assert rows_of(matrix) == [("a", 1.0)]

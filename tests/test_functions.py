@@ -111,3 +111,10 @@ def test_weighted_mean_skips_incomplete_rows_and_is_null_without_weight(spark):
     groups = frame(spark, "name string, value double, weight long", rows).groupBy("name")
     means = groups.agg(exact.rounded_weighted_mean(F.col("value"), F.col("weight")))
     assert dict(means.collect()) == {"a": 88.25, "b": None}
+
+
+def test_wild_values_and_huge_weights_do_not_overflow(spark):
+    value, weight = F.col("value"), F.col("weight")
+    rows = frame(spark, "value double, weight long", [(1e12, 10**17), (0.01, 10**17)])
+    means = rows.agg(exact.rounded_mean(value), exact.rounded_weighted_mean(value, weight))
+    assert means.first() == (500_000_000_000.01, 500_000_000_000.01)

@@ -4,25 +4,33 @@ A sum of doubles depends on the order of its terms, so a mean that is exactly 84
 or just above the half. Published figures are therefore summed as decimals and divided as integers.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Wide enough that neither a wild value nor the summed weight of a whole table overflows.
+VALUE_TYPE = DecimalType(24, 9)
+WEIGHTED_TYPE = DecimalType(38, 6)
 
 
 def exact(value: Column) -> Column:
-    """The decimal that a double was written as, with nine digits on either side of the point."""
-    return value.cast("decimal(18,9)")
+    """The decimal that a double was written as, to nine places."""
+    return value.cast(VALUE_TYPE)
 
 
 def weighted(value: Column, weight: Column) -> Column:
-    """The exact product of a double and a whole-number weight."""
-    return exact(value) * weight.cast("decimal(19,0)")
+    """The product of a double and a whole-number weight, to six places."""
+    return (exact(value) * weight).cast(WEIGHTED_TYPE)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """The quotient of two decimals or integers as a double, halves rounded away from zero; null for a 0 divisor."""
-    unit = 10 ** (scale + 1)
-    truncated = F.call_function("div", numerator * F.lit(unit).cast("long"), F.nullif(denominator, F.lit(0)))
-    return F.round(truncated, -1) / float(unit)
+    # Cut off after one more place, the quotient still rounds as the true one does.
+    places = scale + 1
+    divisor = F.nullif(denominator, F.lit(0)) * F.lit(Decimal(1).scaleb(-places))
+    return F.round(F.call_function("div", numerator, divisor), -1) / 10.0**places
 
 
 def rounded_mean(value: Column) -> Column:

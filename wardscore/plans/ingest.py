@@ -1,10 +1,12 @@
-"""Jobs that turn delivered CSV files into the raw table, and the raw table into typed rows."""
+"""Jobs that turn CSV files into tables, and the raw table into typed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscore.sources import deliveries
+from wardscore.operators.columns import require_columns
+from wardscore.schemas import HOSPITAL_SCORES
+from wardscore.sources import csv_files, deliveries
 from wardscore.sources.store import Store
-from wardscore.sources.tables import read_csv_lines, read_raw
+from wardscore.sources.tables import RAW_TABLE, SCORES_TABLE, read_csv_lines, read_raw
 from wardscore.warehouse.cleaning import clean_rows
 
 
@@ -13,6 +15,18 @@ def load_survey_csv(spark: SparkSession, delivery_dir: str, output_dir: str | No
     return deliveries.load_delivery(delivery_dir, Store(spark, output_dir))
 
 
+def load_multiline_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the raw table with survey files whose values may hold line breaks, stopping at any damage."""
+    return Store(spark, output_dir).replace(RAW_TABLE, csv_files.read_survey_csv(spark, csv_path, multi_line=True))
+
+
+def load_scores_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the score table with a hospital scorecard exported elsewhere, for the statistics jobs to read."""
+    exported = csv_files.read_scores_csv(spark, csv_path)
+    require_columns(exported, ["hospital_id"])
+    return Store(spark, output_dir).replace(SCORES_TABLE, exported.to(HOSPITAL_SCORES))
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List and quarantine the lines of an archived delivery that cannot be loaded, each with its reason."""
     rejected = deliveries.rejected_lines(deliveries.check_archive(read_csv_lines(spark, data_dir)))

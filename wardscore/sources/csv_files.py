@@ -1,5 +1,6 @@
 """CSV files that other tools read or wrote: quotes are doubled, and a backslash is an ordinary character."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +55,18 @@ def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     return null_empty_fields(records.toDF(*schemas.RAW_COLUMNS))
 
 
-def read_scores_csv(spark: SparkSession, path: str, scores: Sequence[str] = schemas.SCORES) -> DataFrame:
+def read_scores_csv(
+    spark: SparkSession, path: str, scores: Sequence[str] = schemas.SCORES, multi_line: bool = True
+) -> DataFrame:
     """Read a scorecard or correlation matrix that has no schema: names from its header, types from its content.
 
-    Names, states and ZIP codes stay text however numeric they look. Raises ``ValueError`` if a score column is
-    absent or holds anything but numbers.
+    Headings such as ``Overall Score`` or ``ZipCode`` become snake case. Names, states and ZIP codes stay text
+    however numeric they look. Raises ``ValueError`` if a score column is absent or holds anything but numbers.
+    Turn ``multi_line`` off to split one large file between tasks, if its values hold no line breaks.
     """
-    options = {**DIALECT, "header": True, "multiLine": True}
+    options = {**DIALECT, "header": True, "multiLine": multi_line}
     inferred = spark.read.options(**options).csv(path, inferSchema=True)
+    inferred = inferred.toDF(*map(_snake_case, inferred.columns))
     _require_numbers(inferred, scores)
 
     known = {field.name: field for field in schemas.HOSPITAL_SCORES}
@@ -72,6 +77,10 @@ def read_scores_csv(spark: SparkSession, path: str, scores: Sequence[str] = sche
     return table.withColumns(repairs)
 
 
+def _snake_case(heading: str) -> str:
+    return re.sub(r" +|(?<=[a-z])(?=[A-Z])", "_", heading.strip()).lower()
+
+
 def _require_numbers(inferred: DataFrame, columns: Sequence[str]) -> None:
     require_columns(inferred, columns)
     # A column without any value is inferred as text too, and is fine.

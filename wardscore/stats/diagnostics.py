@@ -73,11 +73,12 @@ def forward_selection(scores: DataFrame, candidates: Sequence[str], target: str
     """
     moments = Moments.of(scores, [*candidates, target])
     remaining = sorted(candidates) if moments.count > len(candidates) + 1 and moments.varies[-1] else []
-    chosen, steps = [], []
+    chosen, steps, r_squared = [], [], 0.0
     while remaining:
         reached = {name: LeastSquares(moments, [*chosen, name], target).r_squared for name in remaining}
         best = next(name for name in remaining if reached[name] >= max(reached.values()) - _TIE)
         remaining.remove(best)
         chosen.append(best)
-        steps.append((len(chosen), best, reached[best]))
+        r_squared = max(r_squared, reached[best])
+        steps.append((len(chosen), best, r_squared))
     return small_table(scores.sparkSession, steps, schema_of(step=INT, feature=TEXT, r_squared=DOUBLE))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
 
-from wardscore.functions.exact import rounded_ratio, weighted
+from wardscore.functions.exact import WEIGHTED_TYPE, rounded_ratio, weighted
 from wardscore.functions.topics import topics_of
 from wardscore.schemas import DOUBLE, LINEAR_MEAN, LONG, SURVEYS, TEXT, schema_of
 from wardscore.sources.store import Store
@@ -13,7 +12,7 @@ from wardscore.streaming.job import StreamJob
 from wardscore.streaming.sinks import BatchTable
 from wardscore.warehouse.star import Star, star_join
 
-_SUMS = {"row_count": LONG, "total": DecimalType(38, 9), "surveys": LONG, "weighted_total": DecimalType(38, 9)}
+_SUMS = {"row_count": LONG, "total": WEIGHTED_TYPE, "surveys": LONG, "weighted_total": WEIGHTED_TYPE}
 
 
 class StateScores(StreamJob):
