@@ -44,9 +44,8 @@ def lookup_first(
     null_safe: Sequence[str] = (),
 ) -> DataFrame:
     """Add the first non-null ``value`` among the matching source rows, by default the smallest; null without one."""
-    first = F.min(value) if order_by is None else F.min(F.struct(order_by, value))[value]
-    firsts = per_key(source.where(F.col(value).isNotNull()), on, first.alias(value))
-    return lookup(rows, firsts, on, "left", null_safe)
+    first = F.min(value) if order_by is None else F.min(F.when(F.isnotnull(value), F.struct(order_by, value)))[value]
+    return lookup(rows, per_key(source, on, first.alias(value)), on, "left", null_safe)
 
 
 def exists_match(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date.
 
 Each stores the next version of the table that it changes, under that table's own name. With ``output_dir`` equal
-to ``data_dir``, later jobs therefore read the changed table.
+to ``data_dir``, later jobs therefore read the changed table. That version also keeps a column that says what the
+job did to each row (``old_rate``, ``origin`` or ``update_id``), which other jobs ignore.
 """
 
 from pyspark.sql import DataFrame, SparkSession

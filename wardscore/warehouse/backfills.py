@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import pad_zip, to_number
 from wardscore.operators.columns import alter_columns
-from wardscore.operators.joins import lookup_first
+from wardscore.operators.joins import lookup, lookup_first, per_key
 from wardscore.operators.updates import backfill_matched, backfill_nulls
 from wardscore.schemas import BACKFILLED_RATE, DOUBLE, LONG, RATE
+from wardscore.sources.scratch import materialize
 from wardscore.warehouse.star import Star, star_join
 
 ProviderKey = Callable[[Column], Column]
@@ -34,18 +35,16 @@ def same_number_or_text(provider_id: Column) -> Column:
     return F.coalesce(same_number(provider_id).cast("string"), provider_id)
 
 
-def readable_rates(raw: DataFrame) -> DataFrame:
-    """The raw rows whose response rate is a number, with that number added."""
-    return raw.withColumn(BACKFILLED_RATE, to_number(F.col(RATE))).where(F.col(BACKFILLED_RATE).isNotNull())
-
-
 def hospital_rates(star: Star, raw: DataFrame, provider_key: ProviderKey) -> DataFrame:
-    """The stored hospitals whose provider has a raw rate, each with the smallest one of any period."""
+    """The stored hospitals whose provider is in the raw table, each with its smallest rate of any period, or null.
+
+    The result is stored, so that Spark knows its size and shuffles the fact only if it has to.
+    """
     provider = provider_key(F.col("provider_id")).alias("provider")
     # A submission repeats its rate on every row, so the texts are reduced before they are parsed.
-    offered = readable_rates(raw.select("provider_id", RATE).distinct()).select(provider, BACKFILLED_RATE)
-    rates = lookup_first(star.hospital.select("hospital_id", provider), offered, ["provider"], BACKFILLED_RATE)
-    return rates.where(F.col(BACKFILLED_RATE).isNotNull()).drop("provider")
+    texts = raw.select("provider_id", RATE).distinct().select(provider, RATE)
+    smallest = per_key(texts, ["provider"], F.min(to_number(F.col(RATE))).alias(BACKFILLED_RATE))
+    return materialize(lookup(star.hospital.select("hospital_id", provider), smallest, ["provider"]).drop("provider"))
 
 
 def fill_missing_rates(star: Star, raw: DataFrame, provider_key: ProviderKey = same_number) -> DataFrame:
@@ -69,19 +68,18 @@ def refill_rates(star: Star, raw: DataFrame, provider_key: ProviderKey = same_nu
 def fill_rates_via_dimensions(star: Star, raw: DataFrame) -> DataFrame:
     """Fill missing rates from raw rows with the same ZIP code, hospital name, measure code and question."""
     fact = _remember_rate(star)
-    offered = readable_rates(raw).withColumn("zip_code", pad_zip(F.col("zip_code")))
-    if offered.isEmpty():
+    typed = raw.withColumns({BACKFILLED_RATE: to_number(F.col(RATE)), "zip_code": pad_zip(F.col("zip_code"))})
+    if typed.where(F.isnotnull(BACKFILLED_RATE)).isEmpty():
         return fact
-    natural_keys = {
-        "geography": ["zip_code"],
-        "hospital": ["hospital_name"],
-        "measure": ["source_measure_id"],
-        "survey": ["survey_question"],
-    }
-    described = star_join(star, fact, "left", **natural_keys)
-    on = [name for names in natural_keys.values() for name in names]
+
+    placed = star_join(star, fact, "left", geography=["zip_code"], hospital=["hospital_name"])
+    described = star_join(star, placed, "left", measure=["source_measure_id"], survey=["survey_question"])
+    # Both sides exchange the long question for the first id with that wording before they are shuffled.
+    wordings = star.survey.withColumnRenamed("survey_id", "wording")
+    target, offered = (lookup_first(rows, wordings, ["survey_question"], "wording") for rows in (described, typed))
+    on = ["zip_code", "hospital_name", "source_measure_id", "wording"]
     # The offers are about as many as the fact's rows, however small their compressed files look to the planner.
-    return backfill_nulls(described, offered.hint("merge"), on, BACKFILLED_RATE).select(*fact.columns)
+    return backfill_nulls(target, offered.hint("merge"), on, BACKFILLED_RATE).select(*fact.columns)
 
 
 def _remember_rate(star: Star) -> DataFrame:
