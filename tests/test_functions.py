@@ -118,3 +118,12 @@ def test_wild_values_and_huge_weights_do_not_overflow(spark):
     rows = frame(spark, "value double, weight long", [(1e12, 10**17), (0.01, 10**17)])
     means = rows.agg(exact.rounded_mean(value), exact.rounded_weighted_mean(value, weight))
     assert means.first() == (500_000_000_000.01, 500_000_000_000.01)
+
+
+def test_a_mean_is_rounded_only_once_and_no_value_is_too_large(spark):
+    means = {26.1649996: 26.16, 26.164999999999996: 26.16, -26.1649996: -26.16, -26.165: -26.17, 12345.675: 12345.68}
+    means |= {value: value for value in (1e15, -1e25, 2.0**1000, float("inf"))}
+    value, weight = F.col("value"), F.col("weight")
+    groups = frame(spark, "value double, weight long", [(number, 4) for number in means]).groupBy("value")
+    assert dict(groups.agg(exact.rounded_weighted_mean(value, weight)).collect()) == means
+    assert dict(groups.agg(exact.rounded_mean(value)).collect()) == means

@@ -1,28 +1,68 @@
 """Means that round the same way however the rows are partitioned.
 
 A sum of doubles depends on the order of its terms, so a mean that is exactly 84.165 can come out just below
-or just above the half. Published figures are therefore summed as decimals and divided as integers.
+or just above the half. Published figures are therefore summed as whole numbers, and rounded only once.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType
 
-# Wide enough that neither a wild value nor the summed weight of a whole table overflows.
-VALUE_TYPE = DecimalType(24, 9)
-WEIGHTED_TYPE = DecimalType(38, 6)
+# Seventeen places hold every digit of any double from 0.1 upwards.
+_PLACES = 17
+_COARSE_STEP = 10_000
 
 
-def exact(value: Column) -> Column:
-    """The decimal that a double was written as, to nine places."""
-    return value.cast(VALUE_TYPE)
+class Sums(NamedTuple):
+    """The parts of a weighted mean, each of which can be added up over rows.
 
+    ``fine`` is value times weight in units of 1e-17. Whole multiples of 10,000, which only faulty values have, are
+    kept apart in ``coarse``, so that no value is too large.
+    """
 
-def weighted(value: Column, weight: Column) -> Column:
-    """The product of a double and a whole-number weight, to six places."""
-    return (exact(value) * weight).cast(WEIGHTED_TYPE)
+    fine: Column
+    coarse: Column
+    weight: Column
+
+    @classmethod
+    def of(cls, value: Column, weight: Column | int = 1) -> "Sums":
+        """What one row adds: a double, read as the decimal that it was written as, with a whole-number weight."""
+        weight = F.when(value.isNotNull(), F.lit(weight).cast("long"))
+        written = value.try_cast(DecimalType(38, _PLACES))
+        rest = F.when(F.abs(value) < _COARSE_STEP, written).otherwise(F.zeroifnull(written % _COARSE_STEP))
+        units = (rest * F.lit(Decimal(10**_PLACES))).cast(DecimalType(21, 0))
+        return cls(units * weight, F.nanvl(value - value % _COARSE_STEP, value) * weight, weight)
+
+    @classmethod
+    def types(cls, prefix: str) -> dict[str, DataType]:
+        """The names and types under which the parts are stored."""
+        return dict(zip((f"{prefix}_{part}" for part in cls._fields), (DecimalType(38, 0), DoubleType(), LongType())))
+
+    @classmethod
+    def read(cls, prefix: str) -> "Sums":
+        return cls(*map(F.col, cls.types(prefix)))
+
+    def named(self, prefix: str) -> dict[str, Column]:
+        return dict(zip(self.types(prefix), self))
+
+    def map(self, function: Callable[[Column], Column]) -> "Sums":
+        return Sums(*map(function, self))
+
+    def mean(self) -> Column:
+        return F.try_divide(self.coarse + self.fine.cast("double") / 10.0**_PLACES, self.weight)
+
+    def rounded_mean(self) -> Column:
+        """To two places, halves away from zero. A mean too large for a double to show them is not rounded."""
+        # Cut towards zero after three places, the total still rounds as the true one does.
+        beyond = F.pmod(self.fine, F.lit(10 ** (_PLACES - 3)))
+        below = self.coarse.try_cast(DecimalType(30, 0)) + (self.fine - beyond) * F.lit(Decimal(1).scaleb(-_PLACES))
+        total = below + F.when((below < 0) & (beyond > 0), F.lit(Decimal("0.001"))).otherwise(0)
+        is_huge = F.abs(self.coarse) > F.least(F.lit(5e29), F.abs(self.weight) * 1e13)
+        return F.when(is_huge, self.mean()).otherwise(rounded_ratio(total, self.weight))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
@@ -35,9 +75,9 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Col
 
 def rounded_mean(value: Column) -> Column:
     """Aggregate: the mean of the non-null values to two places."""
-    return rounded_ratio(F.sum(exact(value)), F.count(value))
+    return Sums.of(value).map(F.sum).rounded_mean()
 
 
 def rounded_weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean to two places, over rows that have both a value and a weight."""
-    return rounded_ratio(F.sum(weighted(value, weight)), F.sum(F.when(value.isNotNull(), weight)))
+    return Sums.of(value, weight).map(F.sum).rounded_mean()

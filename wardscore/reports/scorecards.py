@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.functions.exact import exact, rounded_ratio, weighted
+from wardscore.functions.exact import Sums
 from wardscore.functions.topics import LINEAR_SCORE_PHRASE, contains_any, is_topic
 from wardscore.schemas import LINEAR_MEAN, PERIOD, SCORES, SURVEYS
 from wardscore.warehouse.cleaning import MIN_SURVEYS
@@ -51,7 +51,7 @@ def hospital_question_scores(
     """One row per hospital, ZIP code and linear question, with the mean in the column of the question's topic."""
     question = F.col("survey_question")
     scored = star.fact.where(F.isnotnull(LINEAR_MEAN))
-    rows = scored.withColumns({"mean_total": exact(F.col(LINEAR_MEAN)), "mean_weight": F.lit(1)})
+    rows = scored.withColumns(Sums.of(F.col(LINEAR_MEAN)).named("mean"))
 
     attributes = {"geography": ["zip_code"], "survey": ["survey_question"]}
     key = ["hospital_id", "zip_code", "survey_question"]
@@ -62,15 +62,13 @@ def hospital_question_scores(
 
 
 def _topic_terms(star: Star, rows: DataFrame, scores: Sequence[str], by_surveys: bool = False) -> DataFrame:
-    """Add what each row gives to the ``<score>_total`` and ``<score>_weight`` of its question's topics."""
-    value, surveys = F.col(LINEAR_MEAN), F.col(SURVEYS)
-    total, weight = (weighted(value, surveys), surveys) if by_surveys else (exact(value), F.lit(1))
-    terms = {}
-    for score in scores:
-        terms[f"{score}_total"] = F.when(F.col(score), total)
-        terms[f"{score}_weight"] = F.when(F.col(score), weight)
+    """Add what each row gives to the ``Sums`` of its question's topics."""
+    own = Sums.of(F.col(LINEAR_MEAN), F.col(SURVEYS) if by_surveys else 1).named("row")
+    terms = {
+        name: F.when(F.col(score), F.col(part)) for score in scores for name, part in zip(Sums.types(score), own)
+    }
     topics = [is_topic(F.col("survey_question"), score).alias(score) for score in scores]
-    return star_join(star, rows, survey=topics).withColumns(terms)
+    return star_join(star, rows, survey=topics).withColumns(own).withColumns(terms)
 
 
 def _group_means(
@@ -82,8 +80,8 @@ def _group_means(
     min_surveys: int,
     threshold_basis: ThresholdBasis,
 ) -> DataFrame:
-    """Total over weight for each of the means, in the key's large enough groups. The key may use the attributes."""
-    sums = [F.sum(term).alias(term) for mean in means for term in (f"{mean}_total", f"{mean}_weight")]
+    """Each of the means from its ``Sums``, in the key's large enough groups. The key may use the attributes."""
+    sums = [F.sum(term).alias(term) for mean in means for term in Sums.types(mean)]
 
     def add_up(df: DataFrame, by: Sequence[str], surveys: Column) -> DataFrame:
         return df.groupBy(*dict.fromkeys(by)).agg(surveys.alias(SURVEYS), *sums)
@@ -99,5 +97,5 @@ def _group_means(
     else:
         raise ValueError(f"threshold_basis must be 'rows' or 'hospital', not {threshold_basis!r}")
 
-    ratios = (rounded_ratio(F.col(f"{mean}_total"), F.col(f"{mean}_weight")).alias(mean) for mean in means)
+    ratios = (Sums.read(mean).rounded_mean().alias(mean) for mean in means)
     return add_up(parts, key, F.sum(SURVEYS)).where(F.col(SURVEYS) >= min_surveys).select(*key, *ratios)

@@ -5,14 +5,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.functions.exact import exact
+from wardscore.functions.exact import Sums
 from wardscore.operators.joins import lookup
 from wardscore.operators.ordering import surrogate_key
 from wardscore.schemas import TARGET
 from wardscore.sources.scratch import materialize
 
-# Fine enough to keep apart all scores from 0 to 100 with two decimals.
-_HISTOGRAM_CELLS = 20_000
+_RESAMPLES_AT_ONCE = 200
 
 
 def stratified_sample(df: DataFrame, stratum: str, key: str, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -35,42 +34,44 @@ def bootstrap_means(
     confidence: float = 0.95,
     resamples: int = 4000,
     seed: int = 0,
+    scores_per_task: int = 20_000,
 ) -> DataFrame:
     """Each large enough group's ``mean_score``, between the percentiles of its bootstrap distribution.
 
-    Drawing n of a group's scores with replacement is one multinomial draw over its histogram. Spark reduces each
-    group to a histogram of bounded size, so resampling costs the same for twenty hospitals as for a billion.
+    Drawing n of a group's scores with replacement is one multinomial draw over its distinct scores, so resampling
+    costs the same for twenty hospitals as for a billion. Very many distinct scores are dealt into shares. Every task
+    then makes the same draw of how many scores come from each share, and draws within its own.
     """
-    value = F.col(score)
-    values = scores.dropna(subset=[score]).select(by, score)
-    groups = materialize(
-        values.groupBy(by)
-        .agg(
-            F.count("*").alias("hospitals"),
-            (F.sum(exact(value)).cast("double") / F.count("*")).alias("mean_score"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        .where(F.col("hospitals") >= min_rows)
+    histogram = materialize(scores.dropna(subset=[score]).groupBy(by, score).agg(F.count("*").alias("rows")))
+    groups = histogram.groupBy(by).agg(
+        F.sum("rows").alias("hospitals"),
+        Sums.of(F.col(score), F.col("rows")).map(F.sum).mean().alias("mean_score"),
+        F.ceil(F.count("*") / scores_per_task).alias("n_shares"),
     )
-    cell = F.width_bucket(value, "low", "high", _HISTOGRAM_CELLS)
-    histograms = lookup(values, groups, [by], null_safe=[by]).groupBy(by, cell.alias("cell")).agg(
-        ((F.min(value) + F.max(value)) / 2).alias("value"), F.count("*").alias("rows")
+    groups = materialize(groups.where(F.col("hospitals") >= min_rows))
+    share = F.pmod(F.xxhash64(score), "n_shares").alias("share")
+    shares = lookup(histogram, groups, [by], null_safe=[by]).groupBy(by, share).agg(
+        F.sum("rows").alias("size"), F.sort_array(F.collect_list(F.struct(score, "rows"))).alias("cells")
     )
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    layouts = shares.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("share", "size"))).alias("layout"))
 
-    def resample(histogram: pd.DataFrame) -> pd.DataFrame:
-        histogram = histogram.sort_values("value")
-        size = int(histogram["rows"].sum())
-        shares, cell_values = histogram["rows"].to_numpy() / size, histogram["value"].to_numpy()
-        random = np.random.default_rng(seed)
-        blocks = np.array_split(np.arange(resamples), 20)
-        means = np.concatenate([random.multinomial(size, shares, len(block)) @ cell_values / size for block in blocks])
-        below, above = np.quantile(means - shares @ cell_values, tails)
-        return pd.DataFrame({by: histogram[by].iloc[:1], "below": below, "above": above})
+    def draw(number: int, sizes: np.ndarray, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        drawn = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, number - 1]
+        random = np.random.default_rng([seed, number])
+        blocks = np.array_split(drawn, resamples // _RESAMPLES_AT_ONCE + 1)
+        return np.concatenate([random.multinomial(block, rows / rows.sum()) @ values for block in blocks]) / sizes.sum()
 
-    schema = f"`{by}` {scores.schema[by].dataType.simpleString()}, below double, above double"
-    margins = histograms.groupBy(by).applyInPandas(resample, schema)
-    return lookup(margins, groups, [by], null_safe=[by]).selectExpr(
-        by, "hospitals", "mean_score", "mean_score + below AS lower_bound", "mean_score + above AS upper_bound"
+    @F.pandas_udf("array<double>")
+    def contributions(numbers: pd.Series, sizes: pd.Series, values: pd.Series, rows: pd.Series) -> pd.Series:
+        return pd.Series(map(draw, numbers, sizes, values, rows))
+
+    placed = lookup(lookup(shares, layouts, [by], null_safe=[by]), groups, [by], null_safe=[by])
+    deviations = F.transform(F.col("cells")[score], lambda value: value - F.col("mean_score"))
+    parts = contributions(F.array_position("layout.share", F.col("share")), "layout.size", deviations, "cells.rows")
+    figures = [by, "hospitals", "mean_score"]
+    resampled = placed.repartition(by, "share").select(*figures, F.posexplode(parts).alias("resample", "part"))
+    shifts = resampled.groupBy(*figures, "resample").agg(F.sum("part").alias("shift"))
+    return shifts.groupBy(*figures).agg(
+        (F.col("mean_score") + F.percentile("shift", (1 - confidence) / 2)).alias("lower_bound"),
+        (F.col("mean_score") + F.percentile("shift", (1 + confidence) / 2)).alias("upper_bound"),
     )
