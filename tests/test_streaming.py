@@ -21,12 +21,13 @@ from tests.building import (
 )
 from tests.comparing import assert_rows
 from wardscore import schemas
-from wardscore.plans import streams
+from wardscore.plans import maintenance, modeling, streams
 from wardscore.schemas import FEATURES, LONG, SCORES, TARGET, TEXT, schema_of
 from wardscore.sources.deliveries import HEADER
 from wardscore.sources.store import Store
+from wardscore.sources.tables import read_raw
 from wardscore.streaming.sinks import BatchTable, UpsertTable
-from wardscore.streaming.updates import LatestResults
+from wardscore.streaming.updates import LatestResults, StateResponseRates
 
 
 @pytest.fixture
@@ -59,7 +60,8 @@ def follow(spark, landing, tmp_path, monkeypatch):
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
                 patched.setattr(BatchTable, "write", write_and_die)
                 run(job, *arguments)
-        return job(spark, str(landing), str(tmp_path / "out"), *arguments, files_per_batch=1)
+        options = {} if job is streams.follow_deliveries else {"files_per_batch": 1}
+        return job(spark, str(landing), str(tmp_path / "out"), *arguments, **options)
 
     return run
 
@@ -158,3 +160,32 @@ def test_state_scores_add_each_batch_once(tmp_path, land, follow):
 
     land(fact_row(linear_mean_value=84.17), fact_row(linear_mean_value=50.0, country_id=9), schema=schemas.FACT)
     assert_rows(follow(streams.follow_state_scores, data_dir, crash=True), [("QA", TARGET, 2, 84.17, 84.16)])
+
+
+def test_streamed_files_are_part_of_the_raw_table_once(spark, tmp_path, landing, follow):
+    folder = write_tables(tmp_path / "out", survey_raw=[raw_row(provider_id="1")])
+    (landing / "a.csv").write_text(f"{HEADER}\n{csv_line(raw_row(provider_id='2'))}")
+    follow(streams.follow_deliveries)
+    assert modeling.build_star_schema(spark, folder, folder).count() == 2
+
+    maintenance.merge_survey_updates(spark, folder, folder)
+    (landing / "b.csv").write_text(f"{HEADER}\n{csv_line(raw_row(provider_id='3'))}")
+    assert_rows(follow(streams.follow_deliveries), [("a.csv", True, 1, 0, 1), ("b.csv", True, 1, 0, 1)])
+    assert_rows(read_raw(spark, folder).select("provider_id"), [("1",), ("2",), ("3",)])
+
+
+@pytest.mark.parametrize(("job", "state_rows"), [(LatestResults, [1, 2]), (StateResponseRates, [1])])
+def test_state_holds_one_entry_for_each_key(spark, landing, land, job, state_rows):
+    for _ in range(3):
+        land(*[update_row(1, hour=1), update_row(2, hour=2, state=None)] * 50)
+    queries = job(Store(spark)).start(spark.readStream.schema(schemas.UPDATES).parquet(str(landing)), availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    assert [operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators] == state_rows
+
+
+def test_the_last_of_many_batches_is_found_in_a_few_probes(spark, monkeypatch):
+    probed = []
+    monkeypatch.setattr(BatchTable, "has", lambda _, batch_id: probed.append(batch_id) or batch_id <= 70_000)
+    assert BatchTable(Store(spark), "values", schema_of(value=LONG)).last_batch_id() == 70_000
+    assert len(probed) < 40

@@ -21,13 +21,12 @@ from wardscore.warehouse.star import read_star
 FILES_PER_BATCH = 1000
 
 
-def follow_deliveries(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 0) -> DataFrame:
-    """Load each newly landed CSV file once, and account for every line of every file so far.
+def follow_deliveries(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Append each newly landed CSV file to the raw table once, and account for every line of every file so far.
 
-    By default a batch takes all that has landed. A limit could separate the parts of a file that comes in parts.
+    A batch takes all that has landed, so the parts of a file are never separated from its header.
     """
-    lines = read_delivery(_reader(spark, files_per_batch), landing_dir)
-    return DeliveryLoader(Store(spark, output_dir)).catch_up(lines)
+    return DeliveryLoader(Store(spark, output_dir)).catch_up(read_delivery(spark.readStream, landing_dir))
 
 
 def follow_results(

@@ -13,6 +13,11 @@ SETTINGS = {
     # Survey rows repeat most of their text, so a small Parquet split already holds many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams accept updates however late they come, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of each column expression dominates the planning of wide aggregates.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack, on whatever storage Spark is configured to reach."""
 
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         files, path = self.on_file_system()
         return files.exists(path)
@@ -26,6 +32,27 @@ class Folder:
         files, path = self.on_file_system()
         return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
+    def finished_matches(self, pattern: str) -> list["Folder"]:
+        """The finished folders inside that match a glob pattern, in order, found in one call."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        files, markers = (Folder(self.spark, literal) / pattern / _FINISHED_MARKER).on_file_system()
+        paths = (marker.getPath().getParent().toString() for marker in files.globStatus(markers) or [])
+        return [Folder(self.spark, path) for path in sorted(paths)]
+
+    def put_text(self, name: str, text: str) -> None:
+        """Write a small file beside its place and rename it there, so that no reader sees half of it."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        files, draft = (self / f".{name}-{uuid.uuid4().hex}").on_file_system()
+        stream = files.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+        context.rename(files.makeQualified(draft), files.makeQualified((self / name).on_file_system()[1]), options)
+
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 

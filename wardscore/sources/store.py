@@ -1,5 +1,6 @@
 """A folder of named tables, each replaced by writing its next version."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from wardscore.sources.csv_files import read_csv, write_csv
 from wardscore.sources.folders import Folder
 from wardscore.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
+POINTER_FILE = "CURRENT"
+
 _VERSION_NAME = re.compile(r"v[0-9]{6}")
 
 
@@ -40,16 +45,23 @@ class Store:
             raise FileNotFoundError(f"{self.root.path} holds no finished table named {name}")
         return current.path
 
+    def locations(self, folder: str, pattern: str) -> list[str]:
+        """The current content of each table in the folder whose name matches a glob pattern."""
+        versions = (self.root / folder).finished_matches(f"{pattern}/v[0-9]*")
+        return list({version.path.rpartition("/")[0]: version.path for version in versions}.values())
+
     def scan(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table under the given schema, or else under the one in its files."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.location(name))
+        location = self.location(name)
+        pieces = self.locations(self._pieces_of(name), "*")
+        return self.spark.read.schema(schema or self.spark.read.parquet(location).schema).parquet(location, *pieces)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them read back."""
         version = self.next_version(name)
         df.write.parquet(version.path)
         version.mark_finished()
+        log.info("Stored %s in %s", name, version.path)
         return self.spark.read.schema(df.schema).parquet(version.path)
 
     def create(self, name: str, df: DataFrame) -> DataFrame:
@@ -71,13 +83,35 @@ class Store:
         rows.write.mode("append").parquet(self.location(name))
         return self.scan(name, schema)
 
+    def append(self, name: str, piece: str, df: DataFrame) -> None:
+        """Add the rows to the table all at once, unless a piece of this name was ever added to it before.
+
+        Pieces belong to the version that they were added to, so replacing the table replaces them too.
+        """
+        if not self.exists(name):
+            self.replace(name, df.limit(0))
+        if not self.appended(name, piece):
+            self.replace(f"{self._pieces_of(name)}/{piece}", df)
+
+    def appended(self, name: str, piece: str = "*") -> list[str]:
+        """The paths of the pieces added to any version of the table."""
+        return self.locations(name, f"after-*/{piece}")
+
     def export_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Make the rows the whole content of the CSV folder ``exports/<name>``, and return them read back."""
         version = self.next_version(f"exports/{name}")
         write_csv(df, version.path)
-        version.mark_finished()
+        self.announce(f"exports/{name}", version)
         return read_csv(self.spark, version.path, df.schema)
 
+    def announce(self, name: str, version: Folder) -> str:
+        """Finish a version and name it in the file ``<name>/CURRENT``, for outside tools. Returns that file's path."""
+        version.mark_finished()
+        (self.root / name).put_text(POINTER_FILE, f"{version.name}\n")
+        pointer = (self.root / name / POINTER_FILE).path
+        log.info("Published %s, as named in %s", version.path, pointer)
+        return pointer
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Compute a report once, store it both as a table and as a CSV export, and return the table."""
         table = self.replace(name, df)
@@ -95,6 +129,9 @@ class Store:
         number = int(versions[-1].path[-6:]) + 1 if versions else 1
         return self.root / name / f"v{number:06d}"
 
+    def _pieces_of(self, name: str) -> str:
+        return f"{name}/after-{self._current(name).name}"
+
     def _newest_finished(self, name: str) -> Folder | None:
         return next((version for version in reversed(self.versions(name)) if version.is_finished()), None)
 

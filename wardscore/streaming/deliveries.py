@@ -10,8 +10,9 @@ from wardscore.schemas import BOOLEAN, LONG, RAW_COLUMNS, TEXT, schema_of
 from wardscore.sources.deliveries import QUARANTINE_TABLE, check_delivery, loadable_rows, rejected_lines
 from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
+from wardscore.sources.tables import RAW_TABLE
 from wardscore.streaming.job import StreamJob
-from wardscore.streaming.sinks import BatchTable
+from wardscore.streaming.sinks import BatchTable, piece_name, read_pieces
 
 _LOADED = schema_of(file_name=TEXT, **dict.fromkeys(RAW_COLUMNS, TEXT))
 _REJECTED = schema_of(file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT)
@@ -19,7 +20,7 @@ _FILES = schema_of(file_name=TEXT, accepted=BOOLEAN)
 
 
 class DeliveryLoader(StreamJob):
-    """Appends each arriving file's records to a raw table and its other lines to the quarantine.
+    """Appends each arriving file's records to the raw table, and its other lines to the quarantine.
 
     It consumes ``read_delivery(spark.readStream, folder)``. A file must appear in the folder all at once, by a
     rename, so that its header and its records fall into the same batch.
@@ -29,7 +30,6 @@ class DeliveryLoader(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.raw = BatchTable(store, "delivered_rows", _LOADED)
         self.quarantine = BatchTable(store, QUARANTINE_TABLE, _REJECTED)
         self.files = BatchTable(store, "delivered_files", _FILES)
 
@@ -38,7 +38,8 @@ class DeliveryLoader(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per file, accounting for each of its lines."""
-        loaded = self.raw.read().groupBy("file_name").agg(
+        rows = read_pieces(self.store.spark, self.store.appended(RAW_TABLE), _LOADED)
+        loaded = rows.groupBy("file_name").agg(
             F.count("*").alias("loaded_rows"), F.count_distinct("provider_id").alias("providers")
         )
         rejected = self.quarantine.read().groupBy("file_name").agg(F.count("*").alias("rejected_lines"))
@@ -52,7 +53,7 @@ class DeliveryLoader(StreamJob):
             verdicts = checked.where(F.col("line_no") == 1).select("file_name", "accepted")
             run_together(
                 delivered.sparkSession,
-                lambda: self.raw.write(loadable_rows(checked), batch_id),
+                lambda: self.store.append(RAW_TABLE, piece_name(batch_id), loadable_rows(checked)),
                 lambda: self.quarantine.write(rejected_lines(checked), batch_id),
                 lambda: self.files.write(verdicts, batch_id),
             )

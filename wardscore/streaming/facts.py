@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardscore.functions.exact import WEIGHTED_TYPE, rounded_ratio, weighted
+from wardscore.functions.exact import Sums
 from wardscore.functions.topics import topics_of
 from wardscore.schemas import DOUBLE, LINEAR_MEAN, LONG, SURVEYS, TEXT, schema_of
 from wardscore.sources.store import Store
@@ -12,7 +12,7 @@ from wardscore.streaming.job import StreamJob
 from wardscore.streaming.sinks import BatchTable
 from wardscore.warehouse.star import Star, star_join
 
-_SUMS = {"row_count": LONG, "total": WEIGHTED_TYPE, "surveys": LONG, "weighted_total": WEIGHTED_TYPE}
+_SUMS = {"row_count": LONG, **Sums.types("plain"), **Sums.types("weighted")}
 
 
 class StateScores(StreamJob):
@@ -39,12 +39,12 @@ class StateScores(StreamJob):
         return self.scorecard.read_last().select("state", "score", "row_count", "mean_score", "weighted_score")
 
     def _refresh(self, facts: DataFrame, batch_id: int) -> None:
-        earlier = self.scorecard.read_last(before=batch_id).select("state", "score", *_SUMS)
+        earlier = self.scorecard.read([batch_id - 1]).select("state", "score", *_SUMS)
         both = self._sums_of(facts).unionByName(earlier)
         sums = both.groupBy("state", "score").agg(*(F.sum(name).alias(name) for name in _SUMS))
         means = {
-            "mean_score": rounded_ratio(F.col("total"), F.col("row_count")),
-            "weighted_score": rounded_ratio(F.col("weighted_total"), F.col("surveys")),
+            "mean_score": Sums.read("plain").rounded_mean(),
+            "weighted_score": Sums.read("weighted").rounded_mean(),
         }
         self.scorecard.write(sums.withColumns(means), batch_id)
 
@@ -56,6 +56,6 @@ class StateScores(StreamJob):
             .agg(F.count("*").alias("row_count"), F.sum(SURVEYS).alias("surveys"))
         )
         value = F.col(LINEAR_MEAN)
-        totals = {"total": weighted(value, F.col("row_count")), "weighted_total": weighted(value, F.col("surveys"))}
+        totals = Sums.of(value, F.col("row_count")).named("plain") | Sums.of(value, F.col("surveys")).named("weighted")
         placed = star_join(self.dimensions, values.withColumns(totals), geography=["state"])
         return placed.select("state", "score", *_SUMS)

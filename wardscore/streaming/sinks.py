@@ -1,13 +1,15 @@
 """Tables written by micro-batches.
 
 After a restart Spark may run its last batch again. Each batch therefore writes under its own id, and a second
-write supersedes the first: nothing is lost or doubled.
+write supersedes the first: nothing is lost or doubled. Batches are numbered from zero without gaps, so a batch
+finds those before it by their names, and never lists them.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,7 +20,13 @@ from wardscore.schemas import LONG
 from wardscore.sources.store import Store
 from wardscore.sources.tables import small_table
 
-_BATCH_PREFIX = "batch-"
+
+def piece_name(batch_id: int) -> str:
+    return f"batch-{batch_id:010d}"
+
+
+def read_pieces(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -33,32 +41,30 @@ class BatchTable:
         """Store the batch's piece and return it read back."""
         return self.store.replace(self._piece(batch_id), conform(rows, self.schema))
 
-    def batch_ids(self, after: int = -1) -> list[int]:
-        """The batches with a finished piece, in order."""
-        return [batch_id for batch_id in self._begun() if batch_id > after and self.store.exists(self._piece(batch_id))]
+    def has(self, batch_id: int) -> bool:
+        return self.store.exists(self._piece(batch_id))
 
-    def last_batch_id(self, before: int | None = None) -> int:
-        """The newest batch with a finished piece, or -1 if there is none."""
-        earlier = (batch_id for batch_id in reversed(self._begun()) if before is None or batch_id < before)
-        return next((batch_id for batch_id in earlier if self.store.exists(self._piece(batch_id))), -1)
+    def last_batch_id(self) -> int:
+        """The newest batch with a finished piece, or -1 if there is none, by a doubling search."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda batch_id: not self.has(batch_id)) - 1
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        chosen = self.batch_ids() if batch_ids is None else batch_ids
-        paths = [self.store.location(self._piece(batch_id)) for batch_id in chosen if batch_id >= 0]
-        spark = self.store.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, [], self.schema)
-
-    def read_last(self, before: int | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all. The batch before the first has no rows."""
+        if batch_ids is None:
+            paths = self.store.locations(self.name, "batch-*")
+        else:
+            paths = [self.store.location(self._piece(batch_id)) for batch_id in batch_ids if batch_id >= 0]
+        return read_pieces(self.store.spark, paths, self.schema)
+
+    def read_last(self) -> DataFrame:
         """The newest piece alone, for tables that each batch writes in full."""
-        return self.read([self.last_batch_id(before)])
-
-    def _begun(self) -> list[int]:
-        names = (self.store.root / self.name).names()
-        return [int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX)]
+        return self.read([self.last_batch_id()])
 
     def _piece(self, batch_id: int) -> str:
-        return f"{self.name}/{_BATCH_PREFIX}{batch_id:010d}"
+        return f"{self.name}/{piece_name(batch_id)}"
 
 
 class UpsertTable:
@@ -82,8 +88,10 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """Every key's current row."""
-        snapshot_id = self._snapshots.last_batch_id()
-        recent = self._changes.read(self._changes.batch_ids(after=snapshot_id))
+        last_id = self._changes.last_batch_id()
+        due = range(self._snapshot_every - 1, last_id + 1, self._snapshot_every)
+        snapshot_id = next(filter(self._snapshots.has, reversed(due)), -1)
+        recent = self._changes.read(range(snapshot_id + 1, last_id + 1))
         newest = first_per_key(recent, self._key, F.desc("batch_id")).drop("batch_id")
         if snapshot_id < 0:
             return newest

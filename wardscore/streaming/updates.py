@@ -1,16 +1,22 @@
 """Jobs on the feed of corrected and new survey rows.
 
 An update counts however late it arrives, so there is no watermark and Spark's state store keeps one small
-entry per key. Aggregates combine within each task before the shuffle, so a hospital that floods the feed costs
-no more than any other. For state that outgrows the heap, run with Spark's RocksDB state store provider.
+entry per key. Rows are combined within each task before the shuffle, so a hospital that floods the feed costs
+no more than any other. ``wardscore.session`` keeps the state in RocksDB, off the heap.
 """
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardscore import schemas
-from wardscore.functions.exact import rounded_weighted_mean
+from wardscore.functions.exact import Sums
 from wardscore.functions.parsing import raw_date, raw_number
 from wardscore.functions.topics import is_topic
 from wardscore.reports.response_rates import MEAN_RATE
@@ -23,16 +29,43 @@ from wardscore.streaming.sinks import BatchTable, UpsertTable
 from wardscore.warehouse.corrections import IGNORED_UPDATES_TABLE, RESULT_KEY, VERSION_ORDER, is_usable_update, latest
 
 _SUBMISSION = {"provider_id": TEXT, "measure_end_date": DATE}
+_RATE_SUMS = {"submissions": LONG, **Sums.types("rate")}
 
 
-def first_deliveries(updates: DataFrame, salts: int = 64) -> DataFrame:
-    """Each update once, in the batch in which it first arrives.
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """Each update once, in the batch in which it first arrives."""
+    return _thinned(updates, ["update_id"], ["update_id"]).dropDuplicates(["update_id"])
 
-    Streaming deduplication does not combine before its shuffle. A first, salted stage therefore shares the copies
-    of an endlessly redelivered update between tasks, and lets at most ``salts`` of them through to the exact one.
-    """
-    salted = updates.withColumn("salt", F.spark_partition_id() % salts)
-    return salted.dropDuplicates(["update_id", "salt"]).drop("salt").dropDuplicates(["update_id"])
+
+def submission_changes(versions: DataFrame) -> DataFrame:
+    """Each new winner among a submission's versions with ``sign`` 1, and the one that it displaces with -1."""
+    kept = schema_of(submitted_at=LONG, update_id=LONG, state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG})
+    changes = schema_of(state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG}, sign=LONG)
+
+    def revise(_: tuple, arrivals: Iterator[pd.DataFrame], winner: GroupState) -> Iterator[pd.DataFrame]:
+        rows = (row for some in arrivals for row in zip(*(some[name].tolist() for name in kept.names)))
+        newest, earlier = max(rows, key=lambda row: row[:2]), winner.getOption
+        if earlier is None or newest[:2] > earlier[:2]:
+            winner.update(newest)
+            displaced = [(*earlier[2:], -1)] if earlier else []
+            yield pd.DataFrame([(*newest[2:], 1), *displaced], columns=changes.names)
+
+    since_1970 = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', submitted_at)")
+    contenders = _thinned(versions.withColumn("submitted_at", since_1970), list(_SUBMISSION), VERSION_ORDER)
+    by_submission = contenders.groupBy(*_SUBMISSION)
+    return by_submission.applyInPandasWithState(revise, changes, kept, "update", GroupStateTimeout.NoTimeout)
+
+
+def _thinned(rows: DataFrame, key: list[str], order_by: Sequence[str]) -> DataFrame:
+    """Only each key's last row within every Arrow batch, because stateful steps do not combine before they shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(name, "ascending") for name in order_by])
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            yield batch.take(numbered.group_by(key).aggregate([("row", "max")])["row_max"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 class LatestResults(StreamJob):
@@ -67,39 +100,35 @@ class LatestResults(StreamJob):
 
 
 class StateResponseRates(StreamJob):
-    """Each state's response rate over the current version of every submission, weighted by completed surveys."""
+    """Each state's response rate over the current version of every submission, weighted by completed surveys.
+
+    The stored report carries exact sums. A batch adds its new winners to those of the batch before and takes off the
+    versions that they displace, so it costs only as much as its own rows.
+    """
 
     name = "state_response_rates"
 
     def __init__(self, store: Store):
         super().__init__(store)
-        submissions = schema_of(**_SUBMISSION, state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG})
-        report = schema_of(state=TEXT, submissions=LONG, completed_surveys=LONG, **{MEAN_RATE: DOUBLE})
-        self.submissions = UpsertTable(store, "current_submissions", submissions, list(_SUBMISSION))
-        self.report = BatchTable(store, self.name, report)
+        self.report = BatchTable(store, self.name, schema_of(state=TEXT, **_RATE_SUMS, **{MEAN_RATE: DOUBLE}))
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         typed = stream.select(
             "provider_id", raw_date("measure_end_date"), *VERSION_ORDER, "state", raw_number(RATE), raw_number(SURVEYS)
         )
-        current = (
-            typed.dropna(subset=[*_SUBMISSION, "submitted_at", RATE, SURVEYS])
-            .groupBy(*_SUBMISSION)
-            .agg(latest(F.struct("state", RATE, SURVEYS)).alias("winner"))
-            .select(*_SUBMISSION, "winner.*")
-        )
-        return [self._consume(current, self._refresh, trigger)]
+        versions = typed.dropna(subset=[*_SUBMISSION, *VERSION_ORDER, RATE, SURVEYS])
+        return [self._consume(submission_changes(versions), self._refresh, trigger)]
 
     def result(self) -> DataFrame:
-        return self.report.read_last()
-
-    def _refresh(self, revised: DataFrame, batch_id: int) -> None:
-        self.submissions.upsert(revised, batch_id)
-        report = self.submissions.read().groupBy("state").agg(
-            F.count("*").alias("submissions"),
-            F.sum(SURVEYS).alias("completed_surveys"),
-            rounded_weighted_mean(F.col(RATE), F.col(SURVEYS)).alias(MEAN_RATE),
-        )
+        surveys = Sums.read("rate").weight.alias("completed_surveys")
+        return self.report.read_last().select("state", "submissions", surveys, MEAN_RATE)
+
+    def _refresh(self, changes: DataFrame, batch_id: int) -> None:
+        terms = {"submissions": F.col("sign"), **Sums.of(F.col(RATE), F.col("sign") * F.col(SURVEYS)).named("rate")}
+        earlier = self.report.read([batch_id - 1]).select("state", *_RATE_SUMS)
+        both = changes.withColumns(terms).select(*earlier.columns).union(earlier)
+        sums = both.groupBy("state").agg(*(F.sum(name).alias(name) for name in _RATE_SUMS))
+        report = sums.where(F.col("submissions") > 0).withColumn(MEAN_RATE, Sums.read("rate").rounded_mean())
         self.report.write(report, batch_id)
 
 
