@@ -1,53 +1,57 @@
-"""Estimating the summary star rating of submissions that were too small to be awarded one."""
+"""Estimating the summary star rating of submissions that were too small to be awarded one.
+
+Each answer percent is a noisy reading of the rating, by a line fitted to its measure alone. A submission's readings
+are averaged by their precision, and a last line maps that average onto stars. The model is a table with one row
+per measure, applied by a join, so there may be any number of measures and any of them may be absent.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import raw_date, raw_number
+from wardscore.operators.joins import lookup
 from wardscore.schemas import ANSWER_PERCENT, STARS
-from wardscore.sources.scratch import materialize
-from wardscore.stats.imputation import JointNormal
+from wardscore.sources.scratch import Scratch, materialize
 
 SUMMARY_STAR_MEASURE = "PX_ALL_STAR"
 
-# A measure is a feature if it has this share of the training answers. That rules out mistyped codes, and there
-# can be no more than 200 such measures.
-_MIN_ANSWER_SHARE = 0.005
+_MIDDLE_STARS = 3.0
+# Added to a measure's sums of squares, so that one with few rated submissions counts for little.
+_STAR_RIDGE, _PERCENT_RIDGE = 10.0, 25.0
 
-_SUBMISSION = ("provider_id", "measure_end_date")
+_SUBMISSION = ["provider_id", "measure_end_date"]
 
 
-def estimate_stars(raw: DataFrame, is_test: Column, summary_measure: str = SUMMARY_STAR_MEASURE) -> DataFrame:
+def estimate_stars(
+    raw: DataFrame, is_test: Column, summary_codes: Sequence[str] = (SUMMARY_STAR_MEASURE,)
+) -> DataFrame:
     """Each submission that has answer percents, with its ``actual_stars``, if any, and ``estimated_stars``.
 
-    The estimate is the rounded regression of the rating on whichever answers the submission has. Submissions
-    that meet ``is_test``, a condition on the provider id, take no part in the training.
+    Only rated submissions that do not meet ``is_test``, a condition on the provider id, train the model. A repeated
+    answer counts once, with its largest value from 0 to 100.
     """
-    stars, percent, code = raw_number(STARS), F.col(ANSWER_PERCENT), F.col("source_measure_id")
-    rows = raw.where(F.isnotnull("provider_id")).select(
-        "provider_id",
-        raw_date("measure_end_date"),
-        is_test.alias("is_test"),
-        code,
-        raw_number(ANSWER_PERCENT),
-        F.when((code == summary_measure) & stars.between(1, 5), stars).alias("actual_stars"),
+    stars, percent, code = raw_number(STARS), raw_number(ANSWER_PERCENT), F.col("source_measure_id")
+    results = raw.groupBy("provider_id", raw_date("measure_end_date"), code).agg(
+        (F.count(percent) > 0).alias("is_answer"),
+        F.max(F.when(percent.between(0, 100), percent)).alias("percent"),
+        F.max(F.when(code.isin(*summary_codes) & stars.between(1, 5), stars)).alias("actual_stars"),
     )
-    features = {
-        f"answer_{number}": F.max(F.when((code == measure) & percent.between(0, 100), percent))
-        for number, measure in enumerate(_common_measures(rows.where(percent.isNotNull() & ~F.col("is_test"))))
-    }
-    submissions = materialize(
-        rows.groupBy(*_SUBMISSION, "is_test")
-        .agg(
-            F.max(percent).alias("largest_answer"),
+    useful = results.dropna(subset=_SUBMISSION).where(F.col("is_answer") | F.isnotnull("actual_stars"))
+    with Scratch(raw.sparkSession) as scratch:
+        results = scratch.materialize(useful)
+        measures = scratch.materialize(_fit_measures(results.where(~is_test)))
+        read = lookup(results, measures, ["source_measure_id"], "left")
+        pull = F.zeroifnull(F.sum(F.col("offset") + F.col("gain") * F.col("percent")))
+        submissions = read.groupBy(*_SUBMISSION).agg(
+            F.max("is_answer").alias("has_answers"),
             F.max("actual_stars").alias("actual_stars"),
-            *(feature.alias(name) for name, feature in features.items()),
+            (pull / (1 + F.zeroifnull(F.sum("precision")))).alias("reading"),
         )
-        .dropna(subset=["measure_end_date", "largest_answer"])
-    )
-    training = submissions.where(F.isnotnull("actual_stars") & ~F.col("is_test"))
-    model = JointNormal.fit(training, [*features, "actual_stars"], default=3.0)
-    estimate = F.round(model.filled(hidden=["actual_stars"])["actual_stars"])
+        submissions = materialize(submissions.where("has_answers").withColumn("is_test", is_test))
+
+    estimate = F.round(_calibrated(submissions.where(~F.col("is_test"))))
     estimated_stars = F.greatest(F.lit(1), F.least(estimate, F.lit(5))).cast("int")
     return submissions.select(*_SUBMISSION, "actual_stars", "is_test", estimated_stars.alias("estimated_stars"))
 
@@ -62,7 +66,25 @@ def held_out_accuracy(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _common_measures(answers: DataFrame) -> list[str]:
-    counts = answers.groupBy("source_measure_id").count().dropna()
-    common = counts.where(F.col("count") >= _MIN_ANSWER_SHARE * counts.agg(F.sum("count")).scalar())
-    return sorted(row.source_measure_id for row in common.collect())
+def _fit_measures(results: DataFrame) -> DataFrame:
+    """Per measure, ``offset + gain * percent`` is the stars above the middle that it implies, times its precision."""
+    ratings = results.dropna(subset=["actual_stars"]).groupBy(*_SUBMISSION).agg(F.max("actual_stars").alias("stars"))
+    rated = lookup(results.dropna(subset=["percent"]), ratings, _SUBMISSION)
+    percent, stars = F.col("percent"), F.col("stars") - _MIDDLE_STARS
+    star_squares, products = F.regr_sxx(percent, stars), F.regr_sxy(percent, stars)
+    slope = products / (star_squares + _STAR_RIDGE)
+    misses = F.regr_syy(percent, stars) - 2 * slope * products + slope * slope * star_squares
+    gain = slope * F.count("*") / (misses + _PERCENT_RIDGE)
+    return rated.groupBy("source_measure_id").agg(
+        (gain * (slope * F.avg(stars) - F.avg(percent))).alias("offset"),
+        gain.alias("gain"),
+        (gain * slope).alias("precision"),
+    )
+
+
+def _calibrated(training: DataFrame) -> Column:
+    """The least-squares line from ``reading`` to stars. Where readings do not vary, the mean rating."""
+    pair = ("actual_stars", "reading")
+    intercept = F.coalesce(F.regr_intercept(*pair), F.avg("actual_stars"), F.lit(_MIDDLE_STARS))
+    intercept, slope = training.agg(intercept, F.zeroifnull(F.regr_slope(*pair))).first()
+    return intercept + slope * F.col("reading")
