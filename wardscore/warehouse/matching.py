@@ -1,17 +1,17 @@
 """Finding the stored row of a hospital that arrives under another spelling, name, address or provider id.
 
-Each blocking key proposes one stored row, the first of those that agree on the key. The keys run from specific
-to general, so rows that a general key cannot tell apart are separated by a more specific one. The work therefore
-stays linear even if a third of all hospitals share a name or a city.
+Hospitals that agree on a blocking key form a block, and every stored row in a block is scored. A crowded block is
+split by the spellings of the name and of the address that lack one character, which a typo leaves in common. The
+work therefore stays linear even if a third of all hospitals share a name, a site or a city. Rows that even then
+cannot be told apart are a matter for review.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import coordinates
-from wardscore.operators.joins import lookup, lookup_first
-from wardscore.operators.ordering import first_per_key
-from wardscore.sources.scratch import materialize
+from wardscore.operators.joins import lookup
+from wardscore.sources.scratch import Scratch, materialize
 from wardscore.warehouse.dimensions import HOSPITAL_KEY
 from wardscore.warehouse.merges import unknown_hospitals
 from wardscore.warehouse.star import Star, star_join
@@ -20,6 +20,7 @@ BLOCKING_KEYS = (
     ("provider", "name", "address"),
     ("provider", "address"),
     ("provider", "name"),
+    ("provider", "point"),
     ("provider", "city"),
     ("provider",),
     ("name", "address"),
@@ -30,7 +31,9 @@ BLOCKING_KEYS = (
     ("point",),
     ("house_number", "zip_code"),
     ("house_number", "city"),
+    ("city",),
 )
+MAX_BLOCK_ROWS = 16
 
 # Points for each kind of agreement. A match needs an id or a site, backed by anything else. A name and a city
 # alone only earn a review, because namesakes do share cities.
@@ -45,20 +48,26 @@ MAX_TYPOS = 2
 def match_unknown_hospitals(star: Star, raw: DataFrame) -> DataFrame:
     """One row per raw hospital that equals no stored one, with its likeliest stored row.
 
-    ``decision`` is ``match``, ``review`` (plausible, but a person should look) or ``new`` (no stored row is
-    given). ``match_score`` is the share of all evidence points earned, and ``evidence`` names what agreed.
+    ``decision`` is ``match``, ``review`` (plausible or tied with another row, so a person should look) or ``new``
+    (no stored row is given). ``match_score`` is the share of all evidence points earned, and ``evidence`` names
+    what agreed. Stored rows that are alike in every trait count as one, under their smallest id.
     """
     unknown = materialize(unknown_hospitals(star, raw).select(F.struct(*HOSPITAL_KEY).alias("hospital"), _traits()))
     shown = {f"stored_{name}": F.col(name) for name in ("provider_id", "hospital_name", "location")}
-    placed = star_join(star, star.hospital, "left", geography=["zip_code"])
-    stored = materialize(placed.withColumns(shown).select("hospital_id", *shown, _traits()))
+    placed = star_join(star, star.hospital, "left", geography=["zip_code"]).withColumns(shown)
+    alike = placed.groupBy(_traits()).agg(F.min(F.struct("hospital_id", *shown)).alias("first"))
+    stored = materialize(alike.select("first.*", "traits"))
 
-    proposed = lookup_first(_with_blocks(unknown), _with_blocks(stored), ["block"], "hospital_id").drop("block")
-    candidates = lookup(proposed.distinct(), stored.withColumnRenamed("traits", "stored"), ["hospital_id"], "left")
-    best = first_per_key(_scored(candidates), ["hospital"], F.desc("points"), F.asc("edits"), F.asc("hospital_id"))
+    proposed = unknown.join(_candidates(unknown.select("traits").distinct(), stored), "traits", "left")
+    candidates = _scored(lookup(proposed, stored.withColumnRenamed("traits", "stored"), ["hospital_id"], "left"))
+    ranking = Window.partitionBy("hospital").orderBy(F.desc("points"), "edits", "hospital_id")
+    merit = F.struct("points", "edits")
+    places = {"place": F.row_number().over(ranking), "is_tied": merit.eqNullSafe(F.lead(merit).over(ranking))}
+    best = candidates.withColumns(places).where(F.col("place") == 1)
 
     is_plausible = F.col("points") >= REVIEW_POINTS
-    decision = F.when(F.col("points") >= MATCH_POINTS, "match").when(is_plausible, "review").otherwise("new")
+    is_certain = (F.col("points") >= MATCH_POINTS) & ~F.col("is_tied") & ~F.col("one_of_many")
+    decision = F.when(is_certain, "match").when(is_plausible, "review").otherwise("new")
     proposal = ["hospital_id", *shown, "match_score", "evidence"]
     return best.withColumn("match_score", F.col("points") / sum(EVIDENCE_POINTS.values())).select(
         "hospital.*", decision.alias("decision"), *(F.when(is_plausible, F.col(name)).alias(name) for name in proposal)
@@ -69,13 +78,13 @@ def _traits() -> Column:
     """What is compared, free of case, punctuation and padding. An empty trait is null and agrees with nothing."""
     location = F.col("location")
     traits = {
-        "provider": F.regexp_extract("provider_id", r"[1-9][0-9]*", 0),
+        "provider": _unpadded(F.col("provider_id")),
         "name": _simplified(F.col("hospital_name")),
         "address": _simplified(F.regexp_replace(location, r"\([-0-9., ]*\)? *\z", "")),
         "house_number": F.regexp_extract(location, r"\A *([0-9]+)", 1),
         "point": coordinates(location).cast("string"),
         "city": _simplified(F.col("city")),
-        "zip_code": F.regexp_extract("zip_code", r"[1-9][0-9]*", 0),
+        "zip_code": _unpadded(F.regexp_replace("zip_code", r"-[0-9]{4} *\z", "")),
     }
     return F.struct(*(F.nullif(trait, F.lit("")).alias(name) for name, trait in traits.items())).alias("traits")
 
@@ -84,13 +93,56 @@ def _simplified(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _unpadded(code: Column) -> Column:
+    return F.ltrim(F.replace(_simplified(code), F.lit(" ")), F.lit("0"))
+
+
+def _candidates(unknown: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored ids to score for each unknown ``traits``, and whether one only stands for a crowd, ``one_of_many``."""
+    seekers, members = _with_blocks(unknown), _with_blocks(stored.select("hospital_id", "traits"))
+    with Scratch(unknown.sparkSession) as scratch:
+        crowds = scratch.materialize(_crowds(members))
+        crowded = (lookup(rows, crowds, ["block"], "left_semi") for rows in (seekers, members))
+        split_seekers, split_members = (scratch.materialize(_split_blocks(rows)) for rows in crowded)
+        pairs = _pairs(seekers, members, crowds)
+        pairs = pairs.union(_pairs(split_seekers, split_members, scratch.materialize(_crowds(split_members))))
+        return materialize(pairs.groupBy("traits", "hospital_id").agg(F.min("one_of_many").alias("one_of_many")))
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """The blocks that are too large to score, each with a member chosen by its traits, not by its id."""
+    example = F.min_by("hospital_id", F.xxhash64("traits")).alias("hospital_id")
+    sizes = members.groupBy("block").agg(F.count("*").alias("rows"), example)
+    return sizes.where(F.col("rows") > MAX_BLOCK_ROWS).drop("rows")
+
+
+def _pairs(seekers: DataFrame, members: DataFrame, crowds: DataFrame) -> DataFrame:
+    few = lookup(members.select("block", "hospital_id"), crowds, ["block"], "left_anti")
+    offered = few.withColumn("one_of_many", F.lit(False)).union(crowds.withColumn("one_of_many", F.lit(True)))
+    return seekers.join(offered, "block").select("traits", "hospital_id", "one_of_many")
+
+
 def _with_blocks(hospitals: DataFrame) -> DataFrame:
-    """One row per blocking key, with a hash of the hospital's traits in it; null if it lacks one of them."""
+    """One row for each blocking key whose traits the hospital has, with a hash of them."""
     blocks = []
     for key in BLOCKING_KEYS:
         traits = [_ours(name) for name in key]
         blocks.append(F.when(F.concat(*traits).isNotNull(), F.xxhash64(F.lit("+".join(key)), *traits)))
-    return hospitals.withColumn("block", F.explode(F.array(*blocks)))
+    return hospitals.withColumn("block", F.explode(F.array_compact(F.array(*blocks))))
+
+
+def _split_blocks(rows: DataFrame) -> DataFrame:
+    """Move each row into the parts of its block for its name and address, whole or without one character."""
+
+    def parts(trait: str) -> Column:
+        text = F.ifnull(_ours(trait), F.lit(""))
+
+        def part(gap: Column) -> Column:
+            return F.xxhash64("block", F.lit(trait), F.overlay(text, F.lit(""), gap, 1))
+
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), part)
+
+    return rows.withColumn("block", F.explode(F.array_union(parts("name"), parts("address"))))
 
 
 def _scored(candidates: DataFrame) -> DataFrame:
