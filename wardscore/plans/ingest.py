@@ -20,9 +20,14 @@ def load_multiline_csv(spark: SparkSession, csv_path: str, output_dir: str | Non
     return Store(spark, output_dir).replace(RAW_TABLE, csv_files.read_survey_csv(spark, csv_path, multi_line=True))
 
 
-def load_scores_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the score table with a hospital scorecard exported elsewhere, for the statistics jobs to read."""
-    exported = csv_files.read_scores_csv(spark, csv_path)
+def load_scores_csv(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Replace the score table with a hospital scorecard exported elsewhere, for the statistics jobs to read.
+
+    ``multi_line`` allows line breaks inside values, at the price of one task per file.
+    """
+    exported = csv_files.read_scores_csv(spark, csv_path, multi_line=multi_line)
     require_columns(exported, ["hospital_id"])
     return Store(spark, output_dir).replace(SCORES_TABLE, exported.to(HOSPITAL_SCORES))
 

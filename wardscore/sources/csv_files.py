@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from wardscore import schemas
 from wardscore.functions.parsing import nan_to_null, pad_zip
@@ -56,24 +56,32 @@ def read_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 
 
 def read_scores_csv(
-    spark: SparkSession, path: str, scores: Sequence[str] = schemas.SCORES, multi_line: bool = True
+    spark: SparkSession, path: str, scores: Sequence[str] = schemas.SCORES, multi_line: bool = False
 ) -> DataFrame:
     """Read a scorecard or correlation matrix that has no schema: names from its header, types from its content.
 
     Headings such as ``Overall Score`` or ``ZipCode`` become snake case. Names, states and ZIP codes stay text
-    however numeric they look. Raises ``ValueError`` if a score column is absent or holds anything but numbers.
-    Turn ``multi_line`` off to split one large file between tasks, if its values hold no line breaks.
+    however numeric they look. Raises ``ValueError`` if a score column is absent or holds anything but numbers, or
+    if a hospital id is not a whole number. ``multi_line`` allows line breaks inside values, at the price of one
+    task per file.
     """
     options = {**DIALECT, "header": True, "multiLine": multi_line}
     inferred = spark.read.options(**options).csv(path, inferSchema=True)
     inferred = inferred.toDF(*map(_snake_case, inferred.columns))
     _require_numbers(inferred, scores)
 
-    known = {field.name: field for field in schemas.HOSPITAL_SCORES}
-    table = spark.read.options(**options).csv(path, StructType([known.get(f.name, f) for f in inferred.schema]))
-    repairs = {score: nan_to_null(F.col(score)) for score in scores}
+    # Ids are read as text too, since a double would lose the last digits of a long one.
+    as_text = {name: StructField(name, schemas.TEXT) for name in ("hospital_id", "hospital_name", "state", "zip_code")}
+    schema = StructType([as_text.get(field.name, field) for field in inferred.schema])
+    table = spark.read.options(**options).csv(path, schema, mode="FAILFAST")
+    repairs = {score: nan_to_null(F.col(score).cast(schemas.DOUBLE)) for score in scores}
     if "zip_code" in table.columns:
         repairs["zip_code"] = pad_zip(F.col("zip_code"))
+    if "hospital_id" in table.columns:
+        repairs["hospital_id"] = F.regexp_replace("hospital_id", r"\.0* *\z", "").try_cast(schemas.LONG)
+        misfits = table.where(F.isnotnull("hospital_id") & repairs["hospital_id"].isNull())
+        if not isinstance(inferred.schema["hospital_id"].dataType, IntegralType) and (misfit := misfits.first()):
+            raise ValueError(f"hospital_id must be a whole number, not {misfit.hospital_id!r}")
     return table.withColumns(repairs)
 
 

@@ -20,6 +20,8 @@ HEADER = ",".join(schemas.CSV_HEADINGS)
 QUARANTINE_TABLE = "quarantine/rejected_lines"
 
 _PART_PATH = r"/file_name=([^/]+)/.*"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zstd?)\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep the match linear and off the stack, however long the line is.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -33,6 +35,8 @@ def read_delivery(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("path_bytes"),
+        (F.octet_length(line) + 1).alias("line_bytes"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
@@ -44,22 +48,32 @@ def check_delivery(delivered: DataFrame, scratch: Scratch) -> DataFrame:
     header, is brought together per file, and from those every line learns its number and its file's verdict.
     """
     lines = scratch.materialize(delivered.withColumns({"position": F.monotonically_increasing_id(), "flaw": _flaw()}))
-    splits = lines.groupBy("path", "split_start").agg(
+    splits = lines.groupBy("path", "path_bytes", "split_start").agg(
         F.count("*").alias("lines"),
+        F.sum("line_bytes").alias("bytes"),
+        F.min("position").alias("first_position"),
         F.max("position").alias("last_position"),
         F.min_by(F.col("flaw").eqNullSafe("repeated_header"), "position").alias("starts_with_header"),
     )
     file_path = F.regexp_replace("path", _PART_PATH, "/file_name=$1")
     in_file_order = Window.partitionBy(file_path).orderBy("path", "split_start")
-    placed_splits = splits.select(
+    # The reader silently skips a byte-order mark. Its three bytes are then missing from the lines, or seem to be two
+    # if the last line has no line feed.
+    skipped = F.col("path_bytes") - F.sum("bytes").over(Window.partitionBy(file_path, "path"))
+    is_marked = skipped.isin(2, 3) & (F.col("split_start") == 0) & ~F.col("path").rlike(_COMPRESSED)
+    placed_splits = splits.withColumn("marked_position", F.when(is_marked, F.col("first_position"))).select(
         "path",
         "split_start",
         _file_name(F.col("path")).alias("file_name"),
         (F.sum("lines").over(in_file_order) - F.col("last_position")).alias("shift"),
-        F.first("starts_with_header").over(in_file_order).alias("accepted"),
+        F.first(F.col("starts_with_header") & F.isnull("marked_position")).over(in_file_order).alias("accepted"),
+        "marked_position",
     )
     placed = lookup(lines, scratch.materialize(placed_splits), ["path", "split_start"])
-    return _with_reason(placed.withColumn("line_no", F.col("position") + F.col("shift")))
+    lost_mark = F.col("position") == F.col("marked_position")
+    restored = placed.withColumn("line_text", F.concat(F.when(lost_mark, _BYTE_ORDER_MARK).otherwise(""), "line_text"))
+    flaw = F.when(lost_mark, _flaw()).otherwise(F.col("flaw"))
+    return _with_reason(restored.withColumns({"line_no": F.col("position") + F.col("shift"), "flaw": flaw}))
 
 
 def check_archive(lines: DataFrame) -> DataFrame:
