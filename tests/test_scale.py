@@ -12,7 +12,9 @@ from wardscore import schemas
 from wardscore.operators import joins, ordering, updates
 from wardscore.plans import audits, maintenance, reporting, statistics
 from wardscore.reports import scorecards
-from wardscore.warehouse.star import Star
+from wardscore.sources.tables import read_raw
+from wardscore.warehouse import backfills
+from wardscore.warehouse.star import Star, read_star
 
 ROWS = 30_000
 
@@ -103,6 +105,7 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, sample_dir
         reporting.reliable_hospital_scorecard,
         reporting.score_change_by_period,
         statistics.hospital_ranks,
+        statistics.hospital_segments,
         statistics.ols_by_state,
         statistics.rank_correlations,
         statistics.standardized_scores,
@@ -112,3 +115,10 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter(spark, sample_dir
 def test_no_forced_broadcast_cross_join_single_task_or_python_row_loop(spark, sample_dir, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan_of(job(spark, sample_dir)))
+
+
+def test_a_backfill_through_large_dimensions_shuffles_the_fact_once(spark, large_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    plan = plan_of(backfills.fill_rates_via_dimensions(read_star(spark, large_dir), read_raw(spark, large_dir)))
+    # One exchange for the unfilled rows, and one for the rates on offer.
+    assert plan.count("Exchange hashpartitioning") == 2

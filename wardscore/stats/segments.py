@@ -2,21 +2,19 @@
 
 The search starts from equal-sized bands of the overall score instead of random points, which the k-means of
 ``pyspark.ml`` cannot do. The groups are therefore repeatable, and never fit worse than those bands. Each pass is
-one scan that yields a few sums per group.
+one aggregate that yields a few sums per group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators.ordering import surrogate_key
 from wardscore.schemas import DOUBLE, INT, LONG, SCORES, TARGET, schema_of
 from wardscore.sources.tables import small_table
-from wardscore.stats.batches import sum_over_batches
 
 # A hospital within this many score points of a centre has that centre's profile.
 _SAME_PROFILE = 1e-6
@@ -24,10 +22,19 @@ _SAME_PROFILE = 1e-6
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The complete ``hospitals`` with their ``segment`` and ``distance`` from its mean, and one row per segment."""
+    """The complete ``hospitals`` with their ``segment`` and ``distance`` from its mean, and one row per segment.
+
+    After the search's ``passes``, ``settled_share`` of the hospitals are no nearer to another segment's mean.
+    """
 
     hospitals: DataFrame
     segments: DataFrame
+    passes: int = 0
+    settled_share: float = 1.0
+
+
+class UnsettledSegmentsError(RuntimeError):
+    """The search ran out of passes."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,7 +50,10 @@ class _Groups:
 def segment_hospitals(
     scores: DataFrame, k: int = 4, columns: Sequence[str] = SCORES, unsettled_share: float = 0.01, max_passes: int = 100
 ) -> Segmentation:
-    """Refine the groups until at most ``unsettled_share`` of the hospitals is nearer to another group's mean."""
+    """Refine the groups until at most ``unsettled_share`` of the hospitals is nearer to another group's mean.
+
+    Raises ``UnsettledSegmentsError`` if ``max_passes`` are not enough.
+    """
     spark, rows = scores.sparkSession, scores.dropna(subset=list(columns))
     schema = schema_of(segment=INT, hospitals=LONG, **dict.fromkeys(columns, DOUBLE))
     count = rows.count()
@@ -53,16 +63,18 @@ def segment_hospitals(
 
     bands = _band_means(rows, columns, count, k)
     groups = _assign(rows, columns, bands, previous=bands)
-    for _ in range(max_passes):
+    for passes in range(1, max_passes + 1):
         centres = groups.means if len(groups.sizes) == k else _with_furthest_hospital(rows, columns, groups.means)
         following = _assign(rows, columns, centres, previous=groups.centres)
         if following.moved <= unsettled_share * count and len(centres) == len(groups.sizes):
             break
         groups = following
+    else:
+        raise UnsettledSegmentsError(f"{groups.moved} of {count} hospitals still moved in pass {max_passes}")
 
     hospitals = _with_segment(rows, columns, groups.centres, groups.means)
     summary = [(segment, size, *groups.means[segment]) for segment, size in enumerate(groups.sizes)]
-    return Segmentation(hospitals, small_table(spark, summary, schema))
+    return Segmentation(hospitals, small_table(spark, summary, schema), passes, 1 - following.moved / count)
 
 
 def _band_means(rows: DataFrame, columns: Sequence[str], count: int, k: int) -> np.ndarray:
@@ -75,17 +87,11 @@ def _band_means(rows: DataFrame, columns: Sequence[str], count: int, k: int) ->
 
 
 def _assign(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, previous: np.ndarray) -> _Groups:
-    nearest, nearest_before = _nearest_of(centres), _nearest_of(previous)
-
-    def summarize(profiles: np.ndarray) -> np.ndarray:
-        segments = nearest(profiles)
-        figures = np.column_stack([np.ones(len(profiles)), segments != nearest_before(profiles), profiles])
-        return np.eye(len(centres))[segments].T @ figures
-
-    totals = sum_over_batches(rows.select(*columns), summarize)
-    won = totals[:, 0] > 0
-    sizes, moved, sums = totals[won, 0], totals[won, 1], totals[won, 2:]
-    return _Groups(centres[won], sizes.astype(int).tolist(), sums / sizes[:, None], int(moved.sum()))
+    placed = rows.select(*columns, _nearest(columns, centres).alias("now"), _nearest(columns, previous).alias("before"))
+    groups = placed.groupBy("now").agg(F.count("*"), F.count_if(F.col("now") != F.col("before")), *map(F.avg, columns))
+    figures = np.array(sorted(groups.collect()))
+    won, sizes, moved = figures[:, :3].astype(int).T
+    return _Groups(centres[won], sizes.tolist(), figures[:, 3:], int(moved.sum()))
 
 
 def _with_furthest_hospital(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
@@ -97,16 +103,15 @@ def _with_furthest_hospital(rows: DataFrame, columns: Sequence[str], centres: np
 
 def _with_segment(rows: DataFrame, columns: Sequence[str], centres: np.ndarray, means: np.ndarray) -> DataFrame:
     """Add the number of the nearest centre as ``segment``, and the ``distance`` from that segment's mean."""
-    nearest = _nearest_of(centres)
+    distance = F.sqrt(_squared_distances(columns, means)[F.col("segment")])
+    return rows.withColumn("segment", _nearest(columns, centres)).withColumn("distance", distance)
 
-    @F.pandas_udf("segment int, distance double")
-    def place(batch: pd.DataFrame) -> pd.DataFrame:
-        profiles = batch.to_numpy(float)
-        segments = nearest(profiles)
-        return pd.DataFrame({"segment": segments, "distance": np.linalg.norm(profiles - means[segments], axis=1)})
 
-    return rows.withColumn("placed", place(F.struct(*columns))).select(*rows.columns, "placed.*")
+def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
+    distances = _squared_distances(columns, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast(INT)
 
 
-def _nearest_of(centres: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    return lambda profiles: np.argmin([np.square(profiles - centre).sum(axis=1) for centre in centres], axis=0)
+def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
+    sums = (" + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(columns, row)) for row in centres.tolist())
+    return F.array(*map(F.expr, sums))

@@ -66,20 +66,31 @@ def refill_rates(star: Star, raw: DataFrame, provider_key: ProviderKey = same_nu
 
 
 def fill_rates_via_dimensions(star: Star, raw: DataFrame) -> DataFrame:
-    """Fill missing rates from raw rows with the same ZIP code, hospital name, measure code and question."""
-    fact = _remember_rate(star)
+    """Fill missing rates from raw rows with the same ZIP code, hospital name, measure code and question.
+
+    The raw rates are keyed by the fact's own ids first. So the fact never meets the two large dimensions, and only
+    its unfilled rows are shuffled, once.
+    """
+    fact, rate = _remember_rate(star), F.col(BACKFILLED_RATE)
     typed = raw.withColumns({BACKFILLED_RATE: to_number(F.col(RATE)), "zip_code": pad_zip(F.col("zip_code"))})
-    if typed.where(F.isnotnull(BACKFILLED_RATE)).isEmpty():
+    rated = typed.where(rate.isNotNull())
+    if rated.isEmpty():
         return fact
 
-    placed = star_join(star, fact, "left", geography=["zip_code"], hospital=["hospital_name"])
-    described = star_join(star, placed, "left", measure=["source_measure_id"], survey=["survey_question"])
     # Both sides exchange the long question for the first id with that wording before they are shuffled.
     wordings = star.survey.withColumnRenamed("survey_id", "wording")
-    target, offered = (lookup_first(rows, wordings, ["survey_question"], "wording") for rows in (described, typed))
-    on = ["zip_code", "hospital_name", "source_measure_id", "wording"]
-    # The offers are about as many as the fact's rows, however small their compressed files look to the planner.
-    return backfill_nulls(target, offered.hint("merge"), on, BACKFILLED_RATE).select(*fact.columns)
+    worded, surveys = (lookup_first(rows, wordings, ["survey_question"], "wording") for rows in (rated, star.survey))
+    catalogues = Star.of(measure=star.measure, survey=materialize(surveys))
+
+    ids, names, result = ["country_id", "hospital_id"], ["zip_code", "hospital_name"], ["source_measure_id", "wording"]
+    unfilled = fact.where(rate.isNull())
+    sites = star_join(star, unfilled.select(*ids).distinct(), geography=["zip_code"], hospital=["hospital_name"])
+    smallest = worded.groupBy(*names, *result).agg(F.min(rate).alias(BACKFILLED_RATE))
+    offers = materialize(smallest.join(sites, names).select(*ids, *result, BACKFILLED_RATE))
+
+    described = star_join(catalogues, unfilled, "left", measure=["source_measure_id"], survey=["wording"])
+    filled = lookup(described.drop(BACKFILLED_RATE), offers, [*ids, *result], "left")
+    return fact.where(rate.isNotNull()).unionByName(filled.select(*fact.columns))
 
 
 def _remember_rate(star: Star) -> DataFrame:
