@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators.joins import lookup_first
-from wardscore.sources.scratch import materialize
+from wardscore.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,9 +16,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ordered = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    edges = materialize(ordered.distinct())
+    current = Scratch(links.sparkSession)
+    edges = current.materialize(ordered.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, current = current, Scratch(links.sparkSession)
+        edges = current.materialize(_small_star(_large_star(edges)))
+        earlier.remove()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -1,8 +1,8 @@
 """Jobs that bring stored tables up to date.
 
 Each stores the next version of the table that it changes, under that table's own name. With ``output_dir`` equal
-to ``data_dir``, later jobs therefore read the changed table. That version also keeps a column that says what the
-job did to each row (``old_rate``, ``origin`` or ``update_id``), which other jobs ignore.
+to ``data_dir``, later jobs therefore read the changed table. What a job did to each fact row (``old_rate`` or
+``origin``) is returned but not stored, so running it again changes no stored value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ def merge_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | None
     star, raw, store = read_star(spark, data_dir), read_raw(spark, data_dir), Store(spark, output_dir)
     merged, _ = run_together(
         spark,
-        lambda: replace_star_table(store, "fact", merges.merge_results(star, raw)),
+        lambda: _store_fact(merges.merge_results(star, raw), store),
         lambda: store.replace("quarantine/unplaceable_rows", merges.unplaceable_rows(star, raw)),
     )
     return merged.drop(BACKFILLED_RATE)
@@ -53,19 +53,20 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, output_dir: str
 def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the raw table, the latest submission winning, and quarantine updates without a key."""
     updates, store = read_updates(spark, data_dir), Store(spark, output_dir)
+    raw = Store(spark, data_dir).scan(RAW_TABLE, corrections.MERGED_RAW)
     merged, _ = run_together(
         spark,
-        lambda: store.replace(RAW_TABLE, corrections.apply_updates(read_raw(spark, data_dir), updates)),
+        lambda: store.replace(RAW_TABLE, corrections.apply_updates(raw, updates)),
         lambda: store.replace(corrections.IGNORED_UPDATES_TABLE, updates.where(~corrections.is_usable_update())),
     )
-    return merged
+    return merged.drop("submitted_at")
 
 
 def repair_response_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the fact's backfilled rate from nothing, and show for each hospital how many of its rows changed."""
     store, rate = Store(spark, output_dir), F.col(BACKFILLED_RATE)
     refilled = backfills.refill_rates(read_star(spark, data_dir), read_raw(spark, data_dir))
-    repaired = replace_star_table(store, "fact", refilled)
+    repaired = _store_fact(refilled, store)
     outcome = repaired.agg(
         F.count("*").alias("total_rows"),
         F.count(rate).alias("filled_rows"),
@@ -127,6 +128,12 @@ def fuzzy_hospital_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_unknown_hospitals(read_star(spark, data_dir), read_raw(spark, data_dir))
 
 
+def _store_fact(audited: DataFrame, store: Store) -> DataFrame:
+    """Store only the fact's own columns. The rows stay valid, because the version that they read is never changed."""
+    replace_star_table(store, "fact", audited.select(*TABLES["fact"].schema.names))
+    return audited
+
+
 def _store_backfill(fact: DataFrame, store: Store) -> DataFrame:
     """Store the whole fact, and return each row's ids with its rate before and after."""
-    return replace_star_table(store, "fact", fact).select(*schemas.FACT_IDS, "old_rate", BACKFILLED_RATE)
+    return _store_fact(fact, store).select(*schemas.FACT_IDS, "old_rate", BACKFILLED_RATE)

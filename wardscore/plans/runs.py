@@ -35,10 +35,11 @@ def run_csv_to_performance(spark: SparkSession, delivery_dir: str, output_dir: s
 
 
 def run_state_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the star and export each state's weighted response rate, resuming a build that stopped midway."""
+    """Build the star and export each state's weighted response rate, resuming a run that stopped midway."""
     store = Store(spark, output_dir)
-    star = StarBuild(store, read_raw(spark, data_dir), resume=True).run()
-    return store.publish("state_report", state_coverage(star))
+    build = StarBuild(store, read_raw(spark, data_dir), resume=True)
+    build.run(report=lambda star: store.publish("state_report", state_coverage(star)))
+    return store.scan("state_report")
 
 
 def _export_statistics(star: Star, store: Store) -> DataFrame:

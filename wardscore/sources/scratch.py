@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardscore-"))
-    return context.getCheckpointDir()
+    return _temporary_root()
+
+
+@cache
+def _temporary_root() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="wardscore-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -40,6 +45,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 

@@ -13,7 +13,7 @@ from wardscore.warehouse import dimensions
 from wardscore.warehouse.facts import fact_survey
 from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, star_join
 
-_REJECTED = "_REJECTED"
+_REJECTED, _COMPLETE = "_REJECTED", "_COMPLETE"
 
 
 class InvalidStarError(RuntimeError):
@@ -24,7 +24,7 @@ class StarBuild:
     """One build of the star, invisible to readers of the store until it is published.
 
     Each table is a stage, recorded by the marker of its finished write. With ``resume``, the last build is taken
-    up again if it read the same files and was neither published nor rejected: its finished tables and their ids
+    up again if it read the same files and was neither completed nor rejected: its finished tables and their ids
     are kept, and half-written ones are written anew.
     """
 
@@ -33,7 +33,7 @@ class StarBuild:
         resumable = [
             build
             for build in store.versions(name)[-1:]
-            if resume and build.is_marked(source) and not build.is_finished() and not build.is_marked(_REJECTED)
+            if resume and build.is_marked(source) and not build.is_marked(_COMPLETE) and not build.is_marked(_REJECTED)
         ]
         self._folder = resumable[0] if resumable else store.next_version(name)
         self._folder.mark(source)
@@ -41,12 +41,16 @@ class StarBuild:
         self.tables = Store(store.spark, self._folder.path)
         self.star = Star.stored_in(self.tables)
 
-    def run(self) -> Star:
-        """Carry out the remaining stages, then validate and publish the result."""
-        self.store_dimensions()
-        self.store_fact()
-        self.validate()
-        self.publish()
+    def run(self, report: Callable[[Star], object] | None = None) -> Star:
+        """Carry out the remaining stages, then validate and publish the result. A ``report`` is the last stage."""
+        if not self._folder.is_finished():
+            self.store_dimensions()
+            self.store_fact()
+            self.validate()
+            self.publish()
+        if report:
+            report(self.star)
+        self._folder.mark(_COMPLETE)
         return self.star
 
     def store_dimensions(self) -> Star:

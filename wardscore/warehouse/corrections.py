@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardscore.functions.parsing import to_date
+from wardscore.operators.columns import conform
 from wardscore.operators.ordering import first_per_key
 from wardscore.operators.updates import upsert
-from wardscore.schemas import LONG, PERIOD, RAW_COLUMNS
+from wardscore.schemas import PERIOD, RAW, UPDATES
 from wardscore.sources.scratch import materialize
 
 IGNORED_UPDATES_TABLE = "quarantine/ignored_updates"
@@ -17,6 +19,9 @@ RESULT_KEY = ("provider_id", "source_measure_id", *PERIOD)
 # Of two versions of a result, the one that is greater in these columns wins, whichever arrived first.
 VERSION_ORDER = ("submitted_at", "update_id")
 
+# A merged raw table keeps each winner's version beside it, so that both are replaced in one step.
+MERGED_RAW = StructType([*RAW, *(UPDATES[name] for name in VERSION_ORDER)])
+
 
 def is_usable_update() -> Column:
     """Whether an update says which result it is about and when it was submitted."""
@@ -34,10 +39,14 @@ def latest(value: Column, where: Column | None = None) -> Column:
 
 
 def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """The raw table with each corrected result replaced by its winning update, named in ``update_id``."""
+    """The raw table with each corrected result replaced by its winning update, named in ``VERSION_ORDER``.
+
+    Raw rows that already have those columns won an earlier merge, and give way only to a later submission.
+    """
     days = {f"_{name}": to_date(F.col(name)) for name in PERIOD}
     key = ["provider_id", "source_measure_id", *days]
-    current = raw.withColumns({**days, "update_id": F.lit(None).cast(LONG)})
-    usable = updates.where(is_usable_update()).withColumns(days)
-    winners = materialize(first_per_key(usable, key, *map(F.desc, VERSION_ORDER)).select(*current.columns))
-    return upsert(current, winners, key).select(*RAW_COLUMNS, "update_id")
+    current = conform(raw, MERGED_RAW).withColumns(days)
+    usable = updates.where(is_usable_update()).withColumns(days).select(*current.columns)
+    contenders = usable.union(current.where(F.isnotnull("submitted_at")))
+    winners = materialize(first_per_key(contenders, key, *map(F.desc, VERSION_ORDER)))
+    return upsert(current, winners, key).select(*MERGED_RAW.names)
