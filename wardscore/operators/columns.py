@@ -23,3 +23,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     if unknown := [name for name in df.columns if name not in schema.names]:
         raise ValueError(f"Columns not in the table: {', '.join(unknown)}")
     return df.to(schema)
+
+
+def split_list(text: str) -> list[str]:
+    """The items of a comma-separated option. Commas inside brackets, as in ``round(x, 2)``, do not separate."""
+    items = []
+    for part in text.split(","):
+        if items and items[-1].count("(") > items[-1].count(")"):
+            items[-1] += f",{part}"
+        else:
+            items.append(part)
+    return [item.strip() for item in items]

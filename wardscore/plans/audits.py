@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardscore.functions.parsing import is_available, raw_number, to_number
 from wardscore.functions.topics import contains_any
 from wardscore.operators import joins, profiles
+from wardscore.operators.columns import split_list
 from wardscore.operators.ordering import surrogate_key
 from wardscore.quality import grain, keys, sizing, values
 from wardscore.schemas import BACKFILLED_RATE, FACT_IDS, NUMBER_TYPES, RATE, STAR_FOOTNOTE, STARS, SURVEYS
@@ -102,8 +103,8 @@ def measures_per_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_variation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the different response rates within each hospital and within each measure of the fact."""
-    return grain.rate_variation(read_star(spark, data_dir).fact)
+    """Count the different response rates within each hospital and within each measure, the most first."""
+    return grain.rate_variation(read_star(spark, data_dir).fact).orderBy(F.desc("distinct_rates"), "grain", "member_id")
 
 
 def mean_rate_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +147,12 @@ def submission_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return grain.submission_consistency(read_raw(spark, data_dir))
 
 
-def answer_percent_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the questions whose answer percents do not add up to 100 within a submission."""
-    return grain.unbalanced_answers(read_raw(spark, data_dir))
+def answer_percent_sums(spark: SparkSession, data_dir: str, answer_endings: str = grain.NUMBERED_ANSWER) -> DataFrame:
+    """Find the questions whose answer percents do not add up to 100 within a submission.
+
+    An answer's code is its question's with one of the comma-separated ``answer_endings``, such as ``_A_P,_U_P,_SN_P``.
+    """
+    return grain.unbalanced_answers(read_raw(spark, data_dir), endings=split_list(answer_endings))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

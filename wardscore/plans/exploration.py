@@ -1,8 +1,12 @@
 """Jobs for looking at any table of a data folder. Lists of columns are given as comma-separated names."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardscore.operators import profiles
+from wardscore.operators.columns import split_list
 from wardscore.schemas import RATE, STARS
 from wardscore.sources.store import Store
 from wardscore.sources.tables import RAW_TABLE
@@ -22,7 +26,7 @@ def scan_table(
     store = Store(spark, data_dir)
     rows = Star.stored_in(store).table(_STAR_ROLES[table]) if table in _STAR_ROLES else store.scan(table)
     rows = rows.where(where) if where else rows
-    return rows.select(*_names(columns)) if columns else rows
+    return rows.selectExpr(*split_list(columns)) if columns else rows
 
 
 def preview(spark: SparkSession, data_dir: str, table: str = RAW_TABLE, rows: int = 50) -> DataFrame:
@@ -32,18 +36,31 @@ def preview(spark: SparkSession, data_dir: str, table: str = RAW_TABLE, rows: in
 
 
 def distinct_values(
-    spark: SparkSession, data_dir: str, table: str = RAW_TABLE, columns: str = RATE, where: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = RAW_TABLE,
+    columns: str = RATE,
+    where: str | None = None,
+    limit: int = 0,
 ) -> DataFrame:
-    """List the distinct values of some columns, in order."""
-    return scan_table(spark, data_dir, table, columns, where).distinct().orderBy(*_names(columns))
+    """List the distinct values of some columns or SQL expressions, in order: all of them, or the first ``limit``."""
+    values = scan_table(spark, data_dir, table, columns, where).distinct()
+    ordered = values.orderBy(*range(1, len(values.columns) + 1))
+    return ordered.limit(limit) if limit else ordered
 
 
 def value_counts(
-    spark: SparkSession, data_dir: str, table: str = RAW_TABLE, columns: str = STARS, where: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = RAW_TABLE,
+    columns: str = STARS,
+    where: str | None = None,
+    order: Literal["value", "count"] = "value",
 ) -> DataFrame:
-    """Count the rows with each value of some columns, in the order of the values."""
-    rows = scan_table(spark, data_dir, table, where=where)
-    return profiles.value_counts(rows, *_names(columns)).orderBy(*_names(columns))
+    """Count the rows with each value of some columns, in the order of the values or the most frequent first."""
+    names = split_list(columns)
+    counts = profiles.value_counts(scan_table(spark, data_dir, table, where=where), *names)
+    return counts.orderBy(F.desc("row_count"), *names) if order == "count" else counts.orderBy(*names)
 
 
 def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
@@ -52,7 +69,3 @@ def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     for table in {*store.tables(), *star_home(store).tables()} - {STAR_BUILDS}:
         scan_table(spark, data_dir, table).createOrReplaceTempView(f"`{table}`")
     return spark.sql(query)
-
-
-def _names(columns: str) -> list[str]:
-    return [name.strip() for name in columns.split(",")]

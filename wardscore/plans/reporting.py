@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardscore.reports import dashboards, response_rates, scorecards
 from wardscore.reports.scorecards import ThresholdBasis
 from wardscore.sources.store import Store
-from wardscore.sources.tables import read_raw
+from wardscore.sources.tables import SCORECARD_TABLE, read_raw
 from wardscore.warehouse.cleaning import MIN_SURVEYS
 from wardscore.warehouse.star import read_star
 
@@ -55,7 +55,7 @@ def export_hospital_scorecard(
 ) -> DataFrame:
     """Export each hospital's ten topic scores, in the layout that the statistics jobs read."""
     scorecard = scorecards.hospital_scorecard(read_star(spark, data_dir), min_surveys, threshold_basis)
-    return Store(spark, output_dir).publish("hospital_scorecard", scorecard)
+    return Store(spark, output_dir).publish(SCORECARD_TABLE, scorecard)
 
 
 def reliable_hospital_scorecard(spark: SparkSession, data_dir: str, min_surveys: int = MIN_SURVEYS) -> DataFrame:

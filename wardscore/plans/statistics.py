@@ -1,12 +1,14 @@
 """Jobs that correlate, model, rank and sample the hospital scores.
 
 The expected-score model is the least-squares fit of the overall score on the nurse, doctor, staff, cleanliness
-and quietness scores, over the hospitals that have all six.
+and quietness scores, over the hospitals that have all six. Where a job takes comma-separated ``features`` and a
+``target``, they choose other scores. ``scores_table`` names the table to read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardscore.operators.columns import split_list
 from wardscore.reports.dashboards import period_scores
 from wardscore.reports.scorecards import hospital_scorecard
 from wardscore.schemas import FEATURES, SCORES, TARGET
@@ -30,58 +32,85 @@ from wardscore.stats.performance import DIFFERENCE, EXPECTED, LABEL, THRESHOLD,
 from wardscore.warehouse.star import read_star
 
 MODEL_TABLE = "expected_score_model"
+DEFAULT_FEATURES = ",".join(FEATURES)
 
 _OTHER_SCORES = tuple(score for score in SCORES if score != TARGET)
 _TARGET_PAIRS = tuple((score, TARGET) for score in _OTHER_SCORES)
 
 
-def export_score_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_score_correlations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_table: str | None = None
+) -> DataFrame:
     """Export the Pearson correlation matrix of the ten scores, with its rows labelled."""
-    matrix = correlation.correlation_matrix(read_scores(spark, data_dir))
+    matrix = correlation.correlation_matrix(read_scores(spark, data_dir, scores_table))
     return Store(spark, output_dir).publish("score_correlations", matrix)
 
 
-def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_correlations(
+    spark: SparkSession, data_dir: str, scores_table: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Rank the scores by their correlation with the overall score."""
-    return correlation.ranked_by_correlation(read_scores(spark, data_dir))
+    return correlation.ranked_by_correlation(read_scores(spark, data_dir, scores_table), target=target)
 
 
-def state_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_target_correlations(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Correlate each other score with the overall score within every state."""
-    return correlation.pearson(read_scores(spark, data_dir), _TARGET_PAIRS, by=["state"]).drop("other")
+    return correlation.pearson(read_scores(spark, data_dir, scores_table), _TARGET_PAIRS, by=["state"]).drop("other")
 
 
-def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_correlations(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Give each other score's rank correlation with the overall score, which outliers cannot dominate."""
-    return correlation.spearman(read_scores(spark, data_dir), _TARGET_PAIRS).drop("other")
+    return correlation.spearman(read_scores(spark, data_dir, scores_table), _TARGET_PAIRS).drop("other")
 
 
 def export_hospital_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    scores_table: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = TARGET,
 ) -> DataFrame:
     """Export every complete hospital with its expected overall score and whether it does better or worse."""
-    scores = read_scores(spark, data_dir)
-    labelled = label_performance(scores, regression.ols_fit(scores), threshold)
+    scores = read_scores(spark, data_dir, scores_table)
+    labelled = label_performance(scores, regression.ols_fit(scores, split_list(features), target), threshold)
     Store(spark, output_dir).export_csv("hospital_performance", labelled)
     return labelled
 
 
-def top_performers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_performers(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    scores_table: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = TARGET,
+) -> DataFrame:
     """List the hospitals furthest above and furthest below their expected overall score."""
-    labelled = label_performance(read_scores(spark, data_dir))
-    shown = labelled.select("hospital_id", "hospital_name", "state", TARGET, EXPECTED, DIFFERENCE)
+    labelled = _labelled(read_scores(spark, data_dir, scores_table), features, target)
+    shown = labelled.select("hospital_id", "hospital_name", "state", target, EXPECTED, DIFFERENCE)
     return performance.extreme_performers(shown, k)
 
 
-def top_residuals(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20) -> DataFrame:
+def top_residuals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20, scores_table: str | None = None
+) -> DataFrame:
     """Store the modelled performance of all complete hospitals, and list that table's largest residuals."""
-    stored = Store(spark, output_dir).replace("hospital_performance", label_performance(read_scores(spark, data_dir)))
+    labelled = label_performance(read_scores(spark, data_dir, scores_table))
+    stored = Store(spark, output_dir).replace("hospital_performance", labelled)
     return performance.largest_residuals(stored, k)
 
 
-def performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_by_state(
+    spark: SparkSession,
+    data_dir: str,
+    scores_table: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = TARGET,
+) -> DataFrame:
     """Count each state's over- and underperformers under the national model."""
-    return performance.label_counts(label_performance(read_scores(spark, data_dir)), "state")
+    return performance.label_counts(_labelled(read_scores(spark, data_dir, scores_table), features, target), "state")
 
 
 def persistent_performers(spark: SparkSession, data_dir: str, min_periods: int = 2) -> DataFrame:
@@ -89,107 +118,154 @@ def persistent_performers(spark: SparkSession, data_dir: str, min_periods: int =
     return performance.track_records(period_scores(read_raw(spark, data_dir)), min_periods)
 
 
-def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    scores_table: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = TARGET,
+) -> DataFrame:
     """Give the model's coefficients, their standard errors and the quality of the fit."""
-    return diagnostics.coefficient_table(read_scores(spark, data_dir))
+    return diagnostics.coefficient_table(read_scores(spark, data_dir, scores_table), split_list(features), target)
 
 
-def hospital_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_influence(
+    spark: SparkSession,
+    data_dir: str,
+    scores_table: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = TARGET,
+) -> DataFrame:
     """Measure how strongly each hospital pulls on the model."""
-    return diagnostics.influence(read_scores(spark, data_dir)).select("hospital_id", "leverage", "cooks_distance")
+    influence = diagnostics.influence(read_scores(spark, data_dir, scores_table), split_list(features), target)
+    return influence.select("hospital_id", "leverage", "cooks_distance")
 
 
-def ols_by_state(spark: SparkSession, data_dir: str, min_hospitals: int = 12) -> DataFrame:
+def ols_by_state(
+    spark: SparkSession, data_dir: str, min_hospitals: int = 12, scores_table: str | None = None
+) -> DataFrame:
     """Fit the model separately in every state that has enough complete hospitals."""
-    fits = regression.ols_by_group(read_scores(spark, data_dir), "state", min_hospitals)
+    fits = regression.ols_by_group(read_scores(spark, data_dir, scores_table), "state", min_hospitals)
     slopes = (F.col("coefficients")[i].alias(name.replace("_score", "_coef")) for i, name in enumerate(FEATURES))
     return fits.select("state", F.col("rows").alias("hospitals"), regression.INTERCEPT, *slopes, "r_squared")
 
 
-def ols_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+def ols_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = 5,
+    scores_table: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = TARGET,
+) -> DataFrame:
     """Estimate the model's error on hospitals that it has not seen."""
-    return diagnostics.cross_validate(read_scores(spark, data_dir), folds)
+    scores = read_scores(spark, data_dir, scores_table)
+    return diagnostics.cross_validate(scores, folds, features=split_list(features), target=target)
 
 
-def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_feature_selection(
+    spark: SparkSession, data_dir: str, scores_table: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Order the other nine scores by what each adds to explaining the overall score."""
-    return diagnostics.forward_selection(read_scores(spark, data_dir), _OTHER_SCORES)
+    candidates = [score for score in SCORES if score != target]
+    return diagnostics.forward_selection(read_scores(spark, data_dir, scores_table), candidates, target)
 
 
-def label_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_table: str | None = None
+) -> DataFrame:
     """Save the model of the score table, then label the star's own hospitals with the saved model."""
     store = Store(spark, output_dir)
-    regression.ols_fit(read_scores(spark, data_dir)).save(store, MODEL_TABLE)
+    regression.ols_fit(read_scores(spark, data_dir, scores_table)).save(store, MODEL_TABLE)
     model = regression.LinearModel.load(store, MODEL_TABLE)
     labelled = label_performance(hospital_scorecard(read_star(spark, data_dir)), model)
     return labelled.select("hospital_id", "zip_code", "state", TARGET, EXPECTED, DIFFERENCE, LABEL)
 
 
-def robust_expected_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def robust_expected_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_table: str | None = None
+) -> DataFrame:
     """Give expected overall scores from a Huber regression, which extreme hospitals cannot drag along."""
-    scores = read_scores(spark, data_dir)
+    scores = read_scores(spark, data_dir, scores_table)
     fit = robust.huber_fit(scores)
     figures = {"converged": fit.converged, "passes": fit.passes, "loss": fit.loss}
     record_figures(Store(spark, output_dir), "robust_fit", figures)
     return fit.model.complete_rows(scores).select("hospital_id", TARGET, fit.model.prediction().alias(EXPECTED))
 
 
-def nonlinear_expected_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nonlinear_expected_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_table: str | None = None
+) -> DataFrame:
     """Give expected overall scores from a polynomial model, and record its test error beside the linear model's."""
-    predictions = nonlinear.polynomial_predictions(read_scores(spark, data_dir), is_test=F.col("hospital_id") % 5 == 0)
+    predictions = nonlinear.polynomial_predictions(read_scores(spark, data_dir, scores_table), is_test=F.col("hospital_id") % 5 == 0)
     record_figures(Store(spark, output_dir), "nonlinear_fit", nonlinear.held_out_errors(predictions).first().asDict())
     return predictions.select("hospital_id", "is_test", TARGET, EXPECTED)
 
 
-def hospital_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 4) -> DataFrame:
+def hospital_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 4, scores_table: str | None = None
+) -> DataFrame:
     """Sort the hospitals into peer groups by their ten scores, and store each group's size and centre."""
-    found = segments.segment_hospitals(read_scores(spark, data_dir), k)
-    Store(spark, output_dir).replace("reports/segments", found.segments)
+    found = segments.segment_hospitals(read_scores(spark, data_dir, scores_table), k)
+    store = Store(spark, output_dir)
+    store.replace("reports/segments", found.segments)
+    record_figures(store, "segment_search", {"passes": found.passes, "settled_share": found.settled_share})
     return found.hospitals.select("hospital_id", "segment", "distance")
 
 
-def score_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_table: str | None = None
+) -> DataFrame:
     """Place the hospitals on the scores' first three principal components, and store the components' loadings."""
-    found = components.principal_components(read_scores(spark, data_dir))
+    found = components.principal_components(read_scores(spark, data_dir, scores_table))
     Store(spark, output_dir).replace("reports/component_loadings", found.loadings)
     return found.hospitals.select("hospital_id", "pc1", "pc2", "pc3")
 
 
-def estimate_missing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_scores(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Estimate each missing score from the hospital's other scores."""
-    return imputation.estimate_missing_scores(read_scores(spark, data_dir))
+    return imputation.estimate_missing_scores(read_scores(spark, data_dir, scores_table))
 
 
-def estimate_missing_stars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def estimate_missing_stars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, summary_codes: str = stars.SUMMARY_STAR_MEASURE
+) -> DataFrame:
     """Estimate each submission's summary stars from its answers, testing on the provider ids that end in 1."""
     store = Store(spark, output_dir)
     is_test = F.col("provider_id").endswith("1")
-    estimates = store.replace("star_estimates", stars.estimate_stars(read_raw(spark, data_dir), is_test))
+    estimates = stars.estimate_stars(read_raw(spark, data_dir), is_test, split_list(summary_codes))
+    estimates = store.replace("star_estimates", estimates)
     record_figures(store, "star_estimates", stars.held_out_accuracy(estimates).first().asDict())
     return estimates
 
 
-def hospital_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_ranks(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Rank the hospitals by their plain overall score, nationally and within their state."""
-    return standing.ranks(read_scores(spark, data_dir))
+    return standing.ranks(read_scores(spark, data_dir, scores_table))
 
 
-def standardized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_scores(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Express every score in standard deviations from the national and the state mean, and flag outliers."""
-    return standing.z_scores(read_scores(spark, data_dir))
+    return standing.z_scores(read_scores(spark, data_dir, scores_table))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Estimate the box-plot quantiles of each score in each state."""
-    return standing.quantiles_by_state(read_scores(spark, data_dir))
+    return standing.quantiles_by_state(read_scores(spark, data_dir, scores_table))
 
 
-def stratified_hospital_sample(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
+def stratified_hospital_sample(
+    spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0, scores_table: str | None = None
+) -> DataFrame:
     """Draw a repeatable, weighted sample of every state's hospitals, for scatter plots."""
-    hospitals = read_scores(spark, data_dir).select("hospital_id", "state", TARGET)
+    hospitals = read_scores(spark, data_dir, scores_table).select("hospital_id", "state", TARGET)
     return sampling.stratified_sample(hospitals, "state", "hospital_id", one_in, seed)
 
 
-def bootstrap_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_state_intervals(spark: SparkSession, data_dir: str, scores_table: str | None = None) -> DataFrame:
     """Put a 95% bootstrap interval around each state's mean overall score."""
-    return sampling.bootstrap_means(read_scores(spark, data_dir))
+    return sampling.bootstrap_means(read_scores(spark, data_dir, scores_table))
+
+
+def _labelled(scores: DataFrame, features: str, target: str) -> DataFrame:
+    return label_performance(scores, regression.LeastSquares.of(scores, split_list(features), target).model)

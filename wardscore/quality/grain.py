@@ -1,5 +1,7 @@
 """Audits of how rows fit together: one submission per provider and period, and keys that identify."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from wardscore.warehouse.star import Star, star_join
 
 MEASURES_PER_SUBMISSION = 50
 
-# The code of an answer-percent measure is its question's code with this ending.
-_ANSWER_SUFFIX = r"_P[0-9]\z"
+# The code of an answer-percent measure is its question's code with an ending, given as a regular expression.
+NUMBERED_ANSWER = "_P[0-9]"
 
 
 def submission_consistency(raw: DataFrame, expected_measures: int = MEASURES_PER_SUBMISSION) -> DataFrame:
@@ -32,20 +34,20 @@ def submission_consistency(raw: DataFrame, expected_measures: int = MEASURES_PER
     return submissions.withColumn("is_consistent", is_complete & (F.greatest("count_texts", "rate_texts") <= 1))
 
 
-def unbalanced_answers(raw: DataFrame, tolerance: float = 1) -> DataFrame:
+def unbalanced_answers(raw: DataFrame, tolerance: float = 1, endings: Sequence[str] = (NUMBERED_ANSWER,)) -> DataFrame:
     """The questions of a submission whose answer percents miss 100 by more than rounding explains.
 
     An answer that came several times counts once, with its largest value. Totals are summed as decimals, so
     one that lies exactly on the tolerance is never reported.
     """
-    code = F.col("source_measure_id")
+    code, ending = F.col("source_measure_id"), rf"(?:{'|'.join(endings)})\z"
     answers = (
-        raw.where(F.isnotnull("provider_id") & code.rlike(_ANSWER_SUFFIX))
+        raw.where(F.isnotnull("provider_id") & code.rlike(ending))
         .groupBy("provider_id", raw_date("measure_end_date"), code)
         .agg(F.max(raw_number(ANSWER_PERCENT)).alias("percent"))
         .dropna(subset=["measure_end_date", "percent"])
     )
-    question = F.regexp_replace(code, _ANSWER_SUFFIX, "").alias("question_code")
+    question = F.regexp_replace(code, ending, "").alias("question_code")
     totals = answers.groupBy("provider_id", "measure_end_date", question).agg(
         F.count("*").alias("answers"), F.sum(F.col("percent").cast("decimal(25,15)")).alias("percent_total")
     )

@@ -20,6 +20,7 @@ RAW_TABLE = "survey_raw"
 UPDATES_TABLE = "survey_updates"
 CSV_LINES_TABLE = "survey_csv_lines"
 SCORES_TABLE = "hospital_scores"
+SCORECARD_TABLE = "hospital_scorecard"
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,14 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).scan(CSV_LINES_TABLE, schemas.CSV_LINES)
 
 
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_scores(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The wide score table, with every missing score null.
 
+    Unless a ``table`` is named, that is the loaded score table, or without one the exported hospital scorecard.
     It may come from another warehouse, so its columns are checked instead of assumed.
     """
-    scores = Store(spark, data_dir).scan(SCORES_TABLE)
+    store = Store(spark, data_dir)
+    scores = store.scan(table or next(filter(store.exists, (SCORES_TABLE, SCORECARD_TABLE)), SCORES_TABLE))
     require_columns(scores, schemas.HOSPITAL_SCORES.names)
     return scores.to(schemas.HOSPITAL_SCORES).withColumns({name: nan_to_null(F.col(name)) for name in schemas.SCORES})
 
