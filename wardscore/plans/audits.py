@@ -8,9 +8,10 @@ from wardscore.functions.topics import contains_any
 from wardscore.operators import joins, profiles
 from wardscore.operators.columns import split_list
 from wardscore.operators.ordering import surrogate_key
-from wardscore.quality import grain, keys, sizing, values
+from wardscore.quality import changes, grain, keys, sizing, values
 from wardscore.schemas import BACKFILLED_RATE, FACT_IDS, NUMBER_TYPES, RATE, STAR_FOOTNOTE, STARS, SURVEYS
-from wardscore.sources.tables import read_raw
+from wardscore.sources.deliveries import check_archive, loadable_rows
+from wardscore.sources.tables import read_csv_lines, read_raw
 from wardscore.warehouse import backfills
 from wardscore.warehouse.star import read_star
 
@@ -158,3 +159,13 @@ def answer_percent_sums(spark: SparkSession, data_dir: str, answer_endings: str
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct providers, locations and results, to size a build before running it."""
     return sizing.estimate_distinct_members(read_raw(spark, data_dir))
+
+
+def restated_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every figure that was revised, added or withdrawn in the raw submissions that the star also holds."""
+    return changes.restatements(read_star(spark, data_dir), read_raw(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each measure's values in the archived delivery lie from those of the latest loaded period."""
+    return changes.drift(read_raw(spark, data_dir), loadable_rows(check_archive(read_csv_lines(spark, data_dir))))

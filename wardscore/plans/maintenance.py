@@ -12,11 +12,23 @@ from wardscore import schemas
 from wardscore.concurrency import run_together
 from wardscore.operators.updates import enrich_dim_avg, enrich_dim_first
 from wardscore.schemas import BACKFILLED_RATE
+from wardscore.sources import deliveries
+from wardscore.sources.scratch import Scratch, materialize
 from wardscore.sources.store import Store
 from wardscore.sources.tables import RAW_TABLE, read_raw, read_updates, record_figures
-from wardscore.warehouse import backfills, corrections, dimensions, duplicates, identity, matching, merges
+from wardscore.warehouse import (
+    backfills,
+    corrections,
+    dimensions,
+    duplicates,
+    identity,
+    loading,
+    matching,
+    merges,
+    repairs,
+)
 from wardscore.warehouse.build import publish_star
-from wardscore.warehouse.star import TABLES, Star, read_star, replace_star_table, star_home
+from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, read_star, replace_star_table, star_home, star_join
 
 
 def append_new_hospitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,6 +44,40 @@ def append_new_hospitals(spark: SparkSession, data_dir: str, output_dir: str | N
     return home.insert(table.name, new, table.schema).select("hospital_id", stored_id, *table.schema.names[1:])
 
 
+def append_delivery_to_star(
+    spark: SparkSession, data_dir: str, delivery_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add a folder of CSV files to the star, keeping every stored id, and return the whole fact with its attributes.
+
+    Bad lines are quarantined, and a file whose name was loaded before adds nothing. If the output folder already
+    has a built star, that is the one that grows.
+    """
+    store = Store(spark, output_dir)
+    source = store if store.exists(STAR_BUILDS) else Store(spark, data_dir)
+    with Scratch(spark) as scratch:
+        checked = deliveries.check_delivery(deliveries.read_delivery(spark.read, delivery_dir), scratch)
+        store.replace(deliveries.QUARANTINE_TABLE, deliveries.rejected_lines(checked))
+        star, fact = loading.append_delivery(source, deliveries.loadable_rows(checked), store, scratch)
+    shown = fact.select(*schemas.FACT_IDS, *schemas.NUMBER_TYPES, "new_members")
+    placed = star_join(star, shown, "left", geography=["state"], hospital=["provider_id"])
+    return star_join(star, placed, "left", measure=["source_measure_id"], survey=["survey_question"])
+
+
+def repair_fact_grain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine the fact's orphans, turn false zeros into nulls and keep one row per hospital and measure."""
+    star, store = read_star(spark, data_dir), Store(spark, output_dir)
+    rows = repairs.with_orphan_reason(star)
+    repaired, orphans = run_together(
+        spark,
+        lambda: _store_fact(materialize(repairs.one_row_per_result(rows.where(F.isnull("reason")))), store),
+        lambda: store.replace("quarantine/orphan_facts", rows.where(F.isnotnull("reason"))),
+    )
+    kept, sound = repaired.agg(F.count("*"), F.zeroifnull(F.sum("source_rows"))).first()
+    figures = {"read": star.fact.count(), "quarantined": orphans.count(), "merged_away": sound - kept, "kept": kept}
+    record_figures(store, "fact_grain_repair", figures)
+    return repaired.select(*schemas.FACT_IDS, *schemas.NUMBER_TYPES, "source_rows", "has_conflict")
+
+
 def merge_stored_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the raw results into the fact by hospital and measure, and quarantine those that name unknown ones."""
     star, raw, store = read_star(spark, data_dir), read_raw(spark, data_dir), Store(spark, output_dir)

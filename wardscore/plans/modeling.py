@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscore import schemas
 from wardscore.concurrency import run_together
+from wardscore.operators.columns import split_list
 from wardscore.sources.store import Store
 from wardscore.sources.tables import read_raw
-from wardscore.warehouse import dimensions, facts
+from wardscore.warehouse import catalogue, dimensions, facts
 from wardscore.warehouse.build import StarBuild
 from wardscore.warehouse.star import TABLES, Star, star_join
 
@@ -64,6 +65,19 @@ def fact_survey_coerced(
     return _build_variant("coerced", read_raw(spark, data_dir), Store(spark, output_dir), coerced)
 
 
+def measure_catalogue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    answer_endings: str = catalogue.ANSWER_ENDINGS,
+    summary_codes: str = catalogue.SUMMARY_CODES,
+) -> DataFrame:
+    """Store each measure code's kind, wording and question. The endings and summary codes are comma-separated."""
+    raw = read_raw(spark, data_dir)
+    measures = catalogue.catalogue_measures(raw, split_list(answer_endings), split_list(summary_codes))
+    return Store(spark, output_dir).replace(catalogue.CATALOGUE_TABLE, measures)
+
+
 def _build_variant(
     name: str, raw: DataFrame, store: Store, make_fact: Callable[[DataFrame, Star], DataFrame]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardscore.reports import dashboards, response_rates, scorecards
+from wardscore.reports import benchmarks, dashboards, response_rates, scorecards
 from wardscore.reports.scorecards import ThresholdBasis
 from wardscore.sources.store import Store
 from wardscore.sources.tables import SCORECARD_TABLE, read_raw
@@ -103,3 +103,13 @@ def score_change_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every stored hospital on the map, with its mean star rating."""
     return dashboards.map_points(read_star(spark, data_dir))
+
+
+def answer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each provider's answer percents beside the survey-weighted ones of its state and of the nation."""
+    return benchmarks.benchmark_answers(read_raw(spark, data_dir))
+
+
+def nearest_hospitals(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Find each hospital's nearest hospitals of other providers, and compare their star ratings."""
+    return benchmarks.compare_with_neighbours(read_star(spark, data_dir), k)

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscore import schemas
 from wardscore.concurrency import run_together
+from wardscore.operators.columns import split_list
+from wardscore.plans.statistics import DEFAULT_FEATURES
+from wardscore.reports.releases import publish_release
 from wardscore.reports.response_rates import state_coverage
 from wardscore.reports.scorecards import hospital_scorecard
 from wardscore.sources.deliveries import load_delivery
@@ -12,7 +15,7 @@ from wardscore.sources.tables import SCORES_TABLE, read_raw
 from wardscore.stats.correlation import correlation_matrix
 from wardscore.stats.performance import DIFFERENCE, EXPECTED, LABEL, label_performance
 from wardscore.warehouse.build import StarBuild
-from wardscore.warehouse.star import Star, star_join
+from wardscore.warehouse.star import Star, read_star, star_join
 
 
 def run_csv_to_performance(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,6 +45,20 @@ def run_state_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.scan("state_report")
 
 
+def publish_warehouse_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: str = DEFAULT_FEATURES,
+    target: str = schemas.TARGET,
+) -> DataFrame:
+    """Publish the fact, scorecard, correlations and labels as one release of CSV files, and return its manifest.
+
+    The file ``releases/CURRENT`` in the output folder, whose path is logged, names the folder of the latest release.
+    """
+    return publish_release(read_star(spark, data_dir), Store(spark, output_dir), split_list(features), target).manifest
+
+
 def _export_statistics(star: Star, store: Store) -> DataFrame:
     scores = store.replace(SCORES_TABLE, hospital_scorecard(star))
 

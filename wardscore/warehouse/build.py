@@ -11,7 +11,10 @@ from wardscore.concurrency import run_together
 from wardscore.sources.store import Store
 from wardscore.warehouse import dimensions
 from wardscore.warehouse.facts import fact_survey
-from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, star_join
+from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, star_home, star_join
+
+# The names of the delivered files that were appended to a star, kept beside its five tables.
+LOADED_FILES_TABLE = "loaded_files"
 
 _REJECTED, _COMPLETE = "_REJECTED", "_COMPLETE"
 
@@ -70,10 +73,8 @@ class StarBuild:
 
     def validate(self) -> None:
         """Raise ``InvalidStarError`` unless the stored fact has one row per raw row and all its ids resolve."""
-        ids = star_join(self.star, self.star.fact, measure=[], survey=[]).groupBy("hospital_id", "country_id").count()
-        resolved = star_join(self.star, ids, hospital=[], geography=[]).agg(F.zeroifnull(F.sum("count")))
-        raw_rows, fact_rows, (resolved_rows,) = run_together(
-            self.tables.spark, self._raw.count, self.star.fact.count, resolved.first
+        raw_rows, fact_rows, resolved_rows = run_together(
+            self.tables.spark, self._raw.count, self.star.fact.count, partial(count_resolved, self.star, self.star.fact)
         )
         if not raw_rows == fact_rows == resolved_rows:
             self._folder.mark(_REJECTED)
@@ -91,10 +92,18 @@ class StarBuild:
             self.tables.create(TABLES[role].name, compute())
 
 
+def count_resolved(star: Star, fact: DataFrame) -> int:
+    """How many of the fact rows have all four ids in the star's dimensions."""
+    ids = star_join(star, fact, measure=[], survey=[]).groupBy("hospital_id", "country_id").count()
+    return star_join(star, ids, hospital=[], geography=[]).agg(F.zeroifnull(F.sum("count"))).first()[0]
+
+
 def publish_star(store: Store, star: Star) -> None:
     """Store all five tables of an existing star as a new build, which readers see whole or not at all."""
     folder = store.next_version(STAR_BUILDS)
     tables = Store(store.spark, folder.path)
     writes = (partial(tables.create, table.name, star.table(role)) for role, table in TABLES.items())
     run_together(store.spark, *writes)
+    if (earlier := star_home(store)).exists(LOADED_FILES_TABLE):
+        tables.create(LOADED_FILES_TABLE, earlier.scan(LOADED_FILES_TABLE))
     folder.mark_finished()
