@@ -57,6 +57,7 @@ def test_spaced_letters_join_within_a_text_only():
 
 def test_disguised_insults_are_caught_anywhere_and_clean_texts_pass(spark, model):
     disguised = ["IDIOT!", "i.d.i.o.t", "s t u p i d", "stuupid", "idxiot", "worthhless", "disgust1ng", "pa-theetic"]
+    disguised += ["stu pid", "idiiiiot"]
     toxic = [f"{prose(number + 1000, 2000)} {insult} {prose(number)}" for number, insult in enumerate(disguised)]
     texts = [*toxic, *(prose(number, 200) for number in range(2000, 2050))]
     scores = dict(rows_of(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score"))

@@ -6,6 +6,8 @@ sentence. Spark finds and counts the witnesses; only a bounded number of them re
 """
 
 from math import log
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,16 @@ from wardscore.llm.batches import derive, summarize
 from wardscore.llm.documents import whole_text
 from wardscore.llm.toxicity.kernel import SubsequenceKernel
 from wardscore.llm.toxicity.svm import KernelSvm
-from wardscore.llm.toxicity.words import Words, strongest_words
+from wardscore.llm.toxicity.words import Rate, Words, strongest_words
 from wardscore.sources.scratch import Scratch
 
 _SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
 _MAX_SUSPECTS, _MAX_WITNESSES = 50_000, 3000
 # The share of toxic texts among those that hold a truly insulting word.
 _INSULT_PRECISION = 0.95
-_SCORE_SLOPE = 3.0
+# Disguised copies of the toxic witnesses, and what each weighs beside a real example.
+_N_DISGUISES, _DISGUISE_WEIGHT = 2000, 0.1
+_SCORE_SLOPE, _FRAGMENT_MARGIN = 3.0, -0.4
 
 
 def train_toxicity(
@@ -74,7 +78,7 @@ def score_toxicity(docs: DataFrame, model: KernelSvm) -> DataFrame:
     """
 
     def scores(texts: pa.Array) -> list:
-        words, margins = strongest_words(texts, model.margins)
+        words, margins = strongest_words(texts, model.margins, rejoin_above=_FRAGMENT_MARGIN)
         return [1 / (1 + np.exp(-_SCORE_SLOPE * margins)), words]
 
     return derive(docs, whole_text(), "score double, worst_word string", scores, drop=["text"])
@@ -117,7 +121,7 @@ def _hardest_witnesses(clean_texts: DataFrame, model: KernelSvm) -> dict[str, in
     return _top_words(violating.groupBy("word").agg(F.count("*").alias("count"), F.max("rating").alias("top")), "top")
 
 
-def _witnesses(texts: DataFrame, rate) -> DataFrame:
+def _witnesses(texts: DataFrame, rate: Rate) -> DataFrame:
     """Each sentence's strongest ``word`` and its ``rating``."""
     hashed = texts.select(F.xxhash64("text").alias("text_hash"), F.split("text", _SENTENCE_END).alias("sentences"))
     sentences = hashed.select("text_hash", F.explode("sentences").alias("text"))
@@ -132,6 +136,17 @@ def _fit(
     kernel: SubsequenceKernel, toxic: dict[str, int], clean: dict[str, int], hardest: list[str], size: int, cost: float
 ) -> KernelSvm:
     """The landmarks are the commonest toxic witnesses and the hardest clean ones. Frequent words weigh a bit more."""
-    landmarks = list(dict.fromkeys([*list(toxic)[: size // 2], *hardest]))[:size]
-    costs = np.append(1 + np.log(list(toxic.values())), -1 - np.log(list(clean.values())))
-    return KernelSvm.fit(kernel, [*toxic, *clean], cost * costs, landmarks)
+    disguised = _disguises(toxic)
+    landmarks = list(dict.fromkeys([*[*toxic, *disguised][: size // 3], *hardest]))[:size]
+    costs = [1 + np.log(list(toxic.values())), -1 - np.log(list(clean.values())), [_DISGUISE_WEIGHT] * len(disguised)]
+    return KernelSvm.fit(kernel, [*toxic, *clean, *disguised], cost * np.concatenate(costs), landmarks)
+
+
+def _disguises(toxic: dict[str, int]) -> list[str]:
+    """Witnesses with a letter inserted or drawn out. Without them the boundary would hug the spellings seen."""
+    random, disguised = Random(0), []
+    for word in random.choices(list(toxic), list(toxic.values()), k=_N_DISGUISES):
+        at = random.randint(1, max(len(word) - 1, 1))
+        inserted = random.choice([random.choice(ascii_lowercase), word[at - 1] * random.randint(1, 3)])
+        disguised.append(word[:at] + inserted + word[at:])
+    return disguised

@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 from wardscore.llm.batches import lists_of, substitute
 
 _MAX_LETTERS, _MIN_SPACED_LETTERS = 24, 3
+# Two innocent words easily resemble a third by chance, so when joined they must match it closely.
+_JOIN_PENALTY = 0.8
+
+Rate = Callable[[pa.Array], np.ndarray]
 
 
 class Words(NamedTuple):
@@ -48,11 +52,29 @@ class Words(NamedTuple):
         of_piece, of_spelled = np.split(words.indices.to_numpy(), [len(pieces.values)])
         return cls(words.dictionary, np.append(owners, spellers), np.append(of_piece[numbers], of_spelled))
 
+    def with_rejoined(self, is_fragment: np.ndarray) -> "Words":
+        """Add each pair of neighbours of which one is a fragment, as a single word."""
+        marked = is_fragment[self.numbers]
+        firsts = np.flatnonzero((marked[:-1] | marked[1:]) & (self.owners[:-1] == self.owners[1:]))
+        halves = (self.distinct.take(self.numbers[uses]) for uses in (firsts, firsts + 1))
+        joined = pc.binary_join_element_wise(*halves, "").dictionary_encode()
+        return Words(
+            pa.concat_arrays([self.distinct, joined.dictionary]),
+            np.append(self.owners, self.owners[firsts]),
+            np.append(self.numbers, len(self.distinct) + joined.indices.to_numpy()),
+        )
+
+
+def strongest_words(texts: pa.Array, rate: Rate, rejoin_above: float = np.inf) -> tuple[pa.Array, np.ndarray]:
+    """Each text's word with the highest rating, the first among equals, and that rating. Without words: null, -inf.
 
-def strongest_words(texts: pa.Array, rate: Callable[[pa.Array], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
-    """Each text's word with the highest rating, the first among equals, and that rating. Without words: null, -inf."""
+    A word rated above ``rejoin_above`` may be half of one that a space splits, so it is also read with each neighbour.
+    """
     words = Words.of(texts)
-    ratings, best = rate(words.distinct).astype(np.float64)[words.numbers], np.full(len(texts), -np.inf)
+    ratings = rate(words.distinct)
+    words = words.with_rejoined(ratings > rejoin_above)
+    ratings = np.append(ratings, rate(words.distinct[len(ratings) :]) - _JOIN_PENALTY)
+    ratings, best = ratings.astype(np.float64)[words.numbers], np.full(len(texts), -np.inf)
     np.maximum.at(best, words.owners, ratings)
     winners, chosen = np.flatnonzero(ratings == best[words.owners]), np.full(len(texts), -1)
     owners, firsts = np.unique(words.owners[winners], return_index=True)
