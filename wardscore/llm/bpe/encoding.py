@@ -16,6 +16,9 @@ from wardscore.llm.bpe.transducer import Transducer
 from wardscore.llm.documents import whole_text
 from wardscore.sources.scratch import Scratch
 
+# With the number of words, this bounds the size of a lexicon.
+_MAX_WORD_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -43,7 +46,7 @@ def distribute(spark: SparkSession, transducer: Transducer) -> Lexicon:
 
 
 def compile_lexicon(docs: DataFrame, codec: Codec, max_words: int = 65_536) -> Lexicon:
-    """Count the words of all texts, and compile the ``max_words`` most frequent of those that recur.
+    """Count the words of all texts, and compile the ``max_words`` most frequent of the short ones that recur.
 
     The lexicon only saves work: a word gets the same ids whether or not it is in it.
     """
@@ -53,7 +56,8 @@ def compile_lexicon(docs: DataFrame, codec: Codec, max_words: int = 65_536) -> L
         return [words, np.bincount(numbers.flatten().to_numpy(), minlength=len(words))]
 
     partial = summarize(docs, whole_text(), "word binary, uses long", word_counts, 2 * SLICE_BYTES)
-    recurring = partial.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
+    short = partial.where(F.octet_length("word") <= _MAX_WORD_BYTES)
+    recurring = short.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
     words = recurring.orderBy(F.desc("uses"), "word").limit(max_words).toArrow()["word"].combine_chunks()
     entries = dict(zip(words.to_pylist(), codec.encode_words(words).to_pylist()))
     return distribute(docs.sparkSession, Transducer.compile(entries))
