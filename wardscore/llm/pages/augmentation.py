@@ -25,10 +25,11 @@ _PHRASES = {
 
 def hide_landmarks(page: Page, share: float, random: Random) -> Page:
     """The page with about this share of its elements no longer saying which part they are."""
+    box = random.choice(["div", "div", "div", "td"])
 
     def anonymous(element: Element) -> Element:
         names = tuple(name for name in element.names if name not in PART_OF_NAME)
-        return Element(element.parent, "div" if element.tag in PART_OF_TAG else element.tag, names)
+        return Element(element.parent, box if element.tag in PART_OF_TAG else element.tag, names)
 
     return Page([anonymous(element) if random.random() < share else element for element in page.elements], page.blocks)
 

@@ -8,11 +8,11 @@ from wardscore.llm.pages.blocks import Page
 PARTS = {
     "article": ("article", "article entry post story"),
     "content": ("main", "content main"),
-    "header": ("header", "header masthead topbar"),
-    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager"),
-    "footer": ("footer", "footer contentinfo copyright legal"),
-    "sidebar": ("aside", "sidebar side aside complementary widget related recommended trending popular"),
-    "notice": ("dialog", "cookie cookies consent gdpr notice alert banner modal popup dialog hidden"),
+    "header": ("header", "header hdr masthead topbar toolbar byline"),
+    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager"),
+    "footer": ("footer", "footer foot ftr contentinfo copyright legal"),
+    "sidebar": ("aside", "sidebar side rail aside complementary widget related recommended trending popular"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert banner modal popup dialog paywall hidden"),
     "advert": ("", "ad ads advert adverts advertisement advertising sponsor sponsored promo"),
     "sharing": ("", "share sharing social tags"),
     "form": ("form button select label", "form search login signup subscribe newsletter"),
