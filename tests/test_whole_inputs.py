@@ -109,9 +109,9 @@ def test_one_large_score_file_is_split_between_tasks(spark, tmp_path, configure)
 def test_a_byte_order_mark_is_not_the_header(spark, tmp_path, configure, ending):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     (tmp_path / "in").mkdir()
-    for name, mark in (("plain.csv", ""), ("marked.csv", "﻿")):
+    for name, mark in (("plain.csv", ""), ("marked.csv", "\ufeff")):
         text = mark + "\n".join([HEADER, *[csv_line(raw_row())] * 20]) + ending
         (tmp_path / "in" / name).write_bytes(text.encode())
     assert ingest.load_survey_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 20
     rejected = Store(spark, f"{tmp_path}/out").scan(QUARANTINE_TABLE)
-    assert_rows(rejected.where("line_no = 1"), [("marked.csv", 1, "bad_header", "﻿" + HEADER)])
+    assert_rows(rejected.where("line_no = 1"), [("marked.csv", 1, "bad_header", "\ufeff" + HEADER)])

@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,24 +16,24 @@ from wardscore.stats.regression import NoCompleteRowsError
 JOB_MODULES = (ingest, modeling, maintenance, audits, reporting, statistics, runs, streams, exploration)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_") and _parameters(job)[0].name == "spark"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardscore", description="Hospital patient-experience analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardscore", description="Run one job on Spark and show its result.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     parser.add_argument("--save", metavar="FOLDER", help="also write the whole result as Parquet to this new folder")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -41,13 +42,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardscore").setLevel(logging.INFO)
 
     spark = build_session(arguments.master, dict(arguments.conf))
-    job = jobs()[arguments.job]
+    job = jobs(modules)[arguments.job]
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)[1:]}
     try:
         result = job(spark, **options)

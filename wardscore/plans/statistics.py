@@ -197,7 +197,8 @@ def nonlinear_expected_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_table: str | None = None
 ) -> DataFrame:
     """Give expected overall scores from a polynomial model, and record its test error beside the linear model's."""
-    predictions = nonlinear.polynomial_predictions(read_scores(spark, data_dir, scores_table), is_test=F.col("hospital_id") % 5 == 0)
+    scores = read_scores(spark, data_dir, scores_table)
+    predictions = nonlinear.polynomial_predictions(scores, is_test=F.col("hospital_id") % 5 == 0)
     record_figures(Store(spark, output_dir), "nonlinear_fit", nonlinear.held_out_errors(predictions).first().asDict())
     return predictions.select("hospital_id", "is_test", TARGET, EXPECTED)
 
