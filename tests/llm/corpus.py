@@ -22,7 +22,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def odd_rows(first_id: int = 900) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, foreign and very long texts; null ids; a repeated row and a repeated id."""
-    texts = [None, "", " \n\t\r ", "İstanbul ΟΔΟΣ 漢字 😀 x\x00y", prose(901, 30_000), "z" * 20_000]
+    texts = [None, "", " \n\t\r ", "İstanbul ΟΔΟΣ 漢字 😀\u00a0x\x00y", prose(901, 30_000), "z" * 20_000]
     rows = list(enumerate(texts, first_id))
     twice, shared_id = (first_id + 10, prose(902)), first_id + 11
     return [*rows, twice, twice, (shared_id, prose(903)), (shared_id, prose(904)), (None, prose(905)), (None, None)]

@@ -18,7 +18,7 @@ from wardscore.llm.bpe.splitting import PLAIN_LETTERS
 from wardscore.llm.bpe.transducer import Transducer
 from wardscore.llm.queries import bpe_round_trip
 
-FRAGMENTS = ["<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", " ", "\n", "\x1c", "\x85", "é", "İ", "ΟΣ", "aaaaa"]
+FRAGMENTS = ["<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", " ", "\n", "\x1c", "\x85", "e\u0301", "İ", "ΟΣ", "aaaaa"]
 TEXTS = st.lists(st.one_of(st.sampled_from([*FRAGMENTS, "The", "(", ").", "42", "ha" * 30]), st.text())).map("".join)
 
 

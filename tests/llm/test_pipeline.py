@@ -5,6 +5,8 @@ import corpus_pipeline
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clutter
 from tests.llm.test_bpe import library_ids
+from wardscore import cli
+from wardscore.llm import queries
 from wardscore.sources.store import Store
 
 
@@ -38,3 +40,9 @@ def test_rewriting_stages_keep_odd_rows_and_foreign_columns(spark, name):
 def test_no_documents(spark, tmp_path):
     full_documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_each_operator_is_a_subcommand(spark, sample_dir, tmp_path):
+    assert len(cli.jobs([queries])) == 10
+    cli.main(["--save", f"{tmp_path}/found", "secret_findings", sample_dir], [queries])
+    assert spark.read.parquet(f"{tmp_path}/found").count() == Store(spark, sample_dir).scan("documents").count()
