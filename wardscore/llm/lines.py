@@ -15,7 +15,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardscore.llm.documents import boxed, let, whole_text, words_of
+from wardscore.llm.documents import boxed, let, row_key, whole_text, words_of
 from wardscore.operators.joins import lookup, per_key
 from wardscore.sources.scratch import Scratch, materialize
 
@@ -84,10 +84,14 @@ def drop_recurring_lines(
     null and has no lines, a text that loses all its lines becomes empty, and no rows give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
-        recurring = _recurring_lines(docs, min_documents, tree, scratch)
+        parsed = scratch.materialize(_parsed_lines(docs, tree))
+        recurring = _recurring_lines(parsed, min_documents, tree, scratch)
         if keep_first:
             recurring = recurring.where(F.isnull("first_id") | (F.col("first_id") != F.col("owner_id")))
-        dropped = materialize(recurring.groupBy(*_TEXT).agg(F.collect_list("line_no").alias("dropped")))
+        by_text = per_key(recurring, _TEXT, F.collect_list("line_no").alias("dropped"))
+        # Handing the verdicts to the ids first spreads the copies of one text over all tasks when the texts join.
+        by_row = lookup(parsed.select("doc_id", *_TEXT).distinct(), by_text, _TEXT)
+        dropped = materialize(by_row.select(F.struct("doc_id", "text_hash").alias("row_key"), "dropped"))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -96,7 +100,7 @@ def drop_recurring_lines(
     text = F.col("row.text")
     cleaned = F.when(F.isnull("dropped"), text).otherwise(let(F.split(text, "\n"), remaining))
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    rows = lookup(boxed(docs.drop("n_lines", "n_lines_dropped"), *_text_key()), dropped, _TEXT, "left")
+    rows = lookup(boxed(docs.drop("n_lines", "n_lines_dropped"), row_key()), dropped, ["row_key"], "left")
     return rows.select(
         F.col("row").withField("text", cleaned).alias("row"),
         F.when(text != "", line_feeds + 1).otherwise(0).cast("long").alias("n_lines"),
@@ -107,7 +111,8 @@ def drop_recurring_lines(
 def recurring_templates(docs: DataFrame, min_documents: int = 3, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What ``drop_recurring_lines`` removes: each ``template`` with ``<*>`` where its lines differ, and ``n_texts``."""
     with Scratch(docs.sparkSession) as scratch:
-        recurring = materialize(_recurring_lines(docs, min_documents, tree, scratch))
+        parsed = scratch.materialize(_parsed_lines(docs, tree))
+        recurring = materialize(_recurring_lines(parsed, min_documents, tree, scratch))
     lines = lookup(_tokenized_lines(docs, tree), recurring, [*_TEXT, "line_no"])
     tokens = lines.select("template_id", F.posexplode("tokens").alias("position", "token"))
     agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD).alias("token")
@@ -118,39 +123,51 @@ def recurring_templates(docs: DataFrame, min_documents: int = 3, tree: TemplateT
     return written_out.join(counts, "template_id").select("template", "n_texts")
 
 
-def _text_key() -> list[Column]:
-    return [F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("text_bytes")]
-
-
 def _tokenized_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    keyed = docs.select("doc_id", *_text_key(), F.split(whole_text(), "\n").alias("lines"))
+    text_key = F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("text_bytes")
+    keyed = docs.select("doc_id", *text_key, F.split(whole_text(), "\n").alias("lines"))
     lines = keyed.select("doc_id", *_TEXT, F.posexplode("lines").alias("line_no", "line"))
     return lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", tree.tokens(F.col("line"))).drop("line")
 
 
-def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    return _tokenized_lines(docs, tree).select("doc_id", *_TEXT, "line_no", *tree.shape(F.col("tokens")))
+
+
+def _recurring_lines(lines: DataFrame, min_documents: int, tree: TemplateTree, scratch: Scratch) -> DataFrame:
     """Each line of a distinct text that fits a recurring template, with the commonest such template.
 
     ``first_id`` is the smallest id of the line's own text, and ``owner_id`` that of any text sharing a template.
     """
-    lines = _tokenized_lines(docs, tree).select("doc_id", *_TEXT, "line_no", *tree.shape(F.col("tokens")))
-    lines = scratch.materialize(lines)
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
     in_busy_leaf = lookup(lines, scratch.materialize(busy_leaves), ["leaf"], "left_semi")
-    lines = scratch.materialize(in_busy_leaf.groupBy(*_TEXT, "line_no", *_SHAPE).agg(F.min("doc_id").alias("first_id")))
+    places = F.min("doc_id").alias("first_id"), F.collect_set("line_no").alias("line_numbers")
+    uses = scratch.materialize(in_busy_leaf.groupBy(*_TEXT, *_SHAPE).agg(*places))
+    uses = uses.withColumn("shape_id", F.xxhash64(*_SHAPE))
 
     # The first few texts of a shape prove all that its other texts could.
-    texts = lines.groupBy(*_SHAPE, "text_hash").agg(F.min("first_id").alias("first_id"))
-    place = F.row_number().over(Window.partitionBy(*_SHAPE).orderBy(F.asc_nulls_last("first_id"), "text_hash"))
-    witnesses = scratch.materialize(texts.withColumn("place", place).where(F.col("place") <= min_documents))
+    place = F.row_number().over(Window.partitionBy("shape_id").orderBy(F.asc_nulls_last("first_id"), "text_hash"))
+    ranked = uses.select("shape_id", *_SHAPE, "text_hash", "first_id", place.alias("place"))
+    witnesses = scratch.materialize(ranked.where(F.col("place") <= min_documents))
+    witnesses = scratch.materialize(_with_recurring_fields(witnesses, min_documents))
 
     proposed = witnesses.select("text_hash", "first_id", tree.proposals()).groupBy("template_id")
     templates = proposed.agg(F.count_distinct("text_hash").alias("support"), F.min("first_id").alias("owner_id"))
     templates = scratch.materialize(templates.where(F.col("support") >= min_documents))
 
-    shape_id = F.xxhash64(*_SHAPE).alias("shape_id")
     shapes = witnesses.where(F.col("place") == 1)
-    fitting = lookup(shapes.select(shape_id, tree.proposals()), templates, ["template_id"])
+    fitting = lookup(shapes.select("shape_id", tree.proposals()), templates, ["template_id"])
     commonest = F.max(F.struct("support", "template_id")).template_id.alias("template_id")
     verdicts = per_key(fitting, ["shape_id"], commonest, F.min("owner_id").alias("owner_id"))
-    return lookup(lines.select(*_TEXT, "line_no", "first_id", shape_id), verdicts, ["shape_id"]).drop("shape_id")
+    line_no = F.explode("line_numbers").alias("line_no")
+    return lookup(uses, verdicts, ["shape_id"]).select(*_TEXT, line_no, "first_id", "template_id", "owner_id")
+
+
+def _with_recurring_fields(witnesses: DataFrame, min_documents: int) -> DataFrame:
+    """A template recurs only if each of its fixed fields does, which rules out most lines before they propose any."""
+    fields = witnesses.select("shape_id", "leaf", "n_open", F.posexplode("fields").alias("position", "field"))
+    fields = fields.select("shape_id", "n_open", F.xxhash64("leaf", "position", "field").alias("field"))
+    recurring = per_key(fields, ["field"], F.count("*").alias("uses")).where(F.col("uses") >= min_documents)
+    enough = (F.count("*") >= FIELDS - F.max("n_open")).alias("enough")
+    shapes = per_key(lookup(fields, recurring, ["field"], "left_semi"), ["shape_id"], enough)
+    return lookup(witnesses, shapes.where("enough"), ["shape_id"], "left_semi")
