@@ -51,7 +51,8 @@ def test_every_line_of_a_delivery_is_loaded_or_quarantined(spark, tmp_path):
     long_line = csv_line(raw_row(answer_percent_footnote=long_footnote))
     files = {
         "mixed 100%+.csv": "\n".join([HEADER, GOOD_LINE[:-3], GOOD_LINE, "  ", HEADER, GOOD_LINE + ",", long_line]),
-        "windows.csv": f"\ufeff{HEADER}\r\n{GOOD_LINE}\r\n",
+        "windows.csv": f"{HEADER}\r\n{GOOD_LINE}\r\n",
+        "marked.csv": f"\ufeff{HEADER}\r\n{GOOD_LINE}\r\n",
         "other.csv": f"{HEADER.upper()}\n{GOOD_LINE}\n",
         "empty.csv": "",
     }
@@ -65,6 +66,8 @@ def test_every_line_of_a_delivery_is_loaded_or_quarantined(spark, tmp_path):
             ("mixed 100%+.csv", 4, "blank", "  "),
             ("mixed 100%+.csv", 5, "repeated_header", HEADER),
             ("mixed 100%+.csv", 6, "field_count", GOOD_LINE + ","),
+            ("marked.csv", 1, "bad_header", f"\ufeff{HEADER}"),
+            ("marked.csv", 2, "bad_header", GOOD_LINE),
             ("other.csv", 1, "bad_header", HEADER.upper()),
             ("other.csv", 2, "bad_header", GOOD_LINE),
         ],
