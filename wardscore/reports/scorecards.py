@@ -97,5 +97,8 @@ def _group_means(
     else:
         raise ValueError(f"threshold_basis must be 'rows' or 'hospital', not {threshold_basis!r}")
 
-    ratios = (Sums.read(mean).rounded_mean().alias(mean) for mean in means)
-    return add_up(parts, key, F.sum(SURVEYS)).where(F.col(SURVEYS) >= min_surveys).select(*key, *ratios)
+    # One rounding expression serves all the means, which keeps a wide scorecard quick to plan.
+    totals = F.array(*(F.struct(*map(Column.alias, Sums.read(mean), Sums._fields)) for mean in means))
+    rounded = F.transform(totals, lambda total: Sums(*(total[part] for part in Sums._fields)).rounded_mean())
+    groups = add_up(parts, key, F.sum(SURVEYS)).where(F.col(SURVEYS) >= min_surveys).withColumn("means", rounded)
+    return groups.select(*key, *(F.col("means")[number].alias(mean) for number, mean in enumerate(means)))
