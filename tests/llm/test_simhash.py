@@ -7,6 +7,7 @@ import xxhash
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clutter
 from tests.llm.test_embeddings import smallest_reachable
+from tests.test_scale import plan_of
 from wardscore.llm.components import Forest
 from wardscore.llm.hamming import hamming_links
 from wardscore.llm.queries import simhash_groups
@@ -58,5 +59,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id"), [(2,), (900,), (903,), (904,), (905,), (910,), (911,), (911,), (None,)])
 
 
+def test_the_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # One exchange for the texts, and one for the keys of the rows that stay.
+    assert plan_of(drop_near_duplicates(documents(spark, [(1, "a")]))).count("Exchange hashpartitioning") == 2
+
+
 def test_no_documents(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []

@@ -40,9 +40,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     preference = F.struct(F.isnull("row_key.doc_id"), "row_key")
     groups = _grouped(docs, shingle_words, max_distance).groupBy("root")
-    chosen = materialize(groups.agg(F.min(preference).row_key.alias("row_key")).select("row_key"))
-    unique = first_per_key(boxed(docs, row_key()), ["row_key"], F.to_json(F.col("row").dropFields("text")))
-    return unique.join(chosen, "row_key", "left_semi").select("row.*")
+    # The join would cast a struct key and so shuffle the texts again. With a string it reuses the window's shuffle.
+    chosen = materialize(groups.agg(F.min(preference).row_key.cast("string").alias("key")).select("key"))
+    keyed = boxed(docs, row_key().cast("string").alias("key"))
+    unique = first_per_key(keyed, ["key"], F.to_json(F.col("row").dropFields("text")))
+    return unique.join(chosen, "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
