@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clutter
 from wardscore.llm.queries import toxicity_scores
 from wardscore.llm.toxicity.classifier import score_toxicity, train_toxicity
 from wardscore.llm.toxicity.kernel import SubsequenceKernel
-from wardscore.llm.toxicity.words import Words
+from wardscore.llm.toxicity.words import Words, strongest_words
 
 INSULTS = ["idiot", "stupid", "worthless", "disgusting", "pathetic"]
 
@@ -64,6 +64,23 @@ def test_disguised_insults_are_caught_anywhere_and_clean_texts_pass(spark, model
     assert [number for number in sorted(scores) if scores[number] >= 0.5] == list(range(len(toxic)))
 
 
+def test_a_second_use_of_the_strongest_word_is_its_runner_up():
+    texts = pa.array(["to three to three", "three four", "three", ""])
+    found = strongest_words(texts, lambda words: np.array([len(word) for word in words.to_pylist()], float))
+    assert found.words.to_pylist() == ["three", "three", "three", None]
+    assert found.runners_up.tolist() == [5, 4, -np.inf, -np.inf]
+
+
+def test_a_word_that_clean_texts_use_too_needs_a_second_witness(spark):
+    endings = [("idiot", 1), ("donkey. You donkey. Such a donkey", 1), ("", 0), ("", 0)] * 150 + [("donkey", 0)] * 8
+    docs = documents(spark, [(number, f"{prose(number, 8)} {ending}") for number, (ending, _) in enumerate(endings)])
+    model = train_toxicity(docs, labels(spark, [(number, toxic) for number, (_, toxic) in enumerate(endings)]))
+    long = prose(1000, 5000)
+    texts = [f"{long} donkey", f"donkey {long} donkey", f"{long} idiot"]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    assert_rows(scored.select("doc_id", F.col("score") >= 0.5), [(0, False), (1, True), (2, True)])
+
+
 def test_odd_rows(spark, model):
     scored = score_toxicity(with_clutter(documents(spark, odd_rows()), "score"), model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score < 0.5 for row in scored)

@@ -3,8 +3,12 @@
 One word makes a sentence an insult, so a sentence's margin is that of its strongest word, its witness, as in
 Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002). A text is as toxic as its worst
 sentence. Spark finds and counts the witnesses; only a bounded number of them reach the solver.
+
+Innocent words can resemble insults. Where the labels show that, a doubtful witness counts in full only if the text
+holds a second one. Length never dilutes the evidence, so a clear insult is found in a text of any size.
 """
 
+from dataclasses import dataclass
 from math import log
 from random import Random
 from string import ascii_lowercase
@@ -19,16 +23,26 @@ from wardscore.llm.batches import derive, summarize
 from wardscore.llm.documents import whole_text
 from wardscore.llm.toxicity.kernel import SubsequenceKernel
 from wardscore.llm.toxicity.svm import KernelSvm
-from wardscore.llm.toxicity.words import Rate, Words, strongest_words
+from wardscore.llm.toxicity.words import Rate, Strongest, Words, strongest_words
 from wardscore.sources.scratch import Scratch
 
 _SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
-_MAX_SUSPECTS, _MAX_WITNESSES = 50_000, 3000
+_STRONGEST_FIELDS = "word string, rating double, runner_up double"
 # The share of toxic texts among those that hold a truly insulting word.
 _INSULT_PRECISION = 0.95
 # Disguised copies of the toxic witnesses, and what each weighs beside a real example.
 _N_DISGUISES, _DISGUISE_WEIGHT = 2000, 0.1
 _SCORE_SLOPE, _FRAGMENT_MARGIN = 3.0, -0.4
+# All lie well under 1, the margin at which the machine places the insults that it is sure of.
+_LONE_DISCOUNTS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machine that rates words, and the most that a witness loses of its margin when no other backs it."""
+
+    svm: KernelSvm
+    lone_discount: float = 0.0
 
 
 def train_toxicity(
@@ -39,13 +53,18 @@ def train_toxicity(
     passes: int = 3,
     cost: float = 10.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-) -> KernelSvm:
+    max_suspects: int = 50_000,
+    max_witnesses: int = 3000,
+) -> ToxicityModel:
     """Fit on the whole texts of a repeatable sample of at most ``max_rows`` of the ``labels`` (doc_id, toxic).
 
     A labelled text may be one sentence or many. All sentences of a clean text are labelled clean. Those of a toxic
     text are labelled toxic if their words are about as typical of toxic texts as any in it; the rest are not used.
     Each of the ``passes`` adds the clean sentences that the model so far finds hardest, and fits again.
 
+    Toxic witnesses are sought among the ``max_suspects`` words most typical of the sample's toxic texts. The solver
+    gets at most ``max_witnesses`` distinct ones of each class, and as many more clean ones in each pass.
+
     Labels with a null id or value are ignored. Copies count once, and as toxic if any is labelled so. Without
     toxic examples the model finds nothing toxic.
     """
@@ -57,20 +76,20 @@ def train_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.materialize(labelled.groupBy("text").agg(verdict))
         usage = scratch.materialize(_word_usage(texts))
-        toxic = _toxic_witnesses(texts, usage)
+        toxic = _top_words(_toxic_witnesses(texts, usage, max_suspects), "count", max_witnesses)
         if not toxic:
-            return KernelSvm.constant(kernel, -1.0)
+            return ToxicityModel(KernelSvm.constant(kernel, -1.0))
 
-        clean = _top_words(usage.where(F.col("clean") > 0).withColumn("count", F.col("clean")), "count")
-        model = _fit(kernel, toxic, clean, list(clean), n_landmarks, cost)
+        clean = _top_words(usage.where(F.col("clean") > 0).withColumn("count", F.col("clean")), "count", max_witnesses)
+        svm = _fit(kernel, toxic, clean, list(clean), n_landmarks, cost)
         for _ in range(passes if clean else 0):
-            clean |= _hardest_witnesses(texts.where(~F.col("toxic")), model)
-            hardest = pa.array(list(clean)).take(np.argsort(-model.margins(pa.array(list(clean))), kind="stable"))
-            model = _fit(kernel, toxic, clean, hardest.to_pylist(), n_landmarks, cost)
-    return model
+            clean |= _top_words(_hardest_witnesses(texts.where(~F.col("toxic")), svm), "top", max_witnesses)
+            hardest = pa.array(list(clean)).take(np.argsort(-svm.margins(pa.array(list(clean))), kind="stable"))
+            svm = _fit(kernel, toxic, clean, hardest.to_pylist(), n_landmarks, cost)
+        return ToxicityModel(svm, _lone_discount(texts, svm))
 
 
-def score_toxicity(docs: DataFrame, model: KernelSvm) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` by its ``score`` from 0 to 1, where 0.5 and above means toxic, and its ``worst_word``.
 
     Every word of the text is read, and nothing but the text. A null or empty text, or one without letters, scores 0
@@ -78,12 +97,25 @@ def score_toxicity(docs: DataFrame, model: KernelSvm) -> DataFrame:
     """
 
     def scores(texts: pa.Array) -> list:
-        words, margins = strongest_words(texts, model.margins, rejoin_above=_FRAGMENT_MARGIN)
+        words, best, second = _worst_words(texts, model.svm)
+        margins = np.maximum(best - model.lone_discount, second)
         return [1 / (1 + np.exp(-_SCORE_SLOPE * margins)), words]
 
     return derive(docs, whole_text(), "score double, worst_word string", scores, drop=["text"])
 
 
+def _worst_words(texts: pa.Array, svm: KernelSvm) -> Strongest:
+    return strongest_words(texts, svm.margins, rejoin_above=_FRAGMENT_MARGIN)
+
+
+def _lone_discount(texts: DataFrame, svm: KernelSvm) -> float:
+    """The smallest of the discounts that misjudge the fewest labelled texts."""
+    rated = derive(texts, F.col("text"), _STRONGEST_FIELDS, lambda batch: _worst_words(batch, svm), ["text"])
+    verdicts = (F.greatest(F.col("rating") - discount, "runner_up") >= 0 for discount in _LONE_DISCOUNTS)
+    errors = rated.agg(*(F.count_if(verdict != F.col("toxic")) for verdict in verdicts)).first()
+    return min(zip(errors, _LONE_DISCOUNTS))[1]
+
+
 def _word_usage(texts: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` texts each ``word`` occurs."""
 
@@ -99,13 +131,13 @@ def _word_usage(texts: DataFrame) -> DataFrame:
     return toxic.unionByName(clean, allowMissingColumns=True).groupBy("word").agg(*totals)
 
 
-def _toxic_witnesses(texts: DataFrame, usage: DataFrame) -> dict[str, int]:
-    """The witnesses of the sentences labelled toxic, each with its number of sentences."""
+def _toxic_witnesses(texts: DataFrame, usage: DataFrame, max_suspects: int) -> DataFrame:
+    """Each ``word`` that is the witness of a sentence labelled toxic, with its ``count`` of sentences."""
     n_toxic, n_texts = texts.agg(F.count_if("toxic"), F.count("*")).first()
     base_rate = min((n_toxic + 1) / (n_texts + 2), _INSULT_PRECISION - 0.05)
     for_it, against_it = log(_INSULT_PRECISION / base_rate), log((1 - _INSULT_PRECISION) / (1 - base_rate))
     rated = usage.select("word", (F.col("toxic") * for_it + F.col("clean") * against_it).alias("evidence"))
-    suspects = rated.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "word").limit(_MAX_SUSPECTS).toArrow()
+    suspects = rated.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "word").limit(max_suspects).toArrow()
 
     def evidence(words: pa.Array) -> np.ndarray:
         return suspects["evidence"].take(pc.index_in(words, suspects["word"])).fill_null(0).to_numpy()
@@ -113,23 +145,23 @@ def _toxic_witnesses(texts: DataFrame, usage: DataFrame) -> dict[str, int]:
     witnesses = _witnesses(texts.where(F.col("toxic")), evidence)
     best_in_text = F.max("rating").over(Window.partitionBy("text_hash"))
     guilty = witnesses.withColumn("best", best_in_text).where(F.col("rating") > F.col("best") / 2)
-    return _top_words(guilty.groupBy("word").count(), "count")
+    return guilty.groupBy("word").count()
 
 
-def _hardest_witnesses(clean_texts: DataFrame, model: KernelSvm) -> dict[str, int]:
-    violating = _witnesses(clean_texts, model.margins).where(F.col("rating") > -1)
-    return _top_words(violating.groupBy("word").agg(F.count("*").alias("count"), F.max("rating").alias("top")), "top")
+def _hardest_witnesses(clean_texts: DataFrame, svm: KernelSvm) -> DataFrame:
+    violating = _witnesses(clean_texts, svm.margins).where(F.col("rating") > -1)
+    return violating.groupBy("word").agg(F.count("*").alias("count"), F.max("rating").alias("top"))
 
 
 def _witnesses(texts: DataFrame, rate: Rate) -> DataFrame:
     """Each sentence's strongest ``word`` and its ``rating``."""
     hashed = texts.select(F.xxhash64("text").alias("text_hash"), F.split("text", _SENTENCE_END).alias("sentences"))
     sentences = hashed.select("text_hash", F.explode("sentences").alias("text"))
-    return derive(sentences, F.col("text"), "word string, rating double", lambda s: strongest_words(s, rate), ["text"])
+    return derive(sentences, F.col("text"), _STRONGEST_FIELDS, lambda s: strongest_words(s, rate), ["text"])
 
 
-def _top_words(counted: DataFrame, by: str) -> dict[str, int]:
-    return dict(counted.orderBy(F.desc(by), "word").limit(_MAX_WITNESSES).select("word", "count").collect())
+def _top_words(counted: DataFrame, by: str, size: int) -> dict[str, int]:
+    return dict(counted.orderBy(F.desc(by), "word").limit(size).select("word", "count").collect())
 
 
 def _fit(

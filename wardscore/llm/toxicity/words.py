@@ -65,8 +65,16 @@ class Words(NamedTuple):
         )
 
 
-def strongest_words(texts: pa.Array, rate: Rate, rejoin_above: float = np.inf) -> tuple[pa.Array, np.ndarray]:
-    """Each text's word with the highest rating, the first among equals, and that rating. Without words: null, -inf.
+class Strongest(NamedTuple):
+    """For each text its highest-rated word, that rating, and the highest rating of any other use of a word."""
+
+    words: pa.Array
+    ratings: np.ndarray
+    runners_up: np.ndarray
+
+
+def strongest_words(texts: pa.Array, rate: Rate, rejoin_above: float = np.inf) -> Strongest:
+    """Among equally rated words the first wins. Where a text has too few words, they are null and rated -inf.
 
     A word rated above ``rejoin_above`` may be half of one that a space splits, so it is also read with each neighbour.
     """
@@ -79,7 +87,9 @@ def strongest_words(texts: pa.Array, rate: Rate, rejoin_above: float = np.inf) -
     winners, chosen = np.flatnonzero(ratings == best[words.owners]), np.full(len(texts), -1)
     owners, firsts = np.unique(words.owners[winners], return_index=True)
     chosen[owners] = words.numbers[winners[firsts]]
-    return words.distinct.take(pa.array(chosen, mask=chosen < 0)), best
+    ratings[winners[firsts]], second = -np.inf, np.full(len(texts), -np.inf)
+    np.maximum.at(second, words.owners, ratings)
+    return Strongest(words.distinct.take(pa.array(chosen, mask=chosen < 0)), best, second)
 
 
 def _pieces(words: pa.Array) -> pa.ListArray:
