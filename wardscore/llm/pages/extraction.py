@@ -20,28 +20,37 @@ from wardscore.llm.pages.landmarks import DROP, declared_labels
 from wardscore.llm.pages.lstm import BiLstm, train_lstm
 from wardscore.llm.pages.vectors import block_vectors
 
-_MAX_TRAINING_BYTES, _MAX_TRAINING_BLOCKS = 200_000, 400
+MAX_TRAINING_BLOCKS = 400
+
 _HIDDEN_SHARES = (0, 0, 0.5, 1)
 
 
-def train_block_labeller(pages: DataFrame, max_pages: int = 200, n_layouts: int = 1500, steps: int = 600) -> BiLstm:
+def train_block_labeller(
+    pages: DataFrame,
+    max_pages: int = 200,
+    n_layouts: int = 1500,
+    steps: int = 600,
+    max_bytes: int = 200_000,
+    max_blocks: int = MAX_TRAINING_BLOCKS,
+) -> BiLstm:
     """Fit on a repeatable sample of at most ``max_pages`` pages, and on its text set in ``n_layouts`` new layouts.
 
-    Only pages of up to 200 kB and 400 blocks are learnt from. Without any, the layouts alone train the labeller.
+    Only pages of up to ``max_bytes`` and ``max_blocks`` are learnt from, though the labeller reads pages of any size.
+    Without such pages, the layouts alone train it.
     """
-    markup = pages.select(whole_text("html").alias("html")).where(F.octet_length("html") <= _MAX_TRAINING_BYTES)
+    markup = pages.select(whole_text("html").alias("html")).where(F.octet_length("html") <= max_bytes)
     drawn = markup.where(F.pmod(F.xxhash64("html"), F.lit(pages.count() + 1)) < 2 * max_pages).distinct()
     sample = [parse_page(row.html) for row in drawn.orderBy(F.xxhash64("html")).limit(max_pages).collect()]
-    return fit_block_labeller(sample, n_layouts, steps)
+    return fit_block_labeller(sample, n_layouts, steps, max_blocks)
 
 
-def fit_block_labeller(sample: list[Page], n_layouts: int, steps: int) -> BiLstm:
+def fit_block_labeller(sample: list[Page], n_layouts: int, steps: int, max_blocks: int = MAX_TRAINING_BLOCKS) -> BiLstm:
     random = Random(0)
     prose = [block.text for page in sample for block, label in zip(page.blocks, declared_labels(page)) if label != DROP]
     layouts = Layouts(prose, random)
     examples = []
     for page in [*sample, *(parse_page(layouts.page()) for _ in range(n_layouts))]:
-        if 0 < len(page.blocks) <= _MAX_TRAINING_BLOCKS:
+        if 0 < len(page.blocks) <= max_blocks:
             shown = hide_landmarks(page, random.choice(_HIDDEN_SHARES), random)
             examples.append((np.vstack(list(block_vectors([shown]))), np.array(declared_labels(page))))
     return train_lstm(examples, steps)
