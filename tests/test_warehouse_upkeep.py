@@ -6,7 +6,7 @@ import pytest
 from tests.building import csv_line, fact_row, frame, raw_row, write_tables
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.test_outputs import current_version, read_parts
-from wardscore.operators.nearest import nearest_neighbours
+from wardscore.operators.nearest import compared_pairs, nearest_neighbours
 from wardscore.plans import maintenance, modeling, runs
 from wardscore.plans.sql import statement
 from wardscore.reports import releases
@@ -86,18 +86,39 @@ def test_the_catalogue_takes_off_the_longest_ending(spark, tmp_path):
     assert rows_of(stored, "kind", "question_code", "is_summary") == [("answer", "H_CLEAN", True)]
 
 
+def located(spark, places, owners):
+    rows = [(number, owner or None, *place) for number, (owner, place) in enumerate(zip(owners.tolist(), places))]
+    return frame(spark, "id long, owner int, latitude double, longitude double", rows)
+
+
+def assert_five_nearest(spark, places, owners):
+    found = nearest_neighbours(located(spark, places, owners), "id", "owner", 5)
+    north, east = np.radians(places).T[..., None]
+    haversine = np.sin((north - north.T) / 2) ** 2 + np.cos(north) * np.cos(north.T) * np.sin((east - east.T) / 2) ** 2
+    haversine[(owners[:, None] == owners) & (owners > 0) | np.eye(len(places), dtype=bool)] = np.inf
+    nearest = np.ndenumerate(np.argsort(haversine, axis=1, kind="stable")[:, :5])
+    expected = [(row, place + 1, other) for (row, place), other in nearest if haversine[row, other] < np.inf]
+    assert_rows(found.drop("distance_km"), expected)
+
+
 def test_neighbours_equal_those_of_all_pairs_in_crowds_and_across_the_date_line(spark):
     random = np.random.default_rng(0)
     scattered = random.uniform([-90, -180], [90, 180], (200, 2))
     at_date_line = random.uniform([0, 179.9], [0.1, 180], (40, 2)) * np.tile([[1, 1], [1, -1]], (20, 1))
     places = np.vstack([scattered, at_date_line, np.full((150, 2), 40.0), random.normal(40, 0.01, (100, 2))])
     owners = random.choice([0, 0, 0, *range(1, 8)], len(places))
-    rows = [(number, owner or None, *place) for number, (owner, place) in enumerate(zip(owners.tolist(), places))]
-    points = frame(spark, "id long, owner int, latitude double, longitude double", rows)
-    found = nearest_neighbours(points, "id", "owner", 5)
+    assert_five_nearest(spark, places, owners)
 
-    north, east = np.radians(places).T[..., None]
-    haversine = np.sin((north - north.T) / 2) ** 2 + np.cos(north) * np.cos(north.T) * np.sin((east - east.T) / 2) ** 2
-    haversine[(owners[:, None] == owners) & (owners > 0) | np.eye(len(places), dtype=bool)] = np.inf
-    nearest = np.argsort(haversine, axis=1, kind="stable")[:, :5]
-    assert_rows(found.drop("distance_km"), [(row, place + 1, other) for (row, place), other in np.ndenumerate(nearest)])
+
+def test_an_owner_with_a_third_of_all_points_in_one_town_is_not_compared_with_everyone(spark):
+    random = np.random.default_rng(1)
+    places = np.vstack([random.normal([40, -100], 0.01, (1000, 2)), random.uniform([25, -125], [49, -67], (2000, 2))])
+    owners = np.concatenate([np.ones(1000, int), np.arange(2, 2002)])
+    assert_five_nearest(spark, places, owners)
+    in_town = compared_pairs(located(spark, places, owners), "id", "owner", 5).where("point.id < 1000")
+    assert in_town.count() < 1000 * len(places) / 10
+
+
+def test_an_owner_with_few_rivals_finds_them_all(spark):
+    places = np.random.default_rng(2).uniform([-90, -180], [90, 180], (50, 2))
+    assert_five_nearest(spark, places, np.array([1] * 47 + [2, 2, 0]))

@@ -2,16 +2,23 @@
 
 The points beside a point along a space-filling curve bound how far away its k nearest can be. It then searches a
 ball of that radius, in a grid whose cells are about as wide, so crowded and empty regions cost about the same.
+
+A point is enclosed if those beside it nearly all share its owner. Its bound comes from a few points of each of
+the ever larger squares around it, and its search passes over its own owner's points without meeting them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardscore.operators.joins import exists_match, lookup, per_key
 from wardscore.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371
 
 _AXES = ("x", "y", "z")
+_CELL, _SQUARE = ["level", *_AXES], ["doublings", "square"]
 _CURVE_BITS = 26
 # On the unit sphere: a radius that reaches every point, and a margin for rounding errors.
 _EVERYWHERE, _SLACK = 2.0, 1e-9
@@ -23,48 +30,90 @@ def nearest_neighbours(points: DataFrame, key: str, owner: str, k: int) -> DataF
     Points have a unique ``key``, a ``latitude`` and a ``longitude``. Those with the same non-null ``owner`` are not
     neighbours. Distances that agree to a tenth of a millimetre are tied, and ties go to the smaller key.
     """
+    here, there, pairs = F.col("point"), F.col("other"), compared_pairs(points, key, owner, k)
+    in_reach = pairs.where((here.family != there.family) & (_chord(here, there) <= F.col("radius")))
+    distance = 2 * EARTH_RADIUS_KM * F.atan2(_chord(here, there), _chord(here, there, sign=1))
+    found = in_reach.select(here.id.alias(key), there.id.alias("neighbour_id"), distance.alias("distance_km"))
+    row_no = F.row_number().over(Window.partitionBy(key).orderBy(F.round("distance_km", 7), "neighbour_id"))
+    return found.select(key, row_no.alias("row_no"), "neighbour_id", "distance_km").where(F.col("row_no") <= k)
+
+
+def compared_pairs(points: DataFrame, key: str, owner: str, k: int) -> DataFrame:
+    """The work of the search: each ``point`` with every ``other`` in the cells that its ``radius`` touches."""
     north, east = F.radians("latitude"), F.radians("longitude")
     position = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
     family = F.struct(owner, F.when(F.isnull(owner), F.col(key)).alias("alone")).alias("family")
     point = F.struct(F.col(key).alias("id"), family, *(value.alias(axis) for axis, value in zip(_AXES, position)))
     seekers = materialize(_with_radius(points.select(point.alias("point"), _curve_position()), k))
 
+    contenders, enclosed = _contenders(seekers, k), seekers.where(F.isnull("radius"))
+    visits, gridded = _in_cells(seekers.where(F.isnotnull("radius")), contenders, radii_per_cell=2)
+    pairs = visits.join(gridded, _CELL).select("point", "radius", "other")
+    if enclosed.isEmpty():
+        return pairs
+
+    # Whatever an enclosed point meets is shuffled once more, so finer cells pay.
+    visits, gridded = _in_cells(materialize(_with_wider_radius(enclosed, seekers, k)), contenders, radii_per_cell=1)
+    gridded = materialize(exists_match(gridded, visits, _CELL).withColumn("family", F.col("other.family")))
+    foreign = visits.join(per_key(gridded, [*_CELL, "family"]), _CELL).where(F.col("point.family") != F.col("family"))
+    return pairs.union(foreign.join(gridded, [*_CELL, "family"]).select(*pairs.columns))
+
+
+def _in_cells(seekers: DataFrame, contenders: DataFrame, radii_per_cell: int) -> tuple[DataFrame, DataFrame]:
+    """Each seeker in every cell that its ball touches, and each contender in its cell of every level in use."""
     # Cells at level n are 2 ** -n wide, and there are at most about thirty levels.
-    levels = [row.level for row in seekers.select("level").distinct().collect()]
     here, there, radius = F.col("point"), F.col("other"), F.col("radius")
-    gridded = _contenders(seekers, k).withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
-    gridded = gridded.withColumns({axis: _cell(there[axis]) for axis in _AXES})
+    visits = seekers.select(here, radius, F.floor(-F.log2(radii_per_cell * radius)).alias("level"))
+    levels = [row.level for row in visits.select("level").distinct().collect()]
+    gridded = contenders.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
     for axis in _AXES:
         touched = F.sequence(_cell(here[axis] - radius), _cell(here[axis] + radius))
-        seekers = seekers.withColumn(axis, F.explode(touched))
-    is_in_reach = (here.family != there.family) & (_chord(here, there) <= radius)
-    pairs = seekers.join(gridded, ["level", *_AXES]).where(is_in_reach)
-
-    distance = 2 * EARTH_RADIUS_KM * F.atan2(_chord(here, there), _chord(here, there, sign=1))
-    found = pairs.select(here.id.alias(key), there.id.alias("neighbour_id"), distance.alias("distance_km"))
-    row_no = F.row_number().over(Window.partitionBy(key).orderBy(F.round("distance_km", 7), "neighbour_id"))
-    return found.select(key, row_no.alias("row_no"), "neighbour_id", "distance_km").where(F.col("row_no") <= k)
+        visits = visits.withColumn(axis, F.explode(touched))
+    return visits, gridded.withColumns({axis: _cell(there[axis]) for axis in _AXES})
 
 
 def _with_radius(points: DataFrame, k: int) -> DataFrame:
-    """Add a ``radius`` within which the point has k neighbours, if it has so many, and the grid ``level`` for it."""
+    """Add a ``radius`` within which the point has k neighbours. It is null for an enclosed point."""
     here = F.col("point")
     ranged = points.repartitionByRange("curve", F.xxhash64(here.id)).withColumn("range", F.spark_partition_id())
     along_curve = Window.partitionBy("range").orderBy("curve", F.xxhash64(here.id)).rowsBetween(-3 * k, 3 * k)
-    beside = materialize(ranged).select(here, F.collect_list(here).over(along_curve).alias("beside"))
-    others = F.filter("beside", lambda other: other.family != here.family)
-    kth = F.get(F.array_sort(F.transform(others, lambda other: _chord(here, other))), k - 1)
-    bounded = beside.select(here, (F.coalesce(kth, F.lit(_EVERYWHERE)) + _SLACK).alias("radius"))
-    return bounded.withColumn("level", F.floor(-F.log2(2 * F.col("radius"))))
+    beside = materialize(ranged).select(here, "curve", F.collect_list(here).over(along_curve).alias("beside"))
+    return beside.select(here, "curve", _kth_distance(F.col("beside"), k).alias("radius"))
+
+
+def _with_wider_radius(enclosed: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Bound each ``radius`` by k neighbours from one of the curve's squares around the point, if any has so many."""
+
+    def in_squares(rows: DataFrame) -> DataFrame:
+        sized = rows.select("point", "curve", F.explode(F.sequence(F.lit(0), F.lit(_CURVE_BITS))).alias("doublings"))
+        return sized.withColumn("square", F.call_function("shiftright", F.col("curve"), 2 * F.col("doublings")))
+
+    sought = in_squares(enclosed)
+    members = _first_of_each_owner(exists_match(in_squares(points), sought, _SQUARE), _SQUARE, k)
+    squares = materialize(members.groupBy(*_SQUARE).agg(F.collect_list("point").alias("members")))
+    radius = F.coalesce(F.min(_kth_distance(F.col("members"), k)), F.lit(_EVERYWHERE + _SLACK))
+    return lookup(sought, squares, _SQUARE).groupBy("point").agg(radius.alias("radius"))
+
+
+def _kth_distance(candidates: Column, k: int) -> Column:
+    """Just beyond the k-th nearest of the candidates of other owners; null if there are fewer."""
+    here = F.col("point")
+    others = F.filter(candidates, lambda other: other.family != here.family)
+    return F.get(F.array_sort(F.transform(others, lambda other: _chord(here, other))), k - 1) + _SLACK
 
 
 def _contenders(points: DataFrame, k: int) -> DataFrame:
     """Of many points in one spot, only the first k of each owner and the first 2k of those can be anyone's nearest."""
-    spot, rows = [F.col("point")[axis] for axis in _AXES], points.select("point")
-    for group, first in (([*spot, "point.family"], k), (spot, 2 * k)):
+    spot = [F.col("point")[axis] for axis in _AXES]
+    return _first_of_each_owner(points.select("point"), spot, k).toDF("other")
+
+
+def _first_of_each_owner(points: DataFrame, within: Sequence[str | Column], k: int) -> DataFrame:
+    """At most 2k points of each group. If the group holds k points foreign to some owner, so do these."""
+    for group, first in (([*within, "point.family"], k), (within, 2 * k)):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("point.id"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= first).select("point")
-    return rows.toDF("other")
+        points = points.withColumn("place", place).where(F.col("place") <= first).drop("place")
+    return points
 
 
 def _curve_position() -> Column:
