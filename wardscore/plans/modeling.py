@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardscore import schemas
-from wardscore.concurrency import run_together
 from wardscore.operators.columns import split_list
 from wardscore.sources.store import Store
 from wardscore.sources.tables import read_raw
@@ -28,10 +27,8 @@ def dim_geography(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def dim_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the distinct hospitals, numbered, each with the id that ``dim_geography`` gives its place."""
-    raw = read_raw(spark, data_dir)
-    hospitals, places = run_together(
-        spark, lambda: dimensions.number_hospitals(raw), lambda: dimensions.dim_geography(raw)
-    )
+    hospitals = dimensions.number_hospitals(read_raw(spark, data_dir))
+    places = dimensions.dim_geography(hospitals)
     return Store(spark, output_dir).replace("dim_hospital", dimensions.place_hospitals(hospitals, places))
 
 

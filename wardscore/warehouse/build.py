@@ -57,15 +57,13 @@ class StarBuild:
         return self.star
 
     def store_dimensions(self) -> Star:
-        """Store the dimensions that are not stored yet. Each reads its own columns of the raw table."""
-        hospitals, *_ = run_together(
+        """Store the dimensions that are not stored yet. No column of the raw table is read twice for them."""
+        run_together(
             self.tables.spark,
-            lambda: None if self._has("hospital") else dimensions.number_hospitals(self._raw),
-            lambda: self._stage("geography", lambda: dimensions.dim_geography(self._raw)),
+            lambda: self._stage("hospital", self._placed_hospitals),
             lambda: self._stage("measure", lambda: dimensions.dim_measure(self._raw)),
             lambda: self._stage("survey", lambda: dimensions.dim_survey(self._raw)),
         )
-        self._stage("hospital", lambda: dimensions.place_hospitals(hospitals, self.star.geography))
         return self.star
 
     def store_fact(self) -> None:
@@ -84,6 +82,12 @@ class StarBuild:
         """Make this build the one that readers see."""
         self._folder.mark_finished()
 
+    def _placed_hospitals(self) -> DataFrame:
+        """Every place is some hospital's, so the geography is stored on the way, from the distinct hospitals."""
+        hospitals = dimensions.number_hospitals(self._raw)
+        self._stage("geography", lambda: dimensions.dim_geography(hospitals))
+        return dimensions.place_hospitals(hospitals, self.star.geography)
+
     def _has(self, role: str) -> bool:
         return self.tables.exists(TABLES[role].name)
 
