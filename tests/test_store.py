@@ -81,3 +81,21 @@ def test_a_scratch_block_removes_its_own_folder_and_nothing_else(spark):
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
     assert kept.count() == 3
+
+
+def test_a_shared_table_copies_no_row_and_moves_with_its_store(spark, tmp_path):
+    first, second, third = (Store(spark, f"{tmp_path}/old 100%/{name}") for name in ("a", "a/b", "c"))
+    first.replace("numbers", spark.range(2))
+    first.append("numbers", "more", spark.range(2, 3))
+    second.share("numbers", first)
+    second.append("numbers", "more", spark.range(3, 4))
+    third.share("numbers", second)
+    third.insert("numbers", spark.range(4, 5), schema_of(id=LONG))
+
+    assert [store.scan("numbers").count() for store in (first, second, third)] == [3, 4, 5]
+    assert spark.read.parquet(f"{tmp_path}/old 100%", recursiveFileLookup=True).count() == 5
+    (tmp_path / "old 100%").rename(tmp_path / "new")
+    moved = Store(spark, f"{tmp_path}/new/c")
+    assert_rows(moved.scan("numbers"), [(number,) for number in range(5)])
+    moved.replace("numbers", spark.range(1))
+    assert_rows(moved.scan("numbers"), [(0,)])

@@ -43,6 +43,17 @@ def test_a_delivery_is_added_once_whole_and_above_every_stored_id(spark, tmp_pat
     assert rows_of(Store(spark, folder).scan(QUARANTINE_TABLE), "line_text") == [("cut",)]
 
 
+def test_later_deliveries_write_only_their_own_fact_rows(spark, tmp_path):
+    folder, output = write_tables(tmp_path, stored_fact=[fact_row()]), tmp_path / "out"
+    for number in range(2):
+        delivery = tmp_path / f"in{number}"
+        delivery.mkdir()
+        (delivery / f"{number}.csv").write_text("\n".join([HEADER, csv_line(raw_row(provider_id=str(number)))]))
+        fact = maintenance.append_delivery_to_star(spark, folder, str(delivery), str(output))
+    assert_rows(fact.select("provider_id", "new_members"), [(None, None), ("0", None), ("1", 1)])
+    assert spark.read.parquet(*map(str, output.glob("star/*/stored_fact/**/*.parquet"))).count() == 3
+
+
 def test_a_repaired_fact_accounts_for_every_row_and_needs_no_second_repair(spark, tmp_path):
     facts = [fact_row(answer_percent=0.0, number_of_completed_surveys=9), fact_row(linear_mean_value=0.0)]
     dimensions = dict.fromkeys(["stored_geography", "stored_hospital", "stored_measure", "stored_survey"], [(1,)])

@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrames lack, on whatever storage Spark is configured to reach."""
 
+import posixpath
 import re
 import uuid
 from dataclasses import dataclass
@@ -53,6 +54,25 @@ class Folder:
         context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
         context.rename(files.makeQualified(draft), files.makeQualified((self / name).on_file_system()[1]), options)
 
+    def get_text(self, name: str) -> str:
+        """The content of a small file; empty if there is none."""
+        files, path = (self / name).on_file_system()
+        if not files.exists(path):
+            return ""
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def way_to(self, other: "Folder") -> str:
+        """The relative path to another folder on the same file system."""
+        return posixpath.relpath(other._qualified().toUri().getPath(), self._qualified().toUri().getPath())
+
+    def follow(self, way: str) -> "Folder":
+        """The inverse of ``way_to``."""
+        return Folder(self.spark, (self / way)._qualified().toString())
+
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
@@ -74,3 +94,7 @@ class Folder:
         """Hadoop's ``FileSystem`` and ``Path`` objects for this path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _qualified(self):
+        files, path = self.on_file_system()
+        return files.makeQualified(path)

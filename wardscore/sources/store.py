@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 POINTER_FILE = "CURRENT"
 
+_SHARED_FILE = "_SHARED"
 _VERSION_NAME = re.compile(r"v[0-9]{6}")
 
 
@@ -52,9 +53,25 @@ class Store:
 
     def scan(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table under the given schema, or else under the one in its files."""
-        location = self.location(name)
-        pieces = self.locations(self._pieces_of(name), "*")
-        return self.spark.read.schema(schema or self.spark.read.parquet(location).schema).parquet(location, *pieces)
+        paths = [folder.path for folder in self.folders(name)]
+        return self.spark.read.schema(schema or self.spark.read.parquet(paths[0]).schema).parquet(*paths)
+
+    def folders(self, name: str) -> list[Folder]:
+        """Where the table's rows lie: its current version, the folders that this shares, and its appended pieces."""
+        current = Folder(self.spark, self.location(name))
+        shared = map(current.follow, current.get_text(_SHARED_FILE).splitlines())
+        return [current, *shared, *(Folder(self.spark, path) for path in self.locations(self._pieces_of(name), "*"))]
+
+    def share(self, name: str, source: "Store") -> None:
+        """Make the table hold the rows of the source's table of that name, without copying any.
+
+        The new version lists the source's folders by relative paths, so the two stores must lie on one file system
+        and move together. Later writes to this table leave the source's as it is.
+        """
+        version = self.next_version(name)
+        version.put_text(_SHARED_FILE, "".join(f"{version.way_to(folder)}\n" for folder in source.folders(name)))
+        source.scan(name).limit(0).write.mode("append").parquet(version.path)
+        version.mark_finished()
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them read back."""

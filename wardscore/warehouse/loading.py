@@ -30,6 +30,8 @@ def append_delivery(source: Store, records: DataFrame, output: Store, scratch: S
     """Publish the source's star with the records added, except those of files that it has loaded before.
 
     Returns the star and its fact. ``new_members`` counts an added row's new ids, and is null on the other rows.
+
+    Within one store the new build shares the fact files of the last, so a delivery writes only its own fact rows.
     """
     star, home, fact_table = Star.stored_in(source), star_home(source), TABLES["fact"].name
     loaded = home.scan(LOADED_FILES_TABLE) if home.exists(LOADED_FILES_TABLE) else records.select("file_name").limit(0)
@@ -49,13 +51,19 @@ def append_delivery(source: Store, records: DataFrame, output: Store, scratch: S
             tables.create(DIMENSIONS[role].name, _with_new_members(star, role, members, last_ids[DIMENSIONS[role].key]))
             members = _with_id(extended, role, members)
 
+    def carry_fact_over() -> None:
+        if source.root == output.root:
+            tables.share(fact_table, home)
+        else:
+            tables.create(fact_table, star.fact)
+
     run_together(
         output.spark,
         *(partial(extend, *roles) for roles in (["geography", "hospital"], ["measure"], ["survey"])),
-        lambda: tables.create(fact_table, star.fact),
+        carry_fact_over,
         lambda: tables.create(LOADED_FILES_TABLE, loaded.union(rows.select("file_name").distinct())),
     )
-    stored = tables.scan(fact_table)
+    stored = tables.scan(fact_table, TABLES["fact"].schema)
     for role in ("survey", "measure", "geography", "hospital"):
         rows = _with_id(extended, role, rows)
     tables.append(fact_table, "delivery", rows.to(TABLES["fact"].schema))
