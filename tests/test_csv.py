@@ -90,6 +90,18 @@ def test_lines_keep_their_numbers_when_files_are_split_or_come_in_parts(spark, t
     assert_rows(deliveries.check_delivery(delivered, Scratch(spark)).drop("reason"), expected)
 
 
+def test_a_refused_file_is_quarantined_as_written(spark, tmp_path):
+    awkward = raw_row(hospital_name='THE "ELM", EAST', city="")
+    texts = [csv_line(awkward, quoted) for quoted in (False, True)] + ["," * 22, GOOD_LINE + ",", '"cut']
+    files = {"headless.csv": "\n".join(texts), "good.csv": "\n".join([HEADER, *texts])}
+    delivered = deliveries.read_delivery(spark.read, write_files(tmp_path / "in", files))
+    checked = deliveries.check_delivery(delivered, Scratch(spark))
+
+    refused = deliveries.rejected_lines(checked).where("reason = 'bad_header'")
+    assert_rows(refused.select("line_no", "line_text"), list(enumerate(texts, 1)))
+    assert_rows(deliveries.loadable_rows(checked).select("hospital_name"), [('THE "ELM", EAST',)] * 2 + [(None,)])
+
+
 def test_loading_twice_equals_loading_once(spark, tmp_path):
     delivery = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n{GOOD_LINE}\n{GOOD_LINE}\n"})
     for _ in range(2):
