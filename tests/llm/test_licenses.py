@@ -60,6 +60,31 @@ def test_talk_about_licenses_is_no_match():
     assert found("Released under the Imaginary License. She studied at MIT and is licensed to drive.") == []
 
 
+@pytest.mark.parametrize(
+    "text, licenses",
+    [
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"]),
+        ("Photo licensed under CC BY-NC 2.5", ["CC-BY-NC-2.5"]),
+        ("License: Apache License, Version 2.0", ["Apache-2.0"]),
+        ("modify it under the terms of the GNU General Public License version 2 as published", ["GPL-2.0"]),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991", ["LGPL-2.0"]),
+        ("A talk compared the GNU General Public License, version 3 and the Apache License, Version 2.0.", []),
+    ],
+)
+def test_tags_headings_and_notices_count_but_mentions_do_not(text, licenses):
+    assert [name for name, _ in found(text)] == licenses
+
+
+def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
+    (tmp_path / "House Rules-1.0.txt").write_text(prose(7, 200))
+    rows = [(1, f"{prose(8)} {prose(7, 200)} All rights reserved."), (2, prose(9))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    matches = license_matches(spark, str(tmp_path), templates_dir=str(tmp_path))
+    assert_rows(matches.select("doc_id", "license_ids"), [(1, "House Rules-1.0,all-rights-reserved"), (2, "")])
+
+
 def test_odd_rows_and_own_templates(spark):
     rows = [(1, "Нельзя копировать без разрешения автора!"), *odd_rows()]
     templates = [Template("own", "нельзя копировать без разрешения")]

@@ -1,5 +1,7 @@
 """The license notices and texts that are looked for by default."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -14,24 +16,61 @@ class Template(NamedTuple):
 _NAMES = {
     "AGPL-3.0": ["the GNU {Affero} General Public License, version {3}"],
     "Apache-2.0": ["the {Apache} License, Version {2}.0", "the {Apache 2}.0 License"],
+    "Artistic-2.0": ["the {Artistic} License {2}.0"],
     "BSD-2-Clause": ["the {BSD 2}-Clause License"],
     "BSD-3-Clause": ["the {BSD 3}-Clause License"],
-    "CC-BY-4.0": ["{CC BY 4}.0", "a Creative Commons {Attribution 4}.0 International License"],
-    "CC-BY-NC-4.0": ["{CC BY-NC 4}.0", "a Creative Commons {Attribution-NonCommercial 4}.0 International License"],
-    "CC-BY-NC-ND-4.0": ["{CC BY-NC-ND 4}.0", "a Creative Commons {Attribution-NonCommercial-NoDerivatives 4}.0"],
-    "CC-BY-NC-SA-4.0": ["{CC BY-NC-SA 4}.0", "a Creative Commons {Attribution-NonCommercial-ShareAlike 4}.0"],
-    "CC-BY-ND-4.0": ["{CC BY-ND 4}.0", "a Creative Commons {Attribution-NoDerivatives 4}.0 International License"],
-    "CC-BY-SA-4.0": ["{CC BY-SA 4}.0", "a Creative Commons {Attribution-ShareAlike 4}.0 International License"],
+    "BSL-1.0": ["the {Boost} Software License, Version 1.0"],
     "CC0-1.0": ["{CC0} 1.0 Universal"],
+    "EPL-2.0": ["the {Eclipse} Public License {2}.0"],
+    "GFDL-1.2": ["the GNU Free {Documentation} License, Version {1.2}"],
+    "GFDL-1.3": ["the GNU Free {Documentation} License, Version {1.3}"],
     "GPL-2.0": ["the {GNU General} Public License, version {2}"],
     "GPL-3.0": ["the {GNU General} Public License, version {3}"],
     "ISC": ["the {ISC} License"],
     "LGPL-2.1": ["the GNU {Lesser} General Public License, version {2.1}"],
     "LGPL-3.0": ["the GNU {Lesser} General Public License, version {3}"],
     "MIT": ["the {MIT} License"],
+    "MPL-1.1": ["the {Mozilla} Public License, version {1.1}"],
     "MPL-2.0": ["the {Mozilla} Public License, version {2}.0"],
 }
-_LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+# The Creative Commons licenses by their short and long names, each of which exists in every one of these versions.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The words by which a notice applies a license. A name without them is only a mention.
+_LEAD_INS = (
+    "Licensed {under}",
+    "Released {under}",
+    "Distributed {under}",
+    "This work is licensed {under}",
+    "under the {terms} of",
+    "{Subject} to",
+    "{Covered} by",
+    "{Governed} by",
+    "Content {license}:",
+)
+
+# The headings with which the full texts of the long licenses begin.
+_HEADINGS = {
+    "AGPL-3.0": "GNU {AFFERO} GENERAL PUBLIC LICENSE Version {3}, 19 {November 2007}",
+    "Apache-2.0": "{Apache} License Version 2.0, {January 2004}",
+    "CC0-1.0": "Creative Commons Legal Code {CC0 1.0 Universal}",
+    "GFDL-1.2": "GNU Free {Documentation} License Version 1.2, {November 2002}",
+    "GFDL-1.3": "GNU Free {Documentation} License Version 1.3, 3 {November 2008}",
+    "GPL-1.0": "{GNU GENERAL} PUBLIC LICENSE Version 1, {February 1989}",
+    "GPL-2.0": "{GNU GENERAL} PUBLIC LICENSE Version 2, {June 1991}",
+    "GPL-3.0": "{GNU GENERAL} PUBLIC LICENSE Version 3, 29 {June 2007}",
+    "LGPL-2.0": "GNU {LIBRARY} GENERAL PUBLIC LICENSE Version 2, {June 1991}",
+    "LGPL-2.1": "GNU {LESSER} GENERAL PUBLIC LICENSE Version 2.1, {February 1999}",
+    "LGPL-3.0": "GNU {LESSER} GENERAL PUBLIC LICENSE Version 3, 29 {June 2007}",
+}
 
 # The standard texts and file headers of the licenses, as their stewards publish them.
 _MIT = """
@@ -98,6 +137,20 @@ use, compile, sell, or distribute this software, either in source code form or a
 commercial or non-commercial, and by any means.
 """
 
+
+def _notices() -> Iterator[Template]:
+    """Each license's SPDX tag, and each of its names after each lead-in."""
+    names = dict(_NAMES)
+    for (short, long), (version, scope) in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS.items()):
+        terms = long if version == "4.0" else long.replace("NoDerivatives", "NoDerivs")
+        spelt_out = f"a Creative Commons {{{terms} {version}}} {scope} License"
+        names[f"CC-{short}-{version}"] = [f"{{CC {short} {version}}}", spelt_out]
+    for identifier in names:
+        yield Template(identifier, f"SPDX-License-{{Identifier: {identifier}}}")
+        for lead_in, name in product(_LEAD_INS, names[identifier]):
+            yield Template(identifier, f"{lead_in} {name}")
+
+
 TEMPLATES = (
     Template("AGPL-3.0", _GNU_HEADER % {"name": "GNU Affero General", "version": "3"}),
     Template("Apache-2.0", _APACHE_HEADER),
@@ -112,10 +165,6 @@ TEMPLATES = (
     Template("MPL-2.0", _MOZILLA_HEADER),
     Template("Unlicense", _UNLICENSE),
     Template("all-rights-reserved", "{All rights reserved}"),
-    *(
-        Template(identifier, f"{lead_in} {name}")
-        for identifier, names in _NAMES.items()
-        for name in names
-        for lead_in in _LEAD_INS
-    ),
+    *map(Template._make, _HEADINGS.items()),
+    *_notices(),
 )

@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardscore.llm.batches import derive, ranges
 from wardscore.llm.documents import whole_text
@@ -50,6 +51,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     return derive(docs, whole_text(), _MATCHES, matches, drop=["text"])
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """One template for each ``<license>.txt`` in a folder, such as the texts of the SPDX license list."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt")
+    if files.agg(F.zeroifnull(F.sum("length"))).first()[0] > MAX_CATALOGUE_CHARS:
+        raise ValueError(f"{folder} holds more than {MAX_CATALOGUE_CHARS} bytes of templates")
+    named = files.select(F.regexp_extract("path", r"([^/]*)\.txt\z", 1), whole_text("content"))
+    return sorted(map(Template._make, named.collect()))
+
+
 class _Pattern:
     """A template ready for alignment."""
 
@@ -64,6 +74,7 @@ class _Pattern:
         word_starts = letters.positions[letters.word_bounds[:-1]]
         braces = re.finditer(r"\{[^{}]*\}", template.text)
         self.key_phrases = [range(*np.searchsorted(word_starts, phrase.span())) for phrase in braces]
+        self.key_words = {self.words[word] for phrase in self.key_phrases for word in phrase}
 
     def matches(self, letters: Letters, diagonals: np.ndarray, min_coverage: float) -> Iterator[Match]:
         """Align around the diagonals with the most shared fingerprints, trying each neighbourhood once."""
@@ -118,9 +129,11 @@ class TemplateIndex:
         postings = ranges(firsts, counts)
         templates = self._templates[postings]
         diagonals = np.repeat(letters.word_at(starts[possible]), counts) - self._words[postings]
+        vocabulary = set(letters.words())
         found = [
             match
             for number in np.unique(templates).tolist()
+            if self._patterns[number].key_words <= vocabulary
             for match in self._patterns[number].matches(letters, diagonals[templates == number], min_coverage)
         ]
         return _best_apart(found, len(text))

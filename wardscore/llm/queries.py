@@ -10,7 +10,8 @@ from wardscore.llm.bpe.codec import Codec
 from wardscore.llm.bpe.encoding import encode
 from wardscore.llm.credentials import BASE_DETECTORS, find_secrets
 from wardscore.llm.embeddings import near_duplicate_vectors
-from wardscore.llm.licenses.scan import scan_licenses
+from wardscore.llm.licenses.catalogue import TEMPLATES
+from wardscore.llm.licenses.scan import read_templates, scan_licenses
 from wardscore.llm.lines import drop_recurring_lines
 from wardscore.llm.packing import pack_documents
 from wardscore.llm.pages.extraction import extract_main_text, train_block_labeller
@@ -32,10 +33,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
 
 
-def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's licenses, with the span and coverage of every match."""
+def license_matches(spark: SparkSession, data_dir: str, templates_dir: str | None = None) -> DataFrame:
+    """List each document's licenses, with the span and coverage of every match.
+
+    Each ``<license>.txt`` in ``templates_dir`` is looked for beside the built-in catalogue.
+    """
+    templates = [*TEMPLATES, *read_templates(spark, templates_dir)] if templates_dir else TEMPLATES
     spans = F.transform("licenses", lambda m: F.concat_ws(":", m.license, m.start, m.end, F.round(m.coverage, 3)))
-    return scan_licenses(_texts(spark, data_dir)).select(
+    return scan_licenses(_texts(spark, data_dir), templates).select(
         "doc_id",
         F.size("licenses").cast("long").alias("n_matches"),
         F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("license_ids"),
