@@ -32,7 +32,8 @@ REACH = 300
 class Detector:
     """A pattern for one kind of part, whose value is ``group``. It is weak if it ``needs`` one of some other roles.
 
-    Patterns must suit both Python and RE2, which first rules out the texts that cannot match.
+    Patterns must suit both Python and RE2, which first rules out the texts that cannot match. A value that matches
+    ``unless`` as a whole is passed over.
     """
 
     kind: str
@@ -42,13 +43,30 @@ class Detector:
     min_length: int = 1
     min_entropy: float = 0.0
     needs: tuple[str, ...] = ()
+    unless: str = ""
 
     def accepts(self, value: str) -> bool:
+        if self.unless and re.fullmatch(self.unless, value):
+            return False
         return len(value) >= self.min_length and (not self.min_entropy or _looks_random(value, self.min_entropy))
 
 
 def _setting(names: str, value: str) -> str:
-    return rf"""(?i)(?:\b|_)(?:{names})["']?\x20*[:=]\x20*["']?({value})"""
+    """One of the names, also at the end of a snake-case or camel-case one, as a key or an XML element with a value."""
+    name = rf"(?:(?:\b|_)(?i:{names})|[a-z](?:{names.title()}))"
+    return rf"""{name}(?:["']?[ \t]*(?:=>|:=|[:=])[ \t]*|>)["']?{value}"""
+
+
+def _user(pattern: str, group: int = 1) -> Detector:
+    return Detector("user", IDENTIFIER, pattern, group, needs=(SECRET,), unless=_PLACEHOLDER)
+
+
+def _password(pattern: str, group: int = 1) -> Detector:
+    return Detector("password", SECRET, pattern, group, needs=(IDENTIFIER, ENDPOINT), unless=_PLACEHOLDER)
+
+
+def _endpoint(pattern: str, group: int = 1) -> Detector:
+    return Detector("endpoint", ENDPOINT, pattern, group, needs=(SECRET,), unless=_PLACEHOLDER)
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -57,12 +75,19 @@ _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]+-----)?"
 )
 _PROVIDER_TOKEN = r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})"
-_LOGIN_URL = r"://([^\s:/@]{1,128}):([^\s/@]{1,256})@([\w.-]*\w(?::\d+)?)"
+_LOGIN_URL = r"://([^\s:/@]{0,128}):([^\s/@]{1,256})@([\w.-]*\w(?::\d+)?)"
+_LOGIN_OPTION = r"""\s(?:-u|--user)\x20+["']?([A-Za-z][\w.@+-]*):([^\s"'/][^\s"']{3,})"""
+_NETRC_ENTRY = r"\bmachine\s+(\S+)\s+login\s+(\S+)\s+password\s+(\S+)"
 _SERVICES = r"postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ldaps?|smtps?"
 _SERVICE_URL = rf"(?i)\b(?:{_SERVICES})://([\w.-]*\w(?::\d+)?)"
-_PASSWORD = r"""[^\s"',;<>\[\]{}]{4,}"""
-_PASSWORD_NAMES = "password|passwd|pwd|pass|passphrase|secret|token|(?:api|secret|access|private)[_-]?key"
-_USER_NAMES = "user|user[_-]?(?:name|id)|login|uid|(?:client|app|key)[_-]?id|account[_-]?s?id"
+_PASSWORD = r"""([^\s"',;<>\[\]{}]{4,})"""
+_QUOTED_PASSWORD = r"""["']([^\s"'][^\n"']{3,})["']"""
+# What stands in for a value: empty words, masks, variables, slots of templates and calls.
+_PLACEHOLDER = (
+    r"(?i:null|none|nil|true|false|undefined|string|\*+|x{4,})|\$[A-Z_]+|%\w+%|\$?[<\[{].*[>\]}]|[a-z_.]+\((?:\w*\))?"
+)
+_PASSWORD_NAMES = "password|passwd|pwd|pass|passphrase|secret|token|(?:api|secret|access|private|account)[_-]?key"
+_USER_NAMES = "user|username|user[ _-]?(?:name|id)|login|uid|(?:client|app|key)[_-]?id|account[_-]?(?:sid|id|name)"
 _HOST_NAMES = "host|hostname|server|endpoint|(?:api|base|endpoint)[_-]?url"
 
 BASE_DETECTORS = (
@@ -74,14 +99,20 @@ DETECTORS = (
     *BASE_DETECTORS,
     Detector("private_key", SECRET, _PRIVATE_KEY),
     Detector("provider_token", SECRET, _PROVIDER_TOKEN),
-    Detector("user", IDENTIFIER, _LOGIN_URL, group=1, needs=(SECRET,)),
-    Detector("password", SECRET, _LOGIN_URL, group=2, needs=(IDENTIFIER, ENDPOINT)),
-    Detector("endpoint", ENDPOINT, _LOGIN_URL, group=3, needs=(SECRET,)),
-    Detector("password", SECRET, _setting(_PASSWORD_NAMES, _PASSWORD), group=1, needs=(IDENTIFIER, ENDPOINT)),
-    Detector("user", IDENTIFIER, _setting(_USER_NAMES, r"[\w.@+-]*\w"), group=1, needs=(SECRET,)),
+    _user(_LOGIN_URL),
+    _password(_LOGIN_URL, 2),
+    _endpoint(_LOGIN_URL, 3),
+    _user(_LOGIN_OPTION),
+    _password(_LOGIN_OPTION, 2),
+    _endpoint(_NETRC_ENTRY),
+    _user(_NETRC_ENTRY, 2),
+    _password(_NETRC_ENTRY, 3),
+    _password(_setting(_PASSWORD_NAMES, _QUOTED_PASSWORD)),
+    _password(_setting(_PASSWORD_NAMES, _PASSWORD)),
+    _user(_setting(_USER_NAMES, r"([\w.@+-]*\w)")),
     Detector("key_id", IDENTIFIER, r"\b(?:ASIA|AIDA|AROA)[A-Z0-9]{16}\b", needs=(SECRET,)),
-    Detector("endpoint", ENDPOINT, _SERVICE_URL, group=1, needs=(SECRET,)),
-    Detector("endpoint", ENDPOINT, _setting(_HOST_NAMES, r"(?:\w+://)?([\w.-]*\w(?::\d+)?)"), 2, needs=(SECRET,)),
+    _endpoint(_SERVICE_URL),
+    _endpoint(_setting(_HOST_NAMES, r"(?:\w+://)?([\w.-]*\w(?::\d+)?)")),
     Detector("random", SECRET, "[A-Za-z0-9+/_-]{24,}={0,2}", min_entropy=4.0, needs=(IDENTIFIER,)),
 )
 
