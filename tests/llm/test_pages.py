@@ -124,3 +124,13 @@ def test_articles_of_a_crawl_that_is_mostly_held_out(spark, large_dir):
     crawl = rows_of(spark.read.parquet(f"{large_dir}/pages.parquet"))
     expected = [(page_id, url, article(markup), len(article(markup))) for page_id, url, markup in crawl]
     assert_rows(main_texts(spark, large_dir), expected)
+
+
+def test_class_names_of_real_sites_neither_hide_the_article_nor_let_adverts_in(spark, labeller):
+    title, first, heading, second, third = (prose(number, size) for number, size in enumerate([6, 45, 4, 27, 18]))
+    body = f"""<h1>{title}</h1><p>{first}<svg><text>Icon</text></svg></p><h2 class="section-header">{heading}</h2>
+    <p>{second} <span class="ad">Buy now</span> {third}<span style="display: none">Cheap pills</span></p>"""
+    classes = ["post has-comments tag-social", "entry category-legal", "content content--with-sidebar"]
+    markups = [f'<nav><a>Home</a></nav><div class="{names}">{body}</div><footer>Imprint</footer>' for names in classes]
+    extracted = extract_main_text(pages(spark, markups), labeller)
+    assert rows_of(extracted, "text") == [(" ".join([title, first, heading, second, third]),)] * len(classes)

@@ -74,10 +74,14 @@ class Layouts:
             lambda: f"<p><b>{self._words(1, 4)}{'.' * self._chance(0.5)}</b></p>",
             lambda: self._prose(),
             lambda: self._some(1, "advert"),
+            lambda: f"<p>{self._prose()} {self._intruder()} {self._words(1, 20)}.</p>",
             lambda: self._some(1, self._random.choice(["sidebar", "notice", "form", "sharing", "menu"])),
         ]
         return self._random.choice(choices)()
 
+    def _intruder(self) -> str:
+        return f"<span class={self._random.choice(['ad', 'sponsored', 'hidden'])}>{self._words(1, 10)}</span>"
+
     def _some(self, chance: float, *parts: str) -> str:
         return "".join(self._part(part, self._filling(part)) for part in parts if self._chance(chance))
 

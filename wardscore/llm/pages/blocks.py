@@ -11,7 +11,7 @@ from typing import NamedTuple
 _MARKUP = re.compile(
     r"""
     <!--(?:-?>|.*?(?:-->|\Z))
-    | <(?P<raw>script|style|title|textarea|noscript|template|iframe)(?![\w-])
+    | <(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)(?![\w-])
       (?:[^>]*+(?<=/)> | .*?(?:</(?P=raw)[^>]*+>?|\Z))
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
     | <[!?/][^>]*+>?
@@ -20,6 +20,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-comments or tag-social say what an element holds or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![^\W_])(?:has|no|with|without)[-_][\w-]++|(?<![\w-])(?:tag|category|topic)-[\w-]++")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
@@ -29,6 +31,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
+# An inline element of these names is a block of its own, so that it can be dropped from the middle of a paragraph.
+_INTRUDERS = frozenset("ad ads advert advertisement sponsored promo hidden".split())
 _CLOSES = {
     "body": ("head",),
     "dd": ("dd", "dt"),
@@ -63,7 +67,7 @@ class Page(NamedTuple):
 
 
 def parse_page(markup: str) -> Page:
-    """Scripts, styles and comments are left out. References are decoded, and white space becomes single spaces."""
+    """Scripts, styles, drawings and comments are left out. References are decoded, and white space is collapsed."""
     reader, done = _Reader(), 0
     for match in _MARKUP.finditer(markup):
         if match.start() > done:
@@ -95,10 +99,13 @@ class _Reader:
                 self._close_from(self._block_depths[-1])
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
+        names = _names(attributes) if attributes else ()
+        if not _INTRUDERS.isdisjoint(names):
+            self.end_block()
         self._depths_of.setdefault(tag, []).append(len(self._stack))
         if tag not in _INLINE:
             self._block_depths.append(len(self._stack))
-        self.page.elements.append(Element(self._stack[-1], tag, _names(attributes) if attributes else ()))
+        self.page.elements.append(Element(self._stack[-1], tag, names))
         self._stack.append(len(self.page.elements) - 1)
 
     def close(self, tag: str) -> None:
@@ -130,7 +137,10 @@ class _Reader:
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
-            self._depths_of[self.page.elements[self._stack.pop()].tag].pop()
+            _, tag, names = self.page.elements[self._stack.pop()]
+            self._depths_of[tag].pop()
+            if not _INTRUDERS.isdisjoint(names):
+                self.end_block()
         while self._block_depths[-1] >= depth:
             self._block_depths.pop()
         self._lowest = min(self._lowest, depth - 1)
@@ -141,7 +151,7 @@ def _names(attributes: str) -> tuple[str, ...]:
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if attribute in ("class", "id", "role"):
-            names += map(str.lower, _NAME.findall(value))
+            names += map(str.lower, _NAME.findall(_MODIFIER.sub("", value)))
         elif attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
             names.append("hidden")
     return tuple(names)

@@ -25,12 +25,13 @@ PART_OF_TAG = {tag: 1 << bit for bit, (tags, _) in enumerate(PARTS.values()) for
 PART_OF_NAME = {name: 1 << bit for bit, (_, names) in enumerate(PARTS.values()) for name in names.split()}
 
 _MAIN = ARTICLE | CONTENT
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 
 def declared_parts(page: Page) -> list[int]:
     """For each element, the parts that it says it is, as bits in the order of ``PARTS``.
 
-    A wrapper around the main text is not a sidebar or a form, whatever it is called.
+    A wrapper around the main text is not a sidebar or a form, whatever it is called, nor is a subheading a header.
     """
     parts, wraps_main, has_headline = [], [False] * len(page.elements), [False] * len(page.elements)
     for number in reversed(range(len(page.elements))):
@@ -38,6 +39,8 @@ def declared_parts(page: Page) -> list[int]:
         own = PART_OF_TAG.get(tag, 0)
         for name in names:
             own |= PART_OF_NAME.get(name, 0)
+        if tag in _SUBHEADINGS:
+            own &= ~HEADER
         has_headline[parent] |= has_headline[number] or tag == "h1"
         if wraps_main[number] or tag == "main" or has_headline[number] and (tag == "article" or own == ARTICLE):
             wraps_main[parent], own = True, own & _MAIN
