@@ -67,3 +67,12 @@ def test_the_texts_are_shuffled_once(spark, configure):
 
 def test_no_documents(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_neither_the_probes_nor_the_kept_keys_are_broadcast(spark):
+    with Scratch(spark) as scratch:
+        fingerprints = scratch.materialize(spark.range(20).toDF("node"))
+        assert "Broadcast" not in plan_of(hamming_links(fingerprints, 3, scratch))
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3))]))
+    assert_rows(kept, [(1, prose(1)), (3, prose(3))])
+    assert "Broadcast" not in plan_of(kept)

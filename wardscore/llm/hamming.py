@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.llm.components import LINK_SCHEMA, Forest
-from wardscore.operators.joins import lookup
+from wardscore.operators.joins import lookup, shuffled
 from wardscore.sources.scratch import Scratch
 
 _BUCKET = ["free_from", "key"]
@@ -43,7 +43,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch,
         halves = _halves(seekers, width)
         buckets = scratch.materialize(_buckets(halves, width, bucket_size + 1))
         probes = _probes(halves, width, max_distance)
-        fetched = lookup(probes, buckets.where(is_small), _BUCKET)
+        fetched = lookup(shuffled(probes), buckets.where(is_small), _BUCKET)
         found.append(fetched.select("node", F.filter("members", is_near).alias("near")))
         crowded = buckets.where(~is_small)
         if crowded.isEmpty():

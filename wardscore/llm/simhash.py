@@ -12,7 +12,7 @@ from wardscore.llm.batches import derive
 from wardscore.llm.components import with_components
 from wardscore.llm.documents import boxed, row_key, whole_text
 from wardscore.llm.hamming import hamming_links
-from wardscore.operators.joins import lookup
+from wardscore.operators.joins import lookup, shuffled
 from wardscore.operators.ordering import first_per_key
 from wardscore.sources.scratch import Scratch, materialize
 
@@ -44,7 +44,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     chosen = materialize(groups.agg(F.min(preference).row_key.cast("string").alias("key")).select("key"))
     keyed = boxed(docs, row_key().cast("string").alias("key"))
     unique = first_per_key(keyed, ["key"], F.to_json(F.col("row").dropFields("text")))
-    return unique.join(chosen, "key", "left_semi").select("row.*")
+    return unique.join(shuffled(chosen), "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
