@@ -1,8 +1,11 @@
+import io
 import os
 from collections.abc import Callable, Iterator
+from contextlib import redirect_stdout
+from threading import Lock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
@@ -40,6 +43,21 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every table that is written during the test, in order."""
+    plans, write, explaining = [], DataFrameWriter.parquet, Lock()
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        with explaining, redirect_stdout(io.StringIO()) as text:
+            writer._df.explain()
+        plans.append(text.getvalue())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -76,3 +76,10 @@ def test_neither_the_probes_nor_the_kept_keys_are_broadcast(spark):
     kept = drop_near_duplicates(documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3))]))
     assert_rows(kept, [(1, prose(1)), (3, prose(3))])
     assert "Broadcast" not in plan_of(kept)
+
+
+def test_no_table_of_groups_is_broadcast(spark, written_plans):
+    groups = near_duplicate_groups(documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3))]))
+    assert_rows(groups.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3)])
+    assert written_plans
+    assert "Broadcast" not in "".join([*written_plans, plan_of(groups)])

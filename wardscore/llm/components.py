@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.operators.graph import connected_components
-from wardscore.operators.joins import lookup, per_key
+from wardscore.operators.joins import lookup, per_key, shuffled
 from wardscore.sources.scratch import Scratch, materialize
 
 LINK_SCHEMA = "node long, root long"
@@ -57,5 +57,6 @@ def with_components(nodes: DataFrame, links: DataFrame, links_per_task: int = 50
         links = scratch.materialize(links.select("node", "root"))
         shares = links.coalesce(links.count() // links_per_task + 1)
         roots = connected_components(shares.mapInArrow(contract, LINK_SCHEMA), "node", "root")
-    rooted = materialize(lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node")))
-    return lookup(rooted, per_key(rooted, ["root"], F.min("first_id").alias("component_id")), ["root"])
+    linked = lookup(nodes, shuffled(roots), ["node"], "left")
+    rooted = materialize(linked.withColumn("root", F.coalesce("root", "node")))
+    return lookup(shuffled(rooted), per_key(rooted, ["root"], F.min("first_id").alias("component_id")), ["root"])

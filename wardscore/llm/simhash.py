@@ -70,4 +70,4 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     with Scratch(docs.sparkSession) as scratch:
         nodes = scratch.materialize(printed.groupBy("node").agg(F.min("row_key.doc_id").alias("first_id")))
         groups = with_components(nodes, hamming_links(nodes, max_distance, scratch))
-    return lookup(printed, groups, ["node"])
+    return lookup(printed, shuffled(groups), ["node"])

@@ -7,7 +7,7 @@ edges never grows, and a chain of n links collapses in about log2(n) passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardscore.operators.joins import lookup_first
+from wardscore.operators.joins import lookup_first, shuffled
 from wardscore.sources.scratch import Scratch
 
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     neighbours = edges.select(F.col("high").alias(end), F.col("low").alias("smallest"))
-    return lookup_first(edges, neighbours, [end], "smallest")
+    return lookup_first(shuffled(edges), neighbours, [end], "smallest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
