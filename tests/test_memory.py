@@ -2,10 +2,15 @@
 
 import re
 
-from tests.building import raw_row, write_tables
+import pytest
+
+from tests.building import frame, raw_row, update_row, write_tables
 from tests.comparing import assert_rows
 from tests.test_scale import plan_of
+from wardscore import schemas
+from wardscore.operators.sieve import sift
 from wardscore.plans import maintenance
+from wardscore.warehouse import corrections
 
 
 def test_neither_blocks_nor_candidate_hospitals_are_broadcast(spark, tmp_path, written_plans):
@@ -15,3 +20,22 @@ def test_neither_blocks_nor_candidate_hospitals_are_broadcast(spark, tmp_path, w
     assert_rows(matches.select("decision", "hospital_id"), [("match", 7)])
     assert not re.search(r"BroadcastHashJoin \[block.*Inner", "".join(written_plans))
     assert "Broadcast" not in plan_of(matches)
+
+
+@pytest.mark.parametrize(("max_blocks", "most_passed"), [(1000, 2200), (1, 10_000)])
+def test_a_sieve_loses_no_row_and_no_match_however_full_it_is(spark, max_blocks, most_passed):
+    rows = spark.range(10_000)
+    passed, rest = ([row.id for row in part.collect()] for part in sift(rows, rows.where("id % 5 = 0"), max_blocks))
+    assert sorted(passed + rest) == list(range(10_000))
+    assert all(number % 5 for number in rest)
+    assert len(passed) <= most_passed
+
+
+def test_raw_rows_without_an_update_stay_out_of_the_join(spark, monkeypatch):
+    joined, upsert = [], corrections.upsert
+    monkeypatch.setattr(corrections, "upsert", lambda rows, *rest: joined.append(rows) or upsert(rows, *rest))
+    others = [None, None, *map(str, range(100))]
+    raw = frame(spark, schemas.RAW, [raw_row(provider_id=provider) for provider in ["100", "100", *others]])
+    merged = corrections.apply_updates(raw, frame(spark, schemas.UPDATES, [update_row(1, hour=1)]))
+    assert_rows(merged.select("provider_id", "update_id"), [("100", 1), *((provider, None) for provider in others)])
+    assert_rows(joined[0].select("provider_id"), [("100",), ("100",)])

@@ -6,7 +6,9 @@ from pyspark.sql.types import StructType
 
 from wardscore.functions.parsing import to_date
 from wardscore.operators.columns import conform
+from wardscore.operators.joins import shuffled
 from wardscore.operators.ordering import first_per_key
+from wardscore.operators.sieve import sift
 from wardscore.operators.updates import upsert
 from wardscore.schemas import PERIOD, RAW, UPDATES
 from wardscore.sources.scratch import materialize
@@ -42,6 +44,7 @@ def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The raw table with each corrected result replaced by its winning update, named in ``VERSION_ORDER``.
 
     Raw rows that already have those columns won an earlier merge, and give way only to a later submission.
+    Raw rows are wide, so only those that may have an update are shuffled.
     """
     days = {f"_{name}": to_date(F.col(name)) for name in PERIOD}
     key = ["provider_id", "source_measure_id", *days]
@@ -49,4 +52,5 @@ def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
     usable = updates.where(is_usable_update()).withColumns(days).select(*current.columns)
     contenders = usable.union(current.where(F.isnotnull("submitted_at")))
     winners = materialize(first_per_key(contenders, key, *map(F.desc, VERSION_ORDER)))
-    return upsert(current, winners, key).select(*MERGED_RAW.names)
+    contested, untouched = sift(current, winners.select(*key))
+    return upsert(shuffled(contested), winners, key).unionByName(untouched).select(*MERGED_RAW.names)
