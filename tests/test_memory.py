@@ -10,6 +10,7 @@ from tests.test_scale import plan_of
 from wardscore import schemas
 from wardscore.operators.sieve import sift
 from wardscore.plans import maintenance
+from wardscore.sources import csv_files
 from wardscore.warehouse import corrections
 
 
@@ -39,3 +40,13 @@ def test_raw_rows_without_an_update_stay_out_of_the_join(spark, monkeypatch):
     merged = corrections.apply_updates(raw, frame(spark, schemas.UPDATES, [update_row(1, hour=1)]))
     assert_rows(merged.select("provider_id", "update_id"), [("100", 1), *((provider, None) for provider in others)])
     assert_rows(joined[0].select("provider_id"), [("100",), ("100",)])
+
+
+def test_compressed_survey_files_give_the_same_rows(spark, tmp_path):
+    rows = [raw_row(location='1 "ELM" ROAD,\nELMTON'), raw_row(city=None)] * 500
+    source = frame(spark, schemas.RAW, rows).coalesce(1).toDF(*schemas.CSV_HEADINGS)
+    csv_files.write_csv(source, f"{tmp_path}/files", "gzip")
+    (part,) = (tmp_path / "files").glob("*.csv.gz")
+    assert part.stat().st_size < 10 * len(rows)
+    read = csv_files.read_survey_csv(spark, f"{tmp_path}/files", multi_line=True)
+    assert_rows(read, [tuple(row.values()) for row in rows])
