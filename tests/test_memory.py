@@ -8,11 +8,32 @@ from tests.building import frame, raw_row, update_row, write_tables
 from tests.comparing import assert_rows
 from tests.test_scale import plan_of
 from wardscore import schemas
+from wardscore.operators import partitions
 from wardscore.operators.sieve import sift
-from wardscore.plans import maintenance
+from wardscore.plans import maintenance, statistics
 from wardscore.sources import csv_files
 from wardscore.warehouse import corrections
 
+# 300 rows, at 4 for each task, are dealt out to 76 tasks.
+SPREAD = r"Exchange hashpartitioning\(.*, 76\), REPARTITION_BY_NUM"
+
+
+@pytest.fixture
+def answers(monkeypatch):
+    """300 raw rows, which count as many: three answers of 30 percent from each of 50 providers, all given twice."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 4)
+    return 2 * [
+        raw_row(provider_id=str(provider), source_measure_id=f"PX_NURSE_P{answer}", answer_percent="30")
+        for provider in range(50)
+        for answer in range(3)
+    ]
+
+
+def assert_spread_before_grouping(plan):
+    *above, below = re.split(SPREAD, plan)
+    assert above
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*source_measure_id", below)
+
 
 def test_neither_blocks_nor_candidate_hospitals_are_broadcast(spark, tmp_path, written_plans):
     stored = [(7, "100", 1, "ELM HOSPITAL", "ELMTON", raw_row()["location"])]
@@ -50,3 +71,12 @@ def test_compressed_survey_files_give_the_same_rows(spark, tmp_path):
     assert part.stat().st_size < 10 * len(rows)
     read = csv_files.read_survey_csv(spark, f"{tmp_path}/files", multi_line=True)
     assert_rows(read, [tuple(row.values()) for row in rows])
+
+
+def test_answers_are_spread_before_they_are_grouped_to_learn_stars(spark, tmp_path, answers, written_plans):
+    answers[0] = raw_row(provider_id="0", source_measure_id="PX_ALL_STAR", patient_survey_star_rating="4")
+    estimates = statistics.estimate_missing_stars(spark, write_tables(tmp_path, survey_raw=answers))
+    assert_rows(estimates.select("actual_stars", "estimated_stars"), [(4, 4)] + [(None, 4)] * 49)
+    results, measures = written_plans[:2]
+    assert_spread_before_grouping(results)
+    assert "Join" not in measures

@@ -7,11 +7,12 @@ per measure, applied by a join, so there may be any number of measures and any o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import raw_date, raw_number
 from wardscore.operators.joins import lookup
+from wardscore.operators.partitions import spread
 from wardscore.schemas import ANSWER_PERCENT, STARS
 from wardscore.sources.scratch import Scratch, materialize
 
@@ -33,14 +34,18 @@ def estimate_stars(
     answer counts once, with its largest value from 0 to 100.
     """
     stars, percent, code = raw_number(STARS), raw_number(ANSWER_PERCENT), F.col("source_measure_id")
-    results = raw.groupBy("provider_id", raw_date("measure_end_date"), code).agg(
-        (F.count(percent) > 0).alias("is_answer"),
-        F.max(F.when(percent.between(0, 100), percent)).alias("percent"),
-        F.max(F.when(code.isin(*summary_codes) & stars.between(1, 5), stars)).alias("actual_stars"),
-    )
-    useful = results.dropna(subset=_SUBMISSION).where(F.col("is_answer") | F.isnotnull("actual_stars"))
+    values = {
+        "is_answer": percent.isNotNull(),
+        "percent": F.when(percent.between(0, 100), percent),
+        "actual_stars": F.when(code.isin(*summary_codes) & stars.between(1, 5), stars),
+    }
+    result_key, raw_rows = [*_SUBMISSION, "source_measure_id"], raw.count()
+    typed = raw.withColumns(values).select("provider_id", raw_date("measure_end_date"), code, *values)
+    useful = typed.where(F.col("is_answer") | F.isnotnull("actual_stars")).dropna(subset=_SUBMISSION)
+    distinct = spread(useful, result_key, raw_rows).groupBy(*result_key).agg(*(F.max(v).alias(v) for v in values))
+    rating = F.max("actual_stars").over(Window.partitionBy(*_SUBMISSION))
     with Scratch(raw.sparkSession) as scratch:
-        results = scratch.materialize(useful)
+        results = scratch.materialize(spread(distinct, _SUBMISSION, raw_rows).withColumn("actual_stars", rating))
         measures = scratch.materialize(_fit_measures(results.where(~is_test)))
         read = lookup(results, measures, ["source_measure_id"], "left")
         pull = F.zeroifnull(F.sum(F.col("offset") + F.col("gain") * F.col("percent")))
@@ -68,9 +73,8 @@ def held_out_accuracy(estimates: DataFrame) -> DataFrame:
 
 def _fit_measures(results: DataFrame) -> DataFrame:
     """Per measure, ``offset + gain * percent`` is the stars above the middle that it implies, times its precision."""
-    ratings = results.dropna(subset=["actual_stars"]).groupBy(*_SUBMISSION).agg(F.max("actual_stars").alias("stars"))
-    rated = lookup(results.dropna(subset=["percent"]), ratings, _SUBMISSION)
-    percent, stars = F.col("percent"), F.col("stars") - _MIDDLE_STARS
+    rated = results.dropna(subset=["percent", "actual_stars"])
+    percent, stars = F.col("percent"), F.col("actual_stars") - _MIDDLE_STARS
     star_squares, products = F.regr_sxx(percent, stars), F.regr_sxy(percent, stars)
     slope = products / (star_squares + _STAR_RIDGE)
     misses = F.regr_syy(percent, stars) - 2 * slope * products + slope * slope * star_squares
