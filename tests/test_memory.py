@@ -10,7 +10,7 @@ from tests.test_scale import plan_of
 from wardscore import schemas
 from wardscore.operators import partitions
 from wardscore.operators.sieve import sift
-from wardscore.plans import maintenance, statistics
+from wardscore.plans import maintenance, modeling, statistics
 from wardscore.sources import csv_files
 from wardscore.warehouse import corrections
 
@@ -80,3 +80,16 @@ def test_answers_are_spread_before_they_are_grouped_to_learn_stars(spark, tmp_pa
     results, measures = written_plans[:2]
     assert_spread_before_grouping(results)
     assert "Join" not in measures
+
+
+def assert_fact_is_built_without_a_sort(plans):
+    (fact,) = (plan for plan in plans if "_lookup_location" in plan)
+    assert "ShuffledHashJoin" in fact
+    assert "Sort" not in fact
+
+
+def test_raw_rows_find_their_hospital_without_being_sorted(spark, tmp_path, written_plans):
+    data_dir = write_tables(tmp_path, survey_raw=[raw_row(), raw_row(), raw_row(provider_id=None, state=None)])
+    fact = modeling.build_star_schema(spark, data_dir)
+    assert_rows(fact.select("provider_id", "state"), [("100", "QA"), ("100", "QA"), (None, None)])
+    assert_fact_is_built_without_a_sort(written_plans)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardscore import schemas
 from wardscore.functions.parsing import OnInvalid, is_available, raw_number
 from wardscore.operators.columns import conform
-from wardscore.operators.joins import lookup
+from wardscore.operators.joins import hashed, lookup
 from wardscore.sources.scratch import materialize
 from wardscore.warehouse.cleaning import standardize_keys
 from wardscore.warehouse.dimensions import HOSPITAL_KEY, MEASURE_KEY, SURVEY_KEY
@@ -41,12 +41,12 @@ def fact_survey_uncast(raw: DataFrame, dimensions: Star, footnote_match: Footnot
 
 
 def _with_member_ids(raw: DataFrame, dimensions: Star, footnote_match: FootnoteMatch) -> DataFrame:
-    # The catalogues go first, so their long texts are gone before the one join that may need a shuffle.
+    # The catalogues go first, so their long texts are gone before the one join that needs a shuffle.
     # That join finds hospital and place together.
     rows = _with_survey_id(standardize_keys(raw), dimensions.survey, footnote_match)
     rows = lookup(rows, dimensions.measure.select("measure_id", *MEASURE_KEY), MEASURE_KEY, null_safe=MEASURE_KEY)
     hospitals = materialize(star_join(dimensions, dimensions.hospital, geography=["state", "zip_code"]))
-    return lookup(rows, hospitals, HOSPITAL_KEY, null_safe=HOSPITAL_KEY).select(*schemas.FACT.names)
+    return lookup(rows, hashed(hospitals), HOSPITAL_KEY, null_safe=HOSPITAL_KEY).select(*schemas.FACT.names)
 
 
 def _with_survey_id(rows: DataFrame, survey: DataFrame, footnote_match: FootnoteMatch) -> DataFrame:
