@@ -93,3 +93,12 @@ def test_raw_rows_find_their_hospital_without_being_sorted(spark, tmp_path, writ
     fact = modeling.build_star_schema(spark, data_dir)
     assert_rows(fact.select("provider_id", "state"), [("100", "QA"), ("100", "QA"), (None, None)])
     assert_fact_is_built_without_a_sort(written_plans)
+
+
+def test_a_coerced_fact_is_described_with_one_shuffle_and_no_sort(spark, tmp_path, written_plans):
+    rows = [raw_row(), raw_row(state="QB", survey_response_rate_percent="Not Available")]
+    fact = modeling.fact_survey_coerced(spark, write_tables(tmp_path, survey_raw=rows))
+    assert_rows(fact.select("provider_id", "state", schemas.RATE), [("100", "QA", 25.0), ("100", "QB", 0.0)])
+    assert_fact_is_built_without_a_sort(written_plans)
+    assert plan_of(fact).count("ShuffledHashJoin") == 1
+    assert "Sort" not in plan_of(fact)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardscore import schemas
 from wardscore.operators.columns import split_list
+from wardscore.operators.joins import hashed, lookup
 from wardscore.sources.store import Store
 from wardscore.sources.tables import read_raw
 from wardscore.warehouse import catalogue, dimensions, facts
@@ -88,5 +89,8 @@ def _build_variant(
 
 
 def _described(fact: DataFrame, star: Star) -> DataFrame:
-    placed = star_join(star, fact, geography=["state"], hospital=["provider_id"])
+    """A built fact row has the place of its hospital, so one shuffle serves both large dimensions."""
+    ids = ["hospital_id", "country_id"]
+    hospitals = star_join(star, star.hospital, geography=["state"]).select(*ids, "state", "provider_id")
+    placed = lookup(fact, hashed(hospitals), ids)
     return star_join(star, placed, measure=["source_measure_id"], survey=["survey_question"])
