@@ -10,9 +10,12 @@ from tests.test_scale import plan_of
 from wardscore import schemas
 from wardscore.operators import partitions
 from wardscore.operators.sieve import sift
-from wardscore.plans import maintenance, modeling, statistics
+from wardscore.plans import maintenance, modeling, runs, statistics
 from wardscore.sources import csv_files
+from wardscore.sources.store import Store
+from wardscore.sources.tables import read_raw
 from wardscore.warehouse import corrections
+from wardscore.warehouse.build import StarBuild
 
 # 300 rows, at 4 for each task, are dealt out to 76 tasks.
 SPREAD = r"Exchange hashpartitioning\(.*, 76\), REPARTITION_BY_NUM"
@@ -102,3 +105,10 @@ def test_a_coerced_fact_is_described_with_one_shuffle_and_no_sort(spark, tmp_pat
     assert_fact_is_built_without_a_sort(written_plans)
     assert plan_of(fact).count("ShuffledHashJoin") == 1
     assert "Sort" not in plan_of(fact)
+
+
+def test_a_resumed_run_builds_its_fact_without_a_sort(spark, tmp_path, written_plans):
+    data_dir, store = write_tables(tmp_path, survey_raw=[raw_row(), raw_row()]), Store(spark)
+    StarBuild(store, read_raw(spark, data_dir)).store_dimensions()
+    assert_rows(runs.run_state_report(spark, data_dir, store.root.path), [("QA", 2, 2, 25.0)])
+    assert_fact_is_built_without_a_sort(written_plans)
