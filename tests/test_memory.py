@@ -10,7 +10,7 @@ from tests.test_scale import plan_of
 from wardscore import schemas
 from wardscore.operators import partitions
 from wardscore.operators.sieve import sift
-from wardscore.plans import maintenance, modeling, runs, statistics
+from wardscore.plans import audits, maintenance, modeling, runs, statistics
 from wardscore.sources import csv_files
 from wardscore.sources.store import Store
 from wardscore.sources.tables import read_raw
@@ -112,3 +112,10 @@ def test_a_resumed_run_builds_its_fact_without_a_sort(spark, tmp_path, written_p
     StarBuild(store, read_raw(spark, data_dir)).store_dimensions()
     assert_rows(runs.run_state_report(spark, data_dir, store.root.path), [("QA", 2, 2, 25.0)])
     assert_fact_is_built_without_a_sort(written_plans)
+
+
+def test_answers_are_spread_once_before_they_are_summed(spark, tmp_path, answers):
+    totals = audits.answer_percent_sums(spark, write_tables(tmp_path, survey_raw=answers))
+    assert_rows(totals.select("answers", "percent_total"), [(3, 90.0)] * 50)
+    assert_spread_before_grouping(plan_of(totals))
+    assert plan_of(totals).count("Exchange") == 1

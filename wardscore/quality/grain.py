@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import raw_date, raw_number
+from wardscore.operators.partitions import spread
 from wardscore.operators.profiles import distinct_count_by, value_counts
 from wardscore.schemas import ANSWER_PERCENT, LINEAR_MEAN, PERIOD, RATE, RAW_COLUMNS, STAR_FOOTNOTE, SURVEYS
 from wardscore.warehouse.cleaning import MIN_SURVEYS
@@ -41,14 +42,19 @@ def unbalanced_answers(raw: DataFrame, tolerance: float = 1, endings: Sequence[s
     one that lies exactly on the tolerance is never reported.
     """
     code, ending = F.col("source_measure_id"), rf"(?:{'|'.join(endings)})\z"
+    question, percent = F.regexp_replace(code, ending, "").alias("question_code"), raw_number(ANSWER_PERCENT)
+    question_key = ["provider_id", "measure_end_date", "question_code"]
+    given = (
+        raw.where(code.rlike(ending))
+        .select("provider_id", raw_date("measure_end_date"), question, code, percent)
+        .dropna()
+    )
     answers = (
-        raw.where(F.isnotnull("provider_id") & code.rlike(ending))
-        .groupBy("provider_id", raw_date("measure_end_date"), code)
-        .agg(F.max(raw_number(ANSWER_PERCENT)).alias("percent"))
-        .dropna(subset=["measure_end_date", "percent"])
+        spread(given, question_key, raw.count())
+        .groupBy(*question_key, code)
+        .agg(F.max(ANSWER_PERCENT).alias("percent"))
     )
-    question = F.regexp_replace(code, ending, "").alias("question_code")
-    totals = answers.groupBy("provider_id", "measure_end_date", question).agg(
+    totals = answers.groupBy(*question_key).agg(
         F.count("*").alias("answers"), F.sum(F.col("percent").cast("decimal(25,15)")).alias("percent_total")
     )
     total = F.col("percent_total")
