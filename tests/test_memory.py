@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.building import frame, raw_row, update_row, write_tables
+from tests.building import fact_row, frame, raw_row, update_row, write_tables
 from tests.comparing import assert_rows
 from tests.test_scale import plan_of
 from wardscore import schemas
@@ -119,3 +119,19 @@ def test_answers_are_spread_once_before_they_are_summed(spark, tmp_path, answers
     assert_rows(totals.select("answers", "percent_total"), [(3, 90.0)] * 50)
     assert_spread_before_grouping(plan_of(totals))
     assert plan_of(totals).count("Exchange") == 1
+
+
+def test_rates_are_spread_before_they_are_grouped_and_offered(spark, tmp_path, answers, written_plans):
+    data_dir = write_tables(
+        tmp_path,
+        survey_raw=[row | {"zip_code": "12345"} for row in answers],
+        stored_fact=[fact_row(), fact_row(hospital_id=None)],
+        stored_geography=[{"country_id": 1, "zip_code": "12345"}],
+        stored_hospital=[{"hospital_id": 1, "hospital_name": answers[0]["hospital_name"]}],
+        stored_measure=[(1, answers[0]["source_measure_id"])],
+        stored_survey=[(1, answers[0]["survey_question"])],
+    )
+    filled = maintenance.backfill_via_dimensions(spark, data_dir)
+    assert_rows(filled.select("hospital_id", schemas.BACKFILLED_RATE), [(1, 25.0), (None, None)])
+    assert_spread_before_grouping(written_plans[1])
+    assert plan_of(filled).count("REPARTITION_BY_NUM") == 2

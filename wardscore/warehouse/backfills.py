@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import pad_zip, to_number
 from wardscore.operators.columns import alter_columns
-from wardscore.operators.joins import lookup, lookup_first, per_key
+from wardscore.operators.joins import hashed, lookup, lookup_first, per_key, shuffled
+from wardscore.operators.partitions import spread
 from wardscore.operators.updates import backfill_matched, backfill_nulls
 from wardscore.schemas import BACKFILLED_RATE, DOUBLE, LONG, RATE
 from wardscore.sources.scratch import materialize
@@ -69,7 +70,7 @@ def fill_rates_via_dimensions(star: Star, raw: DataFrame) -> DataFrame:
     """Fill missing rates from raw rows with the same ZIP code, hospital name, measure code and question.
 
     The raw rates are keyed by the fact's own ids first. So the fact never meets the two large dimensions, and only
-    its unfilled rows are shuffled, once.
+    its unfilled rows are shuffled, once. There is nearly one rate per raw row, so the number of tasks follows the rows.
     """
     fact, rate = _remember_rate(star), F.col(BACKFILLED_RATE)
     typed = raw.withColumns({BACKFILLED_RATE: to_number(F.col(RATE)), "zip_code": pad_zip(F.col("zip_code"))})
@@ -85,11 +86,14 @@ def fill_rates_via_dimensions(star: Star, raw: DataFrame) -> DataFrame:
     ids, names, result = ["country_id", "hospital_id"], ["zip_code", "hospital_name"], ["source_measure_id", "wording"]
     unfilled = fact.where(rate.isNull())
     sites = star_join(star, unfilled.select(*ids).distinct(), geography=["zip_code"], hospital=["hospital_name"])
-    smallest = worded.groupBy(*names, *result).agg(F.min(rate).alias(BACKFILLED_RATE))
-    offers = materialize(smallest.join(sites, names).select(*ids, *result, BACKFILLED_RATE))
+    rates = spread(worded.select(*names, *result, rate), [*names, *result], raw.count())
+    smallest = rates.groupBy(*names, *result).agg(F.min(rate).alias(BACKFILLED_RATE))
+    offers = materialize(smallest.join(hashed(sites), names).select(*ids, *result, BACKFILLED_RATE))
 
     described = star_join(catalogues, unfilled, "left", measure=["source_measure_id"], survey=["wording"])
-    filled = lookup(described.drop(BACKFILLED_RATE), offers, [*ids, *result], "left")
+    key, joined_rows = [*ids, *result], unfilled.count() + offers.count()
+    wanted, offered = (spread(side, key, joined_rows) for side in (described.drop(BACKFILLED_RATE), offers))
+    filled = lookup(wanted, shuffled(offered), key, "left")
     return fact.where(rate.isNotNull()).unionByName(filled.select(*fact.columns))
 
 
