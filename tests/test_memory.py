@@ -135,3 +135,10 @@ def test_rates_are_spread_before_they_are_grouped_and_offered(spark, tmp_path, a
     assert_rows(filled.select("hospital_id", schemas.BACKFILLED_RATE), [(1, 25.0), (None, None)])
     assert_spread_before_grouping(written_plans[1])
     assert plan_of(filled).count("REPARTITION_BY_NUM") == 2
+
+
+def test_a_consistency_audit_shuffles_one_digest_for_each_row(spark, tmp_path, answers):
+    audit = audits.submission_consistency(spark, write_tables(tmp_path, survey_raw=answers))
+    assert_rows(audit.drop("provider_id", "measure_end_date"), [(6, 3, 3, 1, 1, False)] * 50)
+    assert_spread_before_grouping(plan_of(audit))
+    assert not re.search("Expand.*digest", plan_of(audit))

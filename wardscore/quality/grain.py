@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardscore.functions.parsing import raw_date, raw_number
+from wardscore.operators.joins import lookup, shuffled
 from wardscore.operators.partitions import spread
 from wardscore.operators.profiles import distinct_count_by, value_counts
 from wardscore.schemas import ANSWER_PERCENT, LINEAR_MEAN, PERIOD, RATE, RAW_COLUMNS, STAR_FOOTNOTE, SURVEYS
@@ -23,14 +24,21 @@ def submission_consistency(raw: DataFrame, expected_measures: int = MEASURES_PER
     """Per provider and period end, whether each measure came once, with one survey count and one response rate."""
     # Whole rows are compared by their SHA-256 digest, so their text is never shuffled.
     digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256))
-    rows = raw.withColumns({"digest": digest, "measure_end_date": raw_date("measure_end_date")})
-    submissions = rows.groupBy("provider_id", "measure_end_date").agg(
+    submission, day = ["provider_id", "measure_end_date"], raw_date("measure_end_date")
+    result = [*submission, "source_measure_id"]
+    rows = spread(raw.select("provider_id", day, "source_measure_id", digest.alias("digest")), result, raw.count())
+    ordered = rows.withColumn("previous", F.lag("digest").over(Window.partitionBy(*result).orderBy("digest")))
+    counts = ordered.groupBy(*submission).agg(
         F.count("*").alias("row_count"),
-        (F.count("*") - F.count_distinct("digest")).alias("exact_repeats"),
-        F.count_distinct("source_measure_id").alias("measures"),
-        F.count_distinct(SURVEYS).alias("count_texts"),
-        F.count_distinct(RATE).alias("rate_texts"),
+        F.count_if(F.col("digest") == F.col("previous")).alias("exact_repeats"),
+        F.count_if(F.isnull("previous") & F.isnotnull("source_measure_id")).alias("measures"),
     )
+    # Each distinct count shuffles its own copy of the rows, so these two get only the few different texts.
+    spellings = raw.select(*submission, SURVEYS, RATE).distinct().withColumn("measure_end_date", day)
+    texts = spellings.groupBy(*submission).agg(
+        F.count_distinct(SURVEYS).alias("count_texts"), F.count_distinct(RATE).alias("rate_texts")
+    )
+    submissions = lookup(counts, shuffled(texts), submission, null_safe=submission)
     is_complete = (F.col("row_count") == expected_measures) & (F.col("measures") == expected_measures)
     return submissions.withColumn("is_consistent", is_complete & (F.greatest("count_texts", "rate_texts") <= 1))
 
