@@ -142,3 +142,10 @@ def test_a_consistency_audit_shuffles_one_digest_for_each_row(spark, tmp_path, a
     assert_rows(audit.drop("provider_id", "measure_end_date"), [(6, 3, 3, 1, 1, False)] * 50)
     assert_spread_before_grouping(plan_of(audit))
     assert not re.search("Expand.*digest", plan_of(audit))
+
+
+def test_a_fact_of_reported_rates_is_built_without_a_sort(spark, tmp_path, written_plans):
+    rows = [raw_row(survey_response_rate_percent=rate) for rate in ("25", "9%", "Not Available", None)]
+    fact = modeling.fact_survey_reported(spark, write_tables(tmp_path, survey_raw=rows))
+    assert_rows(fact.select(schemas.RATE), [(25.0,), (None,)])
+    assert_fact_is_built_without_a_sort(written_plans)
