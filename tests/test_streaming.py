@@ -120,6 +120,23 @@ def test_a_revised_submission_leaves_its_old_state(land, follow):
     assert_rows(follow(streams.follow_response_rates, crash=True), [("QB", 2, 400, 28.75)])
 
 
+def test_response_rates_ignore_late_versions_without_a_python_worker(spark, landing, land, capsys):
+    land(update_row(2, hour=2, state=None))
+    job = StateResponseRates(Store(spark))
+    (query,) = job.start(spark.readStream.schema(schemas.UPDATES).parquet(str(landing)))
+    try:
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan
+    assert "Pandas" not in plan and "Arrow" not in plan
+
+    land(update_row(1, hour=1, survey_response_rate_percent="90"), update_row(2, hour=2, state=None))
+    assert_rows(job.catch_up(spark.readStream.schema(schemas.UPDATES).parquet(str(landing))), [(None, 1, 300, 25.0)])
+
+
 def test_updates_count_on_the_day_they_were_submitted(land, follow):
     land(update_row(1, hour=23.9, delay_hours=24), update_row(2, hour=480, state=None))
     follow(streams.follow_submissions)

@@ -80,15 +80,16 @@ class UpsertTable:
         self._key = key
         self._snapshot_every = snapshot_every
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's new rows, at most one per key."""
-        self._changes.write(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's new rows, at most one per key, and return them read back."""
+        stored = self._changes.write(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if (batch_id + 1) % self._snapshot_every == 0:
             self._snapshots.write(self.read(), batch_id)
+        return stored.drop("batch_id")
 
-    def read(self) -> DataFrame:
-        """Every key's current row."""
-        last_id = self._changes.last_batch_id()
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """Every key's row as it was after the given batch, by default after the last."""
+        last_id = self._changes.last_batch_id() if batch_id is None else batch_id
         due = range(self._snapshot_every - 1, last_id + 1, self._snapshot_every)
         snapshot_id = next(filter(self._snapshots.has, reversed(due)), -1)
         recent = self._changes.read(range(snapshot_id + 1, last_id + 1))

@@ -8,17 +8,16 @@ no more than any other. ``wardscore.session`` keeps the state in RocksDB, off th
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardscore import schemas
 from wardscore.functions.exact import Sums
 from wardscore.functions.parsing import raw_date, raw_number
 from wardscore.functions.topics import is_topic
+from wardscore.operators.joins import exists_match
 from wardscore.reports.response_rates import MEAN_RATE
 from wardscore.schemas import DATE, DOUBLE, LINEAR_MEAN, LONG, NUMBER_TYPES, PERIOD, RATE, SURVEYS, TEXT, schema_of
 from wardscore.sources.store import Store
@@ -37,23 +36,10 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     return _thinned(updates, ["update_id"], ["update_id"]).dropDuplicates(["update_id"])
 
 
-def submission_changes(versions: DataFrame) -> DataFrame:
-    """Each new winner among a submission's versions with ``sign`` 1, and the one that it displaces with -1."""
-    kept = schema_of(submitted_at=LONG, update_id=LONG, state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG})
-    changes = schema_of(state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG}, sign=LONG)
-
-    def revise(_: tuple, arrivals: Iterator[pd.DataFrame], winner: GroupState) -> Iterator[pd.DataFrame]:
-        rows = (row for some in arrivals for row in zip(*(some[name].tolist() for name in kept.names)))
-        newest, earlier = max(rows, key=lambda row: row[:2]), winner.getOption
-        if earlier is None or newest[:2] > earlier[:2]:
-            winner.update(newest)
-            displaced = [(*earlier[2:], -1)] if earlier else []
-            yield pd.DataFrame([(*newest[2:], 1), *displaced], columns=changes.names)
-
-    since_1970 = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', submitted_at)")
-    contenders = _thinned(versions.withColumn("submitted_at", since_1970), list(_SUBMISSION), VERSION_ORDER)
-    by_submission = contenders.groupBy(*_SUBMISSION)
-    return by_submission.applyInPandasWithState(revise, changes, kept, "update", GroupStateTimeout.NoTimeout)
+def submission_changes(winners: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each of a batch's winning versions with ``sign`` 1, and the ``earlier`` winner of its submission with -1."""
+    displaced = exists_match(earlier, winners, list(_SUBMISSION))
+    return winners.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
 
 
 def _thinned(rows: DataFrame, key: list[str], order_by: Sequence[str]) -> DataFrame:
@@ -103,7 +89,8 @@ class StateResponseRates(StreamJob):
     """Each state's response rate over the current version of every submission, weighted by completed surveys.
 
     The stored report carries exact sums. A batch adds its new winners to those of the batch before and takes off the
-    versions that they displace, so it costs only as much as its own rows.
+    versions that they displace, which it finds in a stored table of one narrow row per submission. No step runs
+    in Python, where a stateful function would hold a frame for each submission of a batch.
     """
 
     name = "state_response_rates"
@@ -111,19 +98,23 @@ class StateResponseRates(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self.report = BatchTable(store, self.name, schema_of(state=TEXT, **_RATE_SUMS, **{MEAN_RATE: DOUBLE}))
+        winner = schema_of(**_SUBMISSION, state=TEXT, **{RATE: DOUBLE, SURVEYS: LONG})
+        self.winners = UpsertTable(store, f"{self.name}_winners", winner, list(_SUBMISSION))
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         typed = stream.select(
             "provider_id", raw_date("measure_end_date"), *VERSION_ORDER, "state", raw_number(RATE), raw_number(SURVEYS)
         )
         versions = typed.dropna(subset=[*_SUBMISSION, *VERSION_ORDER, RATE, SURVEYS])
-        return [self._consume(submission_changes(versions), self._refresh, trigger)]
+        winners = versions.groupBy(*_SUBMISSION).agg(latest(F.struct("state", RATE, SURVEYS)).alias("winner"))
+        return [self._consume(winners.select(*_SUBMISSION, "winner.*"), self._refresh, trigger)]
 
     def result(self) -> DataFrame:
         surveys = Sums.read("rate").weight.alias("completed_surveys")
         return self.report.read_last().select("state", "submissions", surveys, MEAN_RATE)
 
-    def _refresh(self, changes: DataFrame, batch_id: int) -> None:
+    def _refresh(self, winners: DataFrame, batch_id: int) -> None:
+        changes = submission_changes(self.winners.upsert(winners, batch_id), self.winners.read(batch_id - 1))
         terms = {"submissions": F.col("sign"), **Sums.of(F.col(RATE), F.col("sign") * F.col(SURVEYS)).named("rate")}
         earlier = self.report.read([batch_id - 1]).select("state", *_RATE_SUMS)
         both = changes.withColumns(terms).select(*earlier.columns).union(earlier)
