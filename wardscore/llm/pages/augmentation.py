@@ -52,6 +52,8 @@ class Layouts:
         return f"<html><body>{self._perhaps_wrapped(top + middle + bottom)}</body></html>"
 
     def _article(self) -> str:
+        if self._chance(0.05):
+            return self._brief()
         tag = "div" if self._chance(0.1) else "p"
         pieces = [f"<{tag}>{self._prose()}</{tag}>"]
         for _ in range(min(int(self._random.expovariate(1 / 7)), 30)):
@@ -63,6 +65,14 @@ class Layouts:
         inside = self._some(0.04, "menu", "notice") + headline + self._perhaps_wrapped("".join(pieces)) + ending
         return self._part("content" if self._chance(0.25) else "article", inside)
 
+    def _brief(self) -> str:
+        """An article of a few words, so that the main text is not always the longest part of its page."""
+
+        def line() -> str:
+            return self._random.choice(["<p>{}.</p>", "<p><b>{}.</b></p>"]).format(self._words(1, 6))
+
+        return f"<article><h1>{self._words(1, 6)}</h1>{self._repeat(1, 3, line)}</article>"
+
     def _insert(self) -> str:
         choices: list[Callable[[], str]] = [
             lambda: f"<h2>{self._words(1, 9)}</h2>",
