@@ -71,8 +71,8 @@ class StarBuild:
 
     def validate(self) -> None:
         """Raise ``InvalidStarError`` unless the stored fact has one row per raw row and all its ids resolve."""
-        raw_rows, fact_rows, resolved_rows = run_together(
-            self.tables.spark, self._raw.count, self.star.fact.count, partial(count_resolved, self.star, self.star.fact)
+        raw_rows, (fact_rows, resolved_rows) = run_together(
+            self.tables.spark, self._raw.count, partial(count_resolved, self.star, self.star.fact)
         )
         if not raw_rows == fact_rows == resolved_rows:
             self._folder.mark(_REJECTED)
@@ -96,10 +96,17 @@ class StarBuild:
             self.tables.create(TABLES[role].name, compute())
 
 
-def count_resolved(star: Star, fact: DataFrame) -> int:
-    """How many of the fact rows have all four ids in the star's dimensions."""
-    ids = star_join(star, fact, measure=[], survey=[]).groupBy("hospital_id", "country_id").count()
-    return star_join(star, ids, hospital=[], geography=[]).agg(F.zeroifnull(F.sum("count"))).first()[0]
+def count_resolved(star: Star, fact: DataFrame) -> tuple[int, int]:
+    """How many fact rows there are, and how many of them have all four ids in the star's dimensions."""
+
+    def flagged(rows: DataFrame, *roles: str) -> DataFrame:
+        return star_join(star, rows, "left", **{role: [F.lit(True).alias(f"has_{role}")] for role in roles})
+
+    catalogued, placed = F.col("has_measure") & F.col("has_survey"), F.col("has_hospital") & F.col("has_geography")
+    ids = flagged(fact, "measure", "survey").groupBy("hospital_id", "country_id")
+    counts = ids.agg(F.count("*").alias("rows"), F.count_if(catalogued).alias("catalogued_rows"))
+    totals = F.sum("rows"), F.sum(F.when(placed, F.col("catalogued_rows")))
+    return tuple(flagged(counts, "hospital", "geography").agg(*map(F.zeroifnull, totals)).first())
 
 
 def publish_star(store: Store, star: Star) -> None:

@@ -2,19 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardscore import schemas
 from wardscore.concurrency import run_together
 from wardscore.functions.parsing import raw_number
-from wardscore.operators.joins import lookup_first, without_match
+from wardscore.operators.distinct import distinct_keys
+from wardscore.operators.joins import hashed, lookup, lookup_first, without_match
 from wardscore.operators.ordering import surrogate_key
 from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
+from wardscore.sources.tables import small_table
 from wardscore.warehouse.build import LOADED_FILES_TABLE, InvalidStarError, count_resolved
 from wardscore.warehouse.cleaning import standardize_keys
-from wardscore.warehouse.dimensions import MEASURE_KEY, PLACE_KEY, SURVEY_KEY
+from wardscore.warehouse.dimensions import HOSPITAL_KEY, MEASURE_KEY, PLACE_KEY, SURVEY_KEY
 from wardscore.warehouse.star import DIMENSIONS, STAR_BUILDS, TABLES, Star, star_home
 
 # What identifies a member. Places come first, because a hospital is identified by the id of its place.
@@ -25,6 +27,10 @@ _MEMBER_KEYS = {
     "survey": SURVEY_KEY,
 }
 
+# What a delivered row names, and with its values all that the star takes from it.
+_DELIVERED_KEYS = (("file_name",), HOSPITAL_KEY, MEASURE_KEY, SURVEY_KEY)
+_LOADED_COLUMNS = (*(name for key in _DELIVERED_KEYS for name in key), *schemas.FACT_VALUES)
+
 
 def append_delivery(source: Store, records: DataFrame, output: Store, scratch: Scratch) -> tuple[Star, DataFrame]:
     """Publish the source's star with the records added, except those of files that it has loaded before.
@@ -36,39 +42,46 @@ def append_delivery(source: Store, records: DataFrame, output: Store, scratch: S
     star, home, fact_table = Star.stored_in(source), star_home(source), TABLES["fact"].name
     loaded = home.scan(LOADED_FILES_TABLE) if home.exists(LOADED_FILES_TABLE) else records.select("file_name").limit(0)
     typed = standardize_keys(records).withColumns({name: raw_number(name) for name in schemas.NUMBER_TYPES})
-    rows = scratch.materialize(without_match(typed, loaded, ["file_name"]).withColumn("country_name", F.lit("USA")))
-    n_rows, last_ids, was_stored = rows.count(), _last_ids(star), {"new_members": F.lit(None).cast(schemas.INT)}
+    rows = scratch.materialize(without_match(typed, loaded, ["file_name"]).select(*_LOADED_COLUMNS))
+    (files, hospitals, measures, questions), n_rows = distinct_keys(rows, _DELIVERED_KEYS, scratch)
+    was_stored = {"new_members": F.lit(None).cast(schemas.INT)}
     if n_rows == 0:
         return star, star.fact.withColumns(was_stored)
 
     build = output.next_version(STAR_BUILDS)
     tables = Store(output.spark, build.path)
     extended = Star.stored_in(tables)
-
-    def extend(*roles: str) -> None:
-        members = rows
-        for role in roles:
-            tables.create(DIMENSIONS[role].name, _with_new_members(star, role, members, last_ids[DIMENSIONS[role].key]))
-            members = _with_id(extended, role, members)
-
-    def carry_fact_over() -> None:
-        if source.root == output.root:
-            tables.share(fact_table, home)
-        else:
-            tables.create(fact_table, star.fact)
-
-    run_together(
+    if source.root == output.root:
+        tables.share(fact_table, home)
+        last_ids = _last_ids(star, star.fact)
+    else:
+        last_ids = _last_ids(star, _copy_fact(star, tables))
+
+    def extend(role: str, members: DataFrame) -> None:
+        tables.create(DIMENSIONS[role].name, _with_new_members(star, role, members, last_ids[DIMENSIONS[role].key]))
+
+    def identify_hospitals() -> DataFrame:
+        members = hospitals.withColumn("country_name", F.lit("USA"))
+        for role in ("geography", "hospital"):
+            extend(role, members)
+            members = scratch.materialize(_with_id(extended, role, members))
+        return members
+
+    hospital_ids, *_ = run_together(
         output.spark,
-        *(partial(extend, *roles) for roles in (["geography", "hospital"], ["measure"], ["survey"])),
-        carry_fact_over,
-        lambda: tables.create(LOADED_FILES_TABLE, loaded.union(rows.select("file_name").distinct())),
+        identify_hospitals,
+        partial(extend, "measure", measures),
+        partial(extend, "survey", questions),
+        lambda: tables.create(LOADED_FILES_TABLE, loaded.union(files)),
     )
     stored = tables.scan(fact_table, TABLES["fact"].schema)
-    for role in ("survey", "measure", "geography", "hospital"):
+    # The catalogues go first, so their long texts are gone before the one shuffle, which finds hospital and place.
+    for role in ("survey", "measure"):
         rows = _with_id(extended, role, rows)
+    rows = lookup(rows, hashed(hospital_ids), HOSPITAL_KEY, "left", null_safe=HOSPITAL_KEY)
     tables.append(fact_table, "delivery", rows.to(TABLES["fact"].schema))
-    added = output.spark.read.parquet(*tables.appended(fact_table))
-    if not n_rows == added.count() == count_resolved(extended, added):
+    added = output.spark.read.schema(TABLES["fact"].schema).parquet(*tables.appended(fact_table))
+    if count_resolved(extended, added) != (n_rows, n_rows):
         raise InvalidStarError(f"The {n_rows} delivered rows do not each have one fact row whose ids resolve")
     build.mark_finished()
 
@@ -76,9 +89,16 @@ def append_delivery(source: Store, records: DataFrame, output: Store, scratch: S
     return extended, stored.withColumns(was_stored).union(added.withColumn("new_members", new_members))
 
 
-def _last_ids(star: Star) -> dict[str, int]:
-    """The largest id of each kind in any table, so that no new member adopts an orphan."""
-    ids = star.fact
+def _copy_fact(star: Star, tables: Store) -> DataFrame:
+    """Store a copy of the fact, and return one row with the largest id of each kind that was seen on the way."""
+    ids, largest = schemas.FACT_IDS, Observation()
+    tables.create(TABLES["fact"].name, star.fact.observe(largest, *(F.max(key).alias(key) for key in ids)))
+    return small_table(tables.spark, [[largest.get[key] for key in ids]], star.fact.select(*ids).schema)
+
+
+def _last_ids(star: Star, fact_ids: DataFrame) -> dict[str, int]:
+    """The largest id of each kind among the fact's and in any dimension, so that no new member adopts an orphan."""
+    ids = fact_ids
     for role in DIMENSIONS:
         ids = ids.unionByName(star.table(role), allowMissingColumns=True)
     return ids.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in schemas.FACT_IDS)).first().asDict()
