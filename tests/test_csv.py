@@ -102,6 +102,31 @@ def test_a_refused_file_is_quarantined_as_written(spark, tmp_path):
     assert_rows(deliveries.loadable_rows(checked).select("hospital_name"), [('THE "ELM", EAST',)] * 2 + [(None,)])
 
 
+@pytest.mark.parametrize("keep_fields", [False, True])
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_records_are_the_same_whenever_they_are_parsed(spark, tmp_path, keep_fields, mark):
+    quoted, endless = csv_line(raw_row(provider_id="200"), quote_all=True), "," * 30_000
+    files = {
+        "file_name=a.csv/part-0": "\n".join([HEADER, "," * 22, "," * 22, endless, ""]),
+        "file_name=a.csv/part-1": f"{mark}{GOOD_LINE}\n",
+        "file_name=a.csv/part-2": f"{mark}{quoted}\n",
+        "file_name=a.csv/part-3": f"{mark}{HEADER}\n",
+    }
+    delivered = deliveries.read_delivery(spark.read, write_files(tmp_path / "in", files))
+    checked = deliveries.check_delivery(delivered, Scratch(spark), keep_fields)
+
+    providers = [None, None, "100", "Provider ID" if mark else "200"]
+    rejected = (6, "bad_quoting", mark + quoted) if mark else (7, "repeated_header", HEADER)
+    assert_rows(deliveries.loadable_rows(checked).select("provider_id"), [(provider,) for provider in providers])
+    assert_rows(deliveries.rejected_lines(checked).drop("file_name"), [(4, "field_count", endless), rejected])
+
+
+@pytest.mark.parametrize("keep_fields", [False, True])
+def test_a_delivery_without_lines_has_no_records(spark, tmp_path, keep_fields):
+    delivered = deliveries.read_delivery(spark.read, write_files(tmp_path / "in", {"empty.csv": ""}))
+    assert_rows(deliveries.loadable_rows(deliveries.check_delivery(delivered, Scratch(spark), keep_fields)), [])
+
+
 def test_loading_twice_equals_loading_once(spark, tmp_path):
     delivery = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n{GOOD_LINE}\n{GOOD_LINE}\n"})
     for _ in range(2):

@@ -13,7 +13,7 @@ from wardscore.sources.deliveries import HEADER
 from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
 from wardscore.warehouse.build import InvalidStarError, count_resolved
-from wardscore.warehouse.star import DIMENSIONS, STAR_BUILDS
+from wardscore.warehouse.star import DIMENSIONS, STAR_BUILDS, read_star
 
 ROWS = 6000
 
@@ -59,7 +59,7 @@ def test_an_append_reads_its_records_twice_and_the_stored_fact_once(spark, tmp_p
     folder = write_tables(tmp_path, stored_fact=[fact_row()] * ROWS)
     delivery = deliver(tmp_path / "in", [raw_row(provider_id=str(number % 10)) for number in range(ROWS)])
     read = rows_read_by(spark, lambda: maintenance.append_delivery_to_star(spark, folder, delivery))
-    passes = {"lines": 4, "records": 2, "stored fact": 1, "added fact": 1}
+    passes = {"lines": 3, "records": 2, "stored fact": 1, "added fact": 1}
     assert read // ROWS == sum(passes.values())
 
 
@@ -84,6 +84,17 @@ def test_an_empty_star_grows_only_by_an_accepted_file(spark, empty_dir, tmp_path
     assert Store(spark, output).exists(STAR_BUILDS) == bool(fact_rows)
 
 
+def test_a_refused_or_loaded_file_adds_neither_members_nor_rows(spark, empty_dir, tmp_path):
+    delivery, output = deliver(tmp_path / "in", [raw_row()]), str(tmp_path / "out")
+    maintenance.append_delivery_to_star(spark, empty_dir, delivery, output)
+    for name, header in {"a": HEADER, "b": HEADER, "marked": f"\ufeff{HEADER}", "other": HEADER.upper()}.items():
+        line = csv_line(raw_row(provider_id=name, source_measure_id=name))
+        (tmp_path / f"in/{name}.csv").write_bytes(f"{header}\n{line}\n".encode())
+    fact = maintenance.append_delivery_to_star(spark, empty_dir, delivery, output)
+    assert_rows(fact.select("provider_id", "new_members"), [("100", None), ("b", 2)])
+    assert [read_star(spark, output).table(role).count() for role in DIMENSIONS] == [1, 2, 2, 1]
+
+
 def test_nothing_is_appended_through_an_id_that_is_stored_twice(spark, tmp_path):
     folder = write_tables(tmp_path, stored_geography=[(1, "USA", "QA", "ELMTON", "01234")] * 2)
     with pytest.raises(InvalidStarError):

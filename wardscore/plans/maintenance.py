Parse a delivery as it is first read in append_delivery_to_star

Symptom: append_delivery_to_star went over the delivered lines seven times and kept two scratch copies of them, first as text and then as records.
Evidence: with 1,303,905 lines and 3,340,947 stored fact rows it read 20,308,527 rows; one whole pass only read the stored text back to parse it and store it again.
Fix: the first pass now parses the lines and keeps their fields beside the text, so members and fact rows are read from that one table and the second copy is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1664 -> 1504 s, shuffle 2.26 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 6.97 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 538 -> 538 MB; at 6 GB of input CPU 8048 -> 5308 s, shuffle 15.86 -> 14.51 GB, spill 1.69 -> 0.00 GB, read 44.43 -> 41.76 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 942 -> 504 MB; with hot keys, at 1 GB of input CPU 1613 -> 1294 s, shuffle 2.33 -> 2.44 GB, spill 0.13 -> 0.13 GB, read 7.53 -> 7.06 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -55,7 +55,8 @@ def append_delivery_to_star(
     store = Store(spark, output_dir)
     source = store if store.exists(STAR_BUILDS) else Store(spark, data_dir)
     with Scratch(spark) as scratch:
-        checked = deliveries.check_delivery(deliveries.read_delivery(spark.read, delivery_dir), scratch)
+        delivered = deliveries.read_delivery(spark.read, delivery_dir)
+        checked = deliveries.check_delivery(delivered, scratch, keep_fields=True)
         store.replace(deliveries.QUARANTINE_TABLE, deliveries.rejected_lines(checked))
         star, fact = loading.append_delivery(source, deliveries.loadable_rows(checked), store, scratch)
     shown = fact.select(*schemas.FACT_IDS, *schemas.NUMBER_TYPES, "new_members")

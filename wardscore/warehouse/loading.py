@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardscore import schemas
 from wardscore.concurrency import run_together
-from wardscore.functions.parsing import raw_number
+from wardscore.functions.parsing import pad_zip, raw_number
 from wardscore.operators.distinct import distinct_keys
 from wardscore.operators.joins import hashed, lookup, lookup_first, without_match
 from wardscore.operators.ordering import surrogate_key
@@ -27,9 +27,8 @@ _MEMBER_KEYS = {
     "survey": SURVEY_KEY,
 }
 
-# What a delivered row names, and with its values all that the star takes from it.
+# What a delivered row names.
 _DELIVERED_KEYS = (("file_name",), HOSPITAL_KEY, MEASURE_KEY, SURVEY_KEY)
-_LOADED_COLUMNS = (*(name for key in _DELIVERED_KEYS for name in key), *schemas.FACT_VALUES)
 
 
 def append_delivery(source: Store, records: DataFrame, output: Store, scratch: Scratch) -> tuple[Star, DataFrame]:
@@ -38,12 +37,14 @@ def append_delivery(source: Store, records: DataFrame, output: Store, scratch: S
     Returns the star and its fact. ``new_members`` counts an added row's new ids, and is null on the other rows.
 
     Within one store the new build shares the fact files of the last, so a delivery writes only its own fact rows.
+    The records are read twice, for their members and then for the fact, and so should come from stored columns.
     """
     star, home, fact_table = Star.stored_in(source), star_home(source), TABLES["fact"].name
     loaded = home.scan(LOADED_FILES_TABLE) if home.exists(LOADED_FILES_TABLE) else records.select("file_name").limit(0)
-    typed = standardize_keys(records).withColumns({name: raw_number(name) for name in schemas.NUMBER_TYPES})
-    rows = scratch.materialize(without_match(typed, loaded, ["file_name"]).select(*_LOADED_COLUMNS))
-    (files, hospitals, measures, questions), n_rows = distinct_keys(rows, _DELIVERED_KEYS, scratch)
+    unloaded = without_match(records, loaded, ["file_name"])
+    # Hospitals must come out once each, whereas the few spellings of a period can be read as dates afterwards.
+    padded = unloaded.withColumn("zip_code", pad_zip(F.col("zip_code")))
+    (files, hospitals, measures, questions), n_rows = distinct_keys(padded, _DELIVERED_KEYS, scratch)
     was_stored = {"new_members": F.lit(None).cast(schemas.INT)}
     if n_rows == 0:
         return star, star.fact.withColumns(was_stored)
@@ -70,11 +71,12 @@ def append_delivery(source: Store, records: DataFrame, output: Store, scratch: S
     hospital_ids, *_ = run_together(
         output.spark,
         identify_hospitals,
-        partial(extend, "measure", measures),
+        partial(extend, "measure", standardize_keys(measures)),
         partial(extend, "survey", questions),
         lambda: tables.create(LOADED_FILES_TABLE, loaded.union(files)),
     )
     stored = tables.scan(fact_table, TABLES["fact"].schema)
+    rows = standardize_keys(unloaded).withColumns({name: raw_number(name) for name in schemas.NUMBER_TYPES})
     # The catalogues go first, so their long texts are gone before the one shuffle, which finds hospital and place.
     for role in ("survey", "measure"):
         rows = _with_id(extended, role, rows)
