@@ -12,7 +12,8 @@ from wardscore.plans import maintenance
 from wardscore.sources.deliveries import HEADER
 from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
-from wardscore.warehouse.build import InvalidStarError, count_resolved
+from wardscore.sources.tables import read_raw
+from wardscore.warehouse.build import InvalidStarError, StarBuild, count_resolved
 from wardscore.warehouse.star import DIMENSIONS, STAR_BUILDS, read_star
 
 ROWS = 6000
@@ -55,6 +56,23 @@ def test_null_and_orphan_ids_count_as_rows_but_do_not_resolve(spark):
     assert count_resolved(star, frame(spark, schemas.FACT, [])) == (0, 0)
 
 
+def test_a_build_reads_the_raw_table_twice_and_its_fact_once(spark, tmp_path):
+    folder = write_tables(tmp_path, survey_raw=[raw_row(provider_id=str(number % 10)) for number in range(ROWS)])
+    assert rows_read_by(spark, StarBuild(Store(spark), read_raw(spark, folder)).run) // ROWS == 3
+
+
+def test_a_build_keeps_null_members_and_repeats_and_merges_spellings(spark):
+    blank, respelled = dict.fromkeys(schemas.RAW_COLUMNS), raw_row(zip_code="1234", measure_end_date="06/30/23")
+    star = StarBuild(Store(spark), frame(spark, schemas.RAW, [blank, blank, raw_row(), respelled])).run()
+    assert_rows(star.fact.select(*schemas.FACT_IDS), [(1, 1, 1, 1), (2, 2, 2, 2)] * 2)
+    assert [star.table(role).count() for role in DIMENSIONS] == [2, 2, 2, 2]
+
+
+def test_a_build_of_no_rows_is_valid_and_empty(spark, empty_dir):
+    star = StarBuild(Store(spark), read_raw(spark, empty_dir)).run()
+    assert [star.table(role).count() for role in (*DIMENSIONS, "fact")] == [0] * 5
+
+
 def test_an_append_reads_its_records_twice_and_the_stored_fact_once(spark, tmp_path):
     folder = write_tables(tmp_path, stored_fact=[fact_row()] * ROWS)
     delivery = deliver(tmp_path / "in", [raw_row(provider_id=str(number % 10)) for number in range(ROWS)])

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardscore.concurrency import run_together
+from wardscore.operators.distinct import distinct_keys
+from wardscore.sources.scratch import Scratch
 from wardscore.sources.store import Store
 from wardscore.warehouse import dimensions
 from wardscore.warehouse.facts import fact_survey
-from wardscore.warehouse.star import STAR_BUILDS, TABLES, Star, star_home, star_join
+from wardscore.warehouse.star import DIMENSIONS, STAR_BUILDS, TABLES, Star, star_home, star_join
 
 # The names of the delivered files that were appended to a star, kept beside its five tables.
 LOADED_FILES_TABLE = "loaded_files"
@@ -41,6 +43,7 @@ class StarBuild:
         self._folder = resumable[0] if resumable else store.next_version(name)
         self._folder.mark(source)
         self._raw = raw
+        self._raw_rows: int | None = None
         self.tables = Store(store.spark, self._folder.path)
         self.star = Star.stored_in(self.tables)
 
@@ -57,13 +60,18 @@ class StarBuild:
         return self.star
 
     def store_dimensions(self) -> Star:
-        """Store the dimensions that are not stored yet. No column of the raw table is read twice for them."""
-        run_together(
-            self.tables.spark,
-            lambda: self._stage("hospital", self._placed_hospitals),
-            lambda: self._stage("measure", lambda: dimensions.dim_measure(self._raw)),
-            lambda: self._stage("survey", lambda: dimensions.dim_survey(self._raw)),
-        )
+        """Store the dimensions that are not stored yet. One pass finds all their members and counts the raw rows."""
+        if all(map(self._has, DIMENSIONS)):
+            return self.star
+        keys = dimensions.HOSPITAL_KEY, dimensions.MEASURE_KEY, dimensions.SURVEY_KEY
+        with Scratch(self.tables.spark) as scratch:
+            (hospitals, measures, questions), self._raw_rows = distinct_keys(self._raw, keys, scratch)
+            run_together(
+                self.tables.spark,
+                lambda: self._stage("hospital", lambda: self._placed_hospitals(hospitals)),
+                lambda: self._stage("measure", lambda: dimensions.dim_measure(measures)),
+                lambda: self._stage("survey", lambda: dimensions.dim_survey(questions)),
+            )
         return self.star
 
     def store_fact(self) -> None:
@@ -72,7 +80,7 @@ class StarBuild:
     def validate(self) -> None:
         """Raise ``InvalidStarError`` unless the stored fact has one row per raw row and all its ids resolve."""
         raw_rows, (fact_rows, resolved_rows) = run_together(
-            self.tables.spark, self._raw.count, partial(count_resolved, self.star, self.star.fact)
+            self.tables.spark, self._count_raw_rows, partial(count_resolved, self.star, self.star.fact)
         )
         if not raw_rows == fact_rows == resolved_rows:
             self._folder.mark(_REJECTED)
@@ -82,9 +90,13 @@ class StarBuild:
         """Make this build the one that readers see."""
         self._folder.mark_finished()
 
-    def _placed_hospitals(self) -> DataFrame:
+    def _count_raw_rows(self) -> int:
+        """Only a build that found its dimensions stored has not counted them yet."""
+        return self._raw.count() if self._raw_rows is None else self._raw_rows
+
+    def _placed_hospitals(self, members: DataFrame) -> DataFrame:
         """Every place is some hospital's, so the geography is stored on the way, from the distinct hospitals."""
-        hospitals = dimensions.number_hospitals(self._raw)
+        hospitals = dimensions.number_hospitals(members)
         self._stage("geography", lambda: dimensions.dim_geography(hospitals))
         return dimensions.place_hospitals(hospitals, self.star.geography)
 
