@@ -1,6 +1,7 @@
 """What one task or one broadcast holds, and what is shuffled, stays in bounds as the tables grow."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -144,6 +145,48 @@ def test_a_consistency_audit_shuffles_one_digest_for_each_row(spark, tmp_path, a
     assert not re.search("Expand.*digest", plan_of(audit))
 
 
+def test_only_shared_submissions_are_spread_and_grouped_to_find_restatements(spark, tmp_path, answers, written_plans):
+    period = date(2022, 7, 1), date(2023, 6, 30)
+    data_dir = write_tables(
+        tmp_path,
+        survey_raw=[*answers, *[raw_row(provider_id="never stored")] * 100],
+        stored_fact=[fact_row(hospital_id=number) for number in range(60)],
+        stored_hospital=[(number, str(number)) for number in range(60)],
+        stored_measure=[(1, "PX_NURSE_P0", *period)],
+    )
+    changes = audits.restated_results(spark, data_dir)
+    assert_rows(changes.select("change_kind"), [("revised",), ("added",), ("added",)] * 50)
+    # The shared submissions have 300 raw and 50 stored rows, which at 4 for each task make 88 tasks.
+    above, below = re.split(r"Exchange hashpartitioning\(.*, 88\), REPARTITION_BY_NUM", plan_of(changes))
+    assert "Sort" not in above + below
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*measure_id", below + "".join(written_plans))
+
+
+def test_restatements_ignore_null_parts_and_merge_repeats_ids_and_spellings(spark, tmp_path, empty_dir):
+    period = date(2022, 7, 1), date(2023, 6, 30)
+    ignored = [{name: text} for name in ("provider_id", "measure_end_date") for text in (None, "02/30/23")]
+    raw = [
+        *(raw_row(source_measure_id="A", measure_end_date=end) for end in ("06/30/23", "06/30/2023", "06/30/2023")),
+        raw_row(source_measure_id="B", linear_mean_value=None),
+        raw_row(source_measure_id="NEW", linear_mean_value=None),
+        raw_row(provider_id="200", source_measure_id=None),
+        *(raw_row(source_measure_id="A", linear_mean_value="99", **change) for change in ignored),
+    ]
+    facts = [(1, 1, 70.0), (2, 2, 80.0), (2, 2, 80.0), (1, 3, None), (1, 4, 0.0), (1, 5, 1.0), (1, 6, 1.0)]
+    facts += [(hospital, 1, 99.0) for hospital in (3, 4, 5, 9, None)] + [(1, None, 99.0), (1, 9, 99.0)]
+    codes = enumerate(["A", "A", "B", "OLD", None], 1)
+    data_dir = write_tables(
+        tmp_path,
+        survey_raw=raw,
+        stored_fact=[fact_row(hospital_id=h, measure_id=m, linear_mean_value=value) for h, m, value in facts],
+        stored_hospital=[(1, "100"), (1, "100"), (2, "100"), (3, "200"), (4, None), (5, "500")],
+        stored_measure=[*((number, code, *period) for number, code in codes), (6, "A", period[0], None)],
+    )
+    expected = [("A", "revised", 80.0, 90.0), ("NEW", "added", None, None), ("OLD", "withdrawn", 0.0, None)]
+    assert_rows(audits.restated_results(spark, data_dir), [("100", *period, *change) for change in expected])
+    assert_rows(audits.restated_results(spark, empty_dir), [])
+
+
 def test_a_fact_of_reported_rates_is_built_without_a_sort(spark, tmp_path, written_plans):
     rows = [raw_row(survey_response_rate_percent=rate) for rate in ("25", "9%", "Not Available", None)]
     fact = modeling.fact_survey_reported(spark, write_tables(tmp_path, survey_raw=rows))

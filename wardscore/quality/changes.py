Group only the shared submissions in restated_results

Symptom: a task of restated_results held nearly every row of its share in a hash table or a sort, so its memory grew with the input until it had to spill.
Evidence: on 8,943,112 raw and fact rows, grouping by result combined almost nothing (8,825,642 rows shuffled, 151 MB in one task), and 8,235,170 rows were sorted to keep 331,536.
Fix: find the submissions that both sides have first, stream the rows past them in hash joins, and group only those rows, in a number of tasks that follows their count.
Effect: at 1 GB of input CPU 1106 -> 324 s, shuffle 4.78 -> 1.57 GB, spill 0.65 -> 0.00 GB, read 1.27 -> 0.23 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 839 -> 84 MB; at 6 GB of input CPU 5279 -> 990 s, shuffle 33.39 -> 9.59 GB, spill 10.64 -> 0.00 GB, read 7.36 -> 1.37 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 1074 -> 168 MB; with hot keys, at 1 GB of input CPU 721 -> 353 s, shuffle 3.99 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.33 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 702 -> 84 MB.

@@ -1,11 +1,12 @@
 """How newly published figures differ from those already held."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardscore.functions.parsing import raw_date, raw_number
-from wardscore.operators.joins import lookup, per_key
+from wardscore.functions.parsing import raw_date, raw_number, to_date
+from wardscore.operators.joins import hashed, lookup, per_key
 from wardscore.operators.ordering import running_total
+from wardscore.operators.partitions import spread
 from wardscore.schemas import ANSWER_PERCENT, LINEAR_MEAN, PERIOD, STARS
 from wardscore.sources.scratch import materialize
 from wardscore.warehouse.star import Star, star_join
@@ -14,33 +15,49 @@ from wardscore.warehouse.star import Star, star_join
 _VALUES = (LINEAR_MEAN, ANSWER_PERCENT, STARS)
 _CODE = "source_measure_id"
 
+_SUBMISSION = ("provider_id", *PERIOD)
+_PERIOD_TEXTS = {name: f"{name}_text" for name in PERIOD}
+
+# How the rows of each side name their submission.
+_STORED_KEY = ("hospital_id", *PERIOD)
+_RAW_KEY = ("provider_id", *_PERIOD_TEXTS.values())
+
 
 def restatements(star: Star, raw: DataFrame) -> DataFrame:
     """The results that were ``added``, ``withdrawn`` or ``revised`` in the submissions that both sides have.
 
-    Of a result that occurs several times on one side, the largest value counts.
+    Of a result that occurs several times on one side, the largest value counts. Results are nearly as many as rows,
+    so the shared submissions are found first, and only their rows are grouped, in as many tasks as they call for.
     """
-    submission, value = ["provider_id", *PERIOD], F.col("value")
-    largest = star.fact.groupBy("hospital_id", "measure_id").agg(F.max(F.coalesce(*_VALUES)).alias("value"))
-    stored = star_join(star, largest, measure=[*PERIOD, _CODE], hospital=["provider_id"])
-    rows = raw.select("provider_id", *map(raw_date, PERIOD), _CODE, _raw_value(), F.lit(True).alias("is_raw"))
-    rows = rows.union(stored.select(*submission, _CODE, value, F.lit(False))).dropna(subset=[*submission, _CODE])
-    results = materialize(
-        rows.groupBy(*submission, _CODE).agg(
+    result, value = [*_SUBMISSION, _CODE], F.col("value")
+    stored = star_join(star, star.fact.withColumn("value", F.coalesce(*_VALUES)), measure=[*PERIOD, _CODE])
+    stored = stored.select(*_STORED_KEY, _CODE, value).dropna(subset=[*_STORED_KEY, _CODE])
+    sent = raw.withColumnsRenamed(_PERIOD_TEXTS).select(*_RAW_KEY, _CODE, _raw_value())
+    sent = sent.dropna(subset=[*_RAW_KEY, _CODE])
+    shared, n_rows = _shared_submissions(star, stored, sent)
+
+    def in_shared(side: DataFrame, key: tuple[str, ...], is_raw: bool) -> DataFrame:
+        submissions = shared.where(F.col("is_raw") == is_raw)
+        return lookup(side, hashed(submissions), key).select(*result, value, "is_raw")
+
+    rows = in_shared(sent, _RAW_KEY, is_raw=True).union(in_shared(stored, _STORED_KEY, is_raw=False))
+    results = (
+        spread(rows, result, n_rows)
+        .groupBy(*result)
+        .agg(
             F.bool_or("is_raw").alias("in_raw"),
             F.bool_or(~F.col("is_raw")).alias("in_store"),
             F.max(F.when(~F.col("is_raw"), value)).alias("stored_value"),
             F.max(F.when(F.col("is_raw"), value)).alias("raw_value"),
         )
     )
-    sides = per_key(results, submission, (F.bool_or("in_raw") & F.bool_or("in_store")).alias("in_both"))
     change_kind = (
         F.when(~F.col("in_store"), "added")
         .when(~F.col("in_raw"), "withdrawn")
         .when(~F.col("stored_value").eqNullSafe(F.col("raw_value")), "revised")
     )
-    changes = results.select(*submission, _CODE, change_kind.alias("change_kind"), "stored_value", "raw_value")
-    return lookup(changes.where(F.isnotnull("change_kind")), sides.where("in_both"), submission, "left_semi")
+    changes = results.select(*result, change_kind.alias("change_kind"), "stored_value", "raw_value")
+    return changes.where(F.isnotnull("change_kind"))
 
 
 def drift(raw: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -65,5 +82,19 @@ def drift(raw: DataFrame, delivered: DataFrame) -> DataFrame:
     return gaps.groupBy(_CODE).agg(*sizes, *means, F.when(distance > 1, 1.0).otherwise(distance).alias("distance"))
 
 
+def _shared_submissions(star: Star, stored: DataFrame, sent: DataFrame) -> tuple[DataFrame, int]:
+    """The submissions that both sides have, once for each key under which a side names them, and their rows in all."""
+    providers = per_key(star.hospital, ["hospital_id", "provider_id"])
+    held = lookup(stored.groupBy(*_STORED_KEY).count(), providers, ["hospital_id"]).withColumn("is_raw", F.lit(False))
+    period = {name: to_date(F.col(text)) for name, text in _PERIOD_TEXTS.items()}
+    published = sent.groupBy(*_RAW_KEY).count().withColumns({**period, "is_raw": F.lit(True)})
+    submissions = materialize(held.unionByName(published, allowMissingColumns=True))
+
+    sides = per_key(submissions, _SUBMISSION, (F.bool_or("is_raw") & F.bool_or(~F.col("is_raw"))).alias("in_both"))
+    shared, total = lookup(submissions, hashed(sides.where("in_both")), _SUBMISSION, "left_semi"), Observation()
+    shared = materialize(shared.observe(total, F.zeroifnull(F.sum("count")).alias("rows")))
+    return shared, total.get["rows"]
+
+
 def _raw_value() -> Column:
     return F.coalesce(*map(raw_number, _VALUES)).alias("value")
